@@ -6,13 +6,15 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType
+from pyspark.sql.types import StructField, StructType
 
 INTEGER_PATTERN = r"\A-?[0-9]++\z"
 NUMBER_PATTERN = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
 # An RFC 4180 field. Possessive quantifiers keep matching linear and off the stack, however long it is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+# Numbers with so few digits that they cannot overflow their type.
+_SHORT_NUMBERS = {"int": "-?[0-9]{1,9}+", "bigint": "-?[0-9]{1,18}+", "double": r"-?[0-9]{1,300}+(?:\.[0-9]++)?+"}
 
 
 def split_fields(line: Column) -> Column:
@@ -23,14 +25,26 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def typed_field(text: Column, data_type: DataType) -> Column:
-    """A field as ``data_type``; null if it is empty, is not written plainly or does not fit the type."""
-    value = text.try_cast(data_type)
-    if isinstance(data_type, IntegralType):
-        return F.when(text.rlike(INTEGER_PATTERN), value)
-    if isinstance(data_type, FractionalType):
-        return F.when(text.rlike(NUMBER_PATTERN) & (F.abs(value) < float("inf")), value)
-    return F.when(text != "", value)
+def is_plain_record(line: Column, schema: StructType, key: str) -> Column:
+    """A test by one pattern that nearly all good lines pass, and no bad ones: the others need a closer look."""
+
+    def pattern(column: StructField) -> str:
+        digits = _SHORT_NUMBERS.get(column.dataType.simpleString())
+        field = f'(?>{digits}|"(?:{digits})?"|)' if digits else _FIELD
+        return rf'(?!(?:"")?(?:,|\z)){field}' if column.name == key else field
+
+    return line.rlike(rf"\A{','.join(map(pattern, schema))}\z")
+
+
+def fits_type(text: Column, type_name: Column) -> Column:
+    """Whether a field is empty or, for an int, bigint or double column, a plainly written number in range."""
+    return (
+        F.when(text == "", True)
+        .when(type_name == "int", text.rlike(INTEGER_PATTERN) & text.try_cast("int").isNotNull())
+        .when(type_name == "bigint", text.rlike(INTEGER_PATTERN) & text.try_cast("bigint").isNotNull())
+        .when(type_name == "double", text.rlike(NUMBER_PATTERN) & (F.abs(text.try_cast("double")) < float("inf")))
+        .otherwise(True)
+    )
 
 
 def _unquote(field: Column) -> Column:

@@ -1,6 +1,6 @@
-"""Names and numbers as Spark SQL text.
+"""Names, numbers and small terms as Spark SQL text.
 
-Expressions with a term for every feature are written as text: one string reaches the JVM in one call,
+Expressions with a term for every column are written as text: one string reaches the JVM in one call,
 whereas every ``Column`` operator takes several.
 """
 
@@ -8,6 +8,10 @@ import math
 from collections.abc import Iterable
 from numbers import Integral
 
+from pyspark.sql.types import DoubleType, FloatType, StructField
+
+INFINITY = "double('inf')"
+
 
 def identifier(name: str) -> str:
     """A column name in backticks."""
@@ -21,6 +25,26 @@ def number(value: float) -> str:
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{float(value)}')"
 
 
+def array_of(terms: Iterable[str]) -> str:
+    """An array of SQL terms."""
+    return f"array({', '.join(terms)})"
+
+
 def number_array(values: Iterable[float]) -> str:
     """An array literal."""
-    return f"array({', '.join(map(number, values))})"
+    return array_of(map(number, values))
+
+
+def is_floating(field: StructField) -> bool:
+    """Whether the column can hold NaN and the infinities."""
+    return isinstance(field.dataType, FloatType | DoubleType)
+
+
+def if_finite(term: str) -> str:
+    """A number, or null in place of NaN and the infinities."""
+    return f"if(abs({term}) < {INFINITY}, {term}, NULL)"
+
+
+def present(field: StructField) -> str:
+    """A column of any type, with null in place of NaN and the infinities."""
+    return if_finite(identifier(field.name)) if is_floating(field) else identifier(field.name)

@@ -1,33 +1,16 @@
-"""Tests and clean-ups of single values."""
+"""Tests, clean-ups and look-ups of single values."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from patronlens.functions.sql_text import identifier
+from patronlens.functions.sql_text import identifier, if_finite, number_array
 
 
 def finite(name: str) -> Column:
     """A numeric column as doubles, with null in place of NaN and the infinities."""
-    value = f"double({identifier(name)})"
-    return F.expr(f"CASE WHEN abs({value}) < double('inf') THEN {value} END")
-
-
-def is_floating(field: StructField) -> bool:
-    """Whether the column can hold NaN and the infinities."""
-    return isinstance(field.dataType, FloatType | DoubleType)
-
-
-def present(field: StructField) -> Column:
-    """A column of any type, with null in place of NaN and the infinities."""
-    return finite(field.name) if is_floating(field) else F.col(field.name)
-
-
-def non_blank(name: str) -> Column:
-    """A column as stored, with null in place of text that is empty or only spaces."""
-    return F.when(F.trim(F.col(name).cast("string")) != "", F.col(name))
+    return F.expr(if_finite(f"double({identifier(name)})"))
 
 
 def canonical_text(name: str) -> Column:
@@ -45,6 +28,6 @@ def all_non_negative(names: Iterable[str]) -> Column:
     return F.expr(" AND ".join(f"{identifier(name)} >= 0" for name in names))
 
 
-def name_at(position: str, names: Sequence[str]) -> Column:
-    """The name that a column of positions, counted from 0, stands for."""
-    return F.lit(list(names))[F.col(position)]
+def number_at(position: str, numbers: Iterable[float]) -> Column:
+    """The one of some fixed numbers that a column of positions, counted from 0, points at."""
+    return F.expr(f"double({number_array(numbers)}[{identifier(position)}])")

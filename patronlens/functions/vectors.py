@@ -1,36 +1,57 @@
-"""Distances and linear scores over feature columns, as plain arithmetic that Spark compiles."""
+"""Distances and linear scores over feature columns, as plain arithmetic that Spark compiles.
 
-from collections.abc import Mapping, Sequence
+A null feature enters as NaN and makes the result NaN. That spares every term its null check, and
+together with arrays in place of structs it makes the generated code several times smaller and faster.
+"""
+
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from patronlens.functions.sql_text import identifier, number
+from patronlens.functions.sql_text import array_of, identifier, number, number_array
+
+# Written out beyond this many terms, distances outgrow what the JVM compiles, so they are looped over.
+_MAX_UNROLLED_TERMS = 200
+
+
+def squared_distances(
+    features: Sequence[str], points: Sequence[Sequence[float]], offsets: Sequence[float] | None = None
+) -> Column:
+    """The array of squared Euclidean distances to fixed points, each plus its offset."""
+    rows = [[*map(float, point), float(offsets[i]) if offsets else 0.0] for i, point in enumerate(points)]
+
+    def distance(*constants: str) -> str:
+        *point, offset = constants
+        squares = (f"pow({_value(name)} - {coordinate}, 2D)" for name, coordinate in zip(features, point, strict=True))
+        return " + ".join([*squares, offset])
+
+    if len(rows) * len(features) <= _MAX_UNROLLED_TERMS:
+        return F.expr(array_of(distance(*map(number, row)) for row in rows))
+    looped = distance(*(f"_point[{i}]" for i in range(len(features) + 1)))
+    return F.expr(f"transform({array_of(map(number_array, rows))}, _point -> {looped})")
+
+
+def dot_product(features: Sequence[str], weights: Iterable[float | str]) -> Column:
+    """The sum of the features times their weights, which are numbers or names of columns."""
+    factors = (identifier(weight) if isinstance(weight, str) else number(float(weight)) for weight in weights)
+    return F.expr(" + ".join(f"{_value(name)} * {factor}" for name, factor in zip(features, factors, strict=True)))
+
+
+def argmin(values: Column, ids: Iterable[int]) -> Column:
+    """The id at the position of an array's least value, the first in a tie; null if the values are NaN."""
+    return _id_of(F.array_min(values), values, ids)
 
 
-def squared_distance(features: Sequence[str], point: Sequence[float]) -> Column:
-    """The squared Euclidean distance to a fixed point; null if a feature is null."""
-    terms = (
-        f"pow({identifier(name)} - {number(float(coordinate))}, 2D)"
-        for name, coordinate in zip(features, point, strict=True)
-    )
-    return F.expr(" + ".join(terms))
+def argmax(values: Column, ids: Iterable[int]) -> Column:
+    """The id at the position of an array's greatest value, the first in a tie; null if the values are NaN."""
+    return _id_of(F.array_max(values), values, ids)
 
 
-def dot_product(features: Sequence[str], weights: Sequence[float] | str) -> Column:
-    """The features times fixed weights, or times the elements of the array column named ``weights``."""
-    if isinstance(weights, str):
-        factors = [f"{identifier(weights)}[{position}]" for position in range(len(features))]
-    else:
-        factors = [number(float(weight)) for weight in weights]
-    terms = (f"{identifier(name)} * {factor}" for name, factor in zip(features, factors, strict=True))
-    return F.expr(" + ".join(terms))
+def _id_of(value: Column, values: Column, ids: Iterable[int]) -> Column:
+    position = F.array_position(values, value).cast("int")
+    return F.when(~F.isnan(value), F.element_at(F.expr(number_array(ids)), position))
 
 
-def smallest(options: Mapping[int, Column]) -> Column:
-    """A struct of the least ``value`` among non-null options and its ``id``. The lowest id wins a tie."""
-    pairs = [
-        F.struct(value.alias("value"), F.expr(number(option_id)).alias("id"))
-        for option_id, value in options.items()
-    ]
-    return F.least(*pairs) if len(pairs) > 1 else pairs[0]
+def _value(name: str) -> str:
+    return f"coalesce(double({identifier(name)}), double('nan'))"

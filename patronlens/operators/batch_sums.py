@@ -8,14 +8,16 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+
+from patronlens.operators.rows import select_columns
+
+# From a batch of rows to the predicted class of each.
+Predictor = Callable[[np.ndarray], np.ndarray]
 
 
 def sum_over_batches(
-    df: DataFrame,
-    cols: Sequence[str | Column],
-    summarize: Callable[[np.ndarray], np.ndarray],
-    shape: tuple[int, ...],
+    df: DataFrame, cols: Sequence[str], summarize: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
     """Add up ``summarize(matrix)`` over all batches of rows, where ``matrix`` holds ``cols`` as doubles.
 
@@ -30,7 +32,7 @@ def sum_over_batches(
             total += summarize(np.array(columns, dtype=np.float64).T)
         yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
-    task_sums = df.select(*cols).mapInArrow(task_sum, "cell bigint, value double")
+    task_sums = select_columns(df, cols).mapInArrow(task_sum, "cell bigint, value double")
     result = np.zeros(shape)
     for cell, value in task_sums.groupBy("cell").sum("value").collect():
         result.flat[cell] = value

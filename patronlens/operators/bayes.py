@@ -10,22 +10,24 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patronlens.functions.draws import FOLDS, fold_of
-from patronlens.functions.sql_text import identifier
-from patronlens.functions.values import all_non_negative, name_at
-from patronlens.functions.vectors import dot_product, smallest
-from patronlens.operators.batch_sums import sum_over_batches
+from patronlens.functions.sql_text import INFINITY, array_of, identifier
+from patronlens.functions.values import all_non_negative
+from patronlens.functions.vectors import argmax, dot_product
+from patronlens.operators.batch_sums import Predictor, sum_over_batches
 from patronlens.operators.lookups import join_lookup
-from patronlens.operators.tuning import CrossValidation, FoldScore
-from patronlens.runtime.small_tables import collect_bounded
+from patronlens.operators.rows import name_slots
+from patronlens.runtime.small_tables import collect_bounded, local_table
 
 
 @dataclass(frozen=True)
 class BayesModel:
-    """Log priors by class and log weights by class and feature, for classes in ascending order."""
+    """Log priors by class and log weights by class and feature, for classes in ascending order.
+
+    The lowest class wins a tie. A model that was trained on no rows has no classes and predicts none.
+    """
 
     features: Sequence[str]
     classes: Sequence[int]
@@ -34,41 +36,54 @@ class BayesModel:
 
     @classmethod
     def from_table(cls, parameters: DataFrame) -> "BayesModel":
-        """The model that a ``parameter_table`` describes."""
+        """The inverse of ``table``."""
         cells = {(row.label, row.feature): row for row in collect_bounded(parameters, "model parameters")}
         classes, features = (sorted({cell[axis] for cell in cells}) for axis in (0, 1))
         log_priors = np.array([cells[label, features[0]].log_prior for label in classes])
         log_weights = np.array([[cells[label, name].log_weight for name in features] for label in classes])
         return cls(features, classes, log_priors, log_weights)
 
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row per ``label`` and ``feature``, with ``log_prior`` and ``log_weight``."""
+        rows = [
+            (label, name, self.log_priors[c], self.log_weights[c, f])
+            for c, label in enumerate(self.classes)
+            for f, name in enumerate(self.features)
+        ]
+        return local_table(spark, rows, "label int, feature string, log_prior double, log_weight double")
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``prediction`` and ``probability``, an array that holds class ``c`` at position ``c``.
 
-        The lowest class wins a tie. Both are null for a row with a null or negative feature.
+        Both are null for a row with a null or negative feature.
         """
         if not self.classes:
-            unknown = F.lit(None)
-            return df.withColumns({"prediction": unknown.cast("int"), "probability": unknown.cast("array<double>")})
-
-        names = {label: f"_score_{label}" for label in self.classes}
-        scored = df.withColumns(
-            {
-                names[label]: dot_product(self.features, weights) + float(prior)
-                for label, prior, weights in zip(self.classes, self.log_priors, self.log_weights, strict=True)
-            }
-        )
-        scores = {label: F.col(name) for label, name in names.items()}
-        posteriors = [
-            1 / sum(F.exp(other - scores[label]) for other in scores.values()) if label in scores else F.lit(0.0)
-            for label in range(max(self.classes) + 1)
-        ]
+            return df.selectExpr("*", "int(NULL) AS prediction", "CAST(NULL AS array<double>) AS probability")
+
+        names = {label: f"_score_{position}" for position, label in enumerate(self.classes)}
+        scores = {
+            names[label]: dot_product(self.features, weights) + float(prior)
+            for label, prior, weights in zip(self.classes, self.log_priors, self.log_weights, strict=True)
+        }
+
+        def posterior(label: int) -> str:
+            odds = (f"exp({other} - {names[label]})" for other in names.values())
+            return f"1 / ({' + '.join(odds)})" if label in names else "0D"
+
         is_usable = all_non_negative(self.features)
-        return scored.withColumns(
-            {
-                "prediction": F.when(is_usable, _likeliest(scores)),
-                "probability": F.when(is_usable, F.array(*posteriors)),
-            }
-        ).drop(*names.values())
+        outcome = {
+            "prediction": F.when(is_usable, argmax(F.array(*scores), self.classes).cast("int")),
+            "probability": F.when(is_usable, F.expr(array_of(map(posterior, range(max(self.classes) + 1))))),
+        }
+        return df.withColumns(scores).withColumns(outcome).drop(*scores)
+
+    def predictor(self, columns: Sequence[str]) -> Predictor:
+        """A function from rows of ``columns``, which include the model's features, to their classes."""
+        if not self.classes:
+            return lambda rows: np.full(len(rows), np.nan)
+        classes, priors, weights = np.array(self.classes), self.log_priors, np.zeros((len(columns), len(self.classes)))
+        weights[[columns.index(name) for name in self.features]] = self.log_weights.T
+        return lambda rows: classes[(rows @ weights + priors).argmax(axis=1)]
 
 
 @dataclass(frozen=True)
@@ -101,7 +116,7 @@ class BayesCounts:
 
 def class_totals(df: DataFrame, label: str, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and class: ``label``, ``n_rows`` and ``sums``, the array of feature sums. Runs on streams."""
-    sums = F.expr(f"array({', '.join(f'sum({identifier(name)})' for name in features)})")
+    sums = F.expr(array_of(f"sum({identifier(name)})" for name in features))
     classes = df.groupBy(*by, F.col(label).cast("int").alias("label"))
     return classes.agg(F.count("*").alias("n_rows"), sums.alias("sums"))
 
@@ -113,7 +128,7 @@ def count_classes(df: DataFrame, label: str, features: Sequence[str]) -> BayesCo
 
 def pool_totals(totals: DataFrame, features: Sequence[str]) -> BayesCounts:
     """The counts of all groups together, from their ``class_totals`` and without another pass over the rows."""
-    sums = F.expr(f"array({', '.join(f'sum(sums[{position}])' for position in range(len(features)))})")
+    sums = F.expr(array_of(f"sum(sums[{slot}])" for slot in range(len(features))))
     pooled = totals.groupBy("label").agg(F.sum("n_rows").alias("n_rows"), sums.alias("sums"))
     return BayesCounts.from_totals(features, collect_bounded(pooled, "classes"))
 
@@ -121,69 +136,19 @@ def pool_totals(totals: DataFrame, features: Sequence[str]) -> BayesCounts:
 def parameter_table(totals: DataFrame, features: Sequence[str], smoothing: float = 1.0) -> DataFrame:
     """From ``class_totals``, one row per class and feature with its sums, ``log_prior`` and ``log_weight``."""
     cells = _with_parameters(totals, smoothing).select("*", F.posexplode("sums").alias("slot", "feature_sum"))
-    return cells.select(
-        "label",
-        name_at("slot", features).alias("feature"),
-        "n_rows",
-        "feature_sum",
-        "log_prior",
-        F.col("log_weights")[F.col("slot")].alias("log_weight"),
-    )
+    table = cells.selectExpr("label", "slot", "n_rows", "feature_sum", "log_prior", "log_weights[slot] AS log_weight")
+    return name_slots(table, features, "feature")
 
 
-def count_correct(
-    df: DataFrame, label: str, models: Sequence[BayesModel], part: Column | None = None, n_parts: int = 1
-) -> np.ndarray:
-    """How many rows each model predicts rightly, by part and model, from a single pass for all models.
-
-    ``part`` numbers the rows' parts, such as folds, from 0 to ``n_parts - 1``.
-    """
+def count_correct(df: DataFrame, label: str, models: Sequence[BayesModel]) -> list[int]:
+    """How many rows each model predicts rightly, from a single pass for all of them."""
     features = sorted({name for model in models for name in model.features})
-    classes = sorted({value for model in models for value in model.classes})
-    shape = (n_parts, len(models))
-
-    # A feature that a model lacks weighs nothing, and a class that it lacks can never score highest.
-    weights = np.zeros((len(classes), len(features), len(models)))
-    priors = np.full((len(classes), len(models)), -np.inf)
-    for position, model in enumerate(models):
-        rows = [classes.index(value) for value in model.classes]
-        priors[rows, position] = model.log_priors
-        weights[:, :, position][np.ix_(rows, [features.index(f) for f in model.features])] = model.log_weights
+    predictors = [model.predictor(features) for model in models]
 
     def tally(batch: np.ndarray) -> np.ndarray:
-        parts, labels, values = batch[:, 0], batch[:, 1], batch[:, 2:]
-        top_score = np.full((len(batch), shape[1]), -np.inf)
-        is_right = np.zeros(top_score.shape, dtype=bool)
-        for value, class_weights, class_priors in zip(classes, weights, priors, strict=True):
-            score = values @ class_weights + class_priors
-            leads = score > top_score
-            is_right = (is_right & ~leads) | (leads & (labels == value)[:, None])
-            np.maximum(top_score, score, out=top_score)
-        return np.array([is_right[parts == number].sum(axis=0) for number in range(shape[0])])
-
-    columns = [(F.lit(0) if part is None else part).alias("_part"), label, *features]
-    return sum_over_batches(df, columns, tally, shape).astype(np.int64)
-
-
-def cross_validate_bayes(
-    df: DataFrame, label: str, features: Sequence[str], key: str, smoothings: Sequence[float], folds: int = FOLDS
-) -> tuple[CrossValidation, BayesCounts]:
-    """Score every smoothing on every fold in two passes. Also returns the counts of all rows, for a refit."""
-    rows = df.withColumn("_fold", fold_of(key, folds))
-    totals = collect_bounded(class_totals(rows, label, features, by=["_fold"]), "classes in all folds")
-    sizes = {fold: sum(row.n_rows for row in totals if row["_fold"] == fold) for fold in range(folds)}
-    trials = [(setting, fold) for setting in range(len(smoothings)) for fold in range(folds) if sizes[fold]]
-    models = [
-        BayesCounts.from_totals(features, (row for row in totals if row["_fold"] != fold)).fit(smoothings[setting])
-        for setting, fold in trials
-    ]
-    n_correct = count_correct(rows, label, models, F.col("_fold"), folds)
-    scores = [
-        FoldScore(setting, fold, sizes[fold], int(n_correct[fold, position]))
-        for position, (setting, fold) in enumerate(trials)
-    ]
-    settings = [{"smoothing": float(smoothing)} for smoothing in smoothings]
-    return CrossValidation(settings, scores), BayesCounts.from_totals(features, totals)
+        return np.array([(predictor(batch[:, 1:]) == batch[:, 0]).sum() for predictor in predictors])
+
+    return [int(count) for count in sum_over_batches(df, [label, *features], tally, (len(models),))]
 
 
 def predict_per_group(
@@ -199,17 +164,21 @@ def predict_per_group(
     ``totals`` are the ``class_totals`` by ``groups``. The models stay a distributed table, so there may
     be any number of them. Rows of a group without a model are left out.
     """
-    of_class = {value: F.col("label") == value for value in classes}
     models = _with_parameters(totals, smoothing, groups).groupBy(*groups).agg(
         F.sum("n_rows").alias("n_train"),
-        *(F.max(F.when(of_class[c], F.col("log_prior"))).alias(f"_prior_{c}") for c in classes),
-        *(F.max(F.when(of_class[c], F.col("log_weights"))).alias(f"_weights_{c}") for c in classes),
+        *(F.expr(f"max(struct(log_prior, log_weights)) FILTER (WHERE label = {c}) AS class_{c}") for c in classes),
+    )
+    # A class that a group lacks can never score highest.
+    weights = {c: [f"_weight_{c}_{slot}" for slot in range(len(features))] for c in classes}
+    flat_models = models.selectExpr(
+        *groups,
+        "n_train",
+        *(f"coalesce(class_{c}.log_prior, -{INFINITY}) AS _prior_{c}" for c in classes),
+        *(f"coalesce(get(class_{c}.log_weights, {i}), 0) AS {w}" for c in classes for i, w in enumerate(weights[c])),
     )
-    scores = {
-        c: F.coalesce(dot_product(features, f"_weights_{c}") + F.col(f"_prior_{c}"), F.lit(float("-inf")))
-        for c in classes
-    }
-    return join_lookup(df, models, groups).select(*df.columns, "n_train", _likeliest(scores).alias("group_prediction"))
+    scores = F.array(*(dot_product(features, weights[c]) + F.col(f"_prior_{c}") for c in classes))
+    scored = join_lookup(df, flat_models, groups).select(*df.columns, "n_train", scores.alias("_scores"))
+    return scored.withColumn("group_prediction", argmax(F.col("_scores"), classes).cast("int")).drop("_scores")
 
 
 def _with_parameters(totals: DataFrame, smoothing: float, by: Sequence[str] = ()) -> DataFrame:
@@ -222,7 +191,3 @@ def _with_parameters(totals: DataFrame, smoothing: float, by: Sequence[str] = ()
             "log_weights": F.transform("sums", lambda value: F.log((value + smoothing) / F.col("_mass"))),
         }
     )
-
-
-def _likeliest(scores: dict[int, Column]) -> Column:
-    return smallest({label: -score for label, score in scores.items()})["id"].cast("int")

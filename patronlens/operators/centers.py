@@ -4,19 +4,17 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.functions.sql_text import identifier
-from patronlens.functions.values import none_null
-from patronlens.functions.vectors import smallest, squared_distance
-from patronlens.runtime.execution import cached, sized_for_iteration
+from patronlens.functions.sql_text import array_of, identifier
+from patronlens.functions.vectors import argmin, squared_distances
 from patronlens.runtime.small_tables import collect_bounded, local_table
 
 
 @dataclass(frozen=True)
 class Centers:
-    """A point in feature space for each segment id."""
+    """A point in feature space for each segment id, in ascending order of the ids."""
 
     features: Sequence[str]
     points: Mapping[int, np.ndarray]
@@ -29,17 +27,21 @@ class Centers:
             raise ValueError("There are no segment centers")
         return cls(features, {segment: np.array(point, dtype=float) for segment, *point in rows})
 
-    def nearest(self) -> Column:
-        """A struct of the nearest center's ``id`` and the squared distance, ``value``; the lowest id wins a tie.
+    def assign(self, df: DataFrame, id_col: str, distance_col: str | None = None) -> DataFrame:
+        """Add the id of the nearest center, the lowest in a tie, and optionally the Euclidean distance to it.
 
-        The struct is null if a feature is.
+        Both are null for a row with a null feature.
         """
-        distances = {segment: squared_distance(self.features, point) for segment, point in self.points.items()}
-        return F.when(none_null(self.features), smallest(distances))
+        distances = F.col("_distances")
+        measured = df.withColumn("_distances", squared_distances(self.features, list(self.points.values())))
+        assigned = measured.withColumn(id_col, argmin(distances, self.points))
+        if distance_col:
+            assigned = assigned.withColumn(distance_col, F.nanvl(F.sqrt(F.array_min(distances)), F.lit(None)))
+        return assigned.drop("_distances")
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``cluster``, the id of the nearest center."""
-        return df.withColumn("cluster", self.nearest()["id"].cast("int"))
+        return self.assign(df, "cluster").withColumn("cluster", F.col("cluster").cast("int"))
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """One row per ``cluster`` and ``feature``, with the coordinate in ``center``."""
@@ -48,7 +50,7 @@ class Centers:
             for segment, point in self.points.items()
             for name, coordinate in zip(self.features, point, strict=True)
         ]
-        return local_table(spark, rows, "cluster bigint, feature string, center double")
+        return local_table(spark, rows, "cluster int, feature string, center double")
 
 
 def pull_of_rows(df: DataFrame, centers: Centers, weight: str | None = None) -> dict[int, tuple[float, np.ndarray]]:
@@ -57,8 +59,8 @@ def pull_of_rows(df: DataFrame, centers: Centers, weight: str | None = None) ->
     Rows weigh 1 unless ``weight`` names a column. Rows with a null feature pull no center.
     """
     factor = identifier(weight) if weight else "1D"
-    sums = ", ".join(f"sum({factor} * {identifier(name)})" for name in centers.features)
-    pulls = df.groupBy(centers.nearest()["id"]).agg(F.expr(f"sum({factor})"), F.expr(f"array({sums})"))
+    sums = array_of(f"sum({factor} * {identifier(name)})" for name in centers.features)
+    pulls = centers.assign(df, "_segment").groupBy("_segment").agg(F.expr(f"sum({factor})"), F.expr(sums))
     return {segment: (mass, np.array(total)) for segment, mass, total in pulls.collect() if segment is not None}
 
 
@@ -66,13 +68,13 @@ def refine_centers(df: DataFrame, start: Centers, max_iterations: int = 20) -> t
     """Run k-means from given centers, which MLlib's estimator cannot, until no center moves.
 
     A center without rows stays where it is. Also returns the rows that went to each in the last pass.
+    Every iteration reads ``df``, so it should be cached.
     """
     centers, pulls = start, {}
-    with cached(sized_for_iteration(df.select(*start.features))) as rows:
-        for _ in range(max_iterations):
-            pulls = pull_of_rows(rows, centers)
-            means = {segment: total / mass for segment, (mass, total) in pulls.items()}
-            if all(np.array_equal(mean, centers.points[segment]) for segment, mean in means.items()):
-                break
-            centers = Centers(start.features, {**centers.points, **means})
+    for _ in range(max_iterations):
+        pulls = pull_of_rows(df, centers)
+        means = {segment: total / mass for segment, (mass, total) in pulls.items()}
+        if all(np.array_equal(mean, centers.points[segment]) for segment, mean in means.items()):
+            break
+        centers = Centers(start.features, {**centers.points, **means})
     return centers, {segment: int(pulls[segment][0]) if segment in pulls else 0 for segment in centers.points}

@@ -2,7 +2,8 @@
 
 Every fitted model has ``transform(df)``, which adds ``cluster`` and keeps all other columns, and
 ``describe(spark)``, which returns its parameters as a table. Clusters are numbered from 0 by the sum
-of their center's coordinates, so that the numbers do not depend on the random start.
+of their center's coordinates, so that the numbers do not depend on the random start. Fitting and scoring
+read the table several times; see ``runtime.execution.cached_for_iteration``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,11 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.operators.centers import Centers
-from patronlens.operators.features import FEATURE_VECTOR, assembler, feature_columns, require_numeric
+from patronlens.operators.features import FEATURE_VECTOR, feature_columns, feature_vector, require_numeric
 from patronlens.operators.mixture import Mixture, gaussian_mixture
 from patronlens.operators.moments import GroupShape, group_shapes
 from patronlens.operators.silhouette import silhouette
-from patronlens.runtime.execution import sized_for_iteration
 
 
 @dataclass(frozen=True)
@@ -31,8 +31,9 @@ class Bisection:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``cluster``, the leaf that the row ends in."""
-        leaves = self.fitted.transform(assembler(self.centers.features).transform(df))
-        return leaves.select(*df.columns, F.lit(self.cluster_of_leaf)[F.col("prediction")].alias("cluster"))
+        leaves = self.fitted.transform(df.select("*", feature_vector(self.centers.features)))
+        cluster = F.lit(self.cluster_of_leaf)[F.col("prediction")]
+        return leaves.withColumn("cluster", cluster).drop(FEATURE_VECTOR, "prediction")
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """The centers of the leaves."""
@@ -54,13 +55,13 @@ class ClusteringResult:
 
 def kmeans(df: DataFrame, features: Sequence[str], k: int = 3, seed: int = 123) -> Centers:
     """Fit k-means in at most 20 iterations. There are fewer than ``k`` centers if fewer rows differ."""
-    fitted = KMeans(k=k, seed=seed).fit(_vectors(df, features))
+    fitted = KMeans(k=k, seed=seed).fit(df.select(feature_vector(features)))
     return _numbered(features, fitted.clusterCenters())[0]
 
 
 def bisecting_kmeans(df: DataFrame, features: Sequence[str], k: int = 2, seed: int = 1) -> Bisection:
     """Split the rows in two, then the larger sides again, until there are ``k`` or none can be split."""
-    fitted = BisectingKMeans(k=k, seed=seed).fit(_vectors(df, features))
+    fitted = BisectingKMeans(k=k, seed=seed).fit(df.select(feature_vector(features)))
     centers, cluster_of_leaf = _numbered(features, fitted.clusterCenters())
     return Bisection(fitted, cluster_of_leaf, centers)
 
@@ -100,11 +101,9 @@ def kmeans_report(df: DataFrame, features: Sequence[str], k: int, seed: int = 12
         for cluster, shape in result.shapes.items()
     )
     sizes = [result.shapes[cluster].size if cluster in result.shapes else 0 for cluster in centers.points]
-    cluster = F.col("cluster").cast("int")
     report = centers.describe(df.sparkSession).withColumns(
         {
-            "cluster": cluster,
-            "n_rows": F.lit(sizes)[cluster].cast("bigint"),
+            "n_rows": F.lit(sizes)[F.col("cluster")].cast("bigint"),
             "cost": F.lit(float(cost)),
             "silhouette": F.lit(result.silhouette).cast("double"),
         }
@@ -112,11 +111,6 @@ def kmeans_report(df: DataFrame, features: Sequence[str], k: int, seed: int = 12
     return report, result.silhouette
 
 
-def _vectors(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The feature vectors, left uncached: MLlib then caches them itself, in the form that it iterates on."""
-    return assembler(features).transform(sized_for_iteration(df.select(*features))).select(FEATURE_VECTOR)
-
-
 def _numbered(features: Sequence[str], points: Sequence[np.ndarray]) -> tuple[Centers, list[int]]:
     """The points as numbered centers, and the number of each point in the given order."""
     order = np.argsort(np.sum(points, axis=1), kind="stable")

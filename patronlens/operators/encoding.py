@@ -9,7 +9,7 @@ from patronlens.functions.dates import first_date, first_format
 from patronlens.functions.values import canonical_text
 from patronlens.operators.lookups import join_lookup
 from patronlens.operators.ranking import rank_within
-from patronlens.operators.rows import stack_values
+from patronlens.operators.rows import name_slots, stack_values
 from patronlens.runtime.small_tables import collect_bounded
 
 Levels = Mapping[str, Mapping[str, int]]
@@ -31,7 +31,7 @@ def learn_categories(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     Free text can have as many categories as rows, so the list stays a distributed table.
     """
-    spellings = stack_values(df, {name: F.col(name) for name in cols}).distinct()
+    spellings = name_slots(stack_values(df, cols).distinct(), cols)
     categories = spellings.select("column_name", canonical_text("value").alias("category")).dropna().distinct()
     ranked = rank_within(categories, ["column_name"], ["category"], "place")
     return ranked.select("column_name", "category", (F.col("place") - 1).cast("int").alias("code"))

@@ -8,13 +8,15 @@ from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronlens.operators.banding import apply_cuts, learn_cuts
+from patronlens.functions.bands import bin_of
+from patronlens.functions.values import number_at
 from patronlens.operators.bayes import count_classes, count_correct
 from patronlens.operators.classifiers import fit_classifier, predict
 from patronlens.operators.moments import group_moments
-from patronlens.operators.rows import stack_values
+from patronlens.operators.profiling import column_ranges
+from patronlens.operators.rows import name_slots, stack_values
 from patronlens.operators.sampling import train_test_split
-from patronlens.runtime.execution import cached, fits_at_once, map_concurrently, sized_for_iteration
+from patronlens.runtime.execution import cached_for_iteration, fits_at_once, map_concurrently
 from patronlens.runtime.small_tables import local_table
 
 # Gains that agree to this many decimals share a place.
@@ -38,25 +40,26 @@ def correlations_by_class(df: DataFrame, label: str, features: Sequence[str]) ->
 
 def information_gain(df: DataFrame, label: str, features: Sequence[str], bins: int = 3) -> DataFrame:
     """Rank features by ``gain_bits``: how much of the label's entropy their equal-width bands remove."""
-    banded = apply_cuts(df, learn_cuts(df, features, bins))
-    bands = stack_values(banded, {name: F.col(name) for name in features}, [label])
-    cells = bands.groupBy(F.col("column_name").alias("feature"), "value", label).count()
+    ranges = column_ranges(df, features)
+    low, high = (number_at("slot", (ends[side] for ends in ranges.values())) for side in (0, 1))
+    band = bin_of(F.col("value"), low, high, bins).alias("band")
+    cells = stack_values(df, ranges, [label]).groupBy("slot", band, label).count()
 
     def margin(*cols: str) -> Column:
-        return F.sum("count").over(Window.partitionBy("feature", *cols)).cast("double")
+        return F.sum("count").over(Window.partitionBy("slot", *cols)).cast("double")
 
-    surprise = F.log2(F.col("count") * margin() / (margin("value") * margin(label)))
-    terms = cells.select("feature", (F.col("count") / margin() * surprise).alias("bits"))
-    gains = terms.groupBy("feature").agg(F.greatest(F.sum("bits"), F.lit(0.0)).alias("gain_bits"))
-    return gains.withColumn("place", F.rank().over(Window.orderBy(F.round("gain_bits", _GAIN_DECIMALS).desc())))
+    surprise = F.log2(F.col("count") * margin() / (margin("band") * margin(label)))
+    terms = cells.select("slot", (F.col("count") / margin() * surprise).alias("bits"))
+    measured = name_slots(terms.groupBy("slot").agg(F.greatest(F.sum("bits"), F.lit(0.0))), ranges)
+    gains = dict.fromkeys(features, 0.0) | dict(measured.collect())
+
+    falling = sorted((round(gain, _GAIN_DECIMALS) for gain in gains.values()), reverse=True)
+    rows = [(name, gain, 1 + falling.index(round(gain, _GAIN_DECIMALS))) for name, gain in gains.items()]
+    return local_table(df.sparkSession, rows, "feature string, gain_bits double, place int")
 
 
 def feature_ablation(
-    df: DataFrame,
-    label: str,
-    key: str,
-    variants: Mapping[str, Sequence[str]],
-    estimator: Estimator | None = None,
+    df: DataFrame, label: str, key: str, variants: Mapping[str, Sequence[str]], estimator: Estimator | None = None
 ) -> DataFrame:
     """The held-out ``accuracy`` of a model on each named set of features, all on one keyed split.
 
@@ -65,16 +68,18 @@ def feature_ablation(
     """
     features = list(dict.fromkeys(name for variant in variants.values() for name in variant))
     train, test = train_test_split(df.select(key, label, *features), key=key)
-
-    def fit_and_count(variant: Sequence[str]) -> int:
-        scored = predict(fit_classifier(train, estimator, variant, key), test)
-        return scored.where(F.col("prediction") == F.col(label)).count()
-
     if estimator is None:
         counts = count_classes(train, label, features)
-        n_correct = count_correct(test, label, [counts.fit(features=v) for v in variants.values()])[0].tolist()
+        n_correct = count_correct(test, label, [counts.fit(features=variant) for variant in variants.values()])
     else:
-        n_correct = map_concurrently(df.sparkSession, fit_and_count, variants.values(), fits_at_once(train))
+        with cached_for_iteration(train, key) as training_rows:
+
+            def fit_and_count(variant: Sequence[str]) -> int:
+                scored = predict(fit_classifier(training_rows, estimator, variant), test)
+                return scored.where(F.col("prediction") == F.col(label)).count()
+
+            n_correct = map_concurrently(df.sparkSession, fit_and_count, variants.values(), fits_at_once(training_rows))
+
     n_test = test.count()
     rows = [
         (name, len(variants[name]), n_test, hits, hits / n_test if n_test else None)
@@ -84,9 +89,7 @@ def feature_ablation(
     return local_table(df.sparkSession, rows, schema)
 
 
-def eliminate_backward(
-    df: DataFrame, label: str, key: str, features: Sequence[str], n_kept: int = 2
-) -> DataFrame:
+def eliminate_backward(df: DataFrame, label: str, key: str, features: Sequence[str], n_kept: int = 2) -> DataFrame:
     """Remove one feature after another, always the one that naive Bayes misses least on held-out rows.
 
     The earliest feature goes in a tie. Training is a single pass, and each removal takes one more
@@ -95,12 +98,12 @@ def eliminate_backward(
     train, test = train_test_split(df.select(key, label, *features), key=key)
     counts = count_classes(train, label, features)
     remaining, removals = list(features), []
-    with cached(sized_for_iteration(test)) as held_out:
+    with cached_for_iteration(test, key) as held_out:
         n_test = held_out.count()
         while len(remaining) > n_kept:
             models = [counts.fit(features=[f for f in remaining if f != name]) for name in remaining]
-            n_correct = count_correct(held_out, label, models)[0]
-            removed = remaining.pop(int(n_correct.argmax()))
-            removals.append((len(removals) + 1, removed, len(remaining), int(n_correct.max()), n_test))
+            n_correct = count_correct(held_out, label, models)
+            removed = remaining.pop(n_correct.index(max(n_correct)))
+            removals.append((len(removals) + 1, removed, len(remaining), max(n_correct), n_test))
     schema = "round_no int, removed_feature string, n_features int, n_correct bigint, n_test bigint"
     return local_table(df.sparkSession, removals, schema)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from patronlens.functions.vectors import dot_product
 from patronlens.operators.clustering import bisecting_kmeans, kmeans
 from patronlens.operators.moments import group_shapes
-from patronlens.runtime.execution import map_concurrently
+from patronlens.runtime.execution import fits_at_once, map_concurrently
 from patronlens.runtime.small_tables import local_table
 
 
@@ -25,7 +25,7 @@ def nested_segments(
     shapes = group_shapes(rows, features, "level_0")
     for level in range(1, depth + 1):
         divisible = [group for group, shape in shapes.items() if shape.spread > 0]
-        rows = _split_groups(rows, features, f"level_{level - 1}", f"level_{level}", divisible, seed)
+        rows = _split_groups(rows, features, level, divisible, seed)
         shapes = group_shapes(rows, features, f"level_{level}")
         summary += [
             (level, group, shape.size, name, coordinate)
@@ -36,18 +36,20 @@ def nested_segments(
     return rows.drop("level_0"), local_table(df.sparkSession, summary, schema)
 
 
-def _split_groups(
-    df: DataFrame, features: Sequence[str], parent: str, child: str, groups: Sequence[int], seed: int
-) -> DataFrame:
+def _split_groups(df: DataFrame, features: Sequence[str], level: int, groups: Sequence[int], seed: int) -> DataFrame:
+    """Add the column of a level by halving the given groups of the level above."""
+    parent, n_parents = f"level_{level - 1}", 2 ** (level - 1)
+
     def halves(group: int) -> list[np.ndarray]:
         members = df.where(F.col(parent) == group)
         centers = bisecting_kmeans(members, features, 2, seed).centers
         # Bisection starts by nudging the mean in proportion to its length, which fails at the origin.
         return list((centers if len(centers.points) == 2 else kmeans(members, features, 2, seed)).points.values())
 
-    in_second_half = F.lit(False)
-    for group, (first, second) in zip(groups, map_concurrently(df.sparkSession, halves, groups), strict=True):
+    children = [F.lit(2 * group) for group in range(n_parents)]
+    fits = map_concurrently(df.sparkSession, halves, groups, fits_at_once(df))
+    for group, (first, second) in zip(groups, fits, strict=True):
         # The nearer of two centers is told by one dot product with the line between them.
         boundary = float((second - first) @ (second + first) / 2)
-        in_second_half |= (F.col(parent) == group) & (dot_product(features, second - first) > boundary)
-    return df.withColumn(child, 2 * F.col(parent) + in_second_half.cast("int"))
+        children[group] += (dot_product(features, second - first) > boundary).cast("int")
+    return df.withColumn(f"level_{level}", F.array(*children)[F.col(parent)])

@@ -1,4 +1,4 @@
-"""Filling gaps with the column's mean or commonest value.
+"""Filling gaps with the column's mean or commonest value. A gap is null, a non-finite number or blank text.
 
 Learning and applying are separate steps, so that values learned from one table can fill another.
 """
@@ -6,60 +6,64 @@ Learning and applying are separate steps, so that values learned from one table
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StringType, StructField
 
-from patronlens.functions.values import finite, non_blank
-from patronlens.operators.rows import stack_values
+from patronlens.functions.sql_text import identifier, is_floating, present
+from patronlens.operators.rows import fields_of, stack_values
 
 
 def column_means(df: DataFrame, cols: Sequence[str]) -> dict[str, float]:
     """The mean of each column's finite values. A column with none is an error."""
+
+    def mean(field: StructField) -> str:
+        value = f"double({present(field)})"
+        # A rounded sum of fractions could otherwise put the mean of a constant column beside its value.
+        return f"least(greatest(avg({value}), min({value})), max({value}))" if is_floating(field) else f"avg({value})"
+
     if not cols:
         return {}
-    return _for_all(cols, df.agg(*(F.avg(finite(name)).alias(name) for name in cols)).first().asDict())
+    return _for_all(cols, df.selectExpr(*map(mean, fields_of(df, cols))).first())
 
 
 def column_modes(df: DataFrame, cols: Sequence[str]) -> dict[str, Any]:
-    """The commonest non-blank value of columns of one type; the least wins a tie. None at all is an error."""
+    """The commonest value of columns of one type; the least wins a tie. Nothing but gaps is an error."""
     if not cols:
         return {}
-    counts = stack_values(df, {name: F.col(name) for name in cols}).groupBy("column_name", "value").count()
-    modes = (
-        counts.where(non_blank("value").isNotNull())
-        .groupBy("column_name")
-        .agg(F.min_by("value", F.struct(-F.col("count"), "value")))
-    )
-    return _for_all(cols, dict(modes.collect()))
+    counts = stack_values(df, cols).groupBy("slot", "value").count()
+    known = counts.where(f"{_known(counts.schema['value'])} IS NOT NULL")
+    modes = dict(known.groupBy("slot").agg(F.min_by("value", F.struct(-F.col("count"), "value"))).collect())
+    return _for_all(cols, [modes.get(slot) for slot in range(len(cols))])
 
 
 def fill_gaps(df: DataFrame, fills: Mapping[str, Any], count_col: str | None = None) -> DataFrame:
-    """Replace nulls, non-finite numbers and blank texts. A column that is filled with a float is double.
+    """Replace each column's gaps by its fill. A column that is filled with a float becomes double.
 
     ``count_col`` names a new column for the number of values replaced in the row.
     """
-    known = {name: _known_value(name, fill) for name, fill in fills.items()}
-    columns = {name: F.coalesce(known[name], F.lit(fill)) for name, fill in fills.items()}
+    known = dict(zip(fills, map(_known, fields_of(df, fills)), strict=True))
+    columns = {name: F.coalesce(F.expr(known[name]), F.lit(fill)) for name, fill in fills.items()}
     if count_col:
-        columns[count_col] = sum((value.isNull().cast("int") for value in known.values()), F.lit(0))
+        columns[count_col] = F.expr(" + ".join(["0", *(f"int({value} IS NULL)" for value in known.values())]))
     return df.withColumns(columns)
 
 
 def impute_missing(df: DataFrame, cols: Sequence[str], count_col: str | None = None) -> DataFrame:
     """Fill numeric columns with their unrounded mean and text columns with their commonest value."""
-    numeric = [name for name in cols if isinstance(df.schema[name].dataType, NumericType)]
+    numeric = [field.name for field in fields_of(df, cols) if isinstance(field.dataType, NumericType)]
     nominal = [name for name in cols if name not in numeric]
     return fill_gaps(df, column_means(df, numeric) | column_modes(df, nominal), count_col)
 
 
-def _known_value(name: str, fill: Any) -> Column:
-    if isinstance(fill, float):
-        return finite(name)
-    return non_blank(name) if isinstance(fill, str) else F.col(name)
+def _known(field: StructField) -> str:
+    """SQL for the column with null in place of every gap."""
+    name = identifier(field.name)
+    return f"if(trim({name}) != '', {name}, NULL)" if isinstance(field.dataType, StringType) else present(field)
 
 
-def _for_all(cols: Sequence[str], fills: Mapping[str, Any]) -> dict[str, Any]:
-    if empty := [name for name in cols if fills.get(name) is None]:
+def _for_all(cols: Sequence[str], fills: Sequence[Any]) -> dict[str, Any]:
+    by_name = dict(zip(cols, fills, strict=True))
+    if empty := [name for name, fill in by_name.items() if fill is None]:
         raise ValueError(f"Cannot fill columns that have no value at all: {', '.join(empty)}")
-    return {name: fills[name] for name in cols}
+    return by_name

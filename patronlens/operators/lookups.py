@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronlens.functions.values import none_null
 from patronlens.runtime.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -29,7 +30,7 @@ def join_lookup(
     """Inner or left join of ``rows``, in which one key may be very common, with one lookup row per key.
 
     A lookup that is measured to be small is broadcast. Otherwise both sides are shuffled, and the
-    rows of each common key are spread over several tasks.
+    rows of each common key, like those with a null key, are spread over several tasks.
     """
     lookup = materialize(lookup)
     if fits_broadcast(lookup, max_broadcast_bytes):
@@ -37,9 +38,9 @@ def join_lookup(
 
     hot_keys = F.broadcast(_hot_keys(rows, keys))
     n_salts = F.coalesce("_n_salts", F.lit(1))
-    salted_rows = rows.join(hot_keys, list(keys), "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), n_salts).alias("_salt")
-    )
+    row_hash = F.xxhash64(*rows.columns)
+    salt = F.when(none_null(keys), F.pmod(row_hash, n_salts)).otherwise(row_hash)
+    salted_rows = rows.join(hot_keys, list(keys), "left").select(*rows.columns, salt.alias("_salt"))
     salted_lookup = lookup.join(hot_keys, list(keys), "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
     )

@@ -4,6 +4,7 @@ MLlib adds machine epsilon to every density. On a dozen unscaled features nearly
 smaller than that, so every row gets even memberships and the components never part. ``gaussian_mixture``
 therefore hands MLlib shrunken features, which changes nothing else about a mixture, and finishes with
 updates in log space. The same updates also refine a mixture from given groups, which MLlib cannot do.
+Every update reads the table, so it should be cached.
 """
 
 from collections.abc import Sequence
@@ -15,9 +16,8 @@ from pyspark.ml.clustering import GaussianMixture
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.operators.features import assembler, standard_scaling
+from patronlens.operators.features import feature_vector, standard_scaling
 from patronlens.operators.moments import Moments, Weigher, group_moments, weighted_moments
-from patronlens.runtime.execution import cached, sized_for_iteration
 from patronlens.runtime.small_tables import local_table
 
 # Added to every variance, so that a component in which a feature is constant still has a density.
@@ -47,11 +47,13 @@ class Mixture:
 
     def weigher(self) -> Weigher:
         """A function from rows to their memberships, by component and row, and their total log-likelihood."""
-        variances, axes = np.linalg.eigh(self.covariances)
-        variances = np.maximum(variances, VARIANCE_FLOOR)
-        whiteners, means = axes / np.sqrt(variances)[:, None, :], self.means
+        # Correlations are decomposed, not covariances, so that one huge variance cannot drown the others.
+        units = np.sqrt(np.diagonal(self.covariances, axis1=1, axis2=2).clip(min=VARIANCE_FLOOR))
+        variances, axes = np.linalg.eigh(self.covariances / units[:, :, None] / units[:, None, :])
+        variances = variances.clip(min=np.finfo(float).eps)
+        whiteners, means = axes / units[:, :, None] / np.sqrt(variances)[:, None, :], self.means
         with np.errstate(divide="ignore"):
-            log_peaks = np.log(self.weights) - np.log(2 * np.pi * variances).sum(axis=1) / 2
+            log_peaks = np.log(self.weights) - np.log(2 * np.pi * variances * units**2).sum(axis=1) / 2
 
         def weigh(rows: np.ndarray) -> tuple[np.ndarray, float]:
             whitened = (w.T @ (rows - mean).T for mean, w in zip(means, whiteners, strict=True))
@@ -96,26 +98,24 @@ def gaussian_mixture(
     df: DataFrame, features: Sequence[str], k: int = 2, seed: int = 1, max_iterations: int = 100
 ) -> Mixture:
     """Fit ``k`` components for likelihood. They are numbered from 0 by the sum of their means."""
-    rows = sized_for_iteration(df.select(*features))
     standard = standard_scaling(df, features)
     scaling = replace(standard, units=standard.units * _SHRINKAGE)
     estimator = GaussianMixture(
         k=k, seed=seed, maxIter=int(max_iterations * (1 - _FINISHING_SHARE)), tol=_TOLERANCE * df.count()
     )
-    with cached(rows):
-        fitted = estimator.fit(assembler(features).transform(scaling.transform(rows)))
-        gaussians = fitted.gaussiansDF.collect()
-        means = scaling.restore(np.array([gaussian.mean.toArray() for gaussian in gaussians]))
-        covariances = np.array([g.cov.toArray() for g in gaussians]) * np.outer(scaling.units, scaling.units)
-        order = np.argsort(means.sum(axis=1), kind="stable")
-        moments = Moments(np.array(fitted.weights)[order], means[order], covariances[order])
-
-        mixture, previous = Mixture.from_moments(features, range(k), moments), -np.inf
-        for _ in range(max_iterations - fitted.summary.numIter):
-            mixture, log_likelihood = mixture.update(rows)
-            if log_likelihood - previous < _TOLERANCE:
-                break
-            previous = log_likelihood
+    fitted = estimator.fit(scaling.transform(df).select(feature_vector(features)))
+    gaussians = fitted.gaussiansDF.collect()
+    means = scaling.restore(np.array([gaussian.mean.toArray() for gaussian in gaussians]))
+    covariances = np.array([gaussian.cov.toArray() for gaussian in gaussians]) * np.outer(scaling.units, scaling.units)
+    order = np.argsort(means.sum(axis=1), kind="stable")
+    moments = Moments(np.array(fitted.weights)[order], means[order], covariances[order])
+
+    mixture, previous = Mixture.from_moments(features, range(k), moments), -np.inf
+    for _ in range(max_iterations - fitted.summary.numIter):
+        mixture, log_likelihood = mixture.update(df)
+        if log_likelihood - previous < _TOLERANCE:
+            break
+        previous = log_likelihood
     return mixture
 
 
@@ -126,10 +126,9 @@ def mixture_from_groups(
 
     Also returns the final mixture's log-likelihood per row.
     """
-    with cached(sized_for_iteration(df.select(*features, group))) as rows:
-        mixture = Mixture.from_moments(features, *group_moments(rows, features, group))
-        if not mixture.ids:
-            return mixture, None
-        for _ in range(iterations):
-            mixture, _ = mixture.update(rows)
-        return mixture, mixture.update(rows)[1]
+    mixture = Mixture.from_moments(features, *group_moments(df, features, group))
+    if not mixture.ids:
+        return mixture, None
+    for _ in range(iterations):
+        mixture, _ = mixture.update(df)
+    return mixture, mixture.update(df)[1]

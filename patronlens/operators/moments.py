@@ -2,14 +2,15 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.functions.sql_text import identifier
 from patronlens.operators.batch_sums import sum_over_batches
-from patronlens.runtime.small_tables import collect_bounded
+from patronlens.operators.rows import stack_values
+from patronlens.runtime.small_tables import MAX_MODEL_ROWS, collect_bounded
 
 # From a batch of rows: each row's weight in each group, by group and row, and a number to add up.
 Weigher = Callable[[np.ndarray], tuple[np.ndarray, float]]
@@ -35,15 +36,18 @@ class Moments:
 
 def group_shapes(df: DataFrame, features: Sequence[str], group: str) -> dict[int, GroupShape]:
     """The shape of every group, in ascending order, from one pass."""
-    names = [identifier(name) for name in features]
-    # A running mean stays exactly on the value of a constant feature, which a sum divided by a count may miss.
-    means = ", ".join(f"if(var_pop({name}) = 0, min({name}), avg({name}))" for name in names)
-    spread = " + ".join(f"var_pop({name})" for name in names)
-    shapes = df.groupBy(group).agg(F.count("*"), F.expr(f"array({means})"), F.expr(spread))
-    return {
-        value: GroupShape(size, np.array(mean, dtype=float), spread)
-        for value, size, mean, spread in sorted(collect_bounded(shapes, f"groups in {group}"))
-    }
+    by_feature = stack_values(df, features, [group]).groupBy(group, "slot").agg(
+        F.count("*").alias("size"),
+        # A rounded sum of fractions could put the mean of a constant feature beside its value.
+        F.expr("if(var_pop(value) = 0, double(min(value)), avg(double(value)))").alias("mean"),
+        F.var_pop("value").alias("variance"),
+    )
+    cells = sorted(collect_bounded(by_feature, f"means of groups in {group}", MAX_MODEL_ROWS * len(features)))
+    shapes = {}
+    for value, of_group in groupby(cells, key=lambda cell: cell[0]):
+        _, _, sizes, means, variances = zip(*of_group, strict=True)
+        shapes[value] = GroupShape(sizes[0], np.array(means), sum(variances))
+    return shapes
 
 
 def weighted_moments(

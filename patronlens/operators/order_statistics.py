@@ -1,21 +1,26 @@
-"""Exact k-th smallest values of large columns, without sorting or shuffling rows.
+"""K-th smallest values of large columns, without sorting or shuffling rows.
 
-One scan builds a coarse histogram of every column. Each further scan looks only into the buckets that
-hold a wanted rank and splits them 4,096 ways, until the value is known. Two or three scans settle
-everyday data. Only histograms leave the tasks, and their size does not depend on the number of rows.
+One scan builds a histogram of every column. Each further scan looks only into the buckets that hold a
+wanted rank and splits them 4,096 ways, until the value is known. Two or three scans settle everyday data
+exactly, and one usually gives a close estimate. Only histograms leave the tasks, and their size has a
+bound that does not depend on the number of rows.
 """
 
 from bisect import bisect_right
-from collections.abc import Hashable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.functions.sql_text import number, number_array
+from patronlens.functions.sql_text import identifier, number, number_array
+from patronlens.operators.rows import stack_values
 
-# Buckets that widen with the magnitude of a value need no knowledge of the column's range.
-_COARSE_BUCKET = "signum(value) * floor(log1p(abs(double(value))) * 64)"
+_SMALL = 1024
+# Every small integer has a bucket of its own. Beyond them buckets widen with the magnitude of their
+# values, by 0.4% each, so that nothing need be known of the column's range.
+_FIRST_BUCKET = f"""CASE WHEN abs(double(value)) < {_SMALL} THEN floor(value) + ceil(value)
+    ELSE signum(value) * (2 * {_SMALL} + floor(256 * ln(abs(double(value)) / {_SMALL}))) END"""
 _FAN_OUT = 4096
 
 
@@ -29,76 +34,79 @@ class _Bucket:
     low: float
     high: float
 
-    def value_at(self, rank: int) -> float | None:
-        """The value of a rank in this bucket, if the bounds alone tell it."""
-        if rank == self.first_rank or self.low == self.high:
+    @property
+    def condition(self) -> str:
+        """SQL for whether a row's value lies in this bucket."""
+        name = identifier(self.column)
+        return f"({name} >= {number(self.low)} AND {name} <= {number(self.high)})"
+
+    def value_near(self, rank: int, slack: int) -> float | None:
+        """A value at most ``slack`` ranks from a rank in this bucket, if the bounds alone tell one."""
+        if rank - self.first_rank <= slack or self.low == self.high:
             return self.low
-        return self.high if rank == self.first_rank + self.size - 1 else None
+        return self.high if self.first_rank + self.size - 1 - rank <= slack else None
 
 
 class OrderStatistics:
-    """Finds values by rank in several series of one table at once.
+    """Finds values by rank in all columns of a table at once.
 
-    The series are named expressions, either all integers or all finite doubles. Nulls are ignored.
-    ``counts`` holds the number of values of each series.
+    The columns are either all integers or all finite doubles. Nulls are ignored. ``counts`` holds the
+    number of values of each column.
     """
 
-    def __init__(self, df: DataFrame, series: Mapping[Hashable, Column]):
-        self._values = df.select(*(value.alias(f"v{i}") for i, value in enumerate(series.values())))
-        columns = self._values.columns
-        histograms = self._histograms(columns, _COARSE_BUCKET, [(column, 0) for column in columns])
-        self._coarse = dict(zip(series, histograms, strict=True))
-        self.counts = {name: sum(b.size for b in buckets) for name, buckets in self._coarse.items()}
+    def __init__(self, df: DataFrame):
+        self._df = df
+        histograms = _histograms(df, _FIRST_BUCKET, [(column, 0) for column in df.columns])
+        self._first_buckets = dict(zip(df.columns, histograms, strict=True))
+        self.counts = {column: sum(b.size for b in buckets) for column, buckets in self._first_buckets.items()}
+
+    def select(self, ranks: Iterable[tuple[str, int]], rank_error: float = 0.0) -> dict[tuple[str, int], float]:
+        """The value of each ``(column, rank)`` pair, where rank 0 is the smallest.
 
-    def select(self, ranks: Iterable[tuple[Hashable, int]]) -> dict[tuple[Hashable, int], float]:
-        """The value of each ``(series, rank)`` pair. Rank 0 is the smallest value."""
+        A value's true rank may be off by the share ``rank_error`` of the column's values.
+        """
         searching = {}
-        for name, rank in ranks:
-            if not 0 <= rank < self.counts[name]:
-                raise IndexError(f"{name} has {self.counts[name]} values, so none of rank {rank}")
-            searching[name, rank] = _bucket_holding(self._coarse[name], rank)
+        for column, rank in ranks:
+            if not 0 <= rank < self.counts[column]:
+                raise IndexError(f"{column} has {self.counts[column]} values, so none of rank {rank}")
+            searching[column, rank] = _bucket_holding(self._first_buckets[column], rank)
 
         found = {}
         while True:
-            for (name, rank), bucket in searching.items():
-                if (value := bucket.value_at(rank)) is not None:
-                    found[name, rank] = value
+            for (column, rank), bucket in searching.items():
+                if (value := bucket.value_near(rank, int(rank_error * self.counts[column]))) is not None:
+                    found[column, rank] = value
             searching = {target: bucket for target, bucket in searching.items() if target not in found}
             if not searching:
                 return found
             finer = self._split(list(dict.fromkeys(searching.values())))
-            searching = {
-                (name, rank): _bucket_holding(finer[bucket], rank) for (name, rank), bucket in searching.items()
-            }
+            searching = {target: _bucket_holding(finer[bucket], target[1]) for target, bucket in searching.items()}
 
     def _split(self, buckets: Sequence[_Bucket]) -> dict[_Bucket, list[_Bucket]]:
-        members = [
-            f"CASE WHEN {b.column} >= {number(b.low)} AND {b.column} <= {number(b.high)} THEN {b.column} END"
-            for b in buckets
-        ]
-        lows = number_array(b.low for b in buckets)
-        widths = number_array(b.high - b.low for b in buckets)
+        members = self._df.where(" OR ".join(b.condition for b in buckets)).selectExpr(
+            *(f"if({b.condition}, {identifier(b.column)}, NULL) AS bucket_{slot}" for slot, b in enumerate(buckets))
+        )
+        lows, widths = number_array(b.low for b in buckets), number_array(b.high - b.low for b in buckets)
         part = f"floor((value - {lows}[slot]) / {widths}[slot] * {_FAN_OUT})"
-        histograms = self._histograms(members, part, [(b.column, b.first_rank) for b in buckets])
+        histograms = _histograms(members, part, [(b.column, b.first_rank) for b in buckets])
         return dict(zip(buckets, histograms, strict=True))
 
-    def _histograms(
-        self, values: Sequence[str], bucket: str, origins: Sequence[tuple[str, int]]
-    ) -> list[list[_Bucket]]:
-        """One scan that buckets each of ``values``, whose columns and first ranks are ``origins``."""
-        cells = (
-            self._values.selectExpr(f"posexplode(array({', '.join(values)})) AS (slot, value)")
-            .where("value IS NOT NULL")
-            .groupBy("slot", F.expr(f"int({bucket})"))
-            .agg(F.count("*"), F.min("value"), F.max("value"))
-            .collect()
-        )
-        histograms = [[] for _ in origins]
-        next_ranks = [first_rank for _, first_rank in origins]
-        for slot, _, size, low, high in sorted(cells):
-            histograms[slot].append(_Bucket(origins[slot][0], next_ranks[slot], size, low, high))
-            next_ranks[slot] += size
-        return histograms
+
+def _histograms(df: DataFrame, bucket: str, origins: Sequence[tuple[str, int]]) -> list[list[_Bucket]]:
+    """One scan that buckets every column of ``df``; ``origins`` are their source columns and first ranks."""
+    cells = (
+        stack_values(df, df.columns)
+        .where("value IS NOT NULL")
+        .groupBy("slot", F.expr(f"int({bucket})"))
+        .agg(F.count("*"), F.min("value"), F.max("value"))
+        .collect()
+    )
+    histograms = [[] for _ in origins]
+    next_ranks = [first_rank for _, first_rank in origins]
+    for slot, _, size, low, high in sorted(cells):
+        histograms[slot].append(_Bucket(origins[slot][0], next_ranks[slot], size, low, high))
+        next_ranks[slot] += size
+    return histograms
 
 
 def _bucket_holding(buckets: Sequence[_Bucket], rank: int) -> _Bucket:

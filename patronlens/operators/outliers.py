@@ -5,16 +5,16 @@ A value is *extreme* if it lies more than ``extreme`` interquartile ranges beyon
 are neither. Where the quartiles are equal nothing is marked, or every 1 in a rare flag would be.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.functions.sql_text import identifier, number
-from patronlens.functions.values import finite
+from patronlens.functions.sql_text import identifier, number, present
+from patronlens.functions.values import finite, none_null
 from patronlens.operators.lookups import join_lookup
 from patronlens.operators.quantiles import QUARTILES, Quantiles, column_quantiles, grouped_quantiles
-from patronlens.operators.rows import stack_values
+from patronlens.operators.rows import fields_of, name_slots, present_values, stack_values
 from patronlens.runtime.small_tables import collect_bounded, local_table
 
 OUTLIER_FACTOR = 3.0
@@ -27,7 +27,7 @@ def learn_quartiles(df: DataFrame, cols: Sequence[str], exact: bool = True) -> Q
 
 
 def quartile_table(spark: SparkSession, quartiles: Quantiles) -> DataFrame:
-    """Learned quartiles as rows of ``column_name``, ``q1`` and ``q3``."""
+    """Learned quartiles as one row per column: ``column_name``, ``q1`` and ``q3``."""
     rows = [(name, q1, q3) for name, (q1, q3) in quartiles.items()]
     return local_table(spark, rows, "column_name string, q1 double, q3 double")
 
@@ -37,22 +37,18 @@ def quartiles_from_table(table: DataFrame) -> Quantiles:
     return {row.column_name: (row.q1, row.q3) for row in collect_bounded(table, "columns")}
 
 
-def any_beyond_fences(quartiles: Quantiles, factor: float = OUTLIER_FACTOR) -> Column:
-    """Whether any value of the row lies more than ``factor`` ranges beyond a quartile. Never null."""
-    return _any([_beyond(name, *map(number, pair), factor) for name, pair in quartiles.items()])
+def any_beyond_fences(df: DataFrame, quartiles: Quantiles, factor: float = OUTLIER_FACTOR) -> Column:
+    """Whether any value of a row of ``df`` lies more than ``factor`` ranges beyond a quartile. Never null."""
+    return _any(_beyond_fences(df, quartiles, factor))
 
 
-def mark_outliers(
-    df: DataFrame, quartiles: Quantiles, outlier: float = OUTLIER_FACTOR, extreme: float = EXTREME_FACTOR
-) -> DataFrame:
-    """Add ``is_outlier`` and ``is_extreme``: whether any value of the row is one, by the given quartiles."""
-    between_fences = [
-        f"{_beyond(name, *map(number, pair), outlier)} AND NOT {_beyond(name, *map(number, pair), extreme)}"
-        for name, pair in quartiles.items()
-    ]
-    return df.withColumns(
-        {"is_outlier": _any(between_fences), "is_extreme": any_beyond_fences(quartiles, extreme)}
+def all_within_fences(quartiles: Quantiles, factor: float = OUTLIER_FACTOR) -> Column:
+    """The opposite of ``any_beyond_fences`` as plain range tests, for columns whose gaps have been filled."""
+    tests = (
+        f"{identifier(name)} >= {number(low)} AND {identifier(name)} <= {number(high)}"
+        for name, (low, high) in _fences(quartiles, factor).items()
     )
+    return F.expr(" AND ".join(["true", *tests]))
 
 
 def flag_outliers(
@@ -66,21 +62,22 @@ def flag_outliers(
     return mark_outliers(df, learn_quartiles(df, cols, exact), outlier, extreme)
 
 
-def remove_outliers(
-    df: DataFrame, cols: Sequence[str], factor: float = OUTLIER_FACTOR, exact: bool = True
+def mark_outliers(
+    df: DataFrame, quartiles: Quantiles, outlier: float = OUTLIER_FACTOR, extreme: float = EXTREME_FACTOR
 ) -> DataFrame:
-    """The rows whose values all lie within the table's own fences."""
-    return df.where(~any_beyond_fences(learn_quartiles(df, cols, exact), factor))
+    """Add ``is_outlier`` and ``is_extreme``: whether any value of the row is one, by the given quartiles."""
+    beyond_inner, beyond_outer = (_beyond_fences(df, quartiles, factor) for factor in (outlier, extreme))
+    between = (f"{inner} AND NOT {outer}" for inner, outer in zip(beyond_inner, beyond_outer, strict=True))
+    return df.withColumns({"is_outlier": _any(between), "is_extreme": _any(beyond_outer)})
 
 
 def outlying_values(df: DataFrame, quartiles: Quantiles, keep: Sequence[str] = ()) -> DataFrame:
     """One row per value beyond the fences: the ``keep`` columns, ``column_name``, ``value``, ``severity``."""
-    suspects = df.where(any_beyond_fences(quartiles))
-    values = {name: finite(name) for name in quartiles} or {"_no_column": F.lit(None).cast("double")}
+    suspects = present_values(df.where(any_beyond_fences(df, quartiles)), quartiles, keep=keep)
     return (
-        stack_values(suspects, values, keep)
+        name_slots(stack_values(suspects, quartiles, keep), quartiles)
         .join(F.broadcast(quartile_table(df.sparkSession, quartiles)), "column_name")
-        .select(*keep, "column_name", "value", _severity("value").alias("severity"))
+        .select(*keep, "column_name", F.col("value").cast("double"), _severity("value").alias("severity"))
         .where(F.col("severity").isNotNull())
     )
 
@@ -88,19 +85,17 @@ def outlying_values(df: DataFrame, quartiles: Quantiles, keep: Sequence[str] = (
 def fence_report(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column: the exact ``q1`` and ``q3``, ``n_outliers`` and ``n_extreme``."""
     quartiles = learn_quartiles(df, cols)
-    severities = outlying_values(df, quartiles).groupBy("column_name", "severity").count()
-    counts = {(name, severity): count for name, severity, count in severities.collect()}
-    rows = [
-        (name, *quartiles.get(name, (None, None)), counts.get((name, "outlier"), 0), counts.get((name, "extreme"), 0))
-        for name in cols
-    ]
-    schema = "column_name string, q1 double, q3 double, n_outliers bigint, n_extreme bigint"
-    return local_table(df.sparkSession, rows, schema)
+    counts = outlying_values(df, quartiles).groupBy("column_name").agg(
+        F.count_if(F.col("severity") == "outlier").alias("n_outliers"),
+        F.count_if(F.col("severity") == "extreme").alias("n_extreme"),
+    )
+    every_column = quartile_table(df.sparkSession, dict.fromkeys(cols, (None, None)) | quartiles)
+    return every_column.join(F.broadcast(counts), "column_name", "left").fillna(0, ["n_outliers", "n_extreme"])
 
 
 def group_outliers(df: DataFrame, groups: Sequence[str], col: str) -> DataFrame:
     """The rows whose ``col`` lies beyond the fences of their own group, with ``q1``, ``q3``, ``severity``."""
-    members = df.dropna(subset=list(groups))
+    members = df.where(none_null(groups))
     quartiles = grouped_quantiles(members, groups, col, dict(zip(("q1", "q3"), QUARTILES, strict=True)))
     return (
         join_lookup(members, quartiles, groups)
@@ -109,18 +104,29 @@ def group_outliers(df: DataFrame, groups: Sequence[str], col: str) -> DataFrame:
     )
 
 
-def _beyond(name: str, q1: str, q3: str, factor: float) -> str:
-    """SQL for whether a column's value is finite and strictly outside the fences of two SQL quartiles."""
-    value, reach = f"double({identifier(name)})", f"{number(float(factor))} * ({q3} - {q1})"
-    outside = f"({value} < {q1} - {reach} OR {value} > {q3} + {reach})"
-    return f"({q3} > {q1} AND {outside} AND abs({value}) < double('inf'))"
+def _fences(quartiles: Quantiles, factor: float) -> dict[str, tuple[float, float]]:
+    return {name: (q1 - factor * (q3 - q1), q3 + factor * (q3 - q1)) for name, (q1, q3) in quartiles.items() if q1 < q3}
+
+
+def _beyond_fences(df: DataFrame, quartiles: Quantiles, factor: float) -> list[str]:
+    """SQL for whether each fenced column's value is finite and strictly outside its fences."""
+    fences = _fences(quartiles, factor)
+    return [
+        f"({present(field)} < {number(low)} OR {present(field)} > {number(high)})"
+        for field, (low, high) in zip(fields_of(df, fences), fences.values(), strict=True)
+    ]
+
+
+def _any(conditions: Iterable[str]) -> Column:
+    return F.expr(f"({' OR '.join(['false', *conditions])}) IS TRUE")
 
 
 def _severity(name: str) -> Column:
     """``extreme``, ``outlier`` or null, by the row's own columns ``q1`` and ``q3``."""
-    is_extreme = F.expr(_beyond(name, "q1", "q3", EXTREME_FACTOR))
-    return F.when(is_extreme, "extreme").when(F.expr(_beyond(name, "q1", "q3", OUTLIER_FACTOR)), "outlier")
+    value, q1, q3 = finite(name), F.col("q1"), F.col("q3")
 
+    def is_beyond(factor: float) -> Column:
+        reach = factor * (q3 - q1)
+        return (q1 < q3) & ((value < q1 - reach) | (value > q3 + reach))
 
-def _any(conditions: Sequence[str]) -> Column:
-    return F.expr(f"({' OR '.join(conditions) or 'false'}) IS TRUE")
+    return F.when(is_beyond(EXTREME_FACTOR), "extreme").when(is_beyond(OUTLIER_FACTOR), "outlier")

@@ -2,20 +2,24 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.operators.banding import Cuts, apply_cuts, learn_cuts
 from patronlens.operators.encoding import Levels, apply_levels
 from patronlens.operators.imputation import column_means, column_modes, fill_gaps
-from patronlens.operators.outliers import OUTLIER_FACTOR, remove_outliers
-from patronlens.operators.sampling import balance_classes
+from patronlens.operators.outliers import OUTLIER_FACTOR, all_within_fences, learn_quartiles
+from patronlens.operators.sampling import is_in_balance
+from patronlens.runtime.execution import cached
 from patronlens.runtime.small_tables import collect_bounded, local_table
 
+TASKS = ("classification", "clustering")
+
 
 @dataclass(frozen=True)
 class PreparationSpec:
-    """The role of each raw column. Columns that it does not name are dropped."""
+    """The role of each raw column. The key is a unique integer. Columns that are not named are dropped."""
 
     key: str
     label: str
@@ -32,19 +36,33 @@ def prepare(df: DataFrame, spec: PreparationSpec, task: str, levels: Levels) ->
     """Code categories, fill gaps, remove outliers, and band the label and the ``banded`` columns.
 
     For the task ``clustering``, as opposed to ``classification``, the flags are left out, since rare
-    flags blur distances, and the label's bands are cut to equal size.
+    flags blur distances, and the label's bands are cut to equal size. All statistics are learned here,
+    so the result is a projection and a filter of ``df``: no customer is ever shuffled.
     """
-    if task not in ("classification", "clustering"):
-        raise ValueError(f"Unknown task {task!r}; use 'classification' or 'clustering'")
+    if task not in TASKS:
+        raise ValueError(f"Unknown task {task!r}; use one of {', '.join(TASKS)}")
     flags = spec.flags if task == "classification" else ()
     to_band = [*spec.banded, spec.label]
 
     raw = df.select(spec.key, *spec.banded, *spec.categories, spec.label, *spec.measures, *flags)
     coded = apply_levels(raw, {name: levels[name] for name in spec.categories})
     fills = column_means(coded, [*to_band, *spec.measures, *flags]) | column_modes(coded, spec.categories)
-    inliers = remove_outliers(fill_gaps(coded, fills), [*to_band, *spec.measures], spec.outlier_factor)
-    prepared = apply_cuts(inliers, learn_cuts(inliers, to_band, spec.bands, spec.band_method))
-    return prepared if task == "classification" else balance_classes(prepared, spec.label, spec.key)
+    inliers = filled_inliers(coded, fills, [*to_band, *spec.measures], spec.outlier_factor)
+    if task == "classification":
+        return apply_cuts(inliers, learn_cuts(inliers, to_band, spec.bands, spec.band_method))
+
+    # Telling inliers takes nearly all columns, but banding and balancing them takes only these.
+    with cached(inliers.select(spec.key, *to_band)) as narrow:
+        cuts = learn_cuts(narrow, to_band, spec.bands, spec.band_method)
+        return apply_cuts(inliers, cuts).where(is_in_balance(apply_cuts(narrow, cuts), spec.label, spec.key))
+
+
+def filled_inliers(
+    df: DataFrame, fills: Mapping[str, Any], cols: Sequence[str], factor: float = OUTLIER_FACTOR
+) -> DataFrame:
+    """Fill gaps, then keep the rows in which the filled ``cols`` all lie within their interquartile fences."""
+    filled = fill_gaps(df, fills)
+    return filled.where(all_within_fences(learn_quartiles(filled, cols), factor))
 
 
 @dataclass(frozen=True)

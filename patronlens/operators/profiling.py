@@ -1,19 +1,21 @@
 """Column-by-column descriptions of a table.
 
-A value is *present* unless it is null, NaN or infinite. Text is compared as stored.
+A value is *present* unless it is null, NaN or infinite. Text is compared as stored. Whatever is
+broadcast here has one row per column.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StringType, StructField
 
 from patronlens.functions.bands import bin_edge, bin_of
-from patronlens.functions.sql_text import number_array
-from patronlens.functions.values import finite, is_floating, name_at, present
-from patronlens.operators.quantiles import approximate_quantiles, even_fractions
-from patronlens.operators.rows import stack_values
+from patronlens.functions.sql_text import array_of, identifier, is_floating, present
+from patronlens.functions.values import number_at
+from patronlens.operators.quantiles import column_quantiles, even_fractions
+from patronlens.operators.rows import fields_of, name_slots, present_values, stack_values, union_all
 from patronlens.runtime.small_tables import local_table
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
@@ -22,45 +24,40 @@ _SKETCH_BITS = 14
 
 def numeric_summary(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and column: ``n_rows``, ``n_missing``, and range, mean and sample ``stddev`` of the rest."""
-    values = stack_values(df, {name: finite(name) for name in cols}, by)
-    return values.groupBy(*by, "column_name").agg(
+    values = stack_values(present_values(df, cols, keep=by), cols, by)
+    summary = values.groupBy(*by, "slot").agg(
         F.count("*").alias("n_rows"),
         (F.count("*") - F.count("value")).alias("n_missing"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
+        F.min("value").cast("double").alias("min_value"),
+        F.max("value").cast("double").alias("max_value"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("stddev"),
     )
+    return name_slots(summary, cols)
 
 
 def column_ranges(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float, float]]:
     """The least and the greatest finite value of each column that has any."""
-    values = df.select(*(finite(name).alias(name) for name in cols))
-    ranges = values.agg(*(F.array(F.min(name), F.max(name)) for name in cols)).first()
+    extremes = (f"array(min({name}), max({name}))" for name in map(identifier, cols))
+    ranges = present_values(df, cols).selectExpr(*extremes).first()
     return {name: (low, high) for name, (low, high) in zip(cols, ranges, strict=True) if low is not None}
 
 
-def profile_table(
-    df: DataFrame, cols: Sequence[str] | None = None, identifiers: Sequence[str] = ()
-) -> DataFrame:
+def profile_table(df: DataFrame, cols: Sequence[str] | None = None, identifiers: Sequence[str] = ()) -> DataFrame:
     """Per column: ``n_rows``, ``n_present`` and the exact ``n_distinct``.
 
     Numeric columns other than ``identifiers`` also get ``min_value``, ``max_value``, ``mean`` and
     ``stddev``.
     """
-    fields = _fields(df, cols)
-    profile = _value_counts(df, fields).groupBy("column_name").agg(
+    fields = fields_of(df, cols)
+    counts = _value_counts(df, fields).groupBy("column_name").agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_present").alias("n_present"),
         F.count("n_present").alias("n_distinct"),
     )
-    statistics = ["min_value", "max_value", "mean", "stddev"]
-    if measured := _measured(fields, identifiers):
-        summary = numeric_summary(df, measured).select("column_name", *statistics)
-        profile = profile.join(F.broadcast(summary), "column_name", "left")
-    else:
-        profile = profile.withColumns(dict.fromkeys(statistics, F.lit(None).cast("double")))
-    return _for_every_column(profile, fields).fillna(0, ["n_rows", "n_present", "n_distinct"])
+    measured = [f.name for f in fields if isinstance(f.dataType, NumericType) and f.name not in identifiers]
+    summary = numeric_summary(df, measured).drop("n_rows", "n_missing")
+    return _for_every_column(counts, fields).fillna(0).join(F.broadcast(summary), "column_name", "left")
 
 
 def approximate_profile(df: DataFrame, quantile_cols: Sequence[str]) -> DataFrame:
@@ -68,45 +65,33 @@ def approximate_profile(df: DataFrame, quantile_cols: Sequence[str]) -> DataFram
 
     ``quantile_cols`` also get estimates of ``q1``, ``median`` and ``q3``.
     """
-    fields = df.schema.fields
-    # Hashing gives all columns one type. Adding 0 makes 0.0 of -0.0.
-    hashes = {
-        field.name: F.when(
-            present(field).isNotNull(), F.xxhash64(finite(field.name) + 0 if is_floating(field) else field.name)
-        )
-        for field in fields
-    }
-    counts = stack_values(df, hashes).groupBy("column_name").agg(
-        F.count("value").alias("n_present"),
-        F.least(F.hll_sketch_estimate(F.hll_sketch_agg("value", _SKETCH_BITS)), F.count("value")).alias(
-            "n_distinct"
-        ),
-    )
-    quartiles = local_table(
-        df.sparkSession,
-        [(name, *values) for name, values in approximate_quantiles(df, quantile_cols, even_fractions(4)).items()],
-        "column_name string, q1 double, median double, q3 double",
-    )
-    return _for_every_column(counts, fields).fillna(0).join(F.broadcast(quartiles), "column_name", "left")
+
+    def hashed(field: StructField) -> str:
+        return f"nvl2({present(field)}, xxhash64({identifier(field.name)}), NULL) AS {identifier(field.name)}"
+
+    def counts(field: StructField) -> str:
+        name = identifier(field.name)
+        estimate = f"hll_sketch_estimate(hll_sketch_agg({name}, {_SKETCH_BITS}))"
+        return f"count({name}) AS n_present, least({estimate}, count({name})) AS n_distinct"
+
+    report = _by_column(df.selectExpr(*map(hashed, df.schema)), df.schema.fields, counts)
+    quartiles = column_quantiles(df, quantile_cols, even_fractions(4), exact=False)
+    rows = [(name, *values) for name, values in quartiles.items()]
+    table = local_table(df.sparkSession, rows, "column_name string, q1 double, median double, q3 double")
+    return report.join(F.broadcast(table), "column_name", "left")
 
 
 def missing_report(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Per column: its nulls, non-finite numbers and blank texts, their sum and its share of the rows."""
 
-    def gaps(field: StructField) -> Column:
-        none = F.lit(0).cast("bigint")
-        is_text = isinstance(field.dataType, StringType)
-        n_stored = F.count(field.name)
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            (F.count("*") - n_stored).alias("n_null"),
-            (n_stored - F.count(finite(field.name)) if is_floating(field) else none).alias("n_not_finite"),
-            (F.count_if(F.trim(field.name) == "") if is_text else none).alias("n_blank"),
-        )
+    def gaps(field: StructField) -> str:
+        name = identifier(field.name)
+        n_blank = f"count_if(trim({name}) = '')" if isinstance(field.dataType, StringType) else "0L"
+        return f"""count(*) AS n_rows, count(*) - count({name}) AS n_null,
+            count({name}) - count({present(field)}) AS n_not_finite, {n_blank} AS n_blank"""
 
-    totals = df.agg(F.count("*").alias("n_rows"), F.array(*map(gaps, _fields(df, cols))).alias("gaps"))
     return (
-        totals.select("n_rows", F.inline("gaps"))
+        _by_column(df, fields_of(df, cols), gaps)
         .withColumn("n_missing", F.col("n_null") + F.col("n_not_finite") + F.col("n_blank"))
         .withColumn("missing_share", F.try_divide("n_missing", "n_rows"))
         .drop("n_rows")
@@ -115,7 +100,7 @@ def missing_report(df: DataFrame, cols: Sequence[str] | None = None) -> DataFram
 
 def column_entropy(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Per column: ``n_distinct``, the Shannon ``entropy_bits`` and the commonest value's ``top_share``."""
-    fields = _fields(df, cols)
+    fields = fields_of(df, cols)
     n_distinct, n_values = F.count("n_present"), F.sum("n_present")
     entropy = F.log2(n_values) - F.sum(F.col("n_present") * F.log2("n_present")) / n_values
     entropies = _value_counts(df, fields).groupBy("column_name").agg(
@@ -128,7 +113,7 @@ def column_entropy(df: DataFrame, cols: Sequence[str] | None = None) -> DataFram
 
 def value_frequencies(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column and present ``value``, as text: ``n_rows`` and their ``share`` of the column's values."""
-    counts = _value_counts(df, _fields(df, cols)).where(F.col("n_present").isNotNull())
+    counts = _value_counts(df, fields_of(df, cols)).where(F.col("n_present").isNotNull())
     totals = counts.groupBy("column_name").agg(F.sum("n_rows").alias("n_values"))
     return counts.join(F.broadcast(totals), "column_name").select(
         "column_name", "value", "n_rows", (F.col("n_rows") / F.col("n_values")).alias("share")
@@ -138,29 +123,20 @@ def value_frequencies(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def histograms(df: DataFrame, cols: Sequence[str], bins: int = 16) -> DataFrame:
     """Per column with finite values, ``bins`` right-closed bins of equal width, empty ones included."""
     ranges = column_ranges(df, cols)
-    names = list(ranges)
-    low = F.expr(f"double({number_array(low for low, _ in ranges.values())}[slot])")
-    high = F.expr(f"double({number_array(high for _, high in ranges.values())}[slot])")
+    low = number_at("slot", (low for low, _ in ranges.values()))
+    high = number_at("slot", (high for _, high in ranges.values()))
 
-    values = F.array(*map(finite, names)).cast("array<double>")
     filled = (
-        df.select(F.posexplode(values).alias("slot", "value"))
+        stack_values(present_values(df, cols), ranges)
         .where(F.col("value").isNotNull())
         .select("slot", bin_of(F.col("value"), low, high, bins).alias("bin"), F.lit(1).alias("n_rows"))
     )
-    empty = local_table(
-        df.sparkSession,
-        [(slot, position, 0) for slot in range(len(names)) for position in range(bins)],
-        "slot int, bin int, n_rows int",
-    )
+    every_bin = [(slot, position, 0) for slot in range(len(ranges)) for position in range(bins)]
+    empty = local_table(df.sparkSession, every_bin, "slot int, bin int, n_rows int")
     counts = filled.unionByName(empty).groupBy("slot", "bin").agg(F.sum("n_rows").alias("n_rows"))
-    return counts.select(
-        name_at("slot", names).cast("string").alias("column_name"),
-        "bin",
-        bin_edge(F.col("bin"), low, high, bins).alias("lower_edge"),
-        bin_edge(F.col("bin") + 1, low, high, bins).alias("upper_edge"),
-        "n_rows",
-    )
+    lower_edge = bin_edge(F.col("bin"), low, high, bins).alias("lower_edge")
+    upper_edge = bin_edge(F.col("bin") + 1, low, high, bins).alias("upper_edge")
+    return name_slots(counts.select("slot", "bin", lower_edge, upper_edge, "n_rows"), ranges)
 
 
 def value_distribution(df: DataFrame, col: str, bins: int | None = None) -> DataFrame:
@@ -168,35 +144,31 @@ def value_distribution(df: DataFrame, col: str, bins: int | None = None) -> Data
     return histograms(df, [col], bins) if bins else value_frequencies(df, [col])
 
 
-def _fields(df: DataFrame, cols: Sequence[str] | None) -> list[StructField]:
-    return df.schema.fields if cols is None else [df.schema[name] for name in cols]
-
-
-def _measured(fields: Sequence[StructField], identifiers: Sequence[str]) -> list[str]:
-    return [f.name for f in fields if isinstance(f.dataType, NumericType) and f.name not in identifiers]
+def _by_column(df: DataFrame, fields: Sequence[StructField], aggregates: Callable[[StructField], str]) -> DataFrame:
+    """One row per ``column_name`` with the named SQL aggregates of that column, all from one pass."""
+    reports = array_of(f"struct({slot} AS slot, {aggregates(field)})" for slot, field in enumerate(fields))
+    by_slot = df.selectExpr(f"{reports} AS reports").select(F.inline("reports"))
+    return name_slots(by_slot, (field.name for field in fields))
 
 
 def _value_counts(df: DataFrame, fields: Sequence[StructField]) -> DataFrame:
-    """Count the values of all columns in one scan: ``column_name``, ``value`` as text and ``n_rows``.
+    """Count the values of every column: ``column_name``, ``value`` as text and ``n_rows``.
 
     ``n_present`` repeats ``n_rows``, except that it is null in the row that counts absent values.
-    Numbers are grouped as numbers, so only the distinct ones are turned into text.
+    Columns of one kind are counted together and as what they are, so only distinct numbers become text.
     """
-    no_value = {kind: F.lit(None).cast(kind).alias(f"as_{kind}") for kind in ("bigint", "double", "string")}
-
-    def cell(field: StructField) -> Column:
+    names_by_type = defaultdict(list)
+    for field in fields:
         is_integer = isinstance(field.dataType, IntegralType)
-        kind = "bigint" if is_integer else "double" if is_floating(field) else "string"
-        return F.struct(*(no_value | {kind: present(field).cast(kind).alias(f"as_{kind}")}).values())
-
-    cells = stack_values(df, {field.name: cell(field) for field in fields}).select("column_name", "value.*")
-    value = F.coalesce(*(F.col(f"as_{kind}").cast("string") for kind in no_value))
-    return cells.groupBy(*cells.columns).count().select(
-        "column_name",
-        value.alias("value"),
-        F.col("count").alias("n_rows"),
-        F.when(value.isNotNull(), F.col("count")).alias("n_present"),
-    )
+        names_by_type["bigint" if is_integer else "double" if is_floating(field) else "string"].append(field.name)
+
+    def counted(as_type: str, names: list[str]) -> DataFrame:
+        counts = stack_values(present_values(df, names, as_type), names).groupBy("slot", "value").count()
+        return name_slots(counts, names).selectExpr(
+            "column_name", "string(value) AS value", "count AS n_rows", "nvl2(value, count, NULL) AS n_present"
+        )
+
+    return union_all(counted(as_type, names) for as_type, names in names_by_type.items())
 
 
 def _for_every_column(report: DataFrame, fields: Sequence[StructField]) -> DataFrame:

@@ -3,11 +3,10 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from patronlens.functions.values import present
+from patronlens.functions.sql_text import present
 from patronlens.operators.profiling import column_entropy
-from patronlens.operators.rows import drop_columns
+from patronlens.operators.rows import drop_columns, fields_of
 
 CONSTANT, LOW_ENTROPY, KEPT = "constant", "low_entropy", "kept"
 
@@ -41,6 +40,6 @@ def drop_low_entropy(df: DataFrame, cols: Sequence[str], min_bits: float) -> Dat
 
 def drop_constant(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Drop columns with at most one distinct present value. Comparing extremes spares counting values."""
-    values = {name: present(df.schema[name]) for name in cols or df.columns}
-    is_constant = df.agg(*(F.min(v).eqNullSafe(F.max(v)).alias(name) for name, v in values.items())).first()
-    return drop_columns(df, [name for name in values if is_constant[name]])
+    fields = fields_of(df, cols)
+    verdicts = df.selectExpr(*(f"min({present(field)}) <=> max({present(field)})" for field in fields)).first()
+    return drop_columns(df, [field.name for field, is_constant in zip(fields, verdicts, strict=True) if is_constant])

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from patronlens.functions.values import finite
 from patronlens.operators.order_statistics import OrderStatistics
 from patronlens.operators.ranking import running_totals
+from patronlens.operators.rows import present_values
 
 Quantiles = dict[str, tuple[float, ...]]
 
 QUARTILES = (Fraction(1, 4), Fraction(3, 4))
 
-# A sketched quantile is off by at most one in this many ranks.
-_SKETCH_ACCURACY = 1000
+# An estimated quantile is off by at most this share of the values, in rank.
+RANK_ERROR = 0.002
 
 
 def even_fractions(parts: int) -> tuple[Fraction, ...]:
@@ -29,20 +30,21 @@ def even_fractions(parts: int) -> tuple[Fraction, ...]:
     return tuple(Fraction(part, parts) for part in range(1, parts))
 
 
-def exact_quantiles(df: DataFrame, cols: Sequence[str], probabilities: Sequence[Fraction]) -> Quantiles:
-    """Linearly interpolated quantiles of each column's finite values. Columns with none are left out."""
-    statistics = OrderStatistics(df, {name: finite(name) for name in cols})
+def column_quantiles(
+    df: DataFrame, cols: Sequence[str], probabilities: Sequence[Fraction], exact: bool = True
+) -> Quantiles:
+    """Linearly interpolated quantiles of each column's finite values. Columns with none are left out.
+
+    Unless ``exact``, they are estimates within ``RANK_ERROR``, which saves scans.
+    """
+    statistics = OrderStatistics(present_values(df, cols))
     positions = {
         name: [(count - 1) * probability for probability in probabilities]
         for name, count in statistics.counts.items()
         if count
     }
-    values = statistics.select(
-        (name, rank)
-        for name in positions
-        for position in positions[name]
-        for rank in (math.floor(position), math.ceil(position))
-    )
+    ranks = [(name, cut(p)) for name in positions for p in positions[name] for cut in (math.floor, math.ceil)]
+    values = statistics.select(ranks, 0.0 if exact else RANK_ERROR)
 
     def interpolate(name: str, position: Fraction) -> float:
         below, above = values[name, math.floor(position)], values[name, math.ceil(position)]
@@ -51,32 +53,6 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probabilities: Sequence[
     return {name: tuple(interpolate(name, position) for position in positions[name]) for name in positions}
 
 
-def approximate_quantiles(df: DataFrame, cols: Sequence[str], probabilities: Sequence[Fraction]) -> Quantiles:
-    """Like ``exact_quantiles``, but from a single scan and off by up to 0.2% of the values in rank.
-
-    A sketch answers with a data value and does not interpolate. That is too coarse for a column with
-    few values, which therefore gets exact quantiles.
-    """
-    points = F.lit([float(probability) for probability in probabilities])
-    sketches = df.select(*(finite(name).alias(name) for name in cols)).agg(
-        *(F.struct(F.count(name), F.percentile_approx(name, points, _SKETCH_ACCURACY)) for name in cols)
-    )
-    quantiles, sparse = {}, []
-    for name, (count, values) in zip(cols, sketches.first(), strict=True):
-        if count >= _SKETCH_ACCURACY:
-            quantiles[name] = tuple(values)
-        elif count:
-            sparse.append(name)
-    return quantiles | (exact_quantiles(df, sparse, probabilities) if sparse else {})
-
-
-def column_quantiles(
-    df: DataFrame, cols: Sequence[str], probabilities: Sequence[Fraction], exact: bool = True
-) -> Quantiles:
-    """Exact or approximate quantiles of each column that has finite values."""
-    return (exact_quantiles if exact else approximate_quantiles)(df, cols, probabilities)
-
-
 def grouped_quantiles(
     df: DataFrame, groups: Sequence[str], col: str, probabilities: Mapping[str, Fraction]
 ) -> DataFrame:

@@ -1,10 +1,13 @@
 """Choosing, combining and reshaping rows and columns."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
+
+from patronlens.functions.sql_text import array_of, identifier, present
 
 
 def preview(df: DataFrame, n: int = 20, order_by: str | None = None) -> DataFrame:
@@ -13,14 +16,24 @@ def preview(df: DataFrame, n: int = 20, order_by: str | None = None) -> DataFram
 
 
 def select_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """The given columns, in the order that the table has them."""
-    wanted = _known_columns(df, cols)
-    return df.select(*(name for name in df.columns if name in wanted))
+    """The given columns, by their literal names: a dot in a CSV header does not reach into a struct."""
+    return df.selectExpr(*map(identifier, cols))
 
 
 def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """All but the given columns. An unknown name is an error, lest a misspelt label stay a feature."""
-    return df.drop(*_known_columns(df, cols))
+    return df.drop(*select_columns(df, cols).columns)
+
+
+def fields_of(df: DataFrame, cols: Iterable[str] | None = None) -> list[StructField]:
+    """The names and types of the given columns, or of all."""
+    return (df if cols is None else select_columns(df, cols)).schema.fields
+
+
+def present_values(df: DataFrame, cols: Iterable[str], as_type: str = "double", keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns, and ``cols`` cast to one type with null in place of NaN and the infinities."""
+    values = (f"CAST({present(field)} AS {as_type}) AS {identifier(field.name)}" for field in fields_of(df, cols))
+    return df.selectExpr(*map(identifier, keep), *values)
 
 
 def remove_with_values(df: DataFrame, col: str, values: Iterable) -> DataFrame:
@@ -40,20 +53,20 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """
     others = [name for name in df.columns if name not in keys]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*df.columns)
+    return select_columns(latest.select(*keys, "_latest.*"), df.columns)
 
 
-def stack_values(df: DataFrame, values: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and named value: the ``keep`` columns, ``column_name`` and ``value``.
+def stack_values(df: DataFrame, cols: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per input row and column: the ``keep`` columns, the column's position ``slot`` and its ``value``.
 
-    A few aggregates over this long form compile to tighter code than a few for each of many columns.
+    A few aggregates over this long form compile to one tight loop, which ``unpivot`` does not give.
+    Aggregate by ``slot`` first and call ``name_slots`` on the result.
     """
-    wide = df.select(*keep, *(value.alias(name) for name, value in values.items()))
-    return wide.unpivot(list(keep), list(values), "column_name", "value")
+    values = array_of(map(identifier, cols))
+    return df.selectExpr(*map(identifier, keep), f"posexplode({values}) AS (slot, value)")
 
 
-def _known_columns(df: DataFrame, cols: Iterable[str]) -> set[str]:
-    names = set(cols)
-    if unknown := sorted(names.difference(df.columns)):
-        raise ValueError(f"No such columns: {', '.join(unknown)}")
-    return names
+def name_slots(df: DataFrame, names: Iterable[str], alias: str = "column_name") -> DataFrame:
+    """Replace the ``slot`` of ``stack_values`` by the name that it stands for."""
+    name = F.lit(list(names)).cast("array<string>")[F.col("slot")]
+    return df.withColumn("slot", name).withColumnRenamed("slot", alias)

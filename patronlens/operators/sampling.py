@@ -8,11 +8,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from patronlens.functions.draws import DRAW_RANGE, FOLDS, SEED, fold_of, is_held_out, keyed_draw
 from patronlens.operators.order_statistics import OrderStatistics
 from patronlens.operators.ranking import rank_within
-from patronlens.operators.rows import union_all
+from patronlens.operators.rows import fields_of, union_all
 from patronlens.runtime.small_tables import collect_bounded, local_table
 
 _SLICES_PER_PARTITION = 4
@@ -77,26 +78,29 @@ def limit_per_class(df: DataFrame, label: str, n: int, order_by: Sequence[str |
 def balance_classes(
     df: DataFrame, label: str, key: str, classes: Sequence[int] | None = None, seed: int | None = None
 ) -> DataFrame:
-    """Cut every class to the size of the smallest, keeping the lowest keys or, with a seed, a random choice.
-
-    With an integer key and no seed, the last key of each class is looked up and the result is a
-    plain filter on ``df``: no row is shuffled, and the scan skips data beyond those keys.
-    """
+    """Cut every class to the size of the smallest, keeping the lowest keys or, with a seed, a random choice."""
     if seed is not None:
         return draw_balanced(df, label, key, classes, seed).drop("draw_rank")
-    if dict(df.dtypes)[key] not in ("tinyint", "smallint", "int", "bigint"):
-        sizes = class_sizes(df, label, classes)
-        return limit_per_class(filter_class(df, label, *sizes), label, min(sizes.values(), default=0), [key])
-
-    members = {value: F.col(label) == value for value in classes or class_sizes(df, label)}
-    if not members:
-        return df.limit(0)
-    keys = OrderStatistics(df, {value: F.when(is_member, F.col(key)) for value, is_member in members.items()})
-    size = min(_require_all(keys.counts, label).values())
+    if isinstance(fields_of(df, [key])[0].dataType, IntegralType):
+        return df.where(is_in_balance(df, label, key, classes))
+    sizes = class_sizes(df, label, classes)
+    return limit_per_class(filter_class(df, label, *sizes), label, min(sizes.values(), default=0), [key])
+
+
+def is_in_balance(df: DataFrame, label: str, key: str, classes: Sequence[int] | None = None) -> Column:
+    """Whether a row is among the lowest integer keys of its class, as many as the smallest class has rows.
+
+    The last such key of each class is looked up, so balancing becomes a plain filter: no row is
+    shuffled, and the scan skips data beyond those keys.
+    """
+    members = {str(value): F.col(label) == value for value in classes or class_sizes(df, label)}
     is_kept = F.lit(False)
-    for (value, _), last_key in keys.select((value, size - 1) for value in members).items():
-        is_kept |= members[value] & (F.col(key) <= last_key)
-    return df.where(is_kept)
+    if members:
+        keys = OrderStatistics(df.select(*(F.when(members[name], F.col(key)).alias(name) for name in members)))
+        size = min(_require_all(keys.counts, label).values())
+        for (name, _), last_key in keys.select((name, size - 1) for name in members).items():
+            is_kept |= members[name] & (F.col(key) <= last_key)
+    return is_kept
 
 
 def draw_balanced(
@@ -143,7 +147,7 @@ def assign_subsets(df: DataFrame, key: str, folds: int = FOLDS, seed: int = SEED
     )
 
 
-def _require_all(sizes: dict[int, int], label: str) -> dict[int, int]:
+def _require_all(sizes: dict, label: str) -> dict:
     if absent := [str(value) for value, size in sizes.items() if not size]:
         raise ValueError(f"No rows of class {', '.join(absent)} in {label}")
     return sizes

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronlens.operators.rows import name_slots, stack_values
+
 
 def segment_profile(df: DataFrame, cluster: str, band: str, measures: Sequence[str]) -> DataFrame:
     """The whole distribution of each measure within each segment and band, since a mean hides two peaks.
@@ -12,8 +14,8 @@ def segment_profile(df: DataFrame, cluster: str, band: str, measures: Sequence[s
     One row per ``measure`` and ``value``: ``n_customers``, their ``share`` of the segment and band, and
     the measure's ``mean_value`` there. The measures are small counts, such as purchases or visits.
     """
-    values = df.unpivot([cluster, band], list(measures), "measure", "value")
-    counts = values.groupBy(*values.columns).agg(F.count("*").alias("n_customers"))
+    values = stack_values(df, measures, [cluster, band])
+    counts = name_slots(values.groupBy(*values.columns).agg(F.count("*").alias("n_customers")), measures, "measure")
     cell = Window.partitionBy(cluster, band, "measure")
     n_all = F.sum("n_customers").over(cell)
     total = F.sum(F.col("value").cast("double") * F.col("n_customers")).over(cell)
@@ -25,11 +27,11 @@ def campaign_response(df: DataFrame, segment: str, flags: Sequence[str]) -> Data
 
     A customer counts for a campaign if its flag is 0 or 1.
     """
-    answers = df.select(segment, F.posexplode(F.array(*flags)).alias("slot", "flag"))
+    answers = stack_values(df, flags, [segment])
     counts = (
-        answers.where(F.col("flag").isin(0, 1))
+        answers.where(F.col("value").isin(0, 1))
         .groupBy(segment, (F.col("slot") + 1).alias("campaign"))
-        .agg(F.count("*").alias("n_customers"), F.sum("flag").alias("n_accepted"))
+        .agg(F.count("*").alias("n_customers"), F.sum("value").alias("n_accepted"))
     )
     campaign = Window.partitionBy("campaign")
     rate = F.col("n_accepted") / F.col("n_customers")

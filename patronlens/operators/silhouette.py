@@ -5,19 +5,23 @@ the rows of another group, a row scores ``(b - a) / max(a, b)``. It scores 0 if
 or both are 0. With fewer than two groups there is no score. No function here pairs rows with each other.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.functions.draws import DRAW_RANGE, keyed_draw
-from patronlens.functions.vectors import smallest, squared_distance
+from patronlens.functions.sql_text import INFINITY, number_array
+from patronlens.functions.values import number_at
+from patronlens.functions.vectors import argmin, squared_distances
 from patronlens.operators.batch_sums import sum_over_batches
 from patronlens.operators.moments import GroupShape, group_shapes
 from patronlens.runtime.small_tables import collect_bounded, local_table
 
 Shapes = Mapping[int, GroupShape]
+# Some rows of a group, and how many rows each stands for.
+Landmarks = tuple[np.ndarray, np.ndarray]
 
 _LANDMARKS_PER_GROUP = 800
 _DISTANCES_PER_BLOCK = 2**16
@@ -30,19 +34,19 @@ def row_silhouettes(df: DataFrame, features: Sequence[str], group: str, shapes:
     """
     shapes = shapes or group_shapes(df, features, group)
     if len(shapes) < 2:
-        return df.withColumns({"neighbor": F.lit(None).cast("bigint"), "silhouette": F.lit(None).cast("double")})
+        return df.selectExpr("*", "bigint(NULL) AS neighbor", "double(NULL) AS silhouette")
+
+    to_groups = squared_distances(features, [s.mean for s in shapes.values()], [s.spread for s in shapes.values()])
+    to_rivals = f"concat(slice(_to_groups, 1, _own), array({INFINITY}), slice(_to_groups, _own + 2, {len(shapes)}))"
+    measured = _with_position(df, group, shapes).withColumn("_to_groups", to_groups)
+    compared = measured.withColumn("_to_rivals", F.expr(to_rivals))
 
-    names = {value: f"_distance_{position}" for position, value in enumerate(shapes)}
-    measured = df.withColumns(
-        {names[value]: squared_distance(features, shape.mean) + shape.spread for value, shape in shapes.items()}
-    )
     # A row's distance to itself, 0, does not count towards its own group's mean.
-    to_others = {v: F.try_divide(F.col(names[v]), F.lit(1 - 1 / s.size)) for v, s in shapes.items()}
-    rivals = {v: F.when(F.col(group) == v, float("inf")).otherwise(F.col(names[v])) for v in shapes}
-    compared = measured.withColumns({"_own": _of_group(group, to_others), "_rival": smallest(rivals)})
-    a, b = F.col("_own"), F.col("_rival.value")
+    a = F.try_divide(F.expr("_to_groups[_own]"), number_at("_own", (1 - 1 / s.size for s in shapes.values())))
+    b = F.array_min("_to_rivals")
     score = F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0))
-    return compared.select(*df.columns, F.col("_rival.id").alias("neighbor"), score.alias("silhouette"))
+    scored = compared.withColumns({"neighbor": argmin(F.col("_to_rivals"), shapes), "silhouette": score})
+    return scored.drop("_own", "_to_groups", "_to_rivals")
 
 
 def silhouette(df: DataFrame, features: Sequence[str], cluster: str, shapes: Shapes | None = None) -> float | None:
@@ -57,75 +61,67 @@ def estimate_euclidean_silhouettes(
 
     Plain distances have no shortcut through means. Every row is scored, but against about
     ``n_landmarks`` weighted rows that stand in for each group, so the cost is linear in the rows.
-    A group no larger than that stands for itself, exactly.
+    A group no larger than that stands for itself, exactly. ``df`` is read four times.
     """
     shapes = group_shapes(df, features, group)
     means = [None] * len(shapes)
     if len(shapes) > 1:
-        landmarks = _landmarks(df, features, group, key, shapes, n_landmarks)
-        totals = _sum_of_scores(df, features, group, shapes, landmarks)
-        means = [float(total / shape.size) for total, shape in zip(totals, shapes.values(), strict=True)]
-    rows = [(value, shapes[value].size, mean) for value, mean in zip(shapes, means, strict=True)]
+        rows, in_order = _with_position(df, group, shapes), list(shapes.values())
+        totals = _sum_of_scores(rows, features, in_order, _landmarks(rows, features, key, in_order, n_landmarks))
+        means = [total / shape.size for total, shape in zip(totals, in_order, strict=True)]
+    report = [(value, shapes[value].size, mean) for value, mean in zip(shapes, means, strict=True)]
     schema = "group bigint, n_rows bigint, silhouette double"
-    return local_table(df.sparkSession, rows, schema).withColumnRenamed("group", group)
+    return local_table(df.sparkSession, report, schema).withColumnRenamed("group", group)
 
 
-def _of_group(group: str, options: Mapping[int, Column]) -> Column:
-    return F.coalesce(*(F.when(F.col(group) == value, option) for value, option in options.items()))
+def _with_position(df: DataFrame, group: str, groups: Iterable[int]) -> DataFrame:
+    """Add ``_own``, the position of the row's group among ``groups``."""
+    return df.withColumn("_own", F.array_position(F.expr(number_array(groups)), F.col(group)).cast("int") - 1)
 
 
 def _landmarks(
-    df: DataFrame, features: Sequence[str], group: str, key: str, shapes: Shapes, n_landmarks: int
-) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each group, some of its rows and how many rows each stands for.
+    df: DataFrame, features: Sequence[str], key: str, shapes: Sequence[GroupShape], n_landmarks: int
+) -> list[Landmarks]:
+    """Draw the landmarks of each group.
 
     Half of a row's chance is in proportion to its distance from the group's mean, so that the few far
-    rows that dominate a mean distance are not missed. The weights are then calibrated (Deville and
-    Sarndal, 1992) to reproduce the group's size, its mean and its mean distance from that mean.
+    rows that dominate a mean distance are not missed.
+    """
+    rows = df.withColumn("_radius", F.sqrt(squared_distances(features, [s.mean for s in shapes])[F.col("_own")]))
+    radius_sums = [total for _, total in sorted(rows.groupBy("_own").sum("_radius").collect())]
+
+    size = number_at("_own", (shape.size for shape in shapes))
+    share = (F.coalesce(F.try_divide("_radius", number_at("_own", radius_sums)), 1 / size) + 1 / size) / 2
+    chance = F.when(size > n_landmarks, F.least(n_landmarks * share, F.lit(1.0))).otherwise(1.0)
+    drawn = rows.withColumn("_chance", chance).where(keyed_draw(key, "landmark") < F.col("_chance") * DRAW_RANGE)
+    columns = drawn.select("_own", "_chance", "_radius", *features)
+    sample = np.array(collect_bounded(columns, "landmarks", 4 * n_landmarks * len(shapes)), dtype=float)
+    return [_calibrated(sample[sample[:, 0] == own, 1:], shape, radius_sums[own]) for own, shape in enumerate(shapes)]
+
+
+def _calibrated(sample: np.ndarray, shape: GroupShape, radius_sum: float) -> Landmarks:
+    """Weigh rows of chance, radius and features so that they reproduce the group's size, mean and mean radius.
+
+    This is the calibration estimator of Deville and Sarndal (1992).
     """
-    radii = {value: F.sqrt(squared_distance(features, shape.mean)) for value, shape in shapes.items()}
-    rows = df.withColumn("_radius", _of_group(group, radii))
-    radius_sums = dict(rows.groupBy(group).sum("_radius").collect())
-
-    def chance(value: int) -> Column:
-        size = shapes[value].size
-        share = F.col("_radius") / radius_sums[value] if radius_sums[value] else F.lit(1 / size)
-        return F.least(n_landmarks * (share + 1 / size) / 2, F.lit(1.0)) if size > n_landmarks else F.lit(1.0)
-
-    drawn = rows.withColumn("_chance", _of_group(group, {value: chance(value) for value in shapes})).where(
-        keyed_draw(key, "landmark") < F.col("_chance") * DRAW_RANGE
-    )
-    columns = drawn.select(group, "_chance", "_radius", *features)
-    sample = collect_bounded(columns, "landmarks", max_rows=4 * n_landmarks * len(shapes))
-
-    landmarks = []
-    for value, shape in shapes.items():
-        table = np.array([row[1:] for row in sample if row[0] == value], dtype=float)
-        weights, points = 1 / table[:, 0], table[:, 2:]
-        traits = np.column_stack([np.ones(len(table)), table[:, 1], points - shape.mean])
-        shortfall = np.array([shape.size, radius_sums[value], *np.zeros(len(features))]) - weights @ traits
-        # A row that was certain to be drawn stands for itself alone, so its weight is not adjusted.
-        leeway = np.sqrt(weights - 1)
-        landmarks.append((points, weights + leeway * np.linalg.lstsq(traits.T * leeway, shortfall)[0]))
-    return landmarks
+    weights, radii, points = 1 / sample[:, 0], sample[:, 1], sample[:, 2:]
+    traits = np.column_stack([np.ones(len(sample)), radii, points - shape.mean])
+    shortfall = np.array([shape.size, radius_sum, *np.zeros_like(shape.mean)]) - weights @ traits
+    # A row that was certain to be drawn stands for itself alone, so its weight is not adjusted.
+    leeway = np.sqrt(weights - 1)
+    return points, weights + leeway * np.linalg.lstsq(traits.T * leeway, shortfall)[0]
 
 
 def _sum_of_scores(
-    df: DataFrame,
-    features: Sequence[str],
-    group: str,
-    shapes: Shapes,
-    landmarks: Sequence[tuple[np.ndarray, np.ndarray]],
+    df: DataFrame, features: Sequence[str], shapes: Sequence[GroupShape], landmarks: Sequence[Landmarks]
 ) -> np.ndarray:
-    sizes = np.array([shape.size for shape in shapes.values()])
-    means = [shape.mean for shape in shapes.values()]
-    block_size = _DISTANCES_PER_BLOCK
+    sizes, means = np.array([shape.size for shape in shapes]), [shape.mean for shape in shapes]
 
     def distance_sums(rows: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
         # One product gives |x|^2 - 2xy + |y|^2, in blocks that stay in the processor's cache.
         left = np.column_stack([rows, (rows**2).sum(axis=1), np.ones(len(rows))])
         right = np.vstack([-2 * points.T, np.ones(len(points)), (points**2).sum(axis=1)])
-        blocks = np.array_split(left, 1 + len(rows) * len(points) // block_size)
+        blocks = np.array_split(left, 1 + len(rows) * len(points) // _DISTANCES_PER_BLOCK)
         return np.concatenate([np.sqrt(np.abs(block @ right)) @ weights for block in blocks])
 
     def summarize(batch: np.ndarray) -> np.ndarray:
@@ -138,5 +134,4 @@ def _sum_of_scores(
         scores = np.divide(b - a, larger, out=np.zeros(len(batch)), where=(larger > 0) & (sizes[own] > 1))
         return np.bincount(own, scores, minlength=len(sizes))
 
-    position = _of_group(group, {value: F.lit(position) for position, value in enumerate(shapes)})
-    return sum_over_batches(df, [position.alias("_position"), *features], summarize, (len(shapes),))
+    return sum_over_batches(df, ["_own", *features], summarize, (len(shapes),))

@@ -6,17 +6,20 @@ from pyspark.sql import functions as F
 from patronlens.operators import sampling
 from patronlens.plans.inputs import classification_rows, run_on_tables
 from patronlens.schema import INCOME_BANDS
-from patronlens.sources.tables import read_keyed_table, write_csv, write_tables
+from patronlens.sources.commits import publish
+from patronlens.sources.tables import read_csv, read_keyed_table, write_csv, write_tables
 
 
 def export_balanced(spark: SparkSession, input_path: str, output_path: str, overwrite: bool = False) -> DataFrame:
     """Cut the three income classes to equal size, keeping the first rows, and export the CSV ``balanced``.
 
-    An existing export is an error unless ``overwrite`` is set.
+    An existing export is an error unless ``overwrite`` is set. It then stays current until the new one
+    is complete.
     """
     rows = read_keyed_table(spark, input_path, "row_id")
     balanced = sampling.balance_classes(rows, "income", "row_id", INCOME_BANDS)
-    return write_csv(balanced, f"{output_path}/balanced", mode="overwrite" if overwrite else "error")
+    exported = publish(spark, f"{output_path}/balanced", lambda folder: write_csv(balanced, folder), overwrite)
+    return read_csv(spark, exported, balanced.schema)
 
 
 def split_customers(spark: SparkSession, input_path: str, output_path: str, key: str = "id") -> DataFrame:

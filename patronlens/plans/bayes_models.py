@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.functions.values import all_non_negative, finite
+from patronlens.functions.values import all_non_negative, finite, none_null
 from patronlens.operators import bayes, metrics
-from patronlens.operators.banding import derive_label
-from patronlens.operators.classification import DEFAULT_GRIDS, set_up_experiment
-from patronlens.operators.imputation import impute_missing
-from patronlens.operators.sampling import train_test_split
+from patronlens.operators.banding import derive_label, learn_cuts
+from patronlens.operators.classification import DEFAULT_GRIDS
+from patronlens.operators.imputation import column_means, fill_gaps
+from patronlens.operators.preparation import Recipe
+from patronlens.operators.sampling import is_in_balance, train_test_split
+from patronlens.operators.tuning import cross_validate_bayes
 from patronlens.plans.inputs import classification_rows, customers, fit_for_bayes, run_on_tables
+from patronlens.runtime.execution import cached
 from patronlens.runtime.workspace import materialize
 from patronlens.schema import CLASSIFICATION_FEATURES, INCOME_BANDS, MEASURES
 from patronlens.sources.tables import read_table, write_table
@@ -28,11 +31,15 @@ def report_income_predictability(spark: SparkSession, input_path: str, output_pa
     held-out ``predictions`` and their ``confusion_matrix``.
     """
     usable = read_table(spark, input_path).select("id", "income", *MEASURES).where(all_non_negative(MEASURES))
-    rows = derive_label(impute_missing(usable, ["income"]), "income", method="frequency")
-    experiment = set_up_experiment(rows, "income", "id")
-    model = bayes.count_classes(experiment.train, "income", MEASURES).fit()
-
-    predictions = write_table(experiment.score(model), f"{output_path}/predictions")
+    with cached(usable.select("id", "income")) as incomes:
+        mean = column_means(incomes, ["income"])
+        labeling = Recipe(mean, learn_cuts(fill_gaps(incomes, mean), ["income"], method="frequency"))
+        is_kept = is_in_balance(labeling.transform(incomes), "income", "id")
+    train, test = train_test_split(labeling.transform(usable).where(is_kept), key="id")
+    scored = bayes.count_classes(train, "income", MEASURES).fit().transform(test)
+
+    outcomes = scored.select("id", F.col("income").alias("label"), "prediction", "probability")
+    predictions = write_table(outcomes, f"{output_path}/predictions")
     matrix = metrics.confusion_matrix(metrics.confusion_cells(predictions))
     report = metrics.class_metrics(write_table(matrix, f"{output_path}/confusion_matrix"))
     return report.select("label", "support", "precision", "recall", "f1", "fpr")
@@ -54,7 +61,7 @@ def naive_bayes_cross_validation(spark: SparkSession, data_dir: str) -> DataFram
     """The accuracy of each smoothing on each of five folds, and which smoothing wins."""
     rows = fit_for_bayes(classification_rows(spark, data_dir))
     smoothings = DEFAULT_GRIDS["bayes"]["smoothing"]
-    validation, _ = bayes.cross_validate_bayes(rows, "income", CLASSIFICATION_FEATURES, "row_id", smoothings)
+    validation, _ = cross_validate_bayes(rows, "income", smoothings, CLASSIFICATION_FEATURES, "row_id")
     return validation.table(spark)
 
 
@@ -68,7 +75,7 @@ def predict_missing_income_band(spark: SparkSession, data_dir: str) -> DataFrame
 
 def store_income_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each store, how many held-out customers its own model and the model of all stores get right."""
-    rows = customers(spark, data_dir).select("id", "store_id", "income", *MEASURES).dropna(subset=["store_id"])
+    rows = customers(spark, data_dir).select("id", "store_id", "income", *MEASURES).where(none_null(["store_id"]))
     train, test = train_test_split(with_known_income_band(rows), key="id")
     store_totals = materialize(bayes.class_totals(train, "income", MEASURES, by=["store_id"]))
     common_model = bayes.pool_totals(store_totals, MEASURES).fit()

@@ -10,10 +10,10 @@ from patronlens.operators.banding import discretize, learn_cuts
 from patronlens.operators.encoding import apply_categories, learn_categories, normalize_dates
 from patronlens.operators.imputation import impute_missing
 from patronlens.operators.pruning import column_verdicts, drop_rejected
-from patronlens.operators.rows import drop_columns, remove_with_values, select_columns
+from patronlens.operators.rows import drop_columns, select_columns
 from patronlens.plans.inputs import customers, run_on_tables
 from patronlens.runtime.small_tables import local_table
-from patronlens.schema import CATEGORIES, NUMERIC_ATTRIBUTES, SIGNUP_DATE_FORMATS
+from patronlens.schema import CATEGORIES, MEASURES, NUMERIC_ATTRIBUTES, SIGNUP_DATE_FORMATS
 from patronlens.sources.tables import read_table, write_table, write_tables
 
 # The least entropy, in bits, that a column needs for each task. Clustering is stricter, because a
@@ -22,20 +22,21 @@ MIN_ENTROPY_BITS = {"classification": 0.15, "clustering": 0.5}
 
 
 def screen_outliers(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Flag customers with an outlying or extreme attribute, and write the others as ``kept``."""
-    flagged = outliers.flag_outliers(read_table(spark, input_path), NUMERIC_ATTRIBUTES)
-    kept = flagged
-    for flag in ("is_outlier", "is_extreme"):
-        kept = remove_with_values(kept, flag, [True]).drop(flag)
-    write_table(kept, f"{output_path}/kept")
-    return flagged.select("id", "is_outlier", "is_extreme")
+    """Write every customer's outlier and extreme-value ``flags``, and the customers with neither as ``kept``."""
+    rows = read_table(spark, input_path)
+    quartiles = outliers.learn_quartiles(rows, NUMERIC_ATTRIBUTES)
+    tables = {
+        "flags": outliers.mark_outliers(rows, quartiles).select("id", "is_outlier", "is_extreme"),
+        "kept": rows.where(~outliers.any_beyond_fences(rows, quartiles)),
+    }
+    return write_tables(output_path, tables)["flags"]
 
 
 def separate_outliers(spark: SparkSession, input_path: str, output_path: str, exact: bool = False) -> DataFrame:
     """Write the customers as ``kept`` and ``removed`` by interquartile fences, and the ``quartiles`` used."""
     rows = read_table(spark, input_path)
     quartiles = outliers.learn_quartiles(rows, NUMERIC_ATTRIBUTES, exact)
-    is_outlying = outliers.any_beyond_fences(quartiles)
+    is_outlying = outliers.any_beyond_fences(rows, quartiles)
     tables = {
         "kept": rows.where(~is_outlying),
         "removed": rows.where(is_outlying),
@@ -45,11 +46,11 @@ def separate_outliers(spark: SparkSession, input_path: str, output_path: str, ex
 
 
 def code_categories(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Write the ``categories`` of education and marital status with their codes, and code every customer."""
+    """Write the ``categories`` of education and marital status with their codes, and the customers' ``codes``."""
     rows = read_table(spark, input_path).select("id", *CATEGORIES)
     categories = write_table(learn_categories(rows, CATEGORIES), f"{output_path}/categories")
-    coded = apply_categories(rows, categories, CATEGORIES)
-    return coded.withColumnsRenamed({name: f"{name}_code" for name in CATEGORIES})
+    coded = apply_categories(rows, categories, CATEGORIES).toDF("id", *(f"{name}_code" for name in CATEGORIES))
+    return write_table(coded, f"{output_path}/codes")
 
 
 def prune_columns(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
@@ -69,7 +70,7 @@ def normalize_signup_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers' attributes with gaps filled by the mean or the commonest category, and the count filled."""
-    attributes = [*NUMERIC_ATTRIBUTES, *CATEGORIES]
+    attributes = ["year_birth", *CATEGORIES, "income", *MEASURES]
     return impute_missing(select_columns(customers(spark, data_dir), ["id", *attributes]), attributes, "n_filled")
 
 

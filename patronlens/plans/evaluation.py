@@ -38,10 +38,10 @@ def store_model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two models on the cases that both scored, by their latest predictions, with McNemar's statistic."""
-    order = ["scored_at", "prediction_id"]
+    keys, order = ["case_id", "model_name"], ["scored_at", "prediction_id"]
     verified = load_table(spark, data_dir, "prediction_log").where(none_null(["label", "prediction"]))
     is_right = (F.col("prediction") == F.col("label")).alias("is_right")
-    latest = latest_per_key(verified.select("case_id", "model_name", *order, is_right), ["case_id", "model_name"], order)
+    latest = latest_per_key(verified.select(*keys, *order, is_right), keys, order)
     return metrics.paired_outcomes(latest, "case_id", "model_name", "is_right")
 
 

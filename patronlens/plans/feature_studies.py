@@ -1,16 +1,18 @@
 """Which customer attributes are worth keeping as features."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.operators import feature_selection
 from patronlens.operators.clustering import kmeans_report
 from patronlens.operators.encoding import normalize_dates
-from patronlens.operators.features import standard_scaling
+from patronlens.operators.features import feature_columns, standard_scaling
 from patronlens.operators.rows import union_all
 from patronlens.plans.bayes_models import with_known_income_band
 from patronlens.plans.inputs import classification_rows, customers, fit_for_bayes, labeled
-from patronlens.runtime.execution import cached, fits_at_once, map_concurrently
+from patronlens.runtime.execution import cached, cached_for_iteration, fits_at_once, map_concurrently
 from patronlens.schema import (
     CAMPAIGN_FLAGS,
     CATEGORIES,
@@ -70,15 +72,20 @@ def ablate_signup_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ablate_campaign_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three k-means segments of the standardized features, with and without the campaign flags."""
-    rows = classification_rows(spark, data_dir)
-    scaled = standard_scaling(rows, CLASSIFICATION_FEATURES).transform(rows)
     variants = {"with_flags": CLASSIFICATION_FEATURES, "without_flags": _features_without("campaigns")}
+    return _segment_variants(classification_rows(spark, data_dir).drop("income"), "row_id", variants)
+
+
+def _segment_variants(df: DataFrame, key: str, variants: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The centers, sizes and silhouette of three k-means segments on each named set of standardized features."""
+    with cached_for_iteration(df, key) as rows:
+        scaled = standard_scaling(rows, feature_columns(rows, [key])).transform(rows)
 
-    def segment(variant: str) -> DataFrame:
-        report, _ = kmeans_report(scaled, variants[variant], k=3)
-        return report.drop("cost").select(F.lit(variant).alias("variant"), "*")
+        def segment(variant: str) -> DataFrame:
+            report, _ = kmeans_report(scaled, variants[variant], k=3)
+            return report.drop("cost").select(F.lit(variant).alias("variant"), "*")
 
-    return union_all(map_concurrently(spark, segment, variants, fits_at_once(rows)))
+        return union_all(map_concurrently(df.sparkSession, segment, variants, fits_at_once(rows)))
 
 
 def _features_without(group: str) -> list[str]:

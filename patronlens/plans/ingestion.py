@@ -20,9 +20,9 @@ def load_exports(spark: SparkSession, input_path: str, output_path: str) -> Data
     again after a stop or when more files have arrived.
     """
     lines = exports.read_export_lines(spark, input_path)
-    with cached(exports.parse_lines(lines, CUSTOMER, "id")) as parsed:
-        _append_new_lines(exports.quarantined_lines(parsed), f"{output_path}/quarantine")
-        _append_new_lines(exports.good_records(parsed), f"{output_path}/customers")
+    with cached(exports.check_lines(lines, CUSTOMER, "id")) as checked:
+        _append_new_lines(exports.quarantined_lines(checked), f"{output_path}/quarantine")
+        _append_new_lines(exports.good_records(checked, CUSTOMER), f"{output_path}/customers")
     return read_table(spark, f"{output_path}/customers")
 
 

@@ -12,6 +12,7 @@ from patronlens.operators.centers import Centers, refine_centers
 from patronlens.operators.rows import latest_per_key
 from patronlens.operators.silhouette import estimate_euclidean_silhouettes, row_silhouettes
 from patronlens.plans.inputs import clustering_rows, customers, persona_centers
+from patronlens.runtime.execution import cached_for_iteration
 from patronlens.runtime.small_tables import collect_bounded, local_table
 from patronlens.schema import BUYING_MEASURES, CAMPAIGN_FLAGS, MEASURES, UPDATE_ORDER
 from patronlens.sources.tables import load_table
@@ -22,13 +23,8 @@ def assign_nearest_persona(spark: SparkSession, data_dir: str) -> DataFrame:
     personas = load_table(spark, data_dir, "personas")
     names = dict(collect_bounded(personas.select("persona_id", "persona_name"), "personas"))
     name_of = F.map_from_arrays(F.lit(list(names)).cast("array<bigint>"), F.lit(list(names.values())))
-    assigned = customers(spark, data_dir).withColumn("nearest", persona_centers(personas).nearest())
-    return assigned.select(
-        "id",
-        F.col("nearest.id").alias("persona_id"),
-        name_of[F.col("nearest.id")].alias("persona_name"),
-        F.sqrt("nearest.value").alias("distance"),
-    )
+    assigned = persona_centers(personas).assign(customers(spark, data_dir), "persona_id", "distance")
+    return assigned.select("id", "persona_id", name_of[F.col("persona_id")].alias("persona_name"), "distance")
 
 
 def customer_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +35,9 @@ def customer_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_euclidean_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated silhouette of each persona's segment under plain, not squared, distance."""
-    return estimate_euclidean_silhouettes(_rows_by_persona(spark, data_dir), MEASURES, "persona_id", "row_id")
+    assigned = _rows_by_persona(spark, data_dir).select("row_id", "persona_id", *MEASURES)
+    with cached_for_iteration(assigned, "row_id") as rows:
+        return estimate_euclidean_silhouettes(rows, MEASURES, "persona_id", "row_id")
 
 
 def persona_income_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,15 +48,15 @@ def persona_income_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_campaign_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which persona's segment takes up which campaign, and how much more than customers at large."""
-    rows = _with_persona(customers(spark, data_dir).where(none_null(MEASURES)), _centers(spark, data_dir))
+    rows = _centers(spark, data_dir).assign(customers(spark, data_dir).where(none_null(MEASURES)), "persona_id")
     return segment_reports.campaign_response(rows, "persona_id", CAMPAIGN_FLAGS)
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers move from each persona to each other one with their latest update."""
     centers = _centers(spark, data_dir)
-    before = _with_persona(customers(spark, data_dir).where(none_null(MEASURES)), centers, "from_persona_id")
-    updates = _with_persona(load_table(spark, data_dir, "customer_updates"), centers, "to_persona_id")
+    before = centers.assign(customers(spark, data_dir).where(none_null(MEASURES)), "from_persona_id")
+    updates = centers.assign(load_table(spark, data_dir, "customer_updates"), "to_persona_id")
     after = latest_per_key(updates.select("id", *UPDATE_ORDER, "to_persona_id"), ["id"], UPDATE_ORDER)
     moves = before.select("id", "from_persona_id").join(after.where(none_null(["to_persona_id"])), "id")
     return segment_reports.transitions(moves, "from_persona_id", "to_persona_id")
@@ -66,7 +64,8 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_from_personas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personas refined by k-means into the centers that the data supports, with the rows of each."""
-    centers, sizes = refine_centers(clustering_rows(spark, data_dir), _centers(spark, data_dir))
+    with cached_for_iteration(clustering_rows(spark, data_dir).select("row_id", *MEASURES), "row_id") as measures:
+        centers, sizes = refine_centers(measures, _centers(spark, data_dir))
     rows = [
         (persona_id, measure, coordinate, sizes[persona_id])
         for persona_id, point in centers.points.items()
@@ -79,9 +78,5 @@ def _centers(spark: SparkSession, data_dir: str) -> Centers:
     return persona_centers(load_table(spark, data_dir, "personas"))
 
 
-def _with_persona(rows: DataFrame, centers: Centers, name: str = "persona_id") -> DataFrame:
-    return rows.withColumn(name, centers.nearest()["id"])
-
-
 def _rows_by_persona(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _with_persona(clustering_rows(spark, data_dir), _centers(spark, data_dir))
+    return _centers(spark, data_dir).assign(clustering_rows(spark, data_dir), "persona_id")

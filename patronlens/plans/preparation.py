@@ -8,7 +8,7 @@ from patronlens.operators.encoding import apply_levels, declared_levels
 from patronlens.operators.preparation import PreparationSpec, Recipe, prepare
 from patronlens.plans.inputs import run_on_tables
 from patronlens.schema import CAMPAIGN_FLAGS, CATEGORIES, MEASURES, NUMERIC_ATTRIBUTES
-from patronlens.sources.commits import saved_once
+from patronlens.sources.commits import VersionedTable, saved_once
 from patronlens.sources.tables import read_table, write_csv
 
 # Left out on purpose: the store and the sign-up date, which do not help, the remarks, the two constant
@@ -48,7 +48,7 @@ def prepare_arrivals(
     """Prepare newly arrived records for scoring, with the means and band cuts of the existing customers.
 
     The first run learns those and saves them as ``recipe``. Later runs reuse them, so that a record
-    is prepared alike whenever it arrives. No record is removed.
+    is prepared alike whenever it arrives. Every run adds its records to ``prepared``, once each.
     """
 
     def learn() -> DataFrame:
@@ -58,7 +58,9 @@ def prepare_arrivals(
     recipe = Recipe.from_table(saved_once(spark, f"{output_path}/recipe", learn))
     levels = declared_levels(read_table(spark, levels_path), CATEGORIES)
     records = read_table(spark, input_path).select("update_id", "id", "year_birth", *CATEGORIES, "income", *MEASURES)
-    return recipe.transform(apply_levels(records, levels).distinct())
+    prepared = VersionedTable(spark, f"{output_path}/prepared")
+    prepared.upsert(recipe.transform(apply_levels(records, levels).distinct()), ["update_id"])
+    return prepared.read()
 
 
 def prepare_classification_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,9 @@
 """Finding customer segments by clustering."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,15 +11,15 @@ from patronlens.operators import clustering
 from patronlens.operators.centers import Centers
 from patronlens.operators.features import feature_columns, require_numeric, standard_scaling
 from patronlens.operators.hierarchy import nested_segments
-from patronlens.operators.imputation import column_means, fill_gaps
+from patronlens.operators.imputation import column_means
 from patronlens.operators.mixture import gaussian_mixture, mixture_from_groups
 from patronlens.operators.moments import group_shapes
-from patronlens.operators.outliers import remove_outliers
+from patronlens.operators.preparation import filled_inliers
 from patronlens.operators.rows import union_all
 from patronlens.operators.segment_reports import segment_profile
 from patronlens.operators.silhouette import silhouette
 from patronlens.plans.inputs import clustering_rows, run_on_tables
-from patronlens.runtime.execution import cached, fits_at_once, map_concurrently
+from patronlens.runtime.execution import cached_for_iteration, fits_at_once, map_concurrently
 from patronlens.runtime.small_tables import local_table
 from patronlens.schema import BUYING_MEASURES, CATEGORIES, CLUSTERING_FEATURES, MEASURES, NUMERIC_ATTRIBUTES
 from patronlens.sources.files import require_unused
@@ -43,9 +47,9 @@ def segment_customers(
     """
     require_unused(spark, output_path)
     settings = {name: value for name, value in {"k": k, "seed": seed}.items() if value is not None}
-    rows = read_keyed_table(spark, input_path, key)
-    result = clustering.run_clustering(rows, key, model, **settings)
-    return _write_segments(result, result.model.describe(spark), model, feature_columns(rows, [key]), output_path)
+    with cached_for_iteration(read_keyed_table(spark, input_path, key), key) as rows:
+        result = clustering.run_clustering(rows, key, model, **settings)
+        return _write_segments(result, result.model.describe(spark), model, feature_columns(rows, [key]), output_path)
 
 
 def segment_raw_customers(spark: SparkSession, input_path: str, output_path: str, k: int = 3) -> DataFrame:
@@ -57,7 +61,7 @@ def segment_raw_customers(spark: SparkSession, input_path: str, output_path: str
     require_unused(spark, output_path)
     features = NUMERIC_ATTRIBUTES
     raw = read_table(spark, input_path).select("id", *features)
-    with cached(remove_outliers(fill_gaps(raw, column_means(raw, features)), features)) as inliers:
+    with cached_for_iteration(filled_inliers(raw, column_means(raw, features), features), "id") as inliers:
         scaling = standard_scaling(inliers, features)
         scaled = scaling.transform(inliers)
         centers = clustering.kmeans(scaled, features, k)
@@ -91,12 +95,10 @@ def report_segment_buying(spark: SparkSession, input_path: str, output_path: str
     Writes the ``assignments`` and the tables of ``write_buying_report``.
     """
     require_unused(spark, output_path)
-    rows = read_keyed_table(spark, input_path, key)
-    features = feature_columns(rows, [key])
-    require_numeric(rows, features)
-    assigned = clustering.kmeans(rows, features).transform(rows)
-    write_table(assigned.select(key, "cluster"), f"{output_path}/assignments")
-    return write_buying_report(assigned, output_path)
+    with _checked_rows(spark, input_path, key) as (rows, features):
+        assigned = clustering.kmeans(rows, features).transform(rows)
+        write_table(assigned.select(key, "cluster"), f"{output_path}/assignments")
+        return write_buying_report(assigned, output_path)
 
 
 def write_buying_report(assigned: DataFrame, output_path: str) -> DataFrame:
@@ -112,9 +114,7 @@ def build_segment_hierarchy(
 ) -> DataFrame:
     """Halve the customers level by level; write the ``assignments`` and the size and center of all ``groups``."""
     require_unused(spark, output_path)
-    with cached(read_keyed_table(spark, input_path, key)) as rows:
-        features = feature_columns(rows, [key])
-        require_numeric(rows, features)
+    with _checked_rows(spark, input_path, key) as (rows, features):
         assigned, groups = nested_segments(rows, features, depth)
         return write_tables(output_path, {"assignments": assigned.drop(*features), "groups": groups})["assignments"]
 
@@ -161,10 +161,9 @@ def segment_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def choose_segment_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The k-means centers for two to six segments, with the count that has the best silhouette marked."""
-    rows = clustering_rows(spark, data_dir)
-    fits = map_concurrently(
-        spark, lambda k: kmeans_report(rows, CLUSTERING_FEATURES, k), SEGMENT_COUNTS, fits_at_once(rows)
-    )
+    with cached_for_iteration(clustering_rows(spark, data_dir), "row_id") as rows:
+        fit = partial(clustering.kmeans_report, rows, CLUSTERING_FEATURES)
+        fits = map_concurrently(spark, fit, SEGMENT_COUNTS, fits_at_once(rows))
     scores = {k: score for k, (_, score) in zip(SEGMENT_COUNTS, fits, strict=True) if score is not None}
     best = max(scores, key=scores.get, default=SEGMENT_COUNTS[0])
     return union_all(
@@ -175,12 +174,14 @@ def choose_segment_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixture_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight, means and covariances of both components of the two-segment Gaussian mixture."""
-    return gaussian_mixture(clustering_rows(spark, data_dir), CLUSTERING_FEATURES, k=2).describe(spark)
+    with cached_for_iteration(clustering_rows(spark, data_dir), "row_id") as rows:
+        return gaussian_mixture(rows, CLUSTERING_FEATURES, k=2).describe(spark)
 
 
 def mixture_from_income_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Soft segments of shopping behavior that start from the income bands, so that no seed is involved."""
-    mixture, log_likelihood = mixture_from_groups(clustering_rows(spark, data_dir), MEASURES, "income")
+    with cached_for_iteration(clustering_rows(spark, data_dir).select("row_id", "income", *MEASURES), "row_id") as rows:
+        mixture, log_likelihood = mixture_from_groups(rows, MEASURES, "income")
     variances = mixture.describe(spark).where(F.col("feature_a") == F.col("feature_b"))
     return variances.select(
         "component",
@@ -205,6 +206,16 @@ def silhouette_by_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, scores, "grouped_by string, n_groups bigint, n_rows bigint, silhouette double")
 
 
+@contextmanager
+def _checked_rows(spark: SparkSession, input_path: str, key: str) -> Iterator[tuple[DataFrame, list[str]]]:
+    """A numeric table, cached for fitting, and its features: all columns but the key."""
+    table = read_keyed_table(spark, input_path, key)
+    features = feature_columns(table, [key])
+    require_numeric(table, features)
+    with cached_for_iteration(table, key) as rows:
+        yield rows, features
+
+
 def _write_segments(
     result: clustering.ClusteringResult,
     parameters: DataFrame,

@@ -10,8 +10,8 @@ from patronlens.operators import profiling
 from patronlens.operators.classification import DEFAULT_GRIDS
 from patronlens.operators.clustering import ALGORITHMS
 from patronlens.operators.encoding import declared_levels
-from patronlens.operators.preparation import prepare
-from patronlens.operators.rows import latest_per_key, stack_values, union_all
+from patronlens.operators.preparation import TASKS, prepare
+from patronlens.operators.rows import latest_per_key, union_all
 from patronlens.plans.classification import classify_income, write_classifier_comparison
 from patronlens.plans.exploration import IDENTIFIERS
 from patronlens.plans.ingestion import load_exports
@@ -25,8 +25,6 @@ from patronlens.sources.commits import run_once, saved_once
 from patronlens.sources.exports import LINE_KEY
 from patronlens.sources.tables import read_table, write_table, write_tables
 
-TASKS = ("classification", "clustering")
-
 
 def run_study(spark: SparkSession, input_path: str, levels_path: str, output_path: str) -> DataFrame:
     """Load, profile and prepare CSV exports, tune three classifiers, fit three clusterings and report.
@@ -121,5 +119,5 @@ def _findings(spark: SparkSession, done: dict[str, str]) -> DataFrame:
 
 
 def _as_findings(table: DataFrame, stage: str, subject: str, metrics: Sequence[str]) -> DataFrame:
-    values = stack_values(table, {name: F.col(name).cast("double") for name in metrics}, [subject])
+    values = table.unpivot(subject, list(metrics), "metric", "value")
     return values.select(F.lit(stage), "*").toDF("stage", "subject", "metric", "value")

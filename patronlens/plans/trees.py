@@ -1,18 +1,21 @@
 """Putting trees and forests to work: scoring customers, explaining the model and exposing leakage."""
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.operators import classifiers
 from patronlens.operators.classification import set_up_experiment
-from patronlens.operators.classifiers import decision_tree, fit_classifier, predict, random_forest
+from patronlens.operators.classifiers import decision_tree, fit_classifier, model_features, predict, random_forest
 from patronlens.operators.features import feature_columns, require_numeric
+from patronlens.operators.sampling import train_test_split
+from patronlens.operators.tree_nodes import TreeNodes
 from patronlens.plans.inputs import classification_rows, labeled, run_on_tables
-from patronlens.runtime.execution import fits_at_once, map_concurrently
+from patronlens.runtime.execution import cached_for_iteration, fits_at_once, map_concurrently
 from patronlens.runtime.workspace import new_run_folder
-from patronlens.schema import CLASSIFICATION_FEATURES, INCOME_BANDS
+from patronlens.schema import INCOME_BANDS
 from patronlens.sources.files import require_unused
+from patronlens.sources.models import load_classifier, save_classifier
 from patronlens.sources.tables import read_keyed_table, table_path, write_table
 
 
@@ -24,14 +27,11 @@ def train_forest(
     num_trees: int = 10,
     max_depth: int = 5,
 ) -> DataFrame:
-    """Fit a forest on all labeled rows, save it with its feature list as ``model``, and rank the features."""
+    """Fit a forest on all labeled rows; save it with its feature list as ``model``, and write their ``importance``."""
     require_unused(spark, output_path)
-    rows = labeled(read_keyed_table(spark, input_path, key))
-    features = feature_columns(rows, [key, "income"])
-    require_numeric(rows, features)
-    model = fit_classifier(rows, random_forest("income", num_trees, max_depth), features, key)
-    model.save(f"{output_path}/model")
-    return classifiers.feature_importances(spark, model)
+    model = _fit_labeled(read_keyed_table(spark, input_path, key), random_forest("income", num_trees, max_depth), key)
+    save_classifier(spark, model, f"{output_path}/model")
+    return write_table(classifiers.feature_importances(spark, model), f"{output_path}/importance")
 
 
 def score_customers(
@@ -41,13 +41,16 @@ def score_customers(
 
     ``label`` repeats the row's own income band, where the table has a valid one.
     """
-    rows = read_keyed_table(spark, input_path, key)
+    rows, model = read_keyed_table(spark, input_path, key), load_classifier(spark, model_path)
+    require_numeric(rows, model_features(model))
     income = F.col("income") if "income" in map(str.lower, rows.columns) else F.lit(None)
-    scored = predict(PipelineModel.load(model_path), rows).select(
+    # A model has no probability for the bands above the highest that it was trained on.
+    padded = F.concat("probability", F.array_repeat(F.lit(0.0), len(INCOME_BANDS)))
+    scored = predict(model, rows).select(
         key,
         F.when(income.isin(*INCOME_BANDS), income).cast("int").alias("label"),
         "prediction",
-        *(F.coalesce(F.get("probability", band), F.lit(0.0)).alias(f"probability_{band}") for band in INCOME_BANDS),
+        *(padded[band].alias(f"probability_{band}") for band in INCOME_BANDS),
     )
     return write_table(scored, f"{output_path}/scored")
 
@@ -59,12 +62,13 @@ def measure_optimism(spark: SparkSession, input_path: str, output_path: str, key
     """
     require_unused(spark, output_path)
     experiment = set_up_experiment(read_keyed_table(spark, input_path, key), "income", key, INCOME_BANDS)
-    training_rows = {"unseen": experiment.train, "seen": experiment.balanced}
 
     def fit(rows: DataFrame) -> PipelineModel:
-        return fit_classifier(rows, random_forest("income", num_trees=20, max_depth=10), experiment.features, key)
+        return fit_classifier(rows, random_forest("income", num_trees=20, max_depth=10), experiment.features)
 
-    models = map_concurrently(spark, fit, training_rows.values(), fits_at_once(experiment.balanced))
+    with cached_for_iteration(experiment.balanced, key) as balanced:
+        training_rows = {"unseen": train_test_split(balanced, key=key)[0], "seen": balanced}
+        models = map_concurrently(spark, fit, training_rows.values(), fits_at_once(balanced))
     scored = experiment.test
     for name, model in zip(training_rows, models, strict=True):
         scored = predict(model, scored).drop("probability").withColumnRenamed("prediction", f"prediction_{name}")
@@ -83,15 +87,13 @@ def measure_optimism(spark: SparkSession, input_path: str, output_path: str, key
 
 def decision_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tree of depth 5 as readable rules, with the customers of each income band behind every node."""
-    rows = labeled(classification_rows(spark, data_dir))
-    model = fit_classifier(rows, decision_tree("income"), CLASSIFICATION_FEATURES, "row_id")
-    return classifiers.tree_rules(model, rows, INCOME_BANDS)
+    model = _fit_labeled(classification_rows(spark, data_dir), decision_tree("income"), "row_id")
+    return TreeNodes.of(spark, model.stages[-1]).rules(spark, model_features(model), INCOME_BANDS)
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer attributes, ranked by how much they matter to a forest that predicts the income band."""
-    rows = labeled(classification_rows(spark, data_dir))
-    model = fit_classifier(rows, random_forest("income"), CLASSIFICATION_FEATURES, "row_id")
+    model = _fit_labeled(classification_rows(spark, data_dir), random_forest("income"), "row_id")
     return classifiers.feature_importances(spark, model)
 
 
@@ -105,3 +107,11 @@ def forest_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def in_sample_optimism(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each test row, the prediction of a forest that has not seen it and of one that has."""
     return run_on_tables(measure_optimism, spark, data_dir, "classification_rows")
+
+
+def _fit_labeled(rows: DataFrame, estimator: Estimator, key: str) -> PipelineModel:
+    """Fit on all rows that have an income band, with every other column but the key as a feature."""
+    features = feature_columns(rows, [key, "income"])
+    require_numeric(labeled(rows), features)
+    with cached_for_iteration(labeled(rows), key) as training_rows:
+        return fit_classifier(training_rows, estimator, features)

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_ACTIONS = 8
+MAX_CONCURRENT_ACTIONS = 10
 
 # With fewer rows than this, a task of an iterative fit costs more to schedule than to run.
 _MIN_ROWS_PER_TASK = 20_000
@@ -33,17 +33,17 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def sized_for_iteration(df: DataFrame) -> DataFrame:
-    """Lay out a modest table in as many tasks as pay off. A large table is returned unshuffled.
+def cached_for_iteration(df: DataFrame, key: str) -> AbstractContextManager[DataFrame]:
+    """Like ``cached``, with a modest table laid out in as many tasks as pay off. A large one is not shuffled.
 
-    The new layout depends on the rows alone, so that seeded fits repeat, also when a lost partition
-    is recomputed.
+    The new layout depends on the unique ``key`` alone. So it is even however many rows are alike, and
+    seeded fits repeat, also when a lost partition is recomputed.
     """
     n_rows, cores = df.count(), df.sparkSession.sparkContext.defaultParallelism
     if n_rows > cores * _AMPLE_ROWS_PER_CORE:
-        return df
-    n_tasks = min(max(math.ceil(n_rows / _MIN_ROWS_PER_TASK), 2), max(cores, 2))
-    return df.repartition(n_tasks, *df.columns).sortWithinPartitions(*df.columns)
+        return cached(df)
+    n_tasks = max(min(n_rows // _MIN_ROWS_PER_TASK, cores), 2)
+    return cached(df.repartition(n_tasks, key).sortWithinPartitions(key))
 
 
 def fits_at_once(df: DataFrame) -> int:

@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column operation dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM only interprets a method longer than this, so a stage that needs one is better left unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

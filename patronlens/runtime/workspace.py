@@ -1,6 +1,5 @@
 """The shared folder that holds checkpoints and the outputs of ad hoc runs."""
 
-import re
 import tempfile
 import uuid
 
@@ -17,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="patronlens-")
     if context.getCheckpointDir() is None:

@@ -16,8 +16,7 @@ from patronlens.operators.rows import latest_per_key
 from patronlens.runtime.small_tables import local_table
 from patronlens.sources.files import child_names, create_marker
 
-COMMITS = "_commits"
-
+_COMMITS = "_commits"
 _WHOLE, _CHANGES = "whole", "changes"
 _VERSION = "_version"
 # An upserted table is rewritten whole after this many changes, which bounds the work of a read.
@@ -29,6 +28,22 @@ def run_once(spark: SparkSession, path: str, write: Callable[[str], object]) ->
     return _committed(spark, path).get(0) or _commit(spark, path, 0, _WHOLE, write)
 
 
+def publish(spark: SparkSession, path: str, write: Callable[[str], object], overwrite: bool = False) -> str:
+    """Call ``write`` with a new folder under ``path``, and return that folder, which is now the current one.
+
+    An earlier publication is an error, unless ``overwrite`` lets the new one take its place.
+    """
+    earlier = _committed(spark, path)
+    if earlier and not overwrite:
+        raise FileExistsError(f"There already is an output at {path}; ask to overwrite it")
+    return _commit(spark, path, max(earlier, default=-1) + 1, _WHOLE, write)
+
+
+def current_folder(spark: SparkSession, path: str) -> str | None:
+    """The folder of the last commit under ``path``, if there is one."""
+    return next(reversed(_committed(spark, path).values()), None)
+
+
 def saved_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """The table saved at ``path``. Only the first run computes it, so that a model outlives restarts."""
     return spark.read.parquet(run_once(spark, path, lambda folder: compute().write.parquet(folder)))
@@ -105,11 +120,11 @@ def _stamped(df: DataFrame, keys: Sequence[str], version: int) -> DataFrame:
 def _commit(spark: SparkSession, path: str, version: int, kind: str, write: Callable[[str], object]) -> str:
     name = f"{version:010d}-{uuid.uuid4().hex[:12]}-{kind}"
     write(f"{path}/{name}")
-    create_marker(spark, f"{path}/{COMMITS}/{name}")
+    create_marker(spark, f"{path}/{_COMMITS}/{name}")
     return f"{path}/{name}"
 
 
 def _committed(spark: SparkSession, path: str) -> dict[int, str]:
     """One finished folder for each version, in ascending order."""
-    names = sorted(child_names(spark, f"{path}/{COMMITS}"))
+    names = sorted(child_names(spark, f"{path}/{_COMMITS}"))
     return {int(name.partition("-")[0]): f"{path}/{name}" for name in names if not name.startswith(".")}

@@ -5,9 +5,10 @@ Lines have the columns ``file_name``, ``line_no`` (from 1; line 1 is the header)
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import StructType
 
-from patronlens.functions.csv_text import INTEGER_PATTERN, NUMBER_PATTERN, split_fields, typed_field
+from patronlens.functions.csv_text import INTEGER_PATTERN, NUMBER_PATTERN, fits_type, is_plain_record, split_fields
+from patronlens.functions.sql_text import identifier
 from patronlens.runtime.small_tables import local_table
 from patronlens.sources.tables import is_csv, number_in_file_order
 
@@ -23,53 +24,59 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_in_file_order(text, "line_no", within=["file_name"]).select(*LINE_KEY, "line")
 
 
-def parse_lines(lines: DataFrame, schema: StructType, key: str) -> DataFrame:
-    """Add the typed columns of ``schema``, a ``status`` and, for a bad line, the ``reason``. Runs on streams.
+def check_lines(lines: DataFrame, schema: StructType, key: str) -> DataFrame:
+    """Add each line's ``status`` under ``schema`` and, for a bad line, the ``reason``. Runs on streams.
 
     Headers and empty lines are ``skipped``. A line has a ``bad_shape`` unless it holds one field per
     column, and a ``bad_value`` if its ``key`` is empty or a number does not fit its column. Cache the
-    result before filtering on it, or the optimizer copies the parsing into the filter.
+    result before filtering on it, or the optimizer copies the checks into the filter.
     """
-    fields = F.col("_fields")
-    texts = {column.name: F.get(fields, position) for position, column in enumerate(schema)}
-    typed = lines.withColumn("_fields", split_fields(F.col("line"))).withColumns(
-        {column.name: typed_field(texts[column.name], column.dataType) for column in schema}
+    line, fields = F.col("line"), F.col("_fields")
+    is_skipped = (F.col("line_no") == 1) | line.isNull() | (line == "")
+    at_a_glance = F.when(is_skipped, SKIPPED).when(is_plain_record(line, schema, key), GOOD)
+    is_doubtful = F.col("status").isNull()
+
+    def misfit(text: Column, position: Column) -> Column:
+        type_name = F.lit([column.dataType.simpleString() for column in schema])[position]
+        return F.when(~fits_type(text, type_name), F.concat_ws(" is no ", F.lit(schema.names)[position], type_name))
+
+    reason = (
+        F.when(fields.isNull(), "broken quoting")
+        .when(F.size(fields) != len(schema), F.format_string(f"%d fields instead of {len(schema)}", F.size(fields)))
+        .when(fields[schema.names.index(key)] == "", f"{key} is empty")
+        .otherwise(F.nullif(F.array_join(F.transform(fields, misfit), "; "), F.lit("")))
     )
-
-    shape_fault = F.when(fields.isNull(), "broken quoting").when(
-        F.size(fields) != len(schema), F.format_string(f"%d fields instead of {len(schema)}", F.size(fields))
+    on_a_closer_look = (
+        F.when(F.col("reason").isNull(), GOOD).when(F.size(fields) == len(schema), BAD_VALUE).otherwise(BAD_SHAPE)
     )
-    value_fault = F.when(texts[key] == "", f"{key} is empty")
-    for column in schema:
-        if isinstance(column.dataType, NumericType):
-            is_unreadable = F.col(column.name).isNull() & (texts[column.name] != "")
-            value_fault = value_fault.when(is_unreadable, f"{column.name} is no {column.dataType.simpleString()}")
-
-    is_skipped = (F.col("line_no") == 1) | F.col("line").isNull() | (F.col("line") == "")
-    explained = typed.withColumn("reason", F.when(~is_skipped, F.coalesce(shape_fault, value_fault)))
-    status = (
-        F.when(is_skipped, SKIPPED)
-        .when(F.col("reason").isNull(), GOOD)
-        .when(F.size(fields) == len(schema), BAD_VALUE)
-        .otherwise(BAD_SHAPE)
+    return (
+        lines.withColumn("status", at_a_glance)
+        .withColumn("_fields", F.when(is_doubtful, split_fields(line)))
+        .withColumn("reason", F.when(is_doubtful, reason))
+        .withColumn("status", F.coalesce("status", on_a_closer_look))
+        .drop("_fields")
     )
-    return explained.select(*lines.columns, status.alias("status"), "reason", *schema.names)
 
 
-def good_records(parsed: DataFrame) -> DataFrame:
-    """The typed records of the good lines, with their file and line number."""
-    return parsed.where(F.col("status") == GOOD).drop("line", "status", "reason")
+def good_records(checked: DataFrame, schema: StructType) -> DataFrame:
+    """The typed records of the good lines, with their file and line number. An empty field is null."""
+    good = checked.where(F.col("status") == GOOD).select(*LINE_KEY, split_fields(F.col("line")).alias("fields"))
+    typed = (
+        f"try_cast(nullif(get(fields, {i}), '') AS {column.dataType.simpleString()}) AS {identifier(column.name)}"
+        for i, column in enumerate(schema)
+    )
+    return good.selectExpr(*LINE_KEY, *typed)
 
 
-def quarantined_lines(parsed: DataFrame) -> DataFrame:
+def quarantined_lines(checked: DataFrame) -> DataFrame:
     """The bad lines, with their file, line number, text, status and reason."""
-    return parsed.where(F.col("status").isin(BAD_SHAPE, BAD_VALUE)).select(*LINE_KEY, "line", "status", "reason")
+    return checked.where(F.col("status").isin(BAD_SHAPE, BAD_VALUE)).select(*LINE_KEY, "line", "status", "reason")
 
 
-def line_tally(parsed: DataFrame) -> DataFrame:
+def line_tally(checked: DataFrame) -> DataFrame:
     """Per file, ``n_lines`` and the number of lines of each status."""
     counts = (F.count_if(F.col("status") == status).alias(f"n_{status}") for status in STATUSES)
-    return parsed.groupBy("file_name").agg(F.count("*").alias("n_lines"), *counts)
+    return checked.groupBy("file_name").agg(F.count("*").alias("n_lines"), *counts)
 
 
 def infer_field_types(lines: DataFrame, width: int) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 from patronlens.operators.ranking import rank_within
 from patronlens.runtime.execution import map_concurrently
 from patronlens.runtime.workspace import materialize
-from patronlens.sources.commits import COMMITS, VersionedTable
-from patronlens.sources.files import child_names, exists
+from patronlens.sources.commits import VersionedTable, current_folder
+from patronlens.sources.files import child_names
 
 # RFC 4180 with a header: quotes are doubled, a backslash is a plain character and spaces are data.
 _CSV_OPTIONS = {
@@ -42,9 +42,9 @@ def is_csv(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table, a ``VersionedTable``, or CSV with a header and inferred types: whichever is there."""
-    if exists(spark, f"{path}/{COMMITS}"):
-        return VersionedTable(spark, path).read()
+    """A Parquet table, or CSV with a header and inferred types; of a committed output, the current version."""
+    if folder := current_folder(spark, path):
+        return read_csv(spark, folder) if is_csv(spark, folder) else VersionedTable(spark, path).read()
     return read_csv(spark, path) if is_csv(spark, path) else spark.read.parquet(path)
 
 
@@ -74,9 +74,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return spark.read.csv(path, schema=schema, inferSchema=schema is None, **_CSV_OPTIONS)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "error") -> DataFrame:
-    """Write a folder of CSV files with headers, and return it as read back under the same schema."""
-    df.write.csv(path, mode=mode, **_CSV_OPTIONS)
+def write_csv(df: DataFrame, path: str) -> DataFrame:
+    """Write a new folder of CSV files with headers, and return it as read back under the same schema."""
+    df.write.csv(path, **_CSV_OPTIONS)
     return read_csv(df.sparkSession, path, df.schema)
 
 

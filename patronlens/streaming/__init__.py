@@ -4,6 +4,6 @@ Every job keeps its checkpoint under its output path, so that running it again r
 or doubling rows. By default a job works through what has arrived, stops and returns its table; see
 ``feeds.Pace`` for running on. As in ``plans``, the functions of ``(spark, data_dir)`` run a job once.
 
-No job sets a watermark, because a row counts however late it comes and a copy never counts twice. The
-price is one key of state per distinct row, which is kept on disk by RocksDB.
+By default no job sets a watermark, so a row counts however late it comes and a copy never counts twice.
+The price is one key of state per distinct row, which RocksDB keeps on disk and ``Pace.memory`` can bound.
 """

@@ -1,11 +1,13 @@
 """Reading a feed of files, and running a stream into a table."""
 
 import re
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -18,6 +20,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -26,10 +29,15 @@ class Pace:
 
     ``files_per_batch`` bounds a batch. With an ``interval``, such as ``"1 minute"``, the job keeps
     looking for new files until it is stopped; without one it ends when the feed is drained.
+
+    By default a job remembers every row's key, so that no copy ever counts twice. A ``memory``, such as
+    ``"30 days"``, bounds that state: a row is then ignored if its ``received_at`` is more than that
+    before the newest one so far. It must stay set, or unset, for the life of a checkpoint.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    memory: str | None = None
 
 
 DRAIN = Pace()
@@ -46,10 +54,18 @@ def read_feed(spark: SparkSession, path: str, schema: StructType, pace: Pace) ->
     return reader.parquet(path)
 
 
+def without_copies(rows: DataFrame, keys: Sequence[str], pace: Pace) -> DataFrame:
+    """The first delivery of each key. The column ``received_at`` is used up here."""
+    if pace.memory is None:
+        return rows.drop("received_at").dropDuplicates(list(keys))
+    timed = rows.withColumn("received_at", F.col("received_at").cast("timestamp"))
+    return timed.withWatermark("received_at", pace.memory).dropDuplicatesWithinWatermark(list(keys)).drop("received_at")
+
+
 def run_stream(spark: SparkSession, writer: DataStreamWriter, output_path: str, pace: Pace) -> None:
     """Run a stream from its checkpoint under ``output_path`` for as long as ``pace`` says."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _state_on_disk(spark):
+    with _STARTING, _state_on_disk(spark):
         query = writer.option("checkpointLocation", f"{output_path}/checkpoint").trigger(**trigger).start()
     try:
         query.awaitTermination()

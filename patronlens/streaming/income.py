@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.functions.values import all_non_negative
-from patronlens.operators.bayes import BayesModel, class_totals, parameter_table
+from patronlens.operators.bayes import BayesModel, class_totals, count_classes, parameter_table
 from patronlens.plans.inputs import fit_for_bayes, labeled, run_on_tables
 from patronlens.schema import CLASSIFICATION_FEATURES, CLASSIFICATION_ROW, CUSTOMER_UPDATE, MEASURES
 from patronlens.sources.commits import VersionedTable, saved_once
 from patronlens.sources.tables import read_table
-from patronlens.streaming.feeds import DRAIN, Pace, append_stream, read_feed, run_stream
+from patronlens.streaming.feeds import DRAIN, Pace, append_stream, read_feed, run_stream, without_copies
 
 
 def score_income_feed(
@@ -22,15 +22,13 @@ def score_income_feed(
 
     def train() -> DataFrame:
         rows = labeled(read_table(spark, training_path)).where(all_non_negative(MEASURES))
-        return parameter_table(class_totals(rows, "income", MEASURES), MEASURES)
+        return count_classes(rows, "income", MEASURES).fit().table(spark)
 
     model = BayesModel.from_table(saved_once(spark, f"{output_path}/model", train))
-    scores = (
-        model.transform(read_feed(spark, input_path, CUSTOMER_UPDATE, pace))
-        .select("update_id", "id", "prediction", F.get("probability", "prediction").alias("probability"))
-        .dropDuplicates(["update_id"])
-    )
-    return append_stream(scores, output_path, "scores", pace)
+    scored = model.transform(read_feed(spark, input_path, CUSTOMER_UPDATE, pace))
+    probability = F.get("probability", "prediction").alias("probability")
+    scores = scored.select("update_id", "received_at", "id", "prediction", probability)
+    return append_stream(without_copies(scores, ["update_id"], pace), output_path, "scores", pace)
 
 
 def train_on_feed(spark: SparkSession, input_path: str, output_path: str, pace: Pace = DRAIN) -> DataFrame:

@@ -1,5 +1,7 @@
 """Loading CSV export lines as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from patronlens.sources.commits import VersionedTable
 from patronlens.streaming.feeds import DRAIN, Pace, read_feed, run_stream
 
 _OUTPUTS = {
-    "customers": exports.good_records,
+    "customers": partial(exports.good_records, schema=CUSTOMER),
     "quarantine": exports.quarantined_lines,
     "tallies": exports.line_tally,
 }
@@ -25,16 +27,16 @@ def load_export_feed(spark: SparkSession, input_path: str, output_path: str, pac
     tables = {name: VersionedTable(spark, f"{output_path}/{name}") for name in _OUTPUTS}
 
     def load(batch: DataFrame, number: int) -> None:
-        with cached(batch) as parsed:
+        with cached(batch) as checked:
             # The batch is computed once here; computing it in each write would update its state thrice.
-            parsed.count()
-            map_concurrently(spark, lambda name: tables[name].append(_OUTPUTS[name](parsed), number), tables)
+            checked.count()
+            map_concurrently(spark, lambda name: tables[name].append(_OUTPUTS[name](checked), number), tables)
 
     lines = read_feed(spark, input_path, EXPORT_LINE, pace).dropDuplicates(exports.LINE_KEY)
-    parsed_lines = exports.parse_lines(lines, CUSTOMER, "id")
-    run_stream(spark, parsed_lines.writeStream.foreachBatch(load), output_path, pace)
+    checked_lines = exports.check_lines(lines, CUSTOMER, "id")
+    run_stream(spark, checked_lines.writeStream.foreachBatch(load), output_path, pace)
 
-    tallies = tables["tallies"].read(if_empty=exports.line_tally(parsed_lines).schema)
+    tallies = tables["tallies"].read(if_empty=exports.line_tally(checked_lines).schema)
     return tallies.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in tallies.columns[1:]))
 
 

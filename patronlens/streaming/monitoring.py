@@ -10,19 +10,19 @@ from patronlens.plans.inputs import run_on_tables
 from patronlens.schema import CUSTOMER_UPDATE, NUMERIC_ATTRIBUTES, PREDICTION
 from patronlens.sources.commits import saved_once
 from patronlens.sources.tables import read_table
-from patronlens.streaming.feeds import DRAIN, Pace, append_stream, read_feed, upsert_stream
+from patronlens.streaming.feeds import DRAIN, Pace, append_stream, read_feed, upsert_stream, without_copies
 
 
 def monitor_models(spark: SparkSession, input_path: str, output_path: str, pace: Pace = DRAIN) -> DataFrame:
     """Keep ``daily_metrics`` of each model and income band current; a late prediction corrects its own day."""
     by = ["day", "model_name"]
-    cells = (
+    verified = (
         read_feed(spark, input_path, PREDICTION, pace)
         .where(none_null(["label", "prediction"]))
-        .select("prediction_id", F.to_date("scored_at").alias("day"), "model_name", "label", "prediction")
-        .dropDuplicates(["prediction_id"])
-        .withColumn("n_rows", F.lit(1))
+        .withColumn("day", F.to_date("scored_at"))
+        .select("prediction_id", "received_at", *by, "label", "prediction")
     )
+    cells = without_copies(verified, ["prediction_id"], pace).withColumn("n_rows", F.lit(1))
     daily = metrics.with_class_rates(metrics.class_tallies(cells, by))
     return upsert_stream(daily, [*by, "label"], output_path, "daily_metrics", pace)
 
@@ -40,11 +40,9 @@ def monitor_drift(
         f"{output_path}/baseline",
         lambda: numeric_summary(read_table(spark, customers_path), NUMERIC_ATTRIBUTES),
     ).select("column_name", F.col("mean").alias("usual_mean"), F.col("stddev").alias("usual_stddev"))
-    records = (
-        read_feed(spark, input_path, CUSTOMER_UPDATE, pace)
-        .select("update_id", F.to_date("updated_at").alias("day"), *NUMERIC_ATTRIBUTES)
-        .dropDuplicates(["update_id"])
-    )
+    updates = read_feed(spark, input_path, CUSTOMER_UPDATE, pace)
+    dated = updates.select("update_id", "received_at", F.to_date("updated_at").alias("day"), *NUMERIC_ATTRIBUTES)
+    records = without_copies(dated, ["update_id"], pace)
     daily = numeric_summary(records, NUMERIC_ATTRIBUTES, by=["day"]).drop("stddev")
     drift = F.try_divide(F.col("mean") - F.col("usual_mean"), F.col("usual_stddev"))
     # The baseline has one row per attribute.
@@ -67,9 +65,10 @@ def alert_on_outliers(
     quartiles = outliers.quartiles_from_table(saved_once(spark, f"{output_path}/quartiles", learn))
     records = read_feed(spark, input_path, CUSTOMER_UPDATE, pace)
     # Copies are removed last, so that only the rare alerts take up state.
-    alerts = outliers.outlying_values(records, quartiles, keep=["update_id", "id"])
-    alerts = alerts.dropDuplicates(["update_id", "column_name"])
-    return append_stream(alerts.select("update_id", "column_name", "id", "value", "severity"), output_path, "alerts", pace)
+    outlying = outliers.outlying_values(records, quartiles, keep=["update_id", "received_at", "id"])
+    key = ["update_id", "column_name"]
+    alerts = without_copies(outlying, key, pace).select(*key, "id", "value", "severity")
+    return append_stream(alerts, output_path, "alerts", pace)
 
 
 def stream_daily_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from patronlens.runtime.small_tables import collect_bounded, local_table
 from patronlens.schema import CUSTOMER_UPDATE, MEASURES, UPDATE_ORDER
 from patronlens.sources.commits import VersionedTable, saved_once
 from patronlens.sources.tables import read_table
-from patronlens.streaming.feeds import DRAIN, Pace, read_feed, run_stream, upsert_stream
+from patronlens.streaming.feeds import DRAIN, Pace, read_feed, run_stream, upsert_stream, without_copies
 
 # A persona counts as much as this many records, until it fades like them.
 PERSONA_WEIGHT = 10.0
@@ -30,11 +30,10 @@ def track_membership(
     ``personas``, so that all customers are measured against the same ones.
     """
     personas = saved_once(spark, f"{output_path}/personas", lambda: read_table(spark, personas_path))
+    updates = read_feed(spark, input_path, CUSTOMER_UPDATE, pace).where(F.col("id").isNotNull())
+    assigned = persona_centers(personas).assign(updates, "persona_id")
     membership = (
-        read_feed(spark, input_path, CUSTOMER_UPDATE, pace)
-        .where(F.col("id").isNotNull())
-        .select("id", *UPDATE_ORDER, persona_centers(personas).nearest()["id"].alias("persona_id"))
-        .dropDuplicates(["update_id"])
+        without_copies(assigned.select("id", *UPDATE_ORDER, "received_at", "persona_id"), ["update_id"], pace)
         .groupBy("id")
         .agg(F.max(F.struct(*UPDATE_ORDER, "persona_id")).alias("latest"), F.count("*").alias("n_updates"))
         .select("id", "latest.update_id", "latest.persona_id", "n_updates")
@@ -67,12 +66,9 @@ def track_centers(
         with cached(batch) as records:
             table.replace(state.absorb(records, half_life_days).table(spark), number + 1)
 
-    feed = (
-        read_feed(spark, input_path, CUSTOMER_UPDATE, pace)
-        .where(none_null(MEASURES))
-        .select("update_id", F.to_date("updated_at").alias("day"), *MEASURES)
-        .dropDuplicates(["update_id"])
-    )
+    updates = read_feed(spark, input_path, CUSTOMER_UPDATE, pace).where(none_null(MEASURES))
+    dated = updates.select("update_id", "received_at", F.to_date("updated_at").alias("day"), *MEASURES)
+    feed = without_copies(dated, ["update_id"], pace)
     run_stream(spark, feed.writeStream.foreachBatch(follow), output_path, pace)
     return table.read()
 
