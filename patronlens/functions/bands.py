@@ -1,5 +1,7 @@
 """Ordered bands of a number."""
 
+import math
+import sys
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -7,12 +9,11 @@ from pyspark.sql import functions as F
 
 
 def band_of(value: Column, cuts: Iterable[float]) -> Column:
-    """How many distinct cuts lie strictly below the value: a value on a cut goes lower. Null stays null."""
-    band = F.when(value.isNull(), F.lit(None).cast("int"))
-    distinct_cuts = sorted(set(cuts))
-    for position, cut in enumerate(distinct_cuts):
-        band = band.when(value <= cut, position)
-    return band.otherwise(len(distinct_cuts))
+    """How many distinct cuts lie strictly below the value, so a value on a cut goes lower; null unless finite."""
+    band = F.when(value == -math.inf, F.lit(None).cast("int"))
+    for position, upper_end in enumerate(sorted({*cuts, sys.float_info.max})):
+        band = band.when(value <= upper_end, position)
+    return band
 
 
 def bin_edge(position: Column, low: Column, high: Column, bins: int) -> Column:

@@ -27,7 +27,8 @@ def squared_distances(
         return " + ".join([*squares, offset])
 
     if len(rows) * len(features) <= _MAX_UNROLLED_TERMS:
-        return F.expr(array_of(distance(*map(number, row)) for row in rows))
+        # The optimizer would copy a bare array into every expression that uses it, but not a slice of one.
+        return F.slice(F.expr(array_of(distance(*map(number, row)) for row in rows)), 1, len(rows))
     looped = distance(*(f"_point[{i}]" for i in range(len(features) + 1)))
     return F.expr(f"transform({array_of(map(number_array, rows))}, _point -> {looped})")
 
@@ -49,8 +50,8 @@ def argmax(values: Column, ids: Iterable[int]) -> Column:
 
 
 def _id_of(value: Column, values: Column, ids: Iterable[int]) -> Column:
-    position = F.array_position(values, value).cast("int")
-    return F.when(~F.isnan(value), F.element_at(F.expr(number_array(ids)), position))
+    position = F.array_position(values, F.nanvl(value, F.lit(None)))
+    return F.try_element_at(F.expr(number_array(ids)), position.cast("int"))
 
 
 def _value(name: str) -> str:

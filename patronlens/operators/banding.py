@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from patronlens.functions.bands import band_of
-from patronlens.functions.values import finite
 from patronlens.operators.profiling import column_ranges
 from patronlens.operators.quantiles import column_quantiles, even_fractions
 
@@ -35,12 +34,12 @@ def learn_cuts(
 
 def apply_cuts(df: DataFrame, cuts: Cuts) -> DataFrame:
     """Replace each column by its band. Null and non-finite values get a null band."""
-    return df.withColumns({name: band_of(finite(name), cuts[name]) for name in cuts})
+    return df.withColumns({name: band_of(df[name], cuts[name]) for name in cuts})
 
 
 def discretize(df: DataFrame, col: str, bins: int = 3, method: str = "width") -> DataFrame:
     """Add ``<col>_band`` beside the column, by cuts learned from the table itself."""
-    return df.withColumn(f"{col}_band", band_of(finite(col), learn_cuts(df, [col], bins, method)[col]))
+    return df.withColumn(f"{col}_band", band_of(df[col], learn_cuts(df, [col], bins, method)[col]))
 
 
 def derive_label(df: DataFrame, col: str, classes: int = 3, method: str = "width") -> DataFrame:

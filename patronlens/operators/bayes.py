@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronlens.functions.sql_text import INFINITY, array_of, identifier
-from patronlens.functions.values import all_non_negative
 from patronlens.functions.vectors import argmax, dot_product
 from patronlens.operators.batch_sums import Predictor, sum_over_batches
 from patronlens.operators.lookups import join_lookup
@@ -70,12 +69,14 @@ class BayesModel:
             odds = (f"exp({other} - {names[label]})" for other in names.values())
             return f"1 / ({' + '.join(odds)})" if label in names else "0D"
 
-        is_usable = all_non_negative(self.features)
-        outcome = {
-            "prediction": F.when(is_usable, argmax(F.array(*scores), self.classes).cast("int")),
-            "probability": F.when(is_usable, F.expr(array_of(map(posterior, range(max(self.classes) + 1))))),
-        }
-        return df.withColumns(scores).withColumns(outcome).drop(*scores)
+        none_negative = F.expr(f"least(0, {', '.join(map(identifier, self.features))}) = 0")
+        posteriors = F.expr(array_of(map(posterior, range(max(self.classes) + 1))))
+        return (
+            df.withColumns(scores)
+            .withColumn("prediction", F.when(none_negative, argmax(F.array(*scores), self.classes).cast("int")))
+            .withColumn("probability", F.when(F.col("prediction").isNotNull(), posteriors))
+            .drop(*scores)
+        )
 
     def predictor(self, columns: Sequence[str]) -> Predictor:
         """A function from rows of ``columns``, which include the model's features, to their classes."""

@@ -7,8 +7,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.functions.sql_text import array_of, identifier
+from patronlens.functions.values import none_null
 from patronlens.functions.vectors import argmin, squared_distances
+from patronlens.operators.batch_sums import sum_over_batches
 from patronlens.runtime.small_tables import collect_bounded, local_table
 
 
@@ -54,14 +55,23 @@ class Centers:
 
 
 def pull_of_rows(df: DataFrame, centers: Centers, weight: str | None = None) -> dict[int, tuple[float, np.ndarray]]:
-    """For each center that is nearest to some rows: their total weight and the weighted sum of their features.
+    """For each center, the total weight and the weighted feature sums of the rows that are nearest to it.
 
-    Rows weigh 1 unless ``weight`` names a column. Rows with a null feature pull no center.
+    Rows weigh 1 unless ``weight`` names a column. Rows with a null feature pull no center. Centers
+    that move with every pass are not written into the plan, which would be compiled anew each time.
     """
-    factor = identifier(weight) if weight else "1D"
-    sums = array_of(f"sum({factor} * {identifier(name)})" for name in centers.features)
-    pulls = centers.assign(df, "_segment").groupBy("_segment").agg(F.expr(f"sum({factor})"), F.expr(sums))
-    return {segment: (mass, np.array(total)) for segment, mass, total in pulls.collect() if segment is not None}
+    points = np.array(list(centers.points.values()))
+    n_centers, n_features = points.shape
+
+    def summarize(batch: np.ndarray) -> np.ndarray:
+        rows, weights = batch[:, :n_features], batch[:, -1] if weight else 1.0
+        nearest = np.argmin([np.square(rows - point).sum(axis=1) for point in points], axis=0)
+        pulls = (nearest == np.arange(n_centers)[:, None]) * weights
+        return np.column_stack([pulls.sum(axis=1), pulls @ rows])
+
+    cols = [*centers.features, weight] if weight else centers.features
+    sums = sum_over_batches(df.where(none_null(centers.features)), cols, summarize, (n_centers, 1 + n_features))
+    return {segment: (pull[0], pull[1:]) for segment, pull in zip(centers.points, sums, strict=True)}
 
 
 def refine_centers(df: DataFrame, start: Centers, max_iterations: int = 20) -> tuple[Centers, dict[int, int]]:
@@ -73,8 +83,8 @@ def refine_centers(df: DataFrame, start: Centers, max_iterations: int = 20) -> t
     centers, pulls = start, {}
     for _ in range(max_iterations):
         pulls = pull_of_rows(df, centers)
-        means = {segment: total / mass for segment, (mass, total) in pulls.items()}
+        means = {segment: total / mass for segment, (mass, total) in pulls.items() if mass}
         if all(np.array_equal(mean, centers.points[segment]) for segment, mean in means.items()):
             break
         centers = Centers(start.features, {**centers.points, **means})
-    return centers, {segment: int(pulls[segment][0]) if segment in pulls else 0 for segment in centers.points}
+    return centers, {segment: int(mass) for segment, (mass, _) in pulls.items()}

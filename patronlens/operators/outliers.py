@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.functions.sql_text import identifier, number, present
-from patronlens.functions.values import finite, none_null
+from patronlens.functions.values import finite, none_null, number_at
 from patronlens.operators.lookups import join_lookup
 from patronlens.operators.quantiles import QUARTILES, Quantiles, column_quantiles, grouped_quantiles
 from patronlens.operators.rows import fields_of, name_slots, present_values, stack_values
 from patronlens.runtime.small_tables import collect_bounded, local_table
 
+OUTLIER, EXTREME = "outlier", "extreme"
 OUTLIER_FACTOR = 3.0
 EXTREME_FACTOR = 6.0
 
@@ -73,21 +74,24 @@ def mark_outliers(
 
 def outlying_values(df: DataFrame, quartiles: Quantiles, keep: Sequence[str] = ()) -> DataFrame:
     """One row per value beyond the fences: the ``keep`` columns, ``column_name``, ``value``, ``severity``."""
-    suspects = present_values(df.where(any_beyond_fences(df, quartiles)), quartiles, keep=keep)
-    return (
-        name_slots(stack_values(suspects, quartiles, keep), quartiles)
-        .join(F.broadcast(quartile_table(df.sparkSession, quartiles)), "column_name")
-        .select(*keep, "column_name", F.col("value").cast("double"), _severity("value").alias("severity"))
-        .where(F.col("severity").isNotNull())
-    )
+    names = list(_fences(quartiles, OUTLIER_FACTOR))
+
+    def is_beyond(factor: float) -> Column:
+        fences = _fences(quartiles, factor).values()
+        low, high = number_at("slot", (low for low, _ in fences)), number_at("slot", (high for _, high in fences))
+        return (F.col("value") < low) | (F.col("value") > high)
+
+    outlying = stack_values(present_values(df, names, keep=keep), names, keep).where(is_beyond(OUTLIER_FACTOR))
+    severity = F.when(is_beyond(EXTREME_FACTOR), EXTREME).otherwise(OUTLIER)
+    return name_slots(outlying.withColumns({"value": F.col("value").cast("double"), "severity": severity}), names)
 
 
 def fence_report(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column: the exact ``q1`` and ``q3``, ``n_outliers`` and ``n_extreme``."""
     quartiles = learn_quartiles(df, cols)
     counts = outlying_values(df, quartiles).groupBy("column_name").agg(
-        F.count_if(F.col("severity") == "outlier").alias("n_outliers"),
-        F.count_if(F.col("severity") == "extreme").alias("n_extreme"),
+        F.count_if(F.col("severity") == OUTLIER).alias("n_outliers"),
+        F.count_if(F.col("severity") == EXTREME).alias("n_extreme"),
     )
     every_column = quartile_table(df.sparkSession, dict.fromkeys(cols, (None, None)) | quartiles)
     return every_column.join(F.broadcast(counts), "column_name", "left").fillna(0, ["n_outliers", "n_extreme"])
@@ -129,4 +133,4 @@ def _severity(name: str) -> Column:
         reach = factor * (q3 - q1)
         return (q1 < q3) & ((value < q1 - reach) | (value > q3 + reach))
 
-    return F.when(is_beyond(EXTREME_FACTOR), "extreme").when(is_beyond(OUTLIER_FACTOR), "outlier")
+    return F.when(is_beyond(EXTREME_FACTOR), EXTREME).when(is_beyond(OUTLIER_FACTOR), OUTLIER)

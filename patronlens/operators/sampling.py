@@ -93,14 +93,15 @@ def is_in_balance(df: DataFrame, label: str, key: str, classes: Sequence[int] |
     The last such key of each class is looked up, so balancing becomes a plain filter: no row is
     shuffled, and the scan skips data beyond those keys.
     """
-    members = {str(value): F.col(label) == value for value in classes or class_sizes(df, label)}
-    is_kept = F.lit(False)
-    if members:
-        keys = OrderStatistics(df.select(*(F.when(members[name], F.col(key)).alias(name) for name in members)))
-        size = min(_require_all(keys.counts, label).values())
-        for (name, _), last_key in keys.select((name, size - 1) for name in members).items():
-            is_kept |= members[name] & (F.col(key) <= last_key)
-    return is_kept
+    values = list(classes or class_sizes(df, label))
+    if not values:
+        return F.lit(False)
+    keys = OrderStatistics(df.select(*(F.when(F.col(label) == v, F.col(key)).alias(str(v)) for v in values)))
+    last_rank = min(_require_all(keys.counts, label).values()) - 1
+    found = keys.select((name, last_rank) for name in keys.counts)
+    last_keys = [found[str(value), last_rank] for value in values]
+    last_key_by_class = F.map_from_arrays(F.lit(values), F.lit(last_keys))
+    return (F.col(key) <= max(last_keys)) & (F.col(key) <= F.try_element_at(last_key_by_class, label))
 
 
 def draw_balanced(

@@ -10,7 +10,7 @@ from patronlens.operators.banding import discretize, learn_cuts
 from patronlens.operators.encoding import apply_categories, learn_categories, normalize_dates
 from patronlens.operators.imputation import impute_missing
 from patronlens.operators.pruning import column_verdicts, drop_rejected
-from patronlens.operators.rows import drop_columns, select_columns
+from patronlens.operators.rows import drop_columns, remove_with_values, select_columns
 from patronlens.plans.inputs import customers, run_on_tables
 from patronlens.runtime.small_tables import local_table
 from patronlens.schema import CATEGORIES, MEASURES, NUMERIC_ATTRIBUTES, SIGNUP_DATE_FORMATS
@@ -84,6 +84,23 @@ def approx_outlier_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_on_tables(separate_outliers, spark, data_dir, "campaign_customers", exact=False)
 
 
+def equal_width_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers fall in each pair of equal-width birth-year and income bands, and the values there.
+
+    Outlying customers are removed first, since one huge value would stretch the bands of all others.
+    """
+    rows = outliers.flag_outliers(customers(spark, data_dir), ["year_birth", "income"])
+    for flag in ("is_outlier", "is_extreme"):
+        rows = remove_with_values(rows, flag, [True])
+    return discretize(discretize(rows, "year_birth"), "income").groupBy("year_birth_band", "income_band").agg(
+        F.count("*").alias("n_customers"),
+        F.min("year_birth").alias("first_year"),
+        F.max("year_birth").alias("last_year"),
+        F.min(finite("income")).alias("min_income"),
+        F.max(finite("income")).alias("max_income"),
+    )
+
+
 def income_frequency_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's income band, out of three that hold equally many customers."""
     return discretize(customers(spark, data_dir), "income", method="frequency").select("id", "income_band")
@@ -94,7 +111,7 @@ def approx_income_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = customers(spark, data_dir)
     cuts = learn_cuts(rows, ["income"], method="frequency", exact=False)["income"]
     low_cut, high_cut = (F.lit(cut).cast("double") for cut in cuts or (None, None))
-    band = band_of(finite("income"), cuts)
+    band = band_of(F.col("income"), cuts)
     return rows.select("id", band.alias("income_band"), low_cut.alias("low_cut"), high_cut.alias("high_cut"))
 
 

@@ -40,6 +40,18 @@ SELECT id, count(*) FILTER ({SEVERITY} = 'outlier') > 0 AS is_outlier,
 FROM (SELECT id, {stacked(NUMERIC_ATTRIBUTES, FINITE)} FROM campaign_customers)
 JOIN ({quartiles("campaign_customers")}) USING (column_name) GROUP BY id"""
 
+WIDTH_BAND = """({0} > min({0}) OVER () + (max({0}) OVER () - min({0}) OVER ()) / 3)::INT
+    + ({0} > min({0}) OVER () + 2 * (max({0}) OVER () - min({0}) OVER ()) / 3)::INT"""
+
+WIDTH_BAND_COUNTS = f"""
+WITH outlying AS (SELECT id FROM (SELECT id, {stacked(["year_birth", "income"], FINITE)} FROM campaign_customers)
+                  JOIN ({quartiles("campaign_customers")}) USING (column_name) WHERE {SEVERITY} IS NOT NULL),
+banded AS (SELECT *, {WIDTH_BAND.format("year_birth")} AS year_birth_band, {WIDTH_BAND.format("amount")} AS income_band
+           FROM (SELECT *, {FINITE.format("income")} AS amount FROM campaign_customers ANTI JOIN outlying USING (id)))
+SELECT year_birth_band, income_band, count(*) AS n_customers, min(year_birth) AS first_year,
+       max(year_birth) AS last_year, min(amount) AS min_income, max(amount) AS max_income
+FROM banded GROUP BY ALL"""
+
 INCOME_TERTILE_BANDS = f"""
 SELECT id, {tertile_band("c.value", "income", "campaign_customers")} AS income_band
 FROM (SELECT id, {FINITE.format("income")} AS value FROM campaign_customers) c"""

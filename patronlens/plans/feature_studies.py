@@ -2,13 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.operators import feature_selection
+from patronlens.operators.classifiers import random_forest
 from patronlens.operators.clustering import kmeans_report
 from patronlens.operators.encoding import normalize_dates
 from patronlens.operators.features import feature_columns, standard_scaling
+from patronlens.operators.imputation import column_means
+from patronlens.operators.preparation import filled_inliers
 from patronlens.operators.rows import union_all
 from patronlens.plans.bayes_models import with_known_income_band
 from patronlens.plans.inputs import classification_rows, customers, fit_for_bayes, labeled
@@ -19,6 +23,7 @@ from patronlens.schema import (
     CHANNELS,
     CLASSIFICATION_FEATURES,
     MEASURES,
+    NUMERIC_ATTRIBUTES,
     SIGNUP_DATE_FORMATS,
     SPEND,
 )
@@ -47,10 +52,12 @@ def information_gain_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ablate_feature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out accuracy of naive Bayes without each group of features, and with ``none`` removed."""
-    rows = fit_for_bayes(classification_rows(spark, data_dir))
-    variants = {group: _features_without(group) for group in FEATURE_GROUPS}
-    ablation = feature_selection.feature_ablation(rows, "income", "row_id", variants)
-    return ablation.withColumnRenamed("variant", "removed_group")
+    return _ablate_groups(fit_for_bayes(classification_rows(spark, data_dir)))
+
+
+def ablate_feature_groups_in_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for a forest, which can make up for a missing group by features that are correlated with it."""
+    return _ablate_groups(labeled(classification_rows(spark, data_dir)), random_forest("income"))
 
 
 def backward_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +77,27 @@ def ablate_signup_date(spark: SparkSession, data_dir: str) -> DataFrame:
         return feature_selection.feature_ablation(rows, "income", "id", variants).drop("n_features")
 
 
+def ablate_signup_date_in_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three k-means segments of the cleaned, standardized attributes, without and with the day of signing up."""
+    dated = normalize_dates(customers(spark, data_dir), "dt_customer", SIGNUP_DATE_FORMATS)
+    variants = {"without_date": NUMERIC_ATTRIBUTES, "with_date": (*NUMERIC_ATTRIBUTES, "signup_day")}
+    raw = dated.select("id", *NUMERIC_ATTRIBUTES, F.unix_date("dt_customer").alias("signup_day"))
+    inliers = filled_inliers(raw, column_means(raw, variants["with_date"]), NUMERIC_ATTRIBUTES)
+    return _segment_variants(inliers, "id", variants)
+
+
 def ablate_campaign_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three k-means segments of the standardized features, with and without the campaign flags."""
     variants = {"with_flags": CLASSIFICATION_FEATURES, "without_flags": _features_without("campaigns")}
     return _segment_variants(classification_rows(spark, data_dir).drop("income"), "row_id", variants)
 
 
+def _ablate_groups(rows: DataFrame, estimator: Estimator | None = None) -> DataFrame:
+    variants = {group: _features_without(group) for group in FEATURE_GROUPS}
+    ablation = feature_selection.feature_ablation(rows, "income", "row_id", variants, estimator)
+    return ablation.withColumnRenamed("variant", "removed_group")
+
+
 def _segment_variants(df: DataFrame, key: str, variants: Mapping[str, Sequence[str]]) -> DataFrame:
     """The centers, sizes and silhouette of three k-means segments on each named set of standardized features."""
     with cached_for_iteration(df, key) as rows:

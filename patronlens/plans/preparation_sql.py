@@ -1,6 +1,6 @@
 """What the queries of ``preparation`` return, in DuckDB SQL."""
 
-from patronlens.plans.cleaning_sql import MEAN_FILLED
+from patronlens.plans.cleaning_sql import MEAN_FILLED, WIDTH_BAND
 from patronlens.plans.shared_sql import FINITE, SEVERITY, UPDATES, balanced, each, quartiles, stacked, tertile_band
 from patronlens.schema import CAMPAIGN_FLAGS, CATEGORIES, MEASURES, NUMERIC_ATTRIBUTES
 
@@ -8,8 +8,6 @@ _LEVEL = """(SELECT level_no FROM category_levels
     WHERE attribute = '{0}' AND level_name = lower(trim(r.{0}, ' '))) AS {0}"""
 _COMMONEST_LEVEL = """coalesce({0}, (
     SELECT {0} FROM coded WHERE {0} IS NOT NULL GROUP BY {0} ORDER BY count(*) DESC, {0} LIMIT 1)) AS {0}"""
-_WIDTH_BAND = """({0} > min({0}) OVER () + (max({0}) OVER () - min({0}) OVER ()) / 3)::INT
-    + ({0} > min({0}) OVER () + 2 * (max({0}) OVER () - min({0}) OVER ()) / 3)::INT AS {0}"""
 _FILLED_FROM_CUSTOMERS = f"coalesce({FINITE}, (SELECT favg({FINITE}) FROM campaign_customers)) AS {{0}}"
 
 CLASSIFICATION_TABLE = f"""
@@ -18,8 +16,8 @@ filled AS (SELECT id, {each(MEAN_FILLED, NUMERIC_ATTRIBUTES + CAMPAIGN_FLAGS)},
            FROM coded),
 outlying AS (SELECT id FROM (SELECT id, {stacked(NUMERIC_ATTRIBUTES)} FROM filled)
              JOIN ({quartiles("filled")}) USING (column_name) WHERE {SEVERITY} IS NOT NULL)
-SELECT id, {_WIDTH_BAND.format("year_birth")}, education, marital_status, {_WIDTH_BAND.format("income")},
-       {each("{0}", MEASURES + CAMPAIGN_FLAGS)}
+SELECT id, {WIDTH_BAND.format("year_birth")} AS year_birth, education, marital_status,
+       {WIDTH_BAND.format("income")} AS income, {each("{0}", MEASURES + CAMPAIGN_FLAGS)}
 FROM filled ANTI JOIN outlying USING (id)"""
 
 CLUSTERING_TABLE = f"""

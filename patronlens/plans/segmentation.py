@@ -26,6 +26,8 @@ from patronlens.sources.files import require_unused
 from patronlens.sources.tables import read_keyed_table, read_table, write_table, write_tables
 
 SEGMENT_COUNTS = range(2, 7)
+# The algorithm, k and seed of each segmentation that has centers.
+CENTER_FITS = (("kmeans", 3, 123), ("bisecting", 2, 1), ("bisecting", 3, 123))
 BASELINE_GROUPINGS = ("income", "year_birth", *CATEGORIES)
 
 _SUMMARY = "algorithm string, k int, n_rows bigint, smallest_cluster bigint, silhouette double"
@@ -172,6 +174,18 @@ def choose_segment_count(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def segment_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical customer of each segment, side by side for k-means and for two and three bisected segments."""
+    with cached_for_iteration(clustering_rows(spark, data_dir), "row_id") as rows:
+
+        def centers(fit: tuple[str, int, int]) -> DataFrame:
+            algorithm, k, seed = fit
+            model = clustering.ALGORITHMS[algorithm](rows, CLUSTERING_FEATURES, k, seed)
+            return model.describe(spark).select(F.lit(algorithm).alias("algorithm"), F.lit(k).alias("k"), "*")
+
+        return union_all(map_concurrently(spark, centers, CENTER_FITS, fits_at_once(rows)))
+
+
 def mixture_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight, means and covariances of both components of the two-segment Gaussian mixture."""
     with cached_for_iteration(clustering_rows(spark, data_dir), "row_id") as rows:

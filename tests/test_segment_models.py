@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from patronlens.plans import feature_studies, personas, segmentation
+from patronlens.plans.cleaning_sql import SIGNUP_DATES
 from patronlens.schema import (
     BUYING_MEASURES,
     CAMPAIGN_FLAGS,
@@ -32,6 +33,15 @@ def standardized(rows):
     return ((rows - rows.mean()) / rows.std()).fillna(0)
 
 
+def cleaned_attributes(data_dir):
+    raw = frame("FROM campaign_customers", data_dir, "id")[list(NUMERIC_ATTRIBUTES)].astype(float)
+    known = raw.where(np.isfinite(raw))
+    filled = known.fillna(known.mean())
+    q1, q3 = filled.quantile(0.25), filled.quantile(0.75)
+    is_outlying = ((filled < q1 - 3 * (q3 - q1)) | (filled > q3 + 3 * (q3 - q1))) & (q1 < q3)
+    return filled[~is_outlying.any(axis=1)]
+
+
 def checked_silhouette(assigned, rows):
     """The silhouette that comes with an assignment, once it is known to be that of all its rows."""
     assert assigned.index.equals(rows.index)
@@ -136,13 +146,7 @@ def test_refined_personas_equal_textbook_kmeans(result, rows, data_dir):
 
 @pytest.mark.parametrize("query", [segmentation.raw_to_segments])
 def test_raw_customers_are_filled_screened_scaled_and_segmented(result, data_dir, is_sample):
-    raw = frame("FROM campaign_customers", data_dir, "id")[list(NUMERIC_ATTRIBUTES)].astype(float)
-    known = raw.where(np.isfinite(raw))
-    filled = known.fillna(known.mean())
-    q1, q3 = filled.quantile(0.25), filled.quantile(0.75)
-    is_outlying = ((filled < q1 - 3 * (q3 - q1)) | (filled > q3 + 3 * (q3 - q1))) & (q1 < q3)
-    scaled, assigned = standardized(filled[~is_outlying.any(axis=1)]), by_key(result, "id")
-
+    scaled, assigned = standardized(cleaned_attributes(data_dir)), by_key(result, "id")
     assert checked_silhouette(assigned, scaled) >= (0.2 if is_sample else 0)
     assert set(assigned.cluster) == {0, 1, 2}
     assert brute_force.share_at_nearest_mean(scaled.values, assigned.cluster.values) >= 0.95
@@ -206,3 +210,21 @@ def test_segments_are_fitted_with_and_without_campaign_flags(result, data_dir, i
     checked_centers(report.loc["with_flags"], scaled)
     checked_centers(report.loc["without_flags"], scaled.drop(columns=list(CAMPAIGN_FLAGS)))
     assert report.silhouette.min() >= (0.12 if is_sample else 0)
+
+
+@pytest.mark.parametrize("query", [feature_studies.ablate_signup_date_in_segments])
+def test_segments_are_fitted_with_and_without_the_signup_date(result, data_dir):
+    days = frame(f"SELECT id, signup_date - DATE '1970-01-01' AS day FROM ({SIGNUP_DATES})", data_dir, "id").day
+    scaled = standardized(cleaned_attributes(data_dir).assign(signup_day=days.fillna(days.mean())))
+    report = by_key(result, "variant", "cluster", "feature")
+    checked_centers(report.loc["with_date"], scaled)
+    checked_centers(report.loc["without_date"], scaled.drop(columns="signup_day"))
+
+
+@pytest.mark.parametrize("query", [segmentation.segment_centers])
+def test_published_centers_explain_much_of_the_spread(result, rows):
+    report = by_key(result, "algorithm", "k", "cluster", "feature").center
+    for algorithm, k, _ in segmentation.CENTER_FITS:
+        centers = report[algorithm][k].unstack()[FEATURES]
+        assert list(centers.index) == list(range(k)) and centers.sum(axis=1).is_monotonic_increasing
+        assert brute_force.squared_distances(rows.values, centers.values).min(axis=1).mean() < 0.8 * rows.var().sum()
