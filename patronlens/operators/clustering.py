@@ -2,7 +2,7 @@
 
 Every fitted model has ``transform(df)``, which adds ``cluster`` and keeps all other columns, and
 ``describe(spark)``, which returns its parameters as a table. Clusters are numbered from 0 by the sum
-of their center's coordinates, so that the numbers do not depend on the random start. Fitting and scoring
+of their center's coordinates, so that the numbers do not depend on the start. Fitting and scoring
 read the table several times; see ``runtime.execution.cached_for_iteration``.
 """
 
@@ -79,7 +79,8 @@ def assign_clusters(model: ClusterModel, df: DataFrame, features: Sequence[str])
 def run_clustering(df: DataFrame, key: str, model: str, **settings: int) -> ClusteringResult:
     """Check, fit, assign and score a table in which every column but the key is a feature, unscaled.
 
-    ``model`` is ``kmeans``, ``bisecting`` or ``mixture``; ``settings`` may hold ``k`` and ``seed``.
+    ``model`` is ``kmeans``, ``bisecting`` or ``mixture``; ``settings`` may hold ``k`` and, for the first
+    two, ``seed``.
     """
     if model not in ALGORITHMS:
         raise ValueError(f"Unknown model {model!r}; use one of {', '.join(ALGORITHMS)}")

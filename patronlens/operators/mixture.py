@@ -1,32 +1,29 @@
-"""Gaussian mixtures with full covariances.
+"""Gaussian mixtures with full covariances, fitted by expectation-maximization (EM).
 
-MLlib adds machine epsilon to every density. On a dozen unscaled features nearly all densities are
-smaller than that, so every row gets even memberships and the components never part. ``gaussian_mixture``
-therefore hands MLlib shrunken features, which changes nothing else about a mixture, and finishes with
-updates in log space. The same updates also refine a mixture from given groups, which MLlib cannot do.
-Every update reads the table, so it should be cached.
+Each update is one distributed sum over the table, which should be cached. MLlib's estimator is not used,
+for three reasons. It adds machine epsilon to every density, and on a dozen unscaled features nearly all
+densities are smaller than that, so the components never part. It cannot start from given groups. And
+without a native LAPACK, tasks that first use the Java one at the same moment corrupt its constants.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import GaussianMixture
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.operators.features import feature_vector, standard_scaling
+from patronlens.functions.sql_text import identifier
 from patronlens.operators.moments import Moments, Weigher, group_moments, weighted_moments
+from patronlens.operators.rows import select_columns
 from patronlens.runtime.small_tables import local_table
 
 # Added to every variance, so that a component in which a feature is constant still has a density.
 VARIANCE_FLOOR = 1e-6
 
-_SHRINKAGE = 100
 # A fit has converged once an update gains less than this in log-likelihood per row.
 _TOLERANCE = 1e-4
-_FINISHING_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -65,10 +62,24 @@ class Mixture:
         return weigh
 
     def update(self, df: DataFrame) -> tuple["Mixture", float]:
-        """One pass of expectation-maximization: the next mixture, and this one's log-likelihood per row."""
+        """One pass of EM: the next mixture, and this one's log-likelihood per row."""
         moments, log_likelihood = weighted_moments(df, self.features, self.means, self.weigher())
         return Mixture.from_moments(self.features, self.ids, moments), log_likelihood / moments.sizes.sum()
 
+    def split_widest(self, units: np.ndarray) -> "Mixture":
+        """Halve, across its main axis, the component that holds the most variance along one, in these units."""
+        variances, axes = np.linalg.eigh(self.covariances / np.outer(units, units))
+        widest = np.argmax(self.weights * variances[:, -1])
+        # Each half of a Gaussian has its mean this far from the middle.
+        shift = axes[widest, :, -1] * units * np.sqrt(2 / np.pi * variances[widest, -1])
+
+        parents, halves = [*range(len(self.ids)), widest], [widest, -1]
+        weights, means, covariances = self.weights[parents], self.means[parents], self.covariances[parents]
+        weights[halves] /= 2
+        means[halves] += [-shift, shift]
+        covariances[halves] -= np.outer(shift, shift)
+        return Mixture(self.features, range(len(parents)), weights, means, covariances)
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``cluster``, the likeliest component or the first of several, and each ``probability_<id>``."""
         weigh, names = self.weigher(), [f"probability_{component}" for component in self.ids]
@@ -79,7 +90,7 @@ class Mixture:
             shares, _ = weigh(rows.to_numpy(dtype=float))
             return pd.DataFrame({"cluster": ids[shares.argmax(axis=0)], **dict(zip(names, shares, strict=True))})
 
-        scored = df.withColumn("_memberships", memberships(F.struct(*self.features)))
+        scored = df.withColumn("_memberships", memberships(F.struct(*map(identifier, self.features))))
         return scored.select(*df.columns, "_memberships.*")
 
     def describe(self, spark: SparkSession) -> DataFrame:
@@ -94,29 +105,28 @@ class Mixture:
         return local_table(spark, rows, f"component int, {pair}, weight double, mean_a double, covariance double")
 
 
-def gaussian_mixture(
-    df: DataFrame, features: Sequence[str], k: int = 2, seed: int = 1, max_iterations: int = 100
-) -> Mixture:
-    """Fit ``k`` components for likelihood. They are numbered from 0 by the sum of their means."""
-    standard = standard_scaling(df, features)
-    scaling = replace(standard, units=standard.units * _SHRINKAGE)
-    estimator = GaussianMixture(
-        k=k, seed=seed, maxIter=int(max_iterations * (1 - _FINISHING_SHARE)), tol=_TOLERANCE * df.count()
-    )
-    fitted = estimator.fit(scaling.transform(df).select(feature_vector(features)))
-    gaussians = fitted.gaussiansDF.collect()
-    means = scaling.restore(np.array([gaussian.mean.toArray() for gaussian in gaussians]))
-    covariances = np.array([gaussian.cov.toArray() for gaussian in gaussians]) * np.outer(scaling.units, scaling.units)
-    order = np.argsort(means.sum(axis=1), kind="stable")
-    moments = Moments(np.array(fitted.weights)[order], means[order], covariances[order])
-
-    mixture, previous = Mixture.from_moments(features, range(k), moments), -np.inf
-    for _ in range(max_iterations - fitted.summary.numIter):
-        mixture, log_likelihood = mixture.update(df)
-        if log_likelihood - previous < _TOLERANCE:
-            break
-        previous = log_likelihood
-    return mixture
+def gaussian_mixture(df: DataFrame, features: Sequence[str], k: int = 2, max_iterations: int = 100) -> Mixture:
+    """Fit ``k`` components for likelihood. They are numbered from 0 by the sum of their means.
+
+    The fit starts from a single Gaussian, and halves one component at a time and lets EM settle. That
+    needs no seed, and unlike a random start it cannot begin with a component around one far row.
+    """
+    if (any_row := select_columns(df, features).first()) is None:
+        raise ValueError("A mixture needs rows")
+    moments, _ = weighted_moments(df, features, np.array([any_row], float), lambda rows: (np.ones((1, len(rows))), 0))
+    mixture = Mixture.from_moments(features, range(1), moments)
+    units = np.sqrt(np.diag(mixture.covariances[0]))
+
+    while len(mixture.ids) < k:
+        mixture, previous = mixture.split_widest(units), -np.inf
+        for _ in range(max_iterations // (k - 1)):
+            mixture, log_likelihood = mixture.update(df)
+            if log_likelihood - previous < _TOLERANCE:
+                break
+            previous = log_likelihood
+
+    order = np.argsort(mixture.means.sum(axis=1), kind="stable")
+    return Mixture(features, mixture.ids, mixture.weights[order], mixture.means[order], mixture.covariances[order])
 
 
 def mixture_from_groups(

@@ -44,8 +44,9 @@ def segment_customers(
 ) -> DataFrame:
     """Cluster a numeric Parquet or CSV table by ``kmeans``, ``bisecting`` or ``mixture``, unscaled.
 
-    All columns but the key are features. Left out, ``k`` is 3 for k-means and 2 otherwise. Writes the
-    ``assignments``, a ``summary`` and the ``centers`` or, for a mixture, the ``components``.
+    All columns but the key are features. Left out, ``k`` is 3 for k-means and 2 otherwise. A mixture
+    takes no ``seed``. Writes the ``assignments``, a ``summary`` and the ``centers`` or, for a mixture,
+    the ``components``.
     """
     require_unused(spark, output_path)
     settings = {name: value for name, value in {"k": k, "seed": seed}.items() if value is not None}

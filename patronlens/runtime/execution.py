@@ -1,12 +1,14 @@
 """Caching, task sizing and concurrent actions for jobs that read their input many times."""
 
 import math
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
@@ -19,18 +21,33 @@ _MIN_ROWS_PER_TASK = 20_000
 # With more rows per core than this, the input's own splits keep the cluster busy.
 _AMPLE_ROWS_PER_CORE = 1_000_000
 
+# How many ``cached`` blocks are using each plan. Spark shares one cache among equal plans.
+_cache_users: Counter[int] = Counter()
+_cache_lock = threading.Lock()
+
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` in memory and on disk within the block. Lost blocks are recomputed from their lineage."""
-    if df.storageLevel.useMemory or df.storageLevel.useDisk:
-        yield df
-        return
-    df.persist()
+    """Keep ``df`` in memory and on disk within the block. Lost partitions are recomputed from their lineage.
+
+    The last of several blocks with the same plan releases the cache. One that the caller made is left alone.
+    """
+    plan = df.semanticHash()
+    with _cache_lock:
+        is_ours = plan in _cache_users or df.storageLevel == StorageLevel.NONE
+        if is_ours:
+            if plan not in _cache_users:
+                df.persist()
+            _cache_users[plan] += 1
     try:
         yield df
     finally:
-        df.unpersist()
+        if is_ours:
+            with _cache_lock:
+                _cache_users[plan] -= 1
+                if not _cache_users[plan]:
+                    del _cache_users[plan]
+                    df.unpersist()
 
 
 def cached_for_iteration(df: DataFrame, key: str) -> AbstractContextManager[DataFrame]:

@@ -36,11 +36,17 @@ def test_equal_rows_make_one_cluster_without_a_silhouette(table, algorithm):
     assert set(values_of(result.assigned, "cluster")) == {0} and result.silhouette is None
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_a_mixture_parts_on_many_features_with_large_values(table, seed):
+def test_a_mixture_grows_to_blobs_that_do_not_lie_on_a_line(table):
+    rng, centers = np.random.default_rng(7), np.array([[0, 0], [0, 20], [30, 0], [40, 40]])
+    points = rng.normal(np.repeat(centers, 100, axis=0), 1)
+    mixture = gaussian_mixture(table("x double, y double", points.tolist()), ["x", "y"], k=4)
+    assert mixture.means == pytest.approx(centers, abs=0.5)
+
+
+def test_a_mixture_parts_on_many_features_with_large_values(table):
     rng, names = np.random.default_rng(8), [f"x{position}" for position in range(12)]
     points = np.vstack([rng.normal(0, 1000, (300, 12)), rng.normal(6000, 3000, (100, 12))])
-    mixture = gaussian_mixture(table(", ".join(f"{name} double" for name in names), points.tolist()), names, seed=seed)
+    mixture = gaussian_mixture(table(", ".join(f"{name} double" for name in names), points.tolist()), names)
     assert mixture.weights == pytest.approx([0.75, 0.25], abs=0.01)
     assert mixture.covariances[1] == pytest.approx(np.cov(points[300:].T, bias=True), abs=1e4)
 

@@ -2,6 +2,7 @@
 
 import gzip
 import math
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -111,13 +112,18 @@ def test_a_table_that_is_too_large_to_collect_is_an_error(spark):
         collect_bounded(spark.range(4), "classes", max_rows=3)
 
 
-def test_a_cache_is_released_by_the_block_that_made_it(spark):
-    with cached(spark.range(77)) as rows:
-        with cached(rows):
-            pass
+def test_a_cache_is_released_by_its_last_user_unless_it_is_the_callers(spark):
+    with ExitStack() as second_user:
+        with cached(spark.range(77)):
+            rows = second_user.enter_context(cached(spark.range(77)))
         assert rows.storageLevel.useMemory
     assert not rows.storageLevel.useMemory
 
+    with cached(rows.persist()):
+        pass
+    assert rows.storageLevel.useMemory
+    rows.unpersist()
+
 
 def test_concurrent_actions_keep_their_order_and_pass_on_failures(spark):
     assert map_concurrently(spark, lambda size: spark.range(size).count(), [5, 1, 3]) == [5, 1, 3]
