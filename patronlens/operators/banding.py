@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from patronlens.functions.bands import band_of
 from patronlens.operators.profiling import column_ranges
 from patronlens.operators.quantiles import column_quantiles, even_fractions
+from patronlens.runtime.execution import cached
 
 Cuts = Mapping[str, Sequence[float]]
 
@@ -44,4 +45,5 @@ def discretize(df: DataFrame, col: str, bins: int = 3, method: str = "width") ->
 
 def derive_label(df: DataFrame, col: str, classes: int = 3, method: str = "width") -> DataFrame:
     """Replace a number by its class, so that the number itself cannot end up among the features."""
-    return apply_cuts(df, learn_cuts(df, [col], classes, method))
+    with cached(df.select(col)) as values:
+        return apply_cuts(df, learn_cuts(values, [col], classes, method))

@@ -141,15 +141,16 @@ def parameter_table(totals: DataFrame, features: Sequence[str], smoothing: float
     return name_slots(table, features, "feature")
 
 
-def count_correct(df: DataFrame, label: str, models: Sequence[BayesModel]) -> list[int]:
-    """How many rows each model predicts rightly, from a single pass for all of them."""
+def count_correct(df: DataFrame, label: str, models: Sequence[BayesModel]) -> tuple[int, list[int]]:
+    """The number of rows, and how many of them each model predicts rightly, from a single pass."""
     features = sorted({name for model in models for name in model.features})
     predictors = [model.predictor(features) for model in models]
 
     def tally(batch: np.ndarray) -> np.ndarray:
-        return np.array([(predictor(batch[:, 1:]) == batch[:, 0]).sum() for predictor in predictors])
+        return np.array([len(batch), *((predictor(batch[:, 1:]) == batch[:, 0]).sum() for predictor in predictors)])
 
-    return [int(count) for count in sum_over_batches(df, [label, *features], tally, (len(models),))]
+    n_rows, *n_correct = map(int, sum_over_batches(df, [label, *features], tally, (1 + len(models),)))
+    return n_rows, n_correct
 
 
 def predict_per_group(

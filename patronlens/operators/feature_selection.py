@@ -70,17 +70,10 @@ def feature_ablation(
     train, test = train_test_split(df.select(key, label, *features), key=key)
     if estimator is None:
         counts = count_classes(train, label, features)
-        n_correct = count_correct(test, label, [counts.fit(features=variant) for variant in variants.values()])
+        n_test, n_correct = count_correct(test, label, [counts.fit(features=v) for v in variants.values()])
     else:
         with cached_for_iteration(train, key) as training_rows:
-
-            def fit_and_count(variant: Sequence[str]) -> int:
-                scored = predict(fit_classifier(training_rows, estimator, variant), test)
-                return scored.where(F.col("prediction") == F.col(label)).count()
-
-            n_correct = map_concurrently(df.sparkSession, fit_and_count, variants.values(), fits_at_once(training_rows))
-
-    n_test = test.count()
+            n_test, n_correct = test.count(), _count_correct_by_refitting(training_rows, test, estimator, variants)
     rows = [
         (name, len(variants[name]), n_test, hits, hits / n_test if n_test else None)
         for name, hits in zip(variants, n_correct, strict=True)
@@ -99,11 +92,20 @@ def eliminate_backward(df: DataFrame, label: str, key: str, features: Sequence[s
     counts = count_classes(train, label, features)
     remaining, removals = list(features), []
     with cached_for_iteration(test, key) as held_out:
-        n_test = held_out.count()
         while len(remaining) > n_kept:
             models = [counts.fit(features=[f for f in remaining if f != name]) for name in remaining]
-            n_correct = count_correct(held_out, label, models)
+            n_test, n_correct = count_correct(held_out, label, models)
             removed = remaining.pop(n_correct.index(max(n_correct)))
             removals.append((len(removals) + 1, removed, len(remaining), max(n_correct), n_test))
     schema = "round_no int, removed_feature string, n_features int, n_correct bigint, n_test bigint"
     return local_table(df.sparkSession, removals, schema)
+
+
+def _count_correct_by_refitting(
+    train: DataFrame, test: DataFrame, estimator: Estimator, variants: Mapping[str, Sequence[str]]
+) -> list[int]:
+    def count(features: Sequence[str]) -> int:
+        scored = predict(fit_classifier(train, estimator, features), test)
+        return scored.where(F.col("prediction") == F.col(estimator.getLabelCol())).count()
+
+    return map_concurrently(train.sparkSession, count, variants.values(), fits_at_once(train))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronlens.functions.values import none_null
 from patronlens.operators.lookups import fits_broadcast
 from patronlens.operators.rows import latest_per_key
 from patronlens.runtime.workspace import materialize
@@ -14,13 +15,17 @@ def merge_updates(current: DataFrame, updates: DataFrame, key: str, order: Seque
     """One row per key: the record of ``current`` or ``updates`` that is greatest in the ``order`` columns.
 
     Records without those columns are older than any update. The result keeps them, so that batches
-    can be merged in any order and more than once. Only the records that have an update are sorted; if
-    the updated keys are few enough to broadcast, the others are not even shuffled.
+    can be merged in any order and more than once. The records of ``current`` are read whole only once,
+    and if the updated keys are few enough to broadcast, they are not shuffled.
     """
-    winners = materialize(latest_per_key(updates, [key], order))
+    winners = latest_per_key(updates, [key], order)
+    if set(order) <= set(current.columns):
+        merged_before = current.where(none_null(order)).select(key, F.struct(*order).alias("_held"))
+        is_newer = F.col("_held").isNull() | (F.struct(*order) > F.col("_held"))
+        winners = winners.join(merged_before, key, "left").where(is_newer).drop("_held")
+    winners = materialize(winners)
+
     updated_keys = winners.select(key)
     if fits_broadcast(updated_keys):
         updated_keys = F.broadcast(updated_keys)
-    contenders = current.join(updated_keys, key, "left_semi").unionByName(winners, allowMissingColumns=True)
-    untouched = current.join(updated_keys, key, "left_anti")
-    return untouched.unionByName(latest_per_key(contenders, [key], order), allowMissingColumns=True)
+    return current.join(updated_keys, key, "left_anti").unionByName(winners, allowMissingColumns=True)

@@ -11,8 +11,16 @@ from patronlens.functions.sql_text import array_of, identifier, present
 
 
 def preview(df: DataFrame, n: int = 20, order_by: str | None = None) -> DataFrame:
-    """The first ``n`` rows. With a unique ``order_by`` column they are the same on every run."""
-    return (df.orderBy(order_by) if order_by else df).limit(n)
+    """The first ``n`` rows. With a unique ``order_by`` column they are the same on every run.
+
+    That column is searched on its own first, so that the scan can skip nearly all data of the others.
+    """
+    if order_by is None:
+        return df.limit(n)
+    position = F.col(order_by)
+    first_values = df.select(position).orderBy(position).take(n)
+    last_value = first_values[-1][0] if first_values else None
+    return df.where(position.isNull() | (position <= last_value)).orderBy(position).limit(n)
 
 
 def select_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from patronlens.functions.draws import DRAW_RANGE, FOLDS, SEED, fold_of, is_held
 from patronlens.operators.order_statistics import OrderStatistics
 from patronlens.operators.ranking import rank_within
 from patronlens.operators.rows import fields_of, union_all
+from patronlens.runtime.execution import cached
 from patronlens.runtime.small_tables import collect_bounded, local_table
 
 _SLICES_PER_PARTITION = 4
@@ -82,7 +83,8 @@ def balance_classes(
     if seed is not None:
         return draw_balanced(df, label, key, classes, seed).drop("draw_rank")
     if isinstance(fields_of(df, [key])[0].dataType, IntegralType):
-        return df.where(is_in_balance(df, label, key, classes))
+        with cached(df.select(label, key)) as keys:
+            return df.where(is_in_balance(keys, label, key, classes))
     sizes = class_sizes(df, label, classes)
     return limit_per_class(filter_class(df, label, *sizes), label, min(sizes.values(), default=0), [key])
 

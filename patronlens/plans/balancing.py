@@ -7,7 +7,7 @@ from patronlens.operators import sampling
 from patronlens.plans.inputs import classification_rows, run_on_tables
 from patronlens.schema import INCOME_BANDS
 from patronlens.sources.commits import publish
-from patronlens.sources.tables import read_csv, read_keyed_table, write_csv, write_tables
+from patronlens.sources.tables import read_csv, read_input, write_csv, write_tables
 
 
 def export_balanced(spark: SparkSession, input_path: str, output_path: str, overwrite: bool = False) -> DataFrame:
@@ -16,7 +16,7 @@ def export_balanced(spark: SparkSession, input_path: str, output_path: str, over
     An existing export is an error unless ``overwrite`` is set. It then stays current until the new one
     is complete.
     """
-    rows = read_keyed_table(spark, input_path, "row_id")
+    rows = read_input(spark, input_path, "row_id")
     balanced = sampling.balance_classes(rows, "income", "row_id", INCOME_BANDS)
     exported = publish(spark, f"{output_path}/balanced", lambda folder: write_csv(balanced, folder), overwrite)
     return read_csv(spark, exported, balanced.schema)
@@ -24,7 +24,7 @@ def export_balanced(spark: SparkSession, input_path: str, output_path: str, over
 
 def split_customers(spark: SparkSession, input_path: str, output_path: str, key: str = "id") -> DataFrame:
     """Write about 70% of the rows as ``train``, each with one of five folds, and the others as ``test``."""
-    assigned = sampling.assign_subsets(read_keyed_table(spark, input_path, key), key)
+    assigned = sampling.assign_subsets(read_input(spark, input_path, key), key)
     train = assigned.where(F.col("subset") == "train").drop("subset")
     test = assigned.where(F.col("subset") == "test").drop("subset", "fold")
     write_tables(output_path, {"train": train, "test": test})

@@ -15,7 +15,7 @@ from patronlens.plans.inputs import classification_rows, customers, fit_for_baye
 from patronlens.runtime.execution import cached
 from patronlens.runtime.workspace import materialize
 from patronlens.schema import CLASSIFICATION_FEATURES, INCOME_BANDS, MEASURES
-from patronlens.sources.tables import read_table, write_table
+from patronlens.sources.tables import read_input, write_table
 
 
 def with_known_income_band(raw: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def report_income_predictability(spark: SparkSession, input_path: str, output_pa
     Fills and bands the income, balances, splits and trains naive Bayes on the measures. Writes the
     held-out ``predictions`` and their ``confusion_matrix``.
     """
-    usable = read_table(spark, input_path).select("id", "income", *MEASURES).where(all_non_negative(MEASURES))
+    usable = read_input(spark, input_path).select("id", "income", *MEASURES).where(all_non_negative(MEASURES))
     with cached(usable.select("id", "income")) as incomes:
         mean = column_means(incomes, ["income"])
         labeling = Recipe(mean, learn_cuts(fill_gaps(incomes, mean), ["income"], method="frequency"))

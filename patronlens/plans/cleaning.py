@@ -14,7 +14,7 @@ from patronlens.operators.rows import drop_columns, remove_with_values, select_c
 from patronlens.plans.inputs import customers, run_on_tables
 from patronlens.runtime.small_tables import local_table
 from patronlens.schema import CATEGORIES, MEASURES, NUMERIC_ATTRIBUTES, SIGNUP_DATE_FORMATS
-from patronlens.sources.tables import read_table, write_table, write_tables
+from patronlens.sources.tables import read_input, write_table, write_tables
 
 # The least entropy, in bits, that a column needs for each task. Clustering is stricter, because a
 # classifier can ignore a rare flag and a distance cannot.
@@ -23,7 +23,7 @@ MIN_ENTROPY_BITS = {"classification": 0.15, "clustering": 0.5}
 
 def screen_outliers(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write every customer's outlier and extreme-value ``flags``, and the customers with neither as ``kept``."""
-    rows = read_table(spark, input_path)
+    rows = read_input(spark, input_path)
     quartiles = outliers.learn_quartiles(rows, NUMERIC_ATTRIBUTES)
     tables = {
         "flags": outliers.mark_outliers(rows, quartiles).select("id", "is_outlier", "is_extreme"),
@@ -34,7 +34,7 @@ def screen_outliers(spark: SparkSession, input_path: str, output_path: str) -> D
 
 def separate_outliers(spark: SparkSession, input_path: str, output_path: str, exact: bool = False) -> DataFrame:
     """Write the customers as ``kept`` and ``removed`` by interquartile fences, and the ``quartiles`` used."""
-    rows = read_table(spark, input_path)
+    rows = read_input(spark, input_path)
     quartiles = outliers.learn_quartiles(rows, NUMERIC_ATTRIBUTES, exact)
     is_outlying = outliers.any_beyond_fences(rows, quartiles)
     tables = {
@@ -47,7 +47,7 @@ def separate_outliers(spark: SparkSession, input_path: str, output_path: str, ex
 
 def code_categories(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write the ``categories`` of education and marital status with their codes, and the customers' ``codes``."""
-    rows = read_table(spark, input_path).select("id", *CATEGORIES)
+    rows = read_input(spark, input_path).select("id", *CATEGORIES)
     categories = write_table(learn_categories(rows, CATEGORIES), f"{output_path}/categories")
     coded = apply_categories(rows, categories, CATEGORIES).toDF("id", *(f"{name}_code" for name in CATEGORIES))
     return write_table(coded, f"{output_path}/codes")
@@ -55,7 +55,7 @@ def code_categories(spark: SparkSession, input_path: str, output_path: str) -> D
 
 def prune_columns(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write a ``classification`` and a ``clustering`` table without constant and near-constant columns."""
-    rows = read_table(spark, input_path)
+    rows = read_input(spark, input_path)
     verdicts = column_verdicts(rows, drop_columns(rows, ["id"]).columns, MIN_ENTROPY_BITS)
     write_tables(output_path, {task: drop_rejected(rows, verdicts[task]) for task in verdicts})
     report = [(task, name, verdict) for task in verdicts for name, verdict in verdicts[task].items()]

@@ -7,7 +7,7 @@ from patronlens.operators.outliers import fence_report, group_outliers
 from patronlens.operators.rows import drop_columns, preview
 from patronlens.plans.inputs import customers, run_on_tables
 from patronlens.schema import CAMPAIGN_FLAGS, CATEGORIES, NUMERIC_ATTRIBUTES
-from patronlens.sources.tables import read_table, write_table
+from patronlens.sources.tables import read_input, write_table
 
 # Numbers that name something, so that their mean says nothing.
 IDENTIFIERS = ("id", "store_id")
@@ -16,7 +16,7 @@ CHARTED_ATTRIBUTES = ("store_id", *CATEGORIES, "children", "complain", *CAMPAIGN
 
 def write_profile(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write the ``profile`` of a Parquet or CSV table: counts, range, mean and deviation of each column."""
-    profile = profiling.profile_table(read_table(spark, input_path), identifiers=IDENTIFIERS)
+    profile = profiling.profile_table(read_input(spark, input_path), identifiers=IDENTIFIERS)
     return write_table(profile, f"{output_path}/profile")
 
 

@@ -9,7 +9,7 @@ from patronlens.operators.preparation import PreparationSpec, Recipe, prepare
 from patronlens.plans.inputs import run_on_tables
 from patronlens.schema import CAMPAIGN_FLAGS, CATEGORIES, MEASURES, NUMERIC_ATTRIBUTES
 from patronlens.sources.commits import VersionedTable, saved_once
-from patronlens.sources.tables import read_table, write_csv
+from patronlens.sources.tables import read_input, read_table, write_csv
 
 # Left out on purpose: the store and the sign-up date, which do not help, the remarks, the two constant
 # bookkeeping columns, and the complaint flag, which is nearly constant.
@@ -37,7 +37,7 @@ def prepare_customers(
     """
     levels = declared_levels(read_table(spark, levels_path), CATEGORIES)
     spec = replace(CUSTOMER_SPEC, band_method=band_method)
-    prepared = prepare(read_table(spark, input_path), spec, task, levels)
+    prepared = prepare(read_input(spark, input_path), spec, task, levels)
     write_csv(prepared, f"{output_path}/prepared")
     return prepared
 
@@ -52,12 +52,12 @@ def prepare_arrivals(
     """
 
     def learn() -> DataFrame:
-        existing = read_table(spark, customers_path)
+        existing = read_input(spark, customers_path)
         return Recipe.learn(existing, NUMERIC_ATTRIBUTES, banded=("year_birth", "income")).table(spark)
 
     recipe = Recipe.from_table(saved_once(spark, f"{output_path}/recipe", learn))
     levels = declared_levels(read_table(spark, levels_path), CATEGORIES)
-    records = read_table(spark, input_path).select("update_id", "id", "year_birth", *CATEGORIES, "income", *MEASURES)
+    records = read_input(spark, input_path).select("update_id", "id", "year_birth", *CATEGORIES, "income", *MEASURES)
     prepared = VersionedTable(spark, f"{output_path}/prepared")
     prepared.upsert(recipe.transform(apply_levels(records, levels).distinct()), ["update_id"])
     return prepared.read()

@@ -23,7 +23,7 @@ from patronlens.runtime.execution import cached_for_iteration, fits_at_once, map
 from patronlens.runtime.small_tables import local_table
 from patronlens.schema import BUYING_MEASURES, CATEGORIES, CLUSTERING_FEATURES, MEASURES, NUMERIC_ATTRIBUTES
 from patronlens.sources.files import require_unused
-from patronlens.sources.tables import read_keyed_table, read_table, write_table, write_tables
+from patronlens.sources.tables import read_input, write_table, write_tables
 
 SEGMENT_COUNTS = range(2, 7)
 # The algorithm, k and seed of each segmentation that has centers.
@@ -50,9 +50,8 @@ def segment_customers(
     """
     require_unused(spark, output_path)
     settings = {name: value for name, value in {"k": k, "seed": seed}.items() if value is not None}
-    with cached_for_iteration(read_keyed_table(spark, input_path, key), key) as rows:
-        result = clustering.run_clustering(rows, key, model, **settings)
-        return _write_segments(result, result.model.describe(spark), model, feature_columns(rows, [key]), output_path)
+    with cached_for_iteration(read_input(spark, input_path, key), key) as rows:
+        return _segment(rows, key, model, output_path, **settings)
 
 
 def segment_raw_customers(spark: SparkSession, input_path: str, output_path: str, k: int = 3) -> DataFrame:
@@ -63,7 +62,7 @@ def segment_raw_customers(spark: SparkSession, input_path: str, output_path: str
     """
     require_unused(spark, output_path)
     features = NUMERIC_ATTRIBUTES
-    raw = read_table(spark, input_path).select("id", *features)
+    raw = read_input(spark, input_path).select("id", *features)
     with cached_for_iteration(filled_inliers(raw, column_means(raw, features), features), "id") as inliers:
         scaling = standard_scaling(inliers, features)
         scaled = scaling.transform(inliers)
@@ -77,11 +76,8 @@ def compare_segmentations(spark: SparkSession, input_path: str, output_path: str
     """Run ``segment_customers`` with each algorithm, into a folder of its name, and write their ``comparison``."""
     require_unused(spark, output_path)
     folders = {model: f"{output_path}/{model}" for model in clustering.ALGORITHMS}
-
-    def segment(model: str) -> None:
-        segment_customers(spark, input_path, folders[model], model, key=key)
-
-    map_concurrently(spark, segment, folders)
+    with cached_for_iteration(read_input(spark, input_path, key), key) as rows:
+        map_concurrently(spark, lambda model: _segment(rows, key, model, folders[model]), folders, fits_at_once(rows))
     return write_table(rank_segmentations(spark, list(folders.values())), f"{output_path}/comparison")
 
 
@@ -224,13 +220,19 @@ def silhouette_by_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
 @contextmanager
 def _checked_rows(spark: SparkSession, input_path: str, key: str) -> Iterator[tuple[DataFrame, list[str]]]:
     """A numeric table, cached for fitting, and its features: all columns but the key."""
-    table = read_keyed_table(spark, input_path, key)
+    table = read_input(spark, input_path, key)
     features = feature_columns(table, [key])
     require_numeric(table, features)
     with cached_for_iteration(table, key) as rows:
         yield rows, features
 
 
+def _segment(rows: DataFrame, key: str, model: str, output_path: str, **settings: int) -> DataFrame:
+    result = clustering.run_clustering(rows, key, model, **settings)
+    parameters = result.model.describe(rows.sparkSession)
+    return _write_segments(result, parameters, model, feature_columns(rows, [key]), output_path)
+
+
 def _write_segments(
     result: clustering.ClusteringResult,
     parameters: DataFrame,

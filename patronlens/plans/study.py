@@ -18,13 +18,16 @@ from patronlens.plans.ingestion import load_exports
 from patronlens.plans.inputs import run_on_tables
 from patronlens.plans.preparation import CUSTOMER_SPEC
 from patronlens.plans.segmentation import rank_segmentations, segment_customers, write_buying_report
-from patronlens.runtime.execution import map_concurrently
+from patronlens.runtime.execution import MAX_CONCURRENT_ACTIONS, fits_at_once, map_concurrently
 from patronlens.runtime.small_tables import local_table
 from patronlens.schema import CATEGORIES
 from patronlens.sources.commits import run_once, saved_once
 from patronlens.sources.exports import LINE_KEY
 from patronlens.sources.tables import read_table, write_table, write_tables
 
+# A stage writes its tables into the folder that it is given.
+Stage = Callable[[str], object]
+
 
 def run_study(spark: SparkSession, input_path: str, levels_path: str, output_path: str) -> DataFrame:
     """Load, profile and prepare CSV exports, tune three classifiers, fit three clusterings and report.
@@ -34,10 +37,13 @@ def run_study(spark: SparkSession, input_path: str, levels_path: str, output_pat
     the ``findings``: one row per ``stage``, ``subject`` and ``metric``.
     """
 
-    def run_stages(stages: dict[str, Callable[[str], object]]) -> dict[str, str]:
+    def run_stages(stages: dict[str, Stage], at_once: int = MAX_CONCURRENT_ACTIONS) -> dict[str, str]:
         """Run stages that do not depend on each other side by side, and return their folders."""
-        folders = map_concurrently(spark, lambda name: run_once(spark, f"{output_path}/{name}", stages[name]), stages)
-        return dict(zip(stages, folders, strict=True))
+
+        def run(name: str) -> str:
+            return run_once(spark, f"{output_path}/{name}", stages[name])
+
+        return dict(zip(stages, map_concurrently(spark, run, stages, at_once), strict=True))
 
     done = run_stages({"load": partial(_load, spark, input_path)})
     raw = read_table(spark, f"{done['load']}/current")
@@ -46,10 +52,10 @@ def run_study(spark: SparkSession, input_path: str, levels_path: str, output_pat
     done |= run_stages({"profile": partial(_profile, raw), **preparations})
 
     classify = partial(classify_income, spark, done["prepare_classification"], key="id", non_negative=True)
-    done |= run_stages({f"classify_{model}": partial(classify, model=model) for model in DEFAULT_GRIDS})
-
     segment = partial(segment_customers, spark, done["prepare_clustering"], key="id")
-    done |= run_stages({f"segment_{model}": partial(segment, model=model) for model in ALGORITHMS})
+    fits = {f"classify_{model}": partial(classify, model=model) for model in DEFAULT_GRIDS}
+    fits |= {f"segment_{model}": partial(segment, model=model) for model in ALGORITHMS}
+    done |= run_stages(fits, fits_at_once(raw))
 
     reports = {"compare_classifiers": _compare_classifiers, "report_buying": _report_buying}
     done |= run_stages({name: partial(report, spark, done) for name, report in reports.items()})

@@ -16,7 +16,7 @@ from patronlens.runtime.workspace import new_run_folder
 from patronlens.schema import INCOME_BANDS
 from patronlens.sources.files import require_unused
 from patronlens.sources.models import load_classifier, save_classifier
-from patronlens.sources.tables import read_keyed_table, table_path, write_table
+from patronlens.sources.tables import read_input, table_path, write_table
 
 
 def train_forest(
@@ -29,7 +29,7 @@ def train_forest(
 ) -> DataFrame:
     """Fit a forest on all labeled rows; save it with its feature list as ``model``, and write their ``importance``."""
     require_unused(spark, output_path)
-    model = _fit_labeled(read_keyed_table(spark, input_path, key), random_forest("income", num_trees, max_depth), key)
+    model = _fit_labeled(read_input(spark, input_path, key), random_forest("income", num_trees, max_depth), key)
     save_classifier(spark, model, f"{output_path}/model")
     return write_table(classifiers.feature_importances(spark, model), f"{output_path}/importance")
 
@@ -41,7 +41,7 @@ def score_customers(
 
     ``label`` repeats the row's own income band, where the table has a valid one.
     """
-    rows, model = read_keyed_table(spark, input_path, key), load_classifier(spark, model_path)
+    rows, model = read_input(spark, input_path, key), load_classifier(spark, model_path)
     require_numeric(rows, model_features(model))
     income = F.col("income") if "income" in map(str.lower, rows.columns) else F.lit(None)
     # A model has no probability for the bands above the highest that it was trained on.
@@ -61,7 +61,7 @@ def measure_optimism(spark: SparkSession, input_path: str, output_path: str, key
     Writes both sets of ``predictions``, and both accuracies with their difference as ``optimism``.
     """
     require_unused(spark, output_path)
-    experiment = set_up_experiment(read_keyed_table(spark, input_path, key), "income", key, INCOME_BANDS)
+    experiment = set_up_experiment(read_input(spark, input_path, key), "income", key, INCOME_BANDS)
 
     def fit(rows: DataFrame) -> PipelineModel:
         return fit_classifier(rows, random_forest("income", num_trees=20, max_depth=10), experiment.features)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from patronlens.operators.ranking import rank_within
 from patronlens.runtime.execution import map_concurrently
-from patronlens.runtime.workspace import materialize
+from patronlens.runtime.workspace import materialize, new_run_folder
 from patronlens.sources.commits import VersionedTable, current_folder
 from patronlens.sources.files import child_names
 
@@ -48,10 +48,18 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path) if is_csv(spark, path) else spark.read.parquet(path)
 
 
-def read_keyed_table(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """Like ``read_table``. Files that lack the ``key`` column get one that numbers their rows in file order."""
+def read_input(spark: SparkSession, path: str, key: str | None = None) -> DataFrame:
+    """Like ``read_table``, for a job that makes several passes over a few columns at a time.
+
+    CSV is converted to Parquet in the shared folder, so that it is parsed only once more. Files that
+    lack the ``key`` column get one that numbers their rows in file order.
+    """
     table = read_table(spark, path)
-    return table if key.lower() in map(str.lower, table.columns) else number_in_file_order(table, key)
+    if key and key.lower() not in map(str.lower, table.columns):
+        table = number_in_file_order(table, key)
+    elif not is_csv(spark, current_folder(spark, path) or path):
+        return table
+    return write_table(table, new_run_folder(spark, "input"))
 
 
 def number_in_file_order(scan: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:

@@ -35,7 +35,7 @@ class Pace:
     before the newest one so far. It must stay set, or unset, for the life of a checkpoint.
     """
 
-    files_per_batch: int | None = None
+    files_per_batch: int = 1000
     interval: str | None = None
     memory: str | None = None
 
@@ -45,13 +45,10 @@ DRAIN = Pace()
 
 def read_feed(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
     """A folder of Parquet files, or a single file, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     if is_file(spark, path):
         # The file source takes only folders and patterns, so the file is named by a pattern.
         path = re.sub("[^/]+$", r"{\g<0>}", path)
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
 
 
 def without_copies(rows: DataFrame, keys: Sequence[str], pace: Pace) -> DataFrame:

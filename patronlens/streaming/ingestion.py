@@ -1,6 +1,6 @@
 """Loading CSV export lines as they arrive."""
 
-from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,34 +12,37 @@ from patronlens.sources import exports
 from patronlens.sources.commits import VersionedTable
 from patronlens.streaming.feeds import DRAIN, Pace, read_feed, run_stream
 
-_OUTPUTS = {
-    "customers": partial(exports.good_records, schema=CUSTOMER),
-    "quarantine": exports.quarantined_lines,
-    "tallies": exports.line_tally,
-}
-
 
 def load_export_feed(spark: SparkSession, input_path: str, output_path: str, pace: Pace = DRAIN) -> DataFrame:
-    """Append good export lines to ``customers``, bad ones to ``quarantine`` and each batch's ``tallies``.
-
-    Returns the tally of each file over all batches so far.
-    """
-    tables = {name: VersionedTable(spark, f"{output_path}/{name}") for name in _OUTPUTS}
+    """Append good export lines to ``customers`` and bad ones to ``quarantine``, and keep each file's ``tally``."""
+    customers = VersionedTable(spark, f"{output_path}/customers")
+    quarantine = VersionedTable(spark, f"{output_path}/quarantine")
+    tally = VersionedTable(spark, f"{output_path}/tally")
 
     def load(batch: DataFrame, number: int) -> None:
         with cached(batch) as checked:
             # The batch is computed once here; computing it in each write would update its state thrice.
             checked.count()
-            map_concurrently(spark, lambda name: tables[name].append(_OUTPUTS[name](checked), number), tables)
+            writes = (
+                lambda: customers.append(exports.good_records(checked, CUSTOMER), number),
+                lambda: quarantine.append(exports.quarantined_lines(checked), number),
+                lambda: _add_to_tally(tally, exports.line_tally(checked), number),
+            )
+            map_concurrently(spark, call, writes)
 
     lines = read_feed(spark, input_path, EXPORT_LINE, pace).dropDuplicates(exports.LINE_KEY)
     checked_lines = exports.check_lines(lines, CUSTOMER, "id")
     run_stream(spark, checked_lines.writeStream.foreachBatch(load), output_path, pace)
-
-    tallies = tables["tallies"].read(if_empty=exports.line_tally(checked_lines).schema)
-    return tallies.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in tallies.columns[1:]))
+    return tally.read(if_empty=exports.line_tally(checked_lines).schema)
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each export file, how many of its lines were skipped, malformed, unreadable and good."""
     return run_on_tables(load_export_feed, spark, data_dir, "export_lines")
+
+
+def _add_to_tally(tally: VersionedTable, counts: DataFrame, batch_number: int) -> None:
+    """Add a batch's counts to those that its files had before it, so that a replay gives the same sums."""
+    earlier = tally.read(if_empty=counts.schema, before=batch_number).join(counts, "file_name", "left_semi")
+    sums = (F.sum(name).alias(name) for name in counts.drop("file_name").columns)
+    tally.upsert(counts.unionByName(earlier).groupBy("file_name").agg(*sums), ["file_name"], batch_number)

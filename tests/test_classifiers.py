@@ -62,7 +62,7 @@ def test_bayes_predicts_labels_with_gaps_and_nothing_for_unusable_rows(table):
 def test_bayes_without_training_rows_predicts_nothing(noisy):
     model = bayes.count_classes(noisy.where("false"), "label", FEATURES).fit()
     assert set(values_of(model.transform(noisy), "prediction")) == {None}
-    assert bayes.count_correct(noisy, "label", [model]) == [0]
+    assert bayes.count_correct(noisy, "label", [model]) == (450, [0])
 
 
 def test_cross_validated_bayes_equals_fitting_mllib_on_every_fold(noisy):

@@ -15,7 +15,7 @@ from patronlens.schema import CUSTOMER, EXPORT_LINE
 from patronlens.sources import commits
 from patronlens.sources.commits import VersionedTable, run_once
 from patronlens.sources.exports import check_lines, infer_field_types
-from patronlens.sources.tables import read_keyed_table, read_table, write_csv
+from patronlens.sources.tables import read_input, read_table, write_csv
 from tests.helpers import assert_same_table, rows_of, values_of
 
 
@@ -33,7 +33,7 @@ def test_rows_without_a_key_are_numbered_in_file_order_across_splits(spark, tmp_
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"x\n900\n901\n"))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
     try:
-        numbered = rows_of(read_keyed_table(spark, str(tmp_path), "row_id"))
+        numbered = rows_of(read_input(spark, str(tmp_path), "row_id"))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert numbered == [(x + 1, x) for x in range(902)]
