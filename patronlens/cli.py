@@ -4,7 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from typing import get_args
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
@@ -35,6 +35,7 @@ JOBS = (
     cleaning.code_categories,
     cleaning.prune_columns,
     preparation.prepare_customers,
+    preparation.prepare_any_table,
     preparation.prepare_arrivals,
     balancing.export_balanced,
     balancing.split_customers,
@@ -99,6 +100,8 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable[..., DataFr
             _add_options(parser, Pace)
         elif kind is bool:
             parser.add_argument(flag, dest=name, action="store_true")
+        elif get_origin(parameter.annotation) is Sequence:
+            parser.add_argument(flag, dest=name, type=kind, nargs="+", default=parameter.default)
         elif parameter.default is not parameter.empty:
             parser.add_argument(flag, dest=name, type=kind, default=parameter.default, help="default: %(default)s")
         elif name != "spark":

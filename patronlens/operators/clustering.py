@@ -55,7 +55,8 @@ class ClusteringResult:
 
 def kmeans(df: DataFrame, features: Sequence[str], k: int = 3, seed: int = 123) -> Centers:
     """Fit k-means in at most 20 iterations. There are fewer than ``k`` centers if fewer rows differ."""
-    fitted = KMeans(k=k, seed=seed).fit(df.select(feature_vector(features)))
+    # The block solver, which MLlib may choose by itself, fails in that case.
+    fitted = KMeans(k=k, seed=seed, solver="row").fit(df.select(feature_vector(features)))
     return _numbered(features, fitted.clusterCenters())[0]
 
 
@@ -86,6 +87,8 @@ def run_clustering(df: DataFrame, key: str, model: str, **settings: int) -> Clus
         raise ValueError(f"Unknown model {model!r}; use one of {', '.join(ALGORITHMS)}")
     features = feature_columns(df, [key])
     require_numeric(df, features)
+    if df.isEmpty():
+        raise ValueError("There are no rows to cluster")
     return assign_clusters(ALGORITHMS[model](df, features, **settings), df, features)
 
 

@@ -17,10 +17,15 @@ Levels = Mapping[str, Mapping[str, int]]
 
 def declared_levels(table: DataFrame, cols: Sequence[str]) -> Levels:
     """The code of each answer to each of ``cols``, from rows of ``attribute``, ``level_name``, ``level_no``."""
-    rows = collect_bounded(table.where(F.col("attribute").isin(*cols)), "declared category levels")
+    rows = collect_bounded(table.where(F.col("attribute").isin(*cols)), "category levels")
     return {name: {row.level_name: row.level_no for row in rows if row.attribute == name} for name in cols}
 
 
+def observed_levels(df: DataFrame, cols: Sequence[str]) -> Levels:
+    """The codes of ``learn_categories`` as levels, for columns that have few categories."""
+    return declared_levels(learn_categories(df, cols).toDF("attribute", "level_name", "level_no"), cols) if cols else {}
+
+
 def apply_levels(df: DataFrame, levels: Levels) -> DataFrame:
     """Replace answers by their declared codes. Null and unlisted answers become null."""
     return df.withColumns({name: _declared_code(name, codes) for name, codes in levels.items()})

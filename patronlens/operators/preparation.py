@@ -5,16 +5,22 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType, StringType
 
 from patronlens.operators.banding import Cuts, apply_cuts, learn_cuts
 from patronlens.operators.encoding import Levels, apply_levels
 from patronlens.operators.imputation import column_means, column_modes, fill_gaps
 from patronlens.operators.outliers import OUTLIER_FACTOR, all_within_fences, learn_quartiles
+from patronlens.operators.pruning import drop_low_entropy
+from patronlens.operators.rows import drop_columns, select_columns
 from patronlens.operators.sampling import is_in_balance
 from patronlens.runtime.execution import cached
 from patronlens.runtime.small_tables import collect_bounded, local_table
 
-TASKS = ("classification", "clustering")
+# The least entropy, in bits, that a column needs for each task. Clustering is stricter, because a
+# classifier can ignore a rare flag and a distance cannot.
+MIN_ENTROPY_BITS = {"classification": 0.15, "clustering": 0.5}
+TASKS = tuple(MIN_ENTROPY_BITS)
 
 
 @dataclass(frozen=True)
@@ -31,6 +37,16 @@ class PreparationSpec:
     band_method: str = "width"
     outlier_factor: float = OUTLIER_FACTOR
 
+    @classmethod
+    def infer(cls, df: DataFrame, key: str, label: str, banded: Sequence[str], task: str) -> "PreparationSpec":
+        """Take the other numbers as measures and the other texts as categories, if they vary enough for the task."""
+        _require_task(task)
+        others = drop_columns(df, [key, label, *banded])
+        informative = drop_low_entropy(others, others.columns, MIN_ENTROPY_BITS[task]).schema
+        categories = [field.name for field in informative if isinstance(field.dataType, StringType)]
+        measures = [field.name for field in informative if isinstance(field.dataType, NumericType)]
+        return cls(key, label, banded, categories, measures)
+
 
 def prepare(df: DataFrame, spec: PreparationSpec, task: str, levels: Levels) -> DataFrame:
     """Code categories, fill gaps, remove outliers, and band the label and the ``banded`` columns.
@@ -39,12 +55,11 @@ def prepare(df: DataFrame, spec: PreparationSpec, task: str, levels: Levels) ->
     flags blur distances, and the label's bands are cut to equal size. All statistics are learned here,
     so the result is a projection and a filter of ``df``: no customer is ever shuffled.
     """
-    if task not in TASKS:
-        raise ValueError(f"Unknown task {task!r}; use one of {', '.join(TASKS)}")
+    _require_task(task)
     flags = spec.flags if task == "classification" else ()
     to_band = [*spec.banded, spec.label]
 
-    raw = df.select(spec.key, *spec.banded, *spec.categories, spec.label, *spec.measures, *flags)
+    raw = select_columns(df, [spec.key, *spec.banded, *spec.categories, spec.label, *spec.measures, *flags])
     coded = apply_levels(raw, {name: levels[name] for name in spec.categories})
     fills = column_means(coded, [*to_band, *spec.measures, *flags]) | column_modes(coded, spec.categories)
     inliers = filled_inliers(coded, fills, [*to_band, *spec.measures], spec.outlier_factor)
@@ -92,3 +107,8 @@ class Recipe:
     def transform(self, df: DataFrame) -> DataFrame:
         """Fill gaps, then band. Every row is prepared on its own, so this also runs on a stream."""
         return apply_cuts(fill_gaps(df, self.means), self.cuts)
+
+
+def _require_task(task: str) -> None:
+    if task not in TASKS:
+        raise ValueError(f"Unknown task {task!r}; use one of {', '.join(TASKS)}")

@@ -9,6 +9,7 @@ from patronlens.operators import outliers
 from patronlens.operators.banding import discretize, learn_cuts
 from patronlens.operators.encoding import apply_categories, learn_categories, normalize_dates
 from patronlens.operators.imputation import impute_missing
+from patronlens.operators.preparation import MIN_ENTROPY_BITS
 from patronlens.operators.pruning import column_verdicts, drop_rejected
 from patronlens.operators.rows import drop_columns, remove_with_values, select_columns
 from patronlens.plans.inputs import customers, run_on_tables
@@ -16,10 +17,6 @@ from patronlens.runtime.small_tables import local_table
 from patronlens.schema import CATEGORIES, MEASURES, NUMERIC_ATTRIBUTES, SIGNUP_DATE_FORMATS
 from patronlens.sources.tables import read_input, write_table, write_tables
 
-# The least entropy, in bits, that a column needs for each task. Clustering is stricter, because a
-# classifier can ignore a rare flag and a distance cannot.
-MIN_ENTROPY_BITS = {"classification": 0.15, "clustering": 0.5}
-
 
 def screen_outliers(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write every customer's outlier and extreme-value ``flags``, and the customers with neither as ``kept``."""

@@ -1,11 +1,13 @@
 """From raw customer records to the numeric tables that classifiers and clusterings read."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronlens.operators.encoding import apply_levels, declared_levels
+from patronlens.operators.encoding import apply_levels, declared_levels, observed_levels
 from patronlens.operators.preparation import PreparationSpec, Recipe, prepare
+from patronlens.operators.rows import drop_columns
 from patronlens.plans.inputs import run_on_tables
 from patronlens.schema import CAMPAIGN_FLAGS, CATEGORIES, MEASURES, NUMERIC_ATTRIBUTES
 from patronlens.sources.commits import VersionedTable, saved_once
@@ -42,6 +44,27 @@ def prepare_customers(
     return prepared
 
 
+def prepare_any_table(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    task: str = "classification",
+    key: str = "id",
+    label: str = "income",
+    banded: Sequence[str] = (),
+    ignored: Sequence[str] = (),
+) -> DataFrame:
+    """Like ``prepare_customers`` for a table with any columns, whose roles are told from their types.
+
+    Text is coded in alphabetical order. Constant and near-constant columns are dropped, as are dates
+    and the ``ignored`` columns, which should include free text and other identifiers than the key.
+    """
+    rows = drop_columns(read_input(spark, input_path, key), ignored)
+    spec = PreparationSpec.infer(rows, key, label, banded, task)
+    prepared = prepare(rows, spec, task, observed_levels(rows, spec.categories))
+    return write_csv(prepared, f"{output_path}/prepared")
+
+
 def prepare_arrivals(
     spark: SparkSession, input_path: str, customers_path: str, levels_path: str, output_path: str
 ) -> DataFrame:

@@ -15,8 +15,6 @@ _SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A job generates more than the default 100 classes, and an evicted one must be compiled and warmed again.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Tree fits shuffle large arrays of node statistics as objects.
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
 }
 
 

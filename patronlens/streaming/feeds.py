@@ -6,6 +6,8 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -52,13 +54,30 @@ def read_feed(spark: SparkSession, path: str, schema: StructType, pace: Pace) ->
 
 
 def without_copies(rows: DataFrame, keys: Sequence[str], pace: Pace) -> DataFrame:
-    """The first delivery of each key. The column ``received_at`` is used up here."""
+    """The first delivery of each key. The column ``received_at``, which ``pace.memory`` needs, is used up here."""
+    thinned = thin_copies(rows, keys)
     if pace.memory is None:
-        return rows.drop("received_at").dropDuplicates(list(keys))
-    timed = rows.withColumn("received_at", F.col("received_at").cast("timestamp"))
+        return thinned.drop("received_at").dropDuplicates(list(keys))
+    timed = thinned.withColumn("received_at", F.col("received_at").cast("timestamp"))
     return timed.withWatermark("received_at", pace.memory).dropDuplicatesWithinWatermark(list(keys)).drop("received_at")
 
 
+def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key out of every Arrow batch, without a shuffle or state.
+
+    On a stream, ``dropDuplicates`` has no such step of its own, so all copies of a row that is sent
+    over and over would be shuffled to one task.
+    """
+    names = list(keys)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            placed = pa.table({**{name: batch[name] for name in names}, "_place": np.arange(len(batch))})
+            yield batch.take(placed.group_by(names).aggregate([("_place", "min")])["_place_min"].to_numpy())
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def run_stream(spark: SparkSession, writer: DataStreamWriter, output_path: str, pace: Pace) -> None:
     """Run a stream from its checkpoint under ``output_path`` for as long as ``pace`` says."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

@@ -10,7 +10,7 @@ from patronlens.runtime.execution import cached, map_concurrently
 from patronlens.schema import CUSTOMER, EXPORT_LINE
 from patronlens.sources import exports
 from patronlens.sources.commits import VersionedTable
-from patronlens.streaming.feeds import DRAIN, Pace, read_feed, run_stream
+from patronlens.streaming.feeds import DRAIN, Pace, read_feed, run_stream, without_copies
 
 
 def load_export_feed(spark: SparkSession, input_path: str, output_path: str, pace: Pace = DRAIN) -> DataFrame:
@@ -30,7 +30,7 @@ def load_export_feed(spark: SparkSession, input_path: str, output_path: str, pac
             )
             map_concurrently(spark, call, writes)
 
-    lines = read_feed(spark, input_path, EXPORT_LINE, pace).dropDuplicates(exports.LINE_KEY)
+    lines = without_copies(read_feed(spark, input_path, EXPORT_LINE, pace), exports.LINE_KEY, pace)
     checked_lines = exports.check_lines(lines, CUSTOMER, "id")
     run_stream(spark, checked_lines.writeStream.foreachBatch(load), output_path, pace)
     return tally.read(if_empty=exports.line_tally(checked_lines).schema)

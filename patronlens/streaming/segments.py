@@ -20,6 +20,8 @@ from patronlens.streaming.feeds import DRAIN, Pace, read_feed, run_stream, upser
 # A persona counts as much as this many records, until it fades like them.
 PERSONA_WEIGHT = 10.0
 
+_MAX_PASSES_PER_BATCH = 5
+
 
 def track_membership(
     spark: SparkSession, input_path: str, personas_path: str, output_path: str, pace: Pace = DRAIN
@@ -94,7 +96,7 @@ class FadingCenters:
     @classmethod
     def from_table(cls, table: DataFrame) -> "FadingCenters":
         """The inverse of ``table``."""
-        rows = collect_bounded(table, "center coordinates")
+        rows = sorted(collect_bounded(table, "center coordinates"))
         coordinates = {(row.persona_id, row.measure): row.center for row in rows}
         weights = {row.persona_id: row.weight for row in rows}
         points = {segment: np.array([coordinates[segment, name] for name in MEASURES]) for segment in weights}
@@ -110,18 +112,31 @@ class FadingCenters:
         return local_table(spark, rows, "persona_id bigint, measure string, center double, weight double, as_of date")
 
     def absorb(self, records: DataFrame, half_life_days: float) -> "FadingCenters":
-        """The state after records with a ``day`` and the measures have joined their nearest centers."""
+        """The state after records with a ``day`` and the measures have joined their nearest centers.
+
+        A large batch can move the centers far, so its records choose again until these settle.
+        """
         newest = records.agg(F.max("day")).first()[0]
         if newest is None:
             return self
-        as_of = max(newest, self.as_of or newest)
-        fading = 0.5 ** ((as_of - (self.as_of or as_of)).days / half_life_days)
-        weights = {segment: weight * fading for segment, weight in self.weights.items()}
-        points = dict(self.centers.points)
-
-        weighted = records.withColumn("weight", F.pow(0.5, F.datediff(F.lit(as_of), "day") / half_life_days))
-        for segment, (mass, total) in pull_of_rows(weighted, self.centers, "weight").items():
+        faded = self._faded_to(max(newest, self.as_of or newest), half_life_days)
+        weighted = records.withColumn("weight", F.pow(0.5, F.datediff(F.lit(faded.as_of), "day") / half_life_days))
+
+        state = faded
+        for _ in range(_MAX_PASSES_PER_BATCH):
+            previous, state = state, faded._pulled(pull_of_rows(weighted, state.centers, "weight"))
+            if np.allclose(list(state.centers.points.values()), list(previous.centers.points.values())):
+                break
+        return state
+
+    def _faded_to(self, day: date, half_life_days: float) -> "FadingCenters":
+        fading = 0.5 ** ((day - (self.as_of or day)).days / half_life_days)
+        return FadingCenters(self.centers, {segment: weight * fading for segment, weight in self.weights.items()}, day)
+
+    def _pulled(self, pulls: dict[int, tuple[float, np.ndarray]]) -> "FadingCenters":
+        points, weights = dict(self.centers.points), dict(self.weights)
+        for segment, (mass, total) in pulls.items():
             if mass > 0:
                 points[segment] = (weights[segment] * points[segment] + total) / (weights[segment] + mass)
                 weights[segment] += mass
-        return FadingCenters(Centers(MEASURES, points), weights, as_of)
+        return FadingCenters(Centers(MEASURES, points), weights, self.as_of)

@@ -31,11 +31,17 @@ def test_two_blobs_are_found(two_blobs, algorithm):
 
 
 @pytest.mark.parametrize("algorithm", ALGORITHMS)
-def test_equal_rows_make_one_cluster_without_a_silhouette(table, algorithm):
-    result = run_clustering(table("key int, x int, y int", [(key, 3, 4) for key in range(6)]), "key", algorithm)
+@pytest.mark.parametrize("point", [(3, 4), (0, 0)])
+def test_equal_rows_make_one_cluster_without_a_silhouette(table, algorithm, point):
+    result = run_clustering(table("key int, x int, y int", [(key, *point) for key in range(6)]), "key", algorithm)
     assert set(values_of(result.assigned, "cluster")) == {0} and result.silhouette is None
 
 
+def test_an_empty_table_cannot_be_clustered(table):
+    with pytest.raises(ValueError, match="no rows"):
+        run_clustering(table("key int, x int", []), "key", "kmeans")
+
+
 def test_a_mixture_grows_to_blobs_that_do_not_lie_on_a_line(table):
     rng, centers = np.random.default_rng(7), np.array([[0, 0], [0, 20], [30, 0], [40, 40]])
     points = rng.normal(np.repeat(centers, 100, axis=0), 1)

@@ -91,6 +91,24 @@ def test_a_raw_csv_is_prepared_like_the_table_and_written_as_csv(spark, odd_dir,
     assert_same_table(written("prepared").toArrow(), run_sql(CLASSIFICATION_TABLE, odd_dir))
 
 
+@pytest.mark.parametrize(("task", "flags"), [("classification", ["Offer"]), ("clustering", [])])
+def test_a_csv_with_other_columns_is_prepared_by_their_types(tmp_path, out, written, task, flags):
+    lines = [
+        f"{n},{1950 + n % 30},{['PhD', 'Basic', ''][n % 3]},{n if n else 10**6},2020-01-{1 + n % 28:02d},{n % 7},"
+        f"{int(n % 20 == 1)},{int(n == 1)},3,note {n}"
+        for n in range(91)
+    ]
+    header = "ID,Born,Degree,Income,Joined,Web Visits,Offer,Complaint,Cost,Note"
+    (tmp_path / "other.csv").write_text("\n".join([header, *lines]))
+    paths = ["--input", f"{tmp_path}/other.csv", "--output", out]
+    cli.main(["prepare-any-table", *paths, "--task", task, "--banded", "Born", "--ignored", "Note"])
+
+    prepared = written("prepared")
+    assert prepared.columns == ["id", "Born", "Degree", "income", "Web Visits", *flags]
+    expected = [(n, n % 30 // 10, int(n % 3 != 1), (n - 1) // 30, n % 7) for n in range(1, 91)]
+    assert rows_of(prepared.drop(*flags)) == expected
+
+
 @pytest.mark.parametrize("column", ["income", "education"])
 def test_preparation_fails_on_a_column_without_values(spark, path_of, csv_of, out, column):
     emptied = csv_of("campaign_customers", lambda rows: rows.withColumn(column, F.lit(None).cast("string")))

@@ -15,7 +15,7 @@ from patronlens.schema import CUSTOMER_UPDATE, MEASURES
 from patronlens.sources.commits import VersionedTable
 from patronlens.sources.tables import read_table
 from patronlens.streaming import income, ingestion, monitoring, results_sql, segments
-from patronlens.streaming.feeds import Pace
+from patronlens.streaming.feeds import Pace, thin_copies
 from tests.helpers import assert_same_table, rows_of, run_sql
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -113,6 +113,12 @@ def test_a_bounded_memory_still_ignores_copies(spark, odd_dir, feed, tmp_path):
     assert membership() == [(1, 2, -3, 3)]
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    rows = spark.range(0, 9000, numPartitions=3).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    thinned = thin_copies(rows, ["key"])
+    assert (thinned.where("key = 0").count(), thinned.count()) == (3, 6003)
+
+
 def test_an_empty_feed_gives_empty_tables_and_leaves_the_session_as_it_was(spark, odd_dir, feed, tmp_path):
     settings, training_path = spark.conf.getAll, f"{odd_dir}/classification_rows.parquet"
     assert monitoring.monitor_models(spark, str(feed), f"{tmp_path}/metrics").isEmpty()
