@@ -67,9 +67,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show the first rows of its main table."""
     options = vars(build_parser().parse_args(arguments))
     job, n_shown = options.pop("job"), options.pop("show")
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     if "pace" in inspect.signature(job).parameters:
         options["pace"] = Pace(**{field.name: options.pop(field.name) for field in fields(Pace)})
-    main_table = job(get_session(f"patronlens {job.__name__}"), **options)
+    main_table = job(get_session(f"patronlens {job.__name__}", settings), **options)
     if n_shown:
         main_table.show(n_shown)
 
@@ -88,6 +89,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
         subcommand.set_defaults(job=job)
         _add_options(subcommand, job)
+        subcommand.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         subcommand.add_argument("--show", type=int, default=20, metavar="N", help="rows to print; default: 20")
     return parser
 

@@ -19,7 +19,7 @@ def nested_segments(
     """The rows with ``level_1`` to ``level_<depth>``, and every group's size and center at every level.
 
     The halves of group g are 2g and 2g + 1. A group whose rows are all equal goes on as 2g. A single
-    fit with ``2 ** depth`` clusters would not do: MLlib does not reveal which leaves are siblings.
+    fit with ``2 ** depth`` clusters would not do: it goes deeper elsewhere when a group cannot be split.
     """
     rows, summary = df.withColumn("level_0", F.lit(0)), []
     shapes = group_shapes(rows, features, "level_0")

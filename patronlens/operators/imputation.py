@@ -15,16 +15,21 @@ from patronlens.operators.rows import fields_of, stack_values
 
 
 def column_means(df: DataFrame, cols: Sequence[str]) -> dict[str, float]:
-    """The mean of each column's finite values. A column with none is an error."""
+    """The mean of each column's finite values. A column with none, or one of text, is an error."""
 
     def mean(field: StructField) -> str:
-        value = f"double({present(field)})"
+        value = f"try_cast({present(field)} AS double)"
         # A rounded sum of fractions could otherwise put the mean of a constant column beside its value.
         return f"least(greatest(avg({value}), min({value})), max({value}))" if is_floating(field) else f"avg({value})"
 
     if not cols:
         return {}
-    return _for_all(cols, df.selectExpr(*map(mean, fields_of(df, cols))).first())
+    fields = fields_of(df, cols)
+    means = _for_all(cols, df.selectExpr(*map(mean, fields)).first())
+    # This is checked last, because a CSV column without any value is read as text too.
+    if not_numeric := [field.name for field in fields if not isinstance(field.dataType, NumericType)]:
+        raise ValueError(f"Cannot take the mean of columns that are not numeric: {', '.join(not_numeric)}")
+    return means
 
 
 def column_modes(df: DataFrame, cols: Sequence[str]) -> dict[str, Any]:

@@ -20,6 +20,8 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# How Python tools spell the non-finite numbers. Java's spellings are understood as well.
+_NON_FINITE_OPTIONS = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
 _CSV_NAME = re.compile(r"\.csv(\.(gz|bz2|zst|lz4|snappy|deflate))?$", re.IGNORECASE)
 
 
@@ -79,7 +81,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
     Records must not span lines, so that large files can be split among tasks.
     """
-    return spark.read.csv(path, schema=schema, inferSchema=schema is None, **_CSV_OPTIONS)
+    return spark.read.csv(path, schema=schema, inferSchema=schema is None, **_CSV_OPTIONS, **_NON_FINITE_OPTIONS)
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from patronlens.operators import banding, encoding, outliers, profiling, pruning
 from patronlens.operators.features import assemble_features, require_numeric, standard_scaling
-from patronlens.operators.imputation import impute_missing
+from patronlens.operators.imputation import column_means, impute_missing
 from patronlens.operators.preparation import PreparationSpec, Recipe, prepare
 from patronlens.operators.rows import drop_columns, preview, remove_with_values, select_columns
 from tests.helpers import rows_of, values_of
@@ -39,6 +39,11 @@ def test_a_column_of_nothing_but_gaps_cannot_be_filled(column, kind, gap):
         impute_missing(column(kind, None, gap), ["x"])
 
 
+def test_numbers_that_were_read_as_text_have_no_mean(column):
+    with pytest.raises(ValueError, match="not numeric: x"):
+        column_means(column("string", "1", "two"), ["x"])
+
+
 def test_outliers_and_extreme_values_exclude_each_other(column):
     flagged = outliers.flag_outliers(column("double", 1, 2, 3, 4, 5, 6, 20, 40, math.inf, None), ["x"], 1.5, 3)
     assert values_of(flagged.where("is_outlier"), "x") == [20]

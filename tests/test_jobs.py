@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from patronlens import cli
-from patronlens.plans import balancing, classification, cleaning, ingestion, preparation, segmentation, study
+from patronlens.plans import balancing, classification, cleaning, ingestion, preparation, segmentation, study, trees
 from patronlens.plans.balancing_sql import BALANCED_ROWS
 from patronlens.plans.bayes_models_sql import INCOME_PREDICTABILITY
 from patronlens.plans.classification_sql import TUNED_BAYES_REPORT
@@ -212,6 +212,27 @@ def test_segmenting_a_csv_writes_assignments_and_centers(csv_of, out, written):
     assert written("centers").select("cluster", "feature").distinct().count() == 4 * 17
 
 
+def test_a_mixture_of_a_csv_writes_its_components(spark, csv_of, out, written):
+    assigned = segmentation.segment_customers(spark, csv_of("clustering_rows"), out, model="mixture")
+    weights = dict(rows_of(written("components").select("component", "weight").distinct()))
+    assert weights[1] == pytest.approx(assigned.agg(F.avg("probability_1")).first()[0], abs=0.01)
+    assert written("components").count() == 2 * 17 * 17
+
+
+def test_buying_means_are_those_of_the_written_assignments(spark, path_of, out, written):
+    segmentation.report_segment_buying(spark, path_of("clustering_rows"), out)
+    assigned = spark.read.parquet(path_of("clustering_rows")).join(written("assignments"), "row_id")
+    expected = assigned.groupBy("cluster", "income").agg(F.avg("num_web_visits").alias("mean_value"))
+    means = written("means").where("measure = 'num_web_visits'").drop("measure")
+    assert_same_table(means.toArrow(), expected.toArrow())
+
+
+def test_optimism_is_the_difference_of_the_two_accuracies(spark, path_of, out, written):
+    scored = trees.measure_optimism(spark, path_of("classification_rows"), out).toPandas()
+    unseen, seen = ((scored[f"prediction_{name}"] == scored.label).mean() for name in ("unseen", "seen"))
+    assert tuple(written("optimism").first()) == pytest.approx((unseen, seen, seen - unseen))
+
+
 def test_segmentation_refuses_a_null_feature(spark, csv_of, out):
     path = csv_of("clustering_rows", lambda rows: rows.withColumn("children", F.expr("nullif(children, 3)")))
     with pytest.raises(ValueError, match="children"):
@@ -246,8 +267,8 @@ def test_a_stopped_study_resumes_without_redoing_finished_stages(spark, sample_d
 
 
 def test_any_query_can_be_written_by_name(odd_dir, out):
-    job = ["write-report", "--data-dir", odd_dir, "--output", out, "--show", "0", "--csv", "--query"]
-    cli.main([*job, "missing_value_report"])
+    job = ["write-report", "--data-dir", odd_dir, "--output", out, "--csv", "--query"]
+    cli.main([*job, "missing_value_report", "--show", "0", "--conf", "spark.sql.shuffle.partitions=8"])
     [part] = Path(out).glob("missing_value_report/*.csv")
     assert_same_table(duckdb.read_csv(part).to_arrow_table(), run_sql(MISSING_VALUES, odd_dir))
     with pytest.raises(ValueError, match="roc_auc"):

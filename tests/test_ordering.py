@@ -80,6 +80,14 @@ def test_running_totals_carry_over_from_slice_to_slice(table, many_partitions):
     assert all((r.running_w, r.total_w) == (sum(weights[r.name][r.step :]), sum(weights[r.name])) for r in totals)
 
 
+def test_ranks_are_the_same_after_all_shuffle_output_is_lost(spark, many_partitions):
+    ranked = rank_within(spark.range(20_000).withColumn("parity", F.col("id") % 2), ["parity"], ["id"], "place")
+    before = rows_of(ranked)
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert rows_of(ranked) == before == [(number, number % 2, number // 2 + 1) for number in range(20_000)]
+
+
 def test_ranks_by_given_slices(spark):
     rows = spark.range(300).withColumn("parity", F.col("id") % 2)
     ranked = rank_within(rows, ["parity"], ["id"], "place", slice_by=F.floor(F.col("id") / 7))

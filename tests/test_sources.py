@@ -28,6 +28,12 @@ def test_csv_keeps_quotes_spaces_and_backslashes_and_is_never_overwritten(table,
         write_csv(rows, f"{tmp_path}/out")
 
 
+def test_non_finite_numbers_are_read_in_either_spelling(spark, tmp_path):
+    (tmp_path / "numbers.csv").write_text("x\n1.5\nnan\nNaN\ninf\n-inf\n-Infinity\n")
+    numbers = values_of(read_table(spark, f"{tmp_path}/numbers.csv"), "x")
+    assert numbers == pytest.approx([1.5, math.nan, math.nan, math.inf, -math.inf, -math.inf], nan_ok=True)
+
+
 def test_rows_without_a_key_are_numbered_in_file_order_across_splits(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x\n" + "".join(f"{x}\n" for x in range(900)))
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"x\n900\n901\n"))
