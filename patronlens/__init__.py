@@ -6,7 +6,8 @@ The packages build on each other in this order:
 * ``functions``: column expressions;
 * ``operators``: DataFrame transformations and models that know nothing of particular tables;
 * ``sources``: reading and writing tables;
-* ``plans`` and ``streaming``: the batch and streaming jobs over the customer tables.
+* ``plans`` and ``streaming``: the batch and streaming jobs over the customer tables;
+* ``cli``: the command line.
 """
 
 __version__ = "0.1.0"

@@ -12,9 +12,7 @@ from patronlens.runtime.execution import cached
 Cuts = Mapping[str, Sequence[float]]
 
 
-def learn_cuts(
-    df: DataFrame, cols: Sequence[str], bins: int = 3, method: str = "width", exact: bool = True
-) -> Cuts:
+def learn_cuts(df: DataFrame, cols: Sequence[str], bins: int = 3, method: str = "width", exact: bool = True) -> Cuts:
     """The ``bins - 1`` cuts of each column, or no cuts for a column without finite values.
 
     ``width`` cuts the range evenly. ``frequency`` cuts at quantiles, which ``exact=False`` estimates.

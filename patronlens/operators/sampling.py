@@ -145,9 +145,8 @@ def train_test_split(
 
 def assign_subsets(df: DataFrame, key: str, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Add ``subset``, which is ``train`` or ``test``, and the ``fold`` of each training row."""
-    return df.withColumn("subset", F.when(is_held_out(key, seed=seed), "test").otherwise("train")).withColumn(
-        "fold", F.when(F.col("subset") == "train", fold_of(key, folds, seed))
-    )
+    divided = df.withColumn("subset", F.when(is_held_out(key, seed=seed), "test").otherwise("train"))
+    return divided.withColumn("fold", F.when(F.col("subset") == "train", fold_of(key, folds, seed)))
 
 
 def _require_all(sizes: dict, label: str) -> dict:

@@ -56,7 +56,7 @@ def ablate_feature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ablate_feature_groups_in_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same for a forest, which can make up for a missing group by features that are correlated with it."""
+    """The held-out accuracy of a forest without each group of features, for which others may stand in."""
     return _ablate_groups(labeled(classification_rows(spark, data_dir)), random_forest("income"))
 
 

@@ -22,6 +22,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A stream copies the session's settings as it starts, so only one at a time may change them for that.
 _STARTING = threading.Lock()
 
 

@@ -1,5 +1,7 @@
 """Streaming jobs give the same result however their feed is cut into batches and however often they stop."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -53,8 +55,8 @@ def deliver(feed: Path, *updates: tuple[int, int, int]) -> None:
         | dict.fromkeys(["updated_at", "received_at"], datetime(2024, 1, day))
         for update_id, day, value in updates
     ]
-    path = feed / f"{len(list(feed.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(CUSTOMER_UPDATE)), path)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(CUSTOMER_UPDATE)), feed / "_unfinished")
+    (feed / "_unfinished").rename(feed / f"{len(list(feed.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize(
@@ -113,6 +115,23 @@ def test_a_bounded_memory_still_ignores_copies(spark, odd_dir, feed, tmp_path):
     assert membership() == [(1, 2, -3, 3)]
 
 
+def test_a_job_with_an_interval_takes_in_new_files_until_it_is_stopped(spark, odd_dir, feed, tmp_path):
+    paths = (str(feed), f"{odd_dir}/personas.parquet", f"{tmp_path}/out")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(segments.track_membership, spark, *paths, Pace(interval="100 milliseconds"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                for update_id in (1, 2):
+                    deliver(feed, (update_id, 1, 120))
+                    query.processAllAvailable()
+            finally:
+                query.stop()
+    assert rows_of(job.result()) == [(1, 2, -3, 2)]
+    assert "RocksDB" in (tmp_path / "out/checkpoint/offsets/0").read_text()
+
+
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
     rows = spark.range(0, 9000, numPartitions=3).selectExpr("if(id % 3 = 0, 0, id) AS key")
     thinned = thin_copies(rows, ["key"])
