@@ -10,7 +10,10 @@ from patronlens.llm.arrays import slabs
 from patronlens.runtime.workspace import new_run_folder
 from patronlens.sources.tables import write_table
 
-SLAB_BYTES = 2**20
+SLAB_SIZE = 2**20
+
+# What a row weighs in a task beyond its text.
+_ROW_BYTES = 64
 
 
 def doc_id() -> Column:
@@ -23,16 +26,29 @@ def doc_text() -> Column:
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
-def of_text(compute: Callable[[pa.Array], pa.Array], result_type: str, slab_bytes: int = SLAB_BYTES) -> Column:
-    """A column that ``compute`` derives from whole texts, of which it is handed about ``slab_bytes`` at a time."""
+def share_count(docs: DataFrame, share_bytes: int) -> int:
+    """Into how many shares the texts must be dealt so that one holds ``share_bytes`` at most, on average."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _ROW_BYTES
+    return (docs.agg(F.sum(size)).first()[0] or 0) // share_bytes + 1
+
+
+def in_slabs(
+    compute: Callable[..., pa.Array], result_type: str, *columns: Column, slab_size: int = SLAB_SIZE
+) -> Column:
+    """A column that ``compute`` derives from Arrow arrays of ``columns``, row by row.
+
+    It is handed as many whole rows at a time as hold about ``slab_size`` bytes or items in the first column.
+    That bounds a task's memory however many long documents share an Arrow batch.
+    """
 
     @F.arrow_udf(result_type)
-    def from_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in slabs(texts, slab_bytes):
-                yield compute(texts[rows])
+    def over_slabs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arrays = batch.flatten()
+            for rows in slabs(arrays[0], slab_size):
+                yield compute(*(array[rows] for array in arrays))
 
-    return from_texts(doc_text())
+    return over_slabs(F.struct(*columns))
 
 
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.llm.arrays import Words, lists_of, run_numbers, run_sums, starts_character, starts_run, structs_of
-from patronlens.llm.frames import of_text, with_fields
+from patronlens.llm.frames import doc_text, in_slabs, with_fields
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -102,7 +102,7 @@ def common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
 
 
 def _measures(limits: RepetitionLimits) -> Column:
-    return of_text(partial(_measure, limits=limits), _MEASURES)
+    return in_slabs(partial(_measure, limits=limits), _MEASURES, doc_text())
 
 
 def _fails_base(measures: Column, limits: RepetitionLimits) -> Column:
