@@ -9,7 +9,7 @@ import json
 import math
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import cached_property, lru_cache, partial
 from itertools import chain
 
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from patronlens.llm.arrays import Words, concatenated, lists_of, offsets_of, run_sums, slabs
+from patronlens.llm.arrays import Words, bytes_of, concatenated, lists_of, offsets_of, run_sums, slabs
 from patronlens.llm.frames import doc_text, in_slabs
 from patronlens.llm.tokenizing import WORD_BPE, tokenizer_file
 
@@ -31,7 +31,7 @@ _TO_BYTE = {256 + i: byte for i, byte in enumerate(sorted(set(range(256)) - set(
 # Here a word is a string of symbols: a character for each byte, the last one raised by this much.
 _WORD_END = 256
 # Up to here the Latin letters are composed already, and all versions of Unicode class them alike.
-_LAST_LATIN = "ſ"
+_LAST_LATIN = chr(0x17F)
 
 # The steps before the merges, as a supported tokenizer file names them.
 _NORMALIZERS = [
@@ -42,7 +42,8 @@ _NORMALIZERS = [
 _SPLITTERS = [("Split", "Removed", True), ("ByteLevel", None, None)]
 _NO_VOCABULARY = {"vocab": {}, "merges": []}
 
-_SLAB_BYTES = 12 * 2**20
+_SLAB_BYTES = 16 * 2**20
+_RUN_BYTES = 2**16
 _CACHED_STEPS = 2**17
 
 
@@ -77,20 +78,23 @@ def decode_ids(encoded: DataFrame, tokenizer: str = WORD_BPE, readable: bool = F
 
 
 class WordTrie:
-    """A trie as the ``symbols`` and ``depths`` of its nodes in depth-first order. Each word ends in a leaf."""
-
-    def __init__(self, sorted_words: Iterable[str]):
-        branches, self.depths, previous = [], array("i"), ""
-        for word in sorted_words:
-            shared = 0
-            for own, other in zip(word, previous):
-                if own != other:
-                    break
-                shared += 1
-            branches.append(word[shared:])
-            self.depths.extend(range(shared + 1, len(word) + 1))
-            previous = word
-        self.symbols = "".join(branches)
+    """A trie as the ``symbols`` and ``depths`` of its nodes in depth-first order. Each word ends in a leaf.
+
+    Distinct words are inserted in byte order, so each follows the path of the one before as far as they agree,
+    and adds one branch from there.
+    """
+
+    def __init__(self, sorted_words: pa.Array):
+        data, offsets = bytes_of(sorted_words)
+        symbols, lengths = data.astype("<u2"), np.diff(offsets).astype(np.int32)
+        symbols[offsets[1:] - 1] += _WORD_END
+        places = np.arange(len(data), dtype=np.int32)
+        word_starts = np.repeat(places[offsets[:-1]], lengths)
+        in_previous = places - np.repeat(np.roll(lengths, 1), lengths)
+        departs = (symbols != symbols.take(in_previous, mode="clip")) | (word_starts == 0)
+        is_new = np.maximum.accumulate(places * departs) >= word_starts
+        self.symbols = symbols[is_new].tobytes().decode("utf-16-le")
+        self.depths = (places - word_starts + 1)[is_new]
 
 
 class Merges:
@@ -101,7 +105,7 @@ class Merges:
 
         def symbols(token: str) -> str:
             spelled = token.removesuffix(suffix).translate(_TO_BYTE)
-            return _mark_end(spelled) if token.endswith(suffix) else spelled
+            return spelled[:-1] + chr(ord(spelled[-1]) + _WORD_END) if token.endswith(suffix) else spelled
 
         self._tokens = {spelled: number for token, number in ids.items() if len(spelled := symbols(token)) == 1}
         self._ranks, self._origins = {}, {number: (-1, None, None) for number in self._tokens.values()}
@@ -146,10 +150,10 @@ class Merges:
 
 def walk(trie: WordTrie, merges: Merges) -> Iterator[list[int]]:
     """The ids of each word of the trie, in order. Every node's last token is found once, from those above it."""
-    height = max(trie.depths, default=0) + 1
+    height = trie.depths.max(initial=0) + 1
     tails, last_tokens, token_starts = [""] * height, [0] * height, [0] * height
     step, stay_apart, first_leaf_symbol = merges.step, merges.stay_apart, chr(_WORD_END)
-    for symbol, depth in zip(trie.symbols, trie.depths):
+    for symbol, depth in zip(trie.symbols, memoryview(trie.depths)):
         tails[depth], ending = step(tails[depth - 1], symbol)
         for token, length in ending:
             if length == depth or length == 1 or stay_apart(last_tokens[depth - length], token):
@@ -169,51 +173,50 @@ class TrieEncoder:
     def __init__(self, definition: str):
         settings = _checked(json.loads(definition))
         self._definition = definition
-        self._word = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self._special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        longest_first = sorted(self._special_ids, key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._splitter = Tokenizer.from_str(json.dumps(settings | {"model": settings["model"] | _NO_VOCABULARY}))
+        self._special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        special = "|".join(map(re.escape, sorted(self._special_ids, key=len, reverse=True))) or "(?!)"
+        self._special = re.compile(f"({special})")
+        self._unusual = re.compile(f"[^\0-{_LAST_LATIN}]|{special}")
+        self._word_or_space = regex.compile(" |" + settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. White space parts it into chunks, and a distinct chunk is split into words once."""
         chunks = Words.of(texts)
-        distinct_chunks, chunk_places = chunks.distinct()
-        split = pa.chunked_array(
-            (
-                pa.array(map(self._split, distinct_chunks[rows].to_numpy(False)), pa.list_(pa.string()))
-                for rows in slabs(distinct_chunks, 2**16)
-            ),
-            pa.list_(pa.string()),
-        ).combine_chunks()
-        words = split.values.dictionary_encode()
-        chunk_ids = concatenated(self._encode_words(words.dictionary), words.indices, split.offsets.to_numpy())
-        return concatenated(chunk_ids, chunk_places, chunks.text_offsets)
+        (distinct_chunks, chunk_places), text_offsets = chunks.distinct(), chunks.text_offsets
+        del chunks
+        runs = (bytes_of(distinct_chunks[rows])[0].tobytes().decode() for rows in slabs(distinct_chunks, _RUN_BYTES))
+        split = pa.chunked_array([pa.array(self._split(run), pa.string()) for run in runs], pa.string())
+        chunk_offsets = np.append(0, np.flatnonzero(pc.equal(split, " ").to_numpy()) + 1)
+        words = split.dictionary_encode().combine_chunks()
+        chunk_ids = concatenated(self._encode_words(words.dictionary), words.indices, chunk_offsets)
+        return concatenated(chunk_ids, chunk_places, text_offsets)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        specials = pa.array(self._special_ids.keys(), pa.string())
-        ordinary = words.filter(pc.invert(pc.is_in(words, specials))).sort()
+        fixed = {" ": []} | {f" {token}": [number] for token, number in self._special_ids.items()}
+        ordinary = words.filter(pc.invert(pc.starts_with(words, " "))).sort()
         ids, offsets = array("i"), array("i", [0])
-        special_ids = ([number] for number in self._special_ids.values())
-        for own in chain(walk(WordTrie(ordinary.to_numpy(False)), self._merges), special_ids):
+        for own in chain(walk(WordTrie(ordinary), self._merges), fixed.values()):
             ids.extend(own)
             offsets.append(len(ids))
         encoded = lists_of(np.asarray(ids), np.asarray(offsets))
-        return encoded.take(pc.index_in(words, pa.concat_arrays([ordinary, specials])))
-
-    def _split(self, chunk: str) -> list[str]:
-        """The words of a chunk as symbols, and its special tokens as they are written."""
-        if self._special.search(chunk) is None:
-            return self._split_plain(chunk)
-        parts = self._special.split(chunk)
-        return [word for i, part in enumerate(parts) for word in ([part] if i % 2 else self._split_plain(part))]
-
-    def _split_plain(self, text: str) -> list[str]:
+        return encoded.take(pc.index_in(words, pa.concat_arrays([ordinary, pa.array(list(fixed))])))
+
+    def _split(self, chunks: str) -> list[str]:
+        """The words of some chunks and the space after each chunk. A special token is marked by a space before it."""
+        words, done = [], 0
+        while unusual := self._unusual.search(chunks, done):
+            start, end = chunks.rfind(" ", 0, unusual.start()) + 1, chunks.index(" ", unusual.start())
+            words += self._word_or_space.findall(chunks[done:start].lower())
+            for i, part in enumerate(self._special.split(chunks[start:end])):
+                words += [f" {part}"] if i % 2 else self._split_by_library(part)
+            done = end
+        return words + self._word_or_space.findall(chunks[done:].lower())
+
+    def _split_by_library(self, text: str) -> list[str]:
         """Beyond Latin letters the library's own Unicode tables must decide, which is several times slower."""
-        if text.isascii() or max(text) <= _LAST_LATIN:
-            return [_mark_end(word.encode().decode("latin-1")) for word in self._word.findall(text.lower())]
         words = self._splitter.pre_tokenizer.pre_tokenize_str(self._splitter.normalizer.normalize_str(text))
-        return [_mark_end(word.translate(_TO_BYTE)) for word, _ in words]
+        return [word.translate(_TO_BYTE).encode("latin-1").decode() for word, _ in words]
 
     @cached_property
     def _merges(self) -> Merges:
@@ -237,12 +240,8 @@ def _checked(settings: dict) -> dict:
     return settings
 
 
-def _mark_end(word: str) -> str:
-    return word[:-1] + chr(ord(word[-1]) + _WORD_END)
-
-
 def _decode(spellings: pa.BinaryArray, separator: bytes, ids: pa.ListArray) -> pa.BinaryArray:
     numbers = ids.flatten().fill_null(-1).to_numpy()
-    known = (numbers >= 0) & (numbers < len(spellings)) & spellings.is_valid().to_numpy(False).take(numbers, mode="clip")
+    known = (numbers >= 0) & np.append(spellings.is_valid(), False).take(numbers, mode="clip")
     offsets = offsets_of(run_sums(known, offsets_of(pc.list_value_length(ids).to_numpy())))
     return pc.binary_join(lists_of(spellings.take(numbers[known]), offsets), separator)

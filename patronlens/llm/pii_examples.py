@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from patronlens.llm.frames import doc_text
 from patronlens.llm.pii_rules import KINDS, RULES
-from patronlens.llm.spans import SPANS, Span, not_covered
+from patronlens.llm.spans import SPANS, Span, apart_from
 from patronlens.runtime.small_tables import local_table
 
 # How values are written. "#" is a digit, "%" a number up to 255, "&" a hexadecimal digit and "~" a word.
@@ -83,7 +83,7 @@ def _plant(words: list[str], names: list[str], generator: random.Random) -> tupl
         prose = " ".join(words[first : first + generator.randint(1, 5)])
         found = []
         for rule in RULES:
-            found += not_covered(rule.find(prose), found)
+            found += apart_from(rule.find(prose), found)
         spans += [span._replace(start=len(text) + span.start, end=len(text) + span.end) for span in found]
 
         kind = generator.choice([*KINDS, None, None, None])

@@ -55,12 +55,16 @@ def rule_spans(texts: pa.Array, rules: Sequence[Rule]) -> defaultdict[int, list[
 
 def not_covered(found: Iterable[Span], known: Sequence[Span]) -> list[Span]:
     """The ``found`` spans that hold a code point outside all ``known`` ones."""
-    covered = bytearray(max((span.end for span in known), default=0))
-    for span in known:
-        covered[span.start : span.end] = b"\1" * (span.end - span.start)
+    covered = _coverage(known)
     return [span for span in found if covered.count(1, span.start, span.end) < span.end - span.start]
 
 
+def apart_from(found: Iterable[Span], known: Sequence[Span]) -> list[Span]:
+    """The ``found`` spans that overlap no ``known`` one."""
+    covered = _coverage(known)
+    return [span for span in found if not covered.count(1, span.start, span.end)]
+
+
 def blank_out(text: str, spans: Iterable[Span]) -> str:
     """Put a mark such as ``[EMAIL]`` in place of each span. Overlapping spans share the first one's mark."""
     parts, done = [], 0
@@ -74,3 +78,10 @@ def blank_out(text: str, spans: Iterable[Span]) -> str:
 def listing(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def _coverage(spans: Sequence[Span]) -> bytearray:
+    covered = bytearray(max((span.end for span in spans), default=0))
+    for span in spans:
+        covered[span.start : span.end] = b"\1" * (span.end - span.start)
+    return covered

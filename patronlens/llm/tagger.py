@@ -13,8 +13,8 @@ import numpy as np
 # ASCII characters stand for themselves, but all digits are one. There is one code for all others.
 OTHER, N_CODES = 128, 129
 
-_EMBEDDING_SIZE, _WIDTH = 7, 12
-_BATCH_SIZE, _LEARNING_RATE, _MAX_GRADIENT = 48, 0.02, 5.0
+_EMBEDDING_SIZE, _WIDTH = 7, 10
+_BATCH_SIZE, _LEARNING_RATE, _MAX_GRADIENT = 32, 0.02, 5.0
 
 
 def character_codes(code_points: np.ndarray) -> np.ndarray:
@@ -45,65 +45,71 @@ class Tagger(NamedTuple):
         return cls._make(array.astype(np.float32) for array in weights)
 
     def decode(self, codes: np.ndarray) -> np.ndarray:
-        """The likeliest tags of each window, by the Viterbi algorithm."""
-        best = self.scores(self._states(codes))
-        for t in range(1, len(best)):
-            best[t] += (best[t - 1, :, None] + self.transitions[:, :, None]).max(axis=0)
-        tags = np.empty(codes.shape, np.uint8)
-        tags[-1] = best[-1].argmax(axis=0)
-        for t in range(len(best) - 2, -1, -1):
-            tags[t] = (best[t] + self.transitions.take(tags[t + 1], axis=1)).argmax(axis=0)
+        """The likeliest tags of each window. The search is spared where no path can beat that of all zeros."""
+        scores, tags = self.scores(codes), np.zeros(codes.shape, np.uint8)
+        undecided = np.flatnonzero(_most_to_gain(scores, self.transitions) > 0)
+        if len(undecided):
+            tags[:, undecided] = viterbi(scores.take(undecided, axis=2), self.transitions)
         return tags
 
-    def scores(self, states: np.ndarray) -> np.ndarray:
-        """How well each tag suits each position, from the hidden states of both directions."""
-        scores = self.output[0] @ states[1:, 0, :_WIDTH]
-        scores += self.output[1] @ states[:0:-1, 1, :_WIDTH]
+    def scores(self, codes: np.ndarray, trace: list | None = None) -> np.ndarray:
+        """How well each tag suits each position. A ``trace`` is given the inputs, gates and cells of every step."""
+        length, n_windows = codes.shape
+        inputs = np.zeros((2, self.lstm.shape[-1], n_windows), self.lstm.dtype)
+        hidden, embedded, inputs[:, -1] = inputs[:, :_WIDTH], inputs[:, _WIDTH:-1], 1
+        cell, scores = np.zeros_like(hidden), np.zeros((length, len(self.transitions), n_windows), inputs.dtype)
+        for t in range(length):
+            self.embedding.take(codes[t], axis=1, out=embedded[0], mode="clip")
+            self.embedding.take(codes[-1 - t], axis=1, out=embedded[1], mode="clip")
+            gates = self.lstm @ inputs
+            sigmoids, candidate = gates[:, : 3 * _WIDTH], gates[:, 3 * _WIDTH :]
+            sigmoids.clip(0, 1, out=sigmoids)
+            candidate.clip(-1, 1, out=candidate)
+            enter, forget, emit = sigmoids[:, :_WIDTH], sigmoids[:, _WIDTH:-_WIDTH], sigmoids[:, -_WIDTH:]
+            cell = (forget * cell + enter * candidate).clip(-1, 1)
+            if trace is not None:
+                trace.append((inputs.copy(), gates, cell))
+            np.multiply(emit, cell, out=hidden)
+            forward, backward = self.output @ hidden
+            scores[t] += forward
+            scores[-1 - t] += backward
         return scores
 
     def loss_and_gradient(self, codes: np.ndarray, tags: np.ndarray) -> tuple[float, "Tagger"]:
         """The mean negative log-likelihood of the windows' tags, and its gradient by backpropagation through time."""
         trace = []
-        states = self._states(codes, trace)
-        loss, d_scores, d_transitions = _crf_loss(self.scores(states), self.transitions, tags)
-        d_scores = np.stack([d_scores, d_scores[::-1]], axis=1).astype(states.dtype)
+        loss, d_scores, d_transitions = _crf_loss(self.scores(codes, trace), self.transitions, tags)
+        inputs, gates, cells = map(np.stack, zip(*trace))
+        d_scores = np.stack([d_scores, d_scores[::-1]], axis=1).astype(inputs.dtype)
         d_hidden = self.output.mT @ d_scores
 
-        gates, cells = map(np.stack, zip(*trace))
         enter, forget, emit, candidate = np.split(gates, 4, axis=2)
         earlier_cells = np.concatenate([np.zeros_like(cells[:1]), cells[:-1]])
         d_gates = np.concatenate([candidate, earlier_cells, cells, enter], axis=2) * ((gates != 0) & (abs(gates) < 1))
-        d_states, d_cell, cell_is_free = np.zeros_like(states), 0, abs(cells) < 1
+        d_inputs, d_later, d_cell, cell_is_free = np.empty_like(inputs), 0, 0, abs(cells) < 1
         for t in reversed(range(len(codes))):
-            d_output = d_hidden[t] + d_states[t + 1, :, :_WIDTH]
+            d_output = d_hidden[t] + d_later
             d_cell = (d_cell + d_output * emit[t]) * cell_is_free[t]
             d_gates[t] *= np.concatenate([d_cell, d_cell, d_output, d_cell], axis=1)
-            d_states[t] = self.lstm.mT @ d_gates[t]
-            d_cell = d_cell * forget[t]
+            d_inputs[t] = self.lstm.mT @ d_gates[t]
+            d_later, d_cell = d_inputs[t, :, :_WIDTH], d_cell * forget[t]
 
-        d_embedded = (d_states[:-1, 0, _WIDTH:-1] + d_states[-2::-1, 1, _WIDTH:-1]).swapaxes(0, 1)
+        d_embedded = (d_inputs[:, 0, _WIDTH:-1] + d_inputs[::-1, 1, _WIDTH:-1]).swapaxes(0, 1)
         d_embedding = np.stack([np.bincount(codes.ravel(), row.ravel(), N_CODES) for row in d_embedded])
-        d_lstm = (d_gates @ states[:-1].mT).sum(axis=0)
-        return loss, self._make([d_embedding, d_lstm, (d_scores @ states[1:, :, :_WIDTH].mT).sum(axis=0), d_transitions])
+        d_lstm, d_output = (d_gates @ inputs.mT).sum(axis=0), (d_scores @ (emit * cells).mT).sum(axis=0)
+        return loss, self._make([d_embedding, d_lstm, d_output, d_transitions])
 
-    def _states(self, codes: np.ndarray, trace: list | None = None) -> np.ndarray:
-        """The input of every step in both directions; that of the next step begins with this one's hidden state."""
-        length, n_windows = codes.shape
-        states = np.zeros((length + 1, 2, self.lstm.shape[-1], n_windows), self.lstm.dtype)
-        embedded = self.embedding.take(codes, axis=1).swapaxes(0, 1)
-        states[:-1, 0, _WIDTH:-1], states[:-1, 1, _WIDTH:-1], states[:, :, -1] = embedded, embedded[::-1], 1
-        cell = np.zeros_like(states[0, :, :_WIDTH])
-        for t in range(length):
-            gates = self.lstm @ states[t]
-            sigmoids, candidate = gates[:, : 3 * _WIDTH], gates[:, 3 * _WIDTH :]
-            sigmoids.clip(0, 1, out=sigmoids)
-            candidate.clip(-1, 1, out=candidate)
-            enter, forget, emit = sigmoids[:, :_WIDTH], sigmoids[:, _WIDTH:-_WIDTH], sigmoids[:, -_WIDTH:]
-            cell = (forget * cell + enter * candidate).clip(-1, 1)
-            np.multiply(emit, cell, out=states[t + 1, :, :_WIDTH])
-            if trace is not None:
-                trace.append((gates, cell))
-        return states
+
+def viterbi(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """For each window, the tags with the highest sum of scores and moves, from tag 0 before it to tag 0 after it."""
+    best = scores.copy()
+    best[0] += transitions[0, :, None]
+    for t in range(1, len(best)):
+        best[t] += (best[t - 1, :, None] + transitions[:, :, None]).max(axis=0)
+    tags = np.zeros((len(best) + 1, best.shape[2]), np.uint8)
+    for t in reversed(range(len(best))):
+        tags[t] = (best[t] + transitions.take(tags[t + 1], axis=1)).argmax(axis=0)
+    return tags[:-1]
 
 
 def fit_tagger(codes: np.ndarray, tags: np.ndarray, n_kinds: int, steps: int, window: int, seed: int) -> Tagger:
@@ -123,6 +129,17 @@ def fit_tagger(codes: np.ndarray, tags: np.ndarray, n_kinds: int, steps: int, wi
     return tagger
 
 
+def _most_to_gain(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """For each window, an upper bound of what any one run of other tags can score above a run of zeros."""
+    moves = transitions - transitions[0, 0]
+    entering, staying, leaving = moves[0, 1:].max(), moves[1:, 1:].max(), moves[1:, 0].max()
+    run, best = np.zeros(scores.shape[2]), np.full(scores.shape[2], -np.inf)
+    for own in scores:
+        run = run.clip(min=0) + own[1:].max(axis=0) - own[0] + staying
+        np.maximum(best, run, out=best)
+    return best - staying + entering + leaving
+
+
 def _crf_loss(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """The loss by the forward-backward algorithm, and its gradients: expected less true counts of tags and moves."""
     length, n_tags, n_windows = scores.shape
