@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.llm.arrays import slabs
+from patronlens.runtime.session import default_settings
 from patronlens.runtime.workspace import new_run_folder
 from patronlens.sources.tables import write_table
 
@@ -14,6 +15,7 @@ SLAB_SIZE = 2**20
 
 # What a row weighs in a task beyond its text.
 _ROW_BYTES = 64
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def doc_id() -> Column:
@@ -58,8 +60,12 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Compute ``df`` once into a new table in the shared folder, where it outlives any executor."""
-    return write_table(df, new_run_folder(df.sparkSession, name))
+    """Compute ``df`` once into a new table in the shared folder, where it outlives any executor.
+
+    Spark is asked to release the shuffle files behind it at once, instead of at some later garbage collection.
+    """
+    with default_settings(df.sparkSession, _RELEASE_SHUFFLES):
+        return write_table(df, new_run_folder(df.sparkSession, name))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
