@@ -16,10 +16,8 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 10
 
-# With fewer rows than this, a task of an iterative fit costs more to schedule than to run.
-_MIN_ROWS_PER_TASK = 20_000
-# With more rows per core than this, the input's own splits keep the cluster busy.
-_AMPLE_ROWS_PER_CORE = 1_000_000
+FIT_PARTITIONS_SETTING = "spark.patronlens.fitPartitions"
+DEFAULT_FIT_PARTITIONS = 8
 
 # How many ``cached`` blocks are using each plan. Spark shares one cache among equal plans.
 _cache_users: Counter[int] = Counter()
@@ -51,16 +49,19 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def cached_for_iteration(df: DataFrame, key: str) -> AbstractContextManager[DataFrame]:
-    """Like ``cached``, with a modest table laid out in as many tasks as pay off. A large one is not shuffled.
+    """Like ``cached``, with the rows dealt into ``fit_partitions`` by their unique ``key`` and sorted by it.
 
-    The new layout depends on the unique ``key`` alone. So it is even however many rows are alike, and
-    seeded fits repeat, also when a lost partition is recomputed.
+    MLlib draws bags, split candidates and starting centers by partition. This layout is even however many
+    rows are alike, and does not depend on their number, their files or the cores. So seeded fits repeat,
+    also when a lost partition is recomputed.
     """
-    n_rows, cores = df.count(), df.sparkSession.sparkContext.defaultParallelism
-    if n_rows > cores * _AMPLE_ROWS_PER_CORE:
-        return cached(df)
-    n_tasks = max(min(n_rows // _MIN_ROWS_PER_TASK, cores), 2)
-    return cached(df.repartition(n_tasks, key).sortWithinPartitions(key))
+    return cached(df.repartition(fit_partitions(df.sparkSession), key).sortWithinPartitions(key))
+
+
+def fit_partitions(spark: SparkSession) -> int:
+    """``spark.patronlens.fitPartitions``; else ``spark.sql.shuffle.partitions``, if that was set; else 8."""
+    chosen = spark.conf.get(FIT_PARTITIONS_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen or DEFAULT_FIT_PARTITIONS)
 
 
 def fits_at_once(df: DataFrame) -> int:
