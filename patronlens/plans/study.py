@@ -104,6 +104,8 @@ def _findings(spark: SparkSession, done: dict[str, str]) -> DataFrame:
         ("load", "quarantined_lines"): f"{done['load']}/quarantine",
         ("load", "customers"): f"{done['load']}/current",
         **{("prepare", task): done[f"prepare_{task}"] for task in TASKS},
+        # All three classifiers leave out the rows with a negative feature, so that they face the same test.
+        ("classify", "left_out"): f"{done['classify_bayes']}/left_out",
     }
     counts = map_concurrently(spark, lambda path: read_table(spark, path).count(), counted.values())
     sizes = [(*topic, "n_rows", float(count)) for topic, count in zip(counted, counts, strict=True)]

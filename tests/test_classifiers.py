@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator
 
@@ -18,7 +19,14 @@ from patronlens.operators.classifiers import (
     random_forest,
 )
 from patronlens.operators.tree_nodes import TreeNodes
-from patronlens.operators.tuning import CrossValidation, cross_validate, cross_validate_bayes, param_grid
+from patronlens.operators.tuning import (
+    CrossValidation,
+    cross_validate,
+    cross_validate_bayes,
+    param_grid,
+    score_settings,
+)
+from patronlens.runtime.execution import cached_for_iteration
 from patronlens.runtime.small_tables import local_table
 from patronlens.sources.models import load_classifier, save_classifier
 from tests.helpers import rows_of, values_of
@@ -47,7 +55,8 @@ def test_bayes_smooths_priors_and_weights(table):
 
 def test_bayes_from_sums_equals_that_of_mllib(noisy):
     ours = predict(bayes.count_classes(noisy, "label", FEATURES).fit(0.1), noisy).toPandas()
-    theirs = predict(build_pipeline(naive_bayes("label", 0.1), FEATURES).fit(noisy), noisy).toPandas()
+    plain_mllib = Pipeline(stages=build_pipeline(naive_bayes("label", 0.1), FEATURES).getStages())
+    theirs = predict(plain_mllib.fit(noisy), noisy).toPandas()
     assert ours.prediction.equals(theirs.prediction)
     assert np.stack(ours.probability) == pytest.approx(np.stack(theirs.probability))
 
@@ -59,6 +68,13 @@ def test_bayes_predicts_labels_with_gaps_and_nothing_for_unusable_rows(table):
     assert values_of(scored, "probability") == [[0, 0, 1], [0.5, 0, 0.5], None, None]
 
 
+def test_a_bayes_pipeline_predicts_labels_and_not_their_positions(table):
+    rows = table("x int, y int, label int", [(9, 0, 0), (0, 9, 2)])
+    scored = predict(build_pipeline(naive_bayes("label"), ["x", "y"]).fit(rows), rows)
+    assert values_of(scored, "prediction") == [0, 2]
+    assert [np.argmax(shares) for shares in values_of(scored, "probability")] == [0, 2]
+
+
 def test_bayes_without_training_rows_predicts_nothing(noisy):
     model = bayes.count_classes(noisy.where("false"), "label", FEATURES).fit()
     assert set(values_of(model.transform(noisy), "prediction")) == {None}
@@ -69,6 +85,14 @@ def test_cross_validated_bayes_equals_fitting_mllib_on_every_fold(noisy):
     estimator, smoothings = naive_bayes("label"), (5000.0, 0.1)
     separately, _ = cross_validate(noisy, estimator, param_grid(estimator, smoothing=smoothings), FEATURES, "key", 3)
     assert cross_validate_bayes(noisy, "label", smoothings, FEATURES, "key", folds=3)[0] == separately
+    validator = CrossValidator(
+        estimator=Pipeline(stages=build_pipeline(estimator, FEATURES).getStages()),
+        estimatorParamMaps=param_grid(estimator, smoothing=smoothings),
+        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
+        foldCol="fold",
+    )
+    expected = validator.fit(noisy.withColumn("fold", fold_of("key", 3))).avgMetrics
+    assert [separately.mean_accuracy(setting) for setting in range(2)] == pytest.approx(expected)
 
 
 def test_trees_cut_from_a_deeper_one_score_as_cross_validator_has_it(noisy):
@@ -88,9 +112,22 @@ def test_trees_cut_from_a_deeper_one_score_as_cross_validator_has_it(noisy):
     assert rows_of(predict(best, noisy)) == rows_of(predict(expected.bestModel, noisy))
 
 
-def test_the_nodes_of_a_forest_predict_what_the_forest_does(spark, noisy, forest):
-    scored = predict(forest, noisy).toPandas()
-    predictor = TreeNodes.of(spark, forest.stages[-1]).predictor(num_trees=4, max_depth=6)
+def test_every_forest_setting_scores_what_it_does_when_fitted_alone(noisy):
+    estimator = random_forest("label")
+    grid = param_grid(estimator, num_trees=(2, 5), max_depth=(1, 3))
+    validation = score_settings(noisy, estimator, grid, FEATURES, "key", folds=2)
+    assert len(validation.n_correct) == 8
+    with cached_for_iteration(noisy, "key") as rows:
+        for (setting, fold), n_correct in validation.n_correct.items():
+            in_fold = fold_of("key", 2) == fold
+            alone = fit_classifier(rows.where(~in_fold), estimator.copy(grid[setting]), FEATURES)
+            assert predict(alone, rows.where(in_fold)).where("prediction = label").count() == n_correct
+
+
+def test_the_nodes_of_a_tree_predict_what_the_tree_does(spark, noisy):
+    tree = fit_classifier(noisy, decision_tree("label", max_depth=6), FEATURES)
+    scored = predict(tree, noisy).toPandas()
+    predictor = TreeNodes.of(spark, tree.stages[-1]).predictor(max_depth=6)
     assert list(predictor(scored[FEATURES].to_numpy(float))) == list(scored.prediction)
 
 
