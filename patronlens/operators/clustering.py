@@ -19,6 +19,7 @@ from patronlens.operators.features import FEATURE_VECTOR, feature_columns, featu
 from patronlens.operators.mixture import Mixture, gaussian_mixture
 from patronlens.operators.moments import GroupShape, group_shapes
 from patronlens.operators.silhouette import silhouette
+from patronlens.runtime.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -70,9 +71,20 @@ def bisecting_kmeans(df: DataFrame, features: Sequence[str], k: int = 2, seed: i
 ALGORITHMS = {"kmeans": kmeans, "bisecting": bisecting_kmeans, "mixture": gaussian_mixture}
 
 
+def check_settings(model: str, settings: Mapping[str, int]) -> None:
+    """Refuse an unknown model, or a seed for the one that leaves nothing to chance."""
+    if model not in ALGORITHMS:
+        raise ValueError(f"Unknown model {model!r}; use one of {', '.join(ALGORITHMS)}")
+    if model == "mixture" and "seed" in settings:
+        raise ValueError("A mixture takes no seed, as its start is not random")
+
+
 def assign_clusters(model: ClusterModel, df: DataFrame, features: Sequence[str]) -> ClusteringResult:
     """Assign rows to clusters and measure how well these are separated."""
     assigned = model.transform(df)
+    if isinstance(model, Mixture):
+        # Its memberships come from Python, which should run once and not for each of the passes that follow.
+        assigned = materialize(assigned)
     shapes = group_shapes(assigned, features, "cluster")
     return ClusteringResult(model, assigned, shapes, silhouette(assigned, features, "cluster", shapes))
 
@@ -83,8 +95,7 @@ def run_clustering(df: DataFrame, key: str, model: str, **settings: int) -> Clus
     ``model`` is ``kmeans``, ``bisecting`` or ``mixture``; ``settings`` may hold ``k`` and, for the first
     two, ``seed``.
     """
-    if model not in ALGORITHMS:
-        raise ValueError(f"Unknown model {model!r}; use one of {', '.join(ALGORITHMS)}")
+    check_settings(model, settings)
     features = feature_columns(df, [key])
     require_numeric(df, features)
     if df.isEmpty():

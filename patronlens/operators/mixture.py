@@ -6,6 +6,7 @@ densities are smaller than that, so the components never part. It cannot start f
 without a native LAPACK, tasks that first use the Java one at the same moment corrupt its constants.
 """
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -110,6 +111,7 @@ def gaussian_mixture(df: DataFrame, features: Sequence[str], k: int = 2, max_ite
 
     The fit starts from a single Gaussian, and halves one component at a time and lets EM settle. That
     needs no seed, and unlike a random start it cannot begin with a component around one far row.
+    Every stage may take ``max_iterations`` updates. If the last has not converged by then, a warning says so.
     """
     if (any_row := select_columns(df, features).first()) is None:
         raise ValueError("A mixture needs rows")
@@ -119,11 +121,14 @@ def gaussian_mixture(df: DataFrame, features: Sequence[str], k: int = 2, max_ite
 
     while len(mixture.ids) < k:
         mixture, previous = mixture.split_widest(units), -np.inf
-        for _ in range(max_iterations // (k - 1)):
+        for _ in range(max_iterations):
             mixture, log_likelihood = mixture.update(df)
             if log_likelihood - previous < _TOLERANCE:
                 break
             previous = log_likelihood
+        else:
+            if len(mixture.ids) == k:
+                warnings.warn(f"The mixture did not converge in {max_iterations} updates", RuntimeWarning, stacklevel=2)
 
     order = np.argsort(mixture.means.sum(axis=1), kind="stable")
     return Mixture(features, mixture.ids, mixture.weights[order], mixture.means[order], mixture.covariances[order])

@@ -50,6 +50,7 @@ def segment_customers(
     """
     require_unused(spark, output_path)
     settings = {name: value for name, value in {"k": k, "seed": seed}.items() if value is not None}
+    clustering.check_settings(model, settings)
     with cached_for_iteration(read_input(spark, input_path, key), key) as rows:
         return _segment(rows, key, model, output_path, **settings)
 

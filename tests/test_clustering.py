@@ -10,7 +10,7 @@ from patronlens.operators.centers import Centers, refine_centers
 from patronlens.operators.clustering import ALGORITHMS, run_clustering
 from patronlens.operators.features import assemble_features
 from patronlens.operators.hierarchy import nested_segments
-from patronlens.operators.mixture import gaussian_mixture
+from patronlens.operators.mixture import Mixture, gaussian_mixture
 from patronlens.operators.silhouette import estimate_euclidean_silhouettes, row_silhouettes, silhouette
 from tests import brute_force
 from tests.helpers import rows_of, values_of
@@ -103,3 +103,16 @@ def test_a_hierarchy_splits_around_the_origin_and_stops_at_equal_rows(table):
     assigned, groups = nested_segments(table("x int", [(-1,), (1,), (50,), (50,)]), ["x"], depth=2)
     assert rows_of(assigned) == [(-1, 0, 0), (1, 0, 1), (50, 1, 2), (50, 1, 2)]
     assert rows_of(groups.where("level = 1"), "group", "n_rows", "center") == [(0, 2, 0), (1, 2, 50)]
+
+
+def test_every_stage_of_a_mixture_gets_all_its_updates_and_running_out_is_reported(two_blobs, monkeypatch):
+    sizes = []
+
+    def never_converge(mixture, _):
+        sizes.append(len(mixture.ids))
+        return mixture, len(sizes)
+
+    monkeypatch.setattr(Mixture, "update", never_converge)
+    with pytest.warns(RuntimeWarning, match="did not converge in 6"):
+        gaussian_mixture(two_blobs, ["x", "y"], k=4, max_iterations=6)
+    assert sizes == [2] * 6 + [3] * 6 + [4] * 6
