@@ -6,23 +6,31 @@ from pyspark.sql import functions as F
 from patronlens.operators.merging import merge_updates
 from patronlens.plans.inputs import run_on_tables
 from patronlens.runtime.execution import cached
+from patronlens.runtime.workspace import materialize
 from patronlens.schema import CUSTOMER, UPDATE_ORDER
 from patronlens.sources import exports
 from patronlens.sources.commits import VersionedTable
-from patronlens.sources.tables import read_table, table_path
+from patronlens.sources.tables import is_csv, read_table, table_path
+
+_MANIFEST = "file_name string, n_bytes bigint, modified_at timestamp, digest bigint"
 
 
 def load_exports(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Load customer CSV exports into a typed table, and set bad lines aside.
 
     The input is a folder of CSV files with headers, or a table of their lines. Writes ``customers``
-    and ``quarantine``. Lines that an earlier run has loaded are passed over, so the job can be run
-    again after a stop or when more files have arrived.
+    and ``quarantine``. What an earlier run has loaded is passed over, so the job can be run again after
+    a stop or when more has arrived.
+
+    A file is known by its whole path, and is not opened again while its size and time stay as the
+    ``manifest`` has them. If it comes back with other text, the run fails before it loads anything:
+    deliver a corrected export under a new name.
     """
-    lines = exports.read_export_lines(spark, input_path)
-    with cached(exports.check_lines(lines, CUSTOMER, "id")) as checked:
-        _append_new_lines(exports.quarantined_lines(checked), f"{output_path}/quarantine")
-        _append_new_lines(exports.good_records(checked, CUSTOMER), f"{output_path}/customers")
+    if is_csv(spark, input_path):
+        _load_new_files(spark, input_path, output_path)
+    else:
+        with cached(exports.check_lines(exports.read_export_lines(spark, input_path), CUSTOMER, "id")) as checked:
+            _append_lines(checked, output_path, may_be_known=True)
     return read_table(spark, f"{output_path}/customers")
 
 
@@ -38,7 +46,7 @@ def apply_updates(spark: SparkSession, input_path: str, updates_path: str, outpu
     VersionedTable(spark, f"{output_path}/quarantine").upsert(without_id, ["update_id"])
 
     merged = VersionedTable(spark, f"{output_path}/customers")
-    current = merged.read() if merged.versions() else read_table(spark, input_path)
+    current = merged.read() if merged.next_version() else read_table(spark, input_path)
     records = updates.where(F.col("id").isNotNull()).drop("received_at")
     merged.replace(merge_updates(current, records, "id", UPDATE_ORDER))
     return merged.read()
@@ -61,6 +69,28 @@ def merge_customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(*CUSTOMER.names, "update_id")
 
 
-def _append_new_lines(rows: DataFrame, path: str) -> None:
-    table = VersionedTable(rows.sparkSession, path)
-    table.append(rows.join(table.read(), exports.LINE_KEY, "left_anti") if table.versions() else rows)
+def _load_new_files(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """A file enters the manifest with its digest before its lines are loaded, and gets its size and time after."""
+    manifest = VersionedTable(spark, f"{output_path}/manifest")
+    known, listed = manifest.read(if_empty=_MANIFEST), exports.list_files(spark, input_path)
+    arrived = materialize(listed.join(known, listed.columns, "left_anti"))
+    if not (names := [row.file_name for row in arrived.select("file_name").collect()]):
+        return
+    with cached(exports.check_lines(exports.read_file_lines(spark, input_path, names), CUSTOMER, "id")) as checked:
+        entries = materialize(arrived.join(exports.file_digests(checked), "file_name"))
+        again = entries.join(known.select("file_name", F.col("digest").alias("earlier")), "file_name")
+        if changed := again.where(F.col("digest") != F.col("earlier")).first():
+            raise ValueError(f"{changed.file_name} was loaded before with other text; deliver it under a new name")
+        begun = entries.select("file_name", "digest").unionByName(entries.limit(0), allowMissingColumns=True)
+        manifest.upsert(begun, ["file_name"])
+        _append_lines(checked, output_path, may_be_known=not again.isEmpty())
+        manifest.upsert(entries, ["file_name"])
+
+
+def _append_lines(checked: DataFrame, output_path: str, may_be_known: bool) -> None:
+    """Add checked lines to their tables. Only if some may be there already are the keys of those tables read."""
+    tables = {"quarantine": exports.quarantined_lines(checked), "customers": exports.good_records(checked, CUSTOMER)}
+    for name, rows in tables.items():
+        table = VersionedTable(checked.sparkSession, f"{output_path}/{name}")
+        must_compare = may_be_known and table.next_version() > 0
+        table.append(rows.join(table.read(), exports.LINE_KEY, "left_anti") if must_compare else rows)

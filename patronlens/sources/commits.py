@@ -5,8 +5,10 @@ Readers see marked folders only. So a stopped write harms nothing, no folder is
 removed, and the scheme works on object stores too. Each path must have one writer at a time.
 """
 
+import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,15 +19,28 @@ from patronlens.runtime.small_tables import local_table
 from patronlens.sources.files import child_names, create_marker
 
 _COMMITS = "_commits"
-_WHOLE, _CHANGES = "whole", "changes"
 _VERSION = "_version"
 # An upserted table is rewritten whole after this many changes, which bounds the work of a read.
 _MAX_UPSERTS = 50
+# So many appended folders of one level become one of the next. After n appends a read then opens at most
+# 15 log16(n) folders, and no row has been rewritten more than log16(n) times.
+_MERGED_AT_ONCE = 16
+# Markers lie in subfolders of this many versions, so that a read lists only those that it needs.
+_VERSIONS_PER_SHELF = 256
+
+
+class _Commit(NamedTuple):
+    """A finished folder. It holds what versions ``since`` to ``version`` brought, merged ``level`` times."""
+
+    version: int
+    since: int
+    level: int
+    folder: str
 
 
 def run_once(spark: SparkSession, path: str, write: Callable[[str], object]) -> str:
     """Call ``write`` with a new folder under ``path`` unless an earlier call finished; return the folder."""
-    return _committed(spark, path).get(0) or _commit(spark, path, 0, _WHOLE, write)
+    return current_folder(spark, path) or _commit(spark, path, write, 0)
 
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], object], overwrite: bool = False) -> str:
@@ -33,15 +48,15 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], object], over
 
     An earlier publication is an error, unless ``overwrite`` lets the new one take its place.
     """
-    earlier = _committed(spark, path)
-    if earlier and not overwrite:
+    version = VersionedTable(spark, path).next_version()
+    if version and not overwrite:
         raise FileExistsError(f"There already is an output at {path}; ask to overwrite it")
-    return _commit(spark, path, max(earlier, default=-1) + 1, _WHOLE, write)
+    return _commit(spark, path, write, version)
 
 
 def current_folder(spark: SparkSession, path: str) -> str | None:
     """The folder of the last commit under ``path``, if there is one."""
-    return next(reversed(_committed(spark, path).values()), None)
+    return next((commit.folder for commit in _in_force(spark, path)), None)
 
 
 def saved_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -53,7 +68,7 @@ class VersionedTable:
     """A Parquet table that changes by numbered commits, such as the batches of a stream.
 
     Of several commits under one number only one counts, so replaying a batch changes nothing.
-    Without a number, a commit takes the next.
+    Numbers start at 0 or above, and rise. Without a number, a commit takes the next.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -61,26 +76,36 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """The numbers of all commits, in ascending order."""
-        return list(_committed(self._spark, self._path))
+        shelves = _shelves(self._spark, self._path)
+        return sorted({commit.version for shelf in shelves for commit in _on_shelf(self._spark, self._path, shelf)})
+
+    def next_version(self) -> int:
+        """The number after that of the last commit; 0 for a table without any."""
+        return next((commit.version + 1 for commit in _in_force(self._spark, self._path)), 0)
 
     def replace(self, df: DataFrame, version: int | None = None) -> None:
         """Make ``df`` the whole table. It may be derived from the table's present rows."""
-        self._write(df, version, _WHOLE)
+        _commit(self._spark, self._path, df.write.parquet, self._numbered(version))
 
     def append(self, df: DataFrame, version: int | None = None) -> None:
-        """Add rows."""
-        self._write(df, version, _CHANGES)
+        """Add rows. Now and then the latest small folders are merged with them, so that folders stay few."""
+        version = since = self._numbered(version)
+        earlier, level = list(_in_force(self._spark, self._path, before=version)), 0
+        while len(peers := [commit for commit in earlier if commit.level == level]) >= _MERGED_AT_ONCE - 1:
+            df = df.unionByName(self._spark.read.parquet(*(commit.folder for commit in peers)))
+            since, level = peers[-1].since, level + 1
+        _commit(self._spark, self._path, df.write.parquet, version, since, level)
 
     def upsert(self, df: DataFrame, keys: Sequence[str], version: int | None = None) -> None:
         """Add rows and supersede earlier ones with the same keys, usually by writing only the new rows."""
         version = self._numbered(version)
         changes = _stamped(df, keys, version)
         if len(self._folders(before=version)) < _MAX_UPSERTS:
-            self._write(changes, version, _CHANGES)
+            _commit(self._spark, self._path, changes.write.parquet, version, since=version)
         else:
             earlier = _stamped(self.read(before=version), keys, version - 1)
             merged = latest_per_key(changes.unionByName(earlier), keys, [_VERSION])
-            self._write(_stamped(merged.drop(_VERSION), keys, version), version, _WHOLE)
+            self.replace(_stamped(merged.drop(_VERSION), keys, version), version)
 
     def read(self, if_empty: StructType | str | None = None, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was ``before`` a version.
@@ -98,18 +123,10 @@ class VersionedTable:
         return rows.drop(_VERSION)
 
     def _folders(self, before: int | None) -> list[str]:
-        """The last whole copy of the table and the changes since."""
-        folders = []
-        for version, folder in _committed(self._spark, self._path).items():
-            if before is None or version < before:
-                folders = [folder] if folder.endswith(_WHOLE) else [*folders, folder]
-        return folders
-
-    def _write(self, df: DataFrame, version: int | None, kind: str) -> None:
-        _commit(self._spark, self._path, self._numbered(version), kind, df.write.parquet)
+        return [commit.folder for commit in _in_force(self._spark, self._path, before)]
 
     def _numbered(self, version: int | None) -> int:
-        return max(self.versions(), default=-1) + 1 if version is None else version
+        return self.next_version() if version is None else version
 
 
 def _stamped(df: DataFrame, keys: Sequence[str], version: int) -> DataFrame:
@@ -117,14 +134,36 @@ def _stamped(df: DataFrame, keys: Sequence[str], version: int) -> DataFrame:
     return df.select("*", F.lit(version).cast("bigint").alias(_VERSION, metadata={"keys": list(keys)}))
 
 
-def _commit(spark: SparkSession, path: str, version: int, kind: str, write: Callable[[str], object]) -> str:
-    name = f"{version:010d}-{uuid.uuid4().hex[:12]}-{kind}"
+def _commit(
+    spark: SparkSession, path: str, write: Callable[[str], object], version: int, since: int = 0, level: int = 0
+) -> str:
+    if version < 0:
+        raise ValueError(f"A version cannot be negative: {version}")
+    name = f"{version:010d}-{since}-{level}-{uuid.uuid4().hex[:12]}"
     write(f"{path}/{name}")
-    create_marker(spark, f"{path}/{_COMMITS}/{name}")
+    create_marker(spark, f"{path}/{_COMMITS}/{version - version % _VERSIONS_PER_SHELF}/{name}")
     return f"{path}/{name}"
 
 
-def _committed(spark: SparkSession, path: str) -> dict[int, str]:
-    """One finished folder for each version, in ascending order."""
-    names = sorted(child_names(spark, f"{path}/{_COMMITS}"))
-    return {int(name.partition("-")[0]): f"{path}/{name}" for name in names if not name.startswith(".")}
+def _in_force(spark: SparkSession, path: str, before: int | None = None) -> Iterator[_Commit]:
+    """The commits that make up the table before a version, newest first: those that no later one includes."""
+    limit = math.inf if before is None else before
+    for shelf in _shelves(spark, path):
+        for commit in _on_shelf(spark, path, shelf) if shelf < limit else ():
+            if commit.version < limit:
+                limit = commit.since
+                yield commit
+
+
+def _shelves(spark: SparkSession, path: str) -> list[int]:
+    """The first version of each subfolder of markers, newest first."""
+    return sorted(map(int, _visible_names(spark, f"{path}/{_COMMITS}")), reverse=True)
+
+
+def _on_shelf(spark: SparkSession, path: str, shelf: int) -> list[_Commit]:
+    names = _visible_names(spark, f"{path}/{_COMMITS}/{shelf}")
+    return sorted((_Commit(*map(int, name.split("-")[:3]), f"{path}/{name}") for name in names), reverse=True)
+
+
+def _visible_names(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in child_names(spark, folder) if not name.startswith(".")]

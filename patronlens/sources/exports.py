@@ -1,8 +1,11 @@
 """CSV exports as numbered lines of text: telling good lines from bad ones, and inferring column types.
 
 Lines have the columns ``file_name``, ``line_no`` (from 1; line 1 is the header) and ``line``.
+For lines that are read from CSV files, ``file_name`` is the whole path, as files in two folders may share a name.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,8 +23,27 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """The distinct lines of a Parquet table of lines, or the lines of a folder of CSV files."""
     if not is_csv(spark, path):
         return spark.read.parquet(path).select(*LINE_KEY, "line").distinct()
-    text = spark.read.text(path).select(F.col("_metadata.file_name"), F.col("value").alias("line"))
-    return number_in_file_order(text, "line_no", within=["file_name"]).select(*LINE_KEY, "line")
+    return read_file_lines(spark, path)
+
+
+def read_file_lines(spark: SparkSession, path: str, file_names: Sequence[str] | None = None) -> DataFrame:
+    """The lines of all files at a path, or of the named ones; the others are not opened. No text is shuffled."""
+    text, file_name = spark.read.text(path), F.col("_metadata.file_path")
+    if file_names is not None:
+        text = text.where(file_name.isin(*file_names))
+    named = text.select(file_name.alias("file_name"), F.col("value").alias("line"))
+    return number_in_file_order(named, "line_no", per_file=True).select(*LINE_KEY, "line")
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name``, ``n_bytes`` and ``modified_at`` of each file at a path that is not empty. None is opened."""
+    files = spark.read.format("binaryFile").load(path).where(F.col("length") > 0)
+    return files.select("_metadata.file_path", "length", "modificationTime").toDF("file_name", "n_bytes", "modified_at")
+
+
+def file_digests(lines: DataFrame) -> DataFrame:
+    """For each ``file_name``, a ``digest`` of all its lines and their numbers."""
+    return lines.groupBy("file_name").agg(F.bit_xor(F.xxhash64("line_no", "line")).alias("digest"))
 
 
 def check_lines(lines: DataFrame, schema: StructType, key: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """Parquet and CSV tables."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patronlens.operators.ranking import rank_within
+from patronlens.operators.lookups import join_lookup
+from patronlens.operators.ranking import running_totals
 from patronlens.runtime.execution import map_concurrently
-from patronlens.runtime.workspace import materialize, new_run_folder
+from patronlens.runtime.workspace import new_run_folder
 from patronlens.sources.commits import VersionedTable, current_folder
 from patronlens.sources.files import child_names
 
@@ -64,16 +65,24 @@ def read_input(spark: SparkSession, path: str, key: str | None = None) -> DataFr
     return write_table(table, new_run_folder(spark, "input"))
 
 
-def number_in_file_order(scan: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
-    """Number the rows of a file scan from 1, by file and position, anew for each value of ``within``.
+def number_in_file_order(scan: DataFrame, name: str, per_file: bool = False) -> DataFrame:
+    """Number the rows of a file scan from 1, by file and position: straight through, or anew in each file.
 
-    Files may be split among any number of tasks. Positions within a split hold for one reading of it
-    only, so they are checkpointed.
+    Files may be split among any number of tasks. A first reading counts the rows of every split, and only
+    those counts are summed and joined back. Should Spark split the files otherwise the second time, as it
+    may when the cluster changes size under a small input, the job fails and never miscounts.
     """
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split")
-    placed = materialize(scan.select("*", split, F.monotonically_increasing_id().alias("_position")))
-    numbered = rank_within(placed, within, ["_position"], name, slice_by=F.col("_split"))
-    return numbered.select(name, *scan.columns)
+    split = ["_file", "_block"]
+    origin = F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block")
+    placed = scan.select("*", *origin, F.monotonically_increasing_id().alias("_position"))
+    sizes = placed.groupBy(split).agg(F.min("_position").alias("_first"), F.count("*").alias("_rows"))
+    sizes = write_table(sizes, new_run_folder(scan.sparkSession, "splits"))
+    offsets = running_totals(sizes, ["_file"] if per_file else [], ["_block"], ["_rows"], slice_by=F.col("_file"))
+
+    place = F.col("_position") - F.col("_first") + 1
+    moved = F.raise_error("The input was split anew between two readings; set spark.sql.files.minPartitionNum")
+    number = F.when(place.between(1, F.col("_rows")), F.col("running__rows") - F.col("_rows") + place).otherwise(moved)
+    return join_lookup(placed, offsets, split, "left").select(number.alias(name), *scan.columns)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from patronlens.operators.sampling import balance_classes
 from patronlens.plans import balancing, bayes_models, cleaning, evaluation, exploration, inputs, personas
 from patronlens.plans.preparation import CUSTOMER_SPEC
 from patronlens.schema import CATEGORIES, CLUSTERING_FEATURES, INCOME_BANDS, NUMERIC_ATTRIBUTES
+from patronlens.sources.exports import read_export_lines
 from patronlens.sources.tables import load_table
 
 LONGEST_COMPILED_METHOD = 8000
@@ -68,6 +69,14 @@ def test_balancing_is_a_filter_that_reaches_the_scan(spark, sample_dir, plan_of)
     assert "Exchange" not in plan and re.search(r"PushedFilters: .*LessThanOrEqual\(row_id", plan)
 
 
+def test_numbering_the_lines_of_csv_files_moves_no_text(spark, tmp_path, plan_of):
+    (tmp_path / "export.csv").write_text("id\n1\n")
+    steps = plan_of(read_export_lines(spark, str(tmp_path)), "formatted").split("\n\n")
+    exchanges = [step for step in steps if re.match(r"\s*\(\d+\) \w*Exchange", step)]
+    assert exchanges and not any(re.search(r"\b(line|value)#", step) for step in exchanges)
+    assert "Scan text" in steps[0]
+
+
 @pytest.mark.parametrize("task", TASKS)
 def test_preparation_is_one_compiled_scan_of_the_columns_it_needs(spark, sample_dir, plan_of, longest_method, task):
     levels = declared_levels(load_table(spark, sample_dir, "category_levels"), CATEGORIES)

@@ -3,18 +3,20 @@
 import gzip
 import math
 from contextlib import ExitStack
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
 from patronlens.runtime.execution import cached, map_concurrently
+from patronlens.runtime.session import default_settings
 from patronlens.runtime.small_tables import collect_bounded
 from patronlens.runtime.workspace import materialize, new_run_folder, shared_folder
 from patronlens.schema import CUSTOMER, EXPORT_LINE
 from patronlens.sources import commits
 from patronlens.sources.commits import VersionedTable, run_once
-from patronlens.sources.exports import check_lines, infer_field_types
+from patronlens.sources.exports import check_lines, infer_field_types, read_file_lines
 from patronlens.sources.tables import read_input, read_table, write_csv
 from tests.helpers import assert_same_table, rows_of, values_of
 
@@ -45,6 +47,16 @@ def test_rows_without_a_key_are_numbered_in_file_order_across_splits(spark, tmp_
     assert numbered == [(x + 1, x) for x in range(902)]
 
 
+def test_lines_are_numbered_within_files_and_a_new_split_fails_instead_of_miscounting(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / f"{name}.csv").write_text("".join(f"{number}\n" for number in range(1, 401)))
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        lines = read_file_lines(spark, str(tmp_path))
+        assert rows_of(lines, "line_no", "line") == [(number, str(number)) for number in range(1, 401) for _ in "ab"]
+    with pytest.raises(PySparkException, match="split anew"):
+        rows_of(lines, "line_no")
+
+
 def test_every_bad_line_gets_its_reason(table):
     # These lines are made up, and most are corrupted on purpose.
     verdicts = {
@@ -80,6 +92,25 @@ def test_a_replayed_commit_counts_once_and_earlier_versions_stay_readable(spark,
     assert rows_of(read_table(spark, str(tmp_path))) == [(10,), (11,)]
 
 
+def test_merged_appends_lose_nothing_also_when_they_are_replayed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "_MERGED_AT_ONCE", 3)
+    monkeypatch.setattr(commits, "_VERSIONS_PER_SHELF", 4)
+    versioned = VersionedTable(spark, str(tmp_path))
+    for version in (0, 1, 2, 2, 3, 4, 5, 6, 7, 8, 8, 9):
+        versioned.append(spark.range(version, version + 1, numPartitions=1), version)
+    assert versioned.versions() == list(range(10))
+    for before in (3, 8, 10):
+        assert rows_of(versioned.read(before=before)) == [(version,) for version in range(before)]
+
+
+def test_a_read_after_200_appends_opens_few_folders(spark, tmp_path):
+    versioned, row = VersionedTable(spark, str(tmp_path)), spark.range(0, 1, numPartitions=1)
+    for version in range(200):
+        versioned.append(row, version)
+    assert versioned.read().count() == 200
+    assert len({Path(name).parent for name in versioned.read().inputFiles()}) == 200 // 16 + 200 % 16
+
+
 def test_upserts_supersede_by_key_before_and_after_a_rewrite(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr(commits, "_MAX_UPSERTS", 2)
     versioned, expected = VersionedTable(spark, str(tmp_path)), {}
