@@ -3,7 +3,6 @@
 import re
 import threading
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from patronlens.runtime.session import default_settings
 from patronlens.sources.commits import VersionedTable
 from patronlens.sources.files import is_file
 
@@ -32,15 +32,10 @@ class Pace:
 
     ``files_per_batch`` bounds a batch. With an ``interval``, such as ``"1 minute"``, the job keeps
     looking for new files until it is stopped; without one it ends when the feed is drained.
-
-    By default a job remembers every row's key, so that no copy ever counts twice. A ``memory``, such as
-    ``"30 days"``, bounds that state: a row is then ignored if its ``received_at`` is more than that
-    before the newest one so far. It must stay set, or unset, for the life of a checkpoint.
     """
 
     files_per_batch: int = 1000
     interval: str | None = None
-    memory: str | None = None
 
 
 DRAIN = Pace()
@@ -54,13 +49,9 @@ def read_feed(spark: SparkSession, path: str, schema: StructType, pace: Pace) ->
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
 
 
-def without_copies(rows: DataFrame, keys: Sequence[str], pace: Pace) -> DataFrame:
-    """The first delivery of each key. The column ``received_at``, which ``pace.memory`` needs, is used up here."""
-    thinned = thin_copies(rows, keys)
-    if pace.memory is None:
-        return thinned.drop("received_at").dropDuplicates(list(keys))
-    timed = thinned.withColumn("received_at", F.col("received_at").cast("timestamp"))
-    return timed.withWatermark("received_at", pace.memory).dropDuplicatesWithinWatermark(list(keys)).drop("received_at")
+def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first delivery of each key. Keys are kept on disk for good, so that no row is ever too late to count."""
+    return thin_copies(rows, keys).dropDuplicates(list(keys))
 
 
 def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -80,9 +71,12 @@ def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def run_stream(spark: SparkSession, writer: DataStreamWriter, output_path: str, pace: Pace) -> None:
-    """Run a stream from its checkpoint under ``output_path`` for as long as ``pace`` says."""
+    """Run a stream from its checkpoint under ``output_path`` for as long as ``pace`` says.
+
+    Its state is kept in RocksDB, unless the session has chosen otherwise.
+    """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _STARTING, _state_on_disk(spark):
+    with _STARTING, default_settings(spark, _STATE_DEFAULTS):
         query = writer.option("checkpointLocation", f"{output_path}/checkpoint").trigger(**trigger).start()
     try:
         query.awaitTermination()
@@ -106,16 +100,3 @@ def upsert_stream(
     writer = aggregates.writeStream.outputMode("update")
     run_stream(spark, writer.foreachBatch(lambda batch, number: table.upsert(batch, keys, number)), output_path, pace)
     return table.read(if_empty=aggregates.schema)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Within the block, streams start with their state in RocksDB, unless the session has chosen otherwise."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -27,8 +27,8 @@ def score_income_feed(
     model = BayesModel.from_table(saved_once(spark, f"{output_path}/model", train))
     scored = model.transform(read_feed(spark, input_path, CUSTOMER_UPDATE, pace))
     probability = F.get("probability", "prediction").alias("probability")
-    scores = scored.select("update_id", "received_at", "id", "prediction", probability)
-    return append_stream(without_copies(scores, ["update_id"], pace), output_path, "scores", pace)
+    scores = scored.select("update_id", "id", "prediction", probability)
+    return append_stream(without_copies(scores, ["update_id"]), output_path, "scores", pace)
 
 
 def train_on_feed(spark: SparkSession, input_path: str, output_path: str, pace: Pace = DRAIN) -> DataFrame:

@@ -2,38 +2,48 @@
 
 from operator import call
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronlens.operators.lookups import join_lookup
 from patronlens.plans.inputs import run_on_tables
 from patronlens.runtime.execution import cached, map_concurrently
 from patronlens.schema import CUSTOMER, EXPORT_LINE
 from patronlens.sources import exports
 from patronlens.sources.commits import VersionedTable
-from patronlens.streaming.feeds import DRAIN, Pace, read_feed, run_stream, without_copies
+from patronlens.streaming.feeds import DRAIN, Pace, read_feed, run_stream
+
+_BLOCK = ["file_name", "block"]
 
 
 def load_export_feed(spark: SparkSession, input_path: str, output_path: str, pace: Pace = DRAIN) -> DataFrame:
-    """Append good export lines to ``customers`` and bad ones to ``quarantine``, and keep each file's ``tally``."""
-    customers = VersionedTable(spark, f"{output_path}/customers")
-    quarantine = VersionedTable(spark, f"{output_path}/quarantine")
-    tally = VersionedTable(spark, f"{output_path}/tally")
+    """Append good export lines to ``customers`` and bad ones to ``quarantine``, and keep each file's ``tally``.
+
+    A line that comes again, however late, is passed over. For that, ``seen`` holds one bitmap for each
+    block of 32,768 lines of a file, and not a key for every line.
+    """
+    customers, quarantine, tally, seen = (
+        VersionedTable(spark, f"{output_path}/{name}") for name in ("customers", "quarantine", "tally", "seen")
+    )
 
     def load(batch: DataFrame, number: int) -> None:
-        with cached(batch) as checked:
-            # The batch is computed once here; computing it in each write would update its state thrice.
-            checked.count()
+        lines = batch.withColumn("block", F.bitmap_bucket_number("line_no"))
+        marks = _line_marks(lines)
+        earlier = seen.read(if_empty=marks.schema, before=number).join(marks, _BLOCK, "left_semi")
+        new_lines = join_lookup(lines, earlier, _BLOCK, "left").where(~_is_marked()).select(*batch.columns).distinct()
+        with cached(exports.check_lines(new_lines, CUSTOMER, "id")) as checked:
+            all_marks = marks.unionByName(earlier).groupBy(_BLOCK).agg(F.bitmap_or_agg("marks").alias("marks"))
             writes = (
                 lambda: customers.append(exports.good_records(checked, CUSTOMER), number),
                 lambda: quarantine.append(exports.quarantined_lines(checked), number),
                 lambda: _add_to_tally(tally, exports.line_tally(checked), number),
+                lambda: seen.upsert(all_marks, _BLOCK, number),
             )
             map_concurrently(spark, call, writes)
 
-    lines = without_copies(read_feed(spark, input_path, EXPORT_LINE, pace), exports.LINE_KEY, pace)
-    checked_lines = exports.check_lines(lines, CUSTOMER, "id")
-    run_stream(spark, checked_lines.writeStream.foreachBatch(load), output_path, pace)
-    return tally.read(if_empty=exports.line_tally(checked_lines).schema)
+    feed = read_feed(spark, input_path, EXPORT_LINE, pace)
+    run_stream(spark, feed.writeStream.foreachBatch(load), output_path, pace)
+    return tally.read(if_empty=exports.line_tally(exports.check_lines(feed, CUSTOMER, "id")).schema)
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +51,16 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_on_tables(load_export_feed, spark, data_dir, "export_lines")
 
 
+def _line_marks(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(_BLOCK).agg(F.bitmap_construct_agg(F.bitmap_bit_position("line_no")).alias("marks"))
+
+
+def _is_marked() -> Column:
+    position = F.bitmap_bit_position("line_no").cast("int")
+    byte = F.conv(F.hex(F.substring("marks", F.shiftright(position, 3) + 1, 1)), 16, 10).cast("int")
+    return F.getbit(byte, position % 8).eqNullSafe(1)
+
+
 def _add_to_tally(tally: VersionedTable, counts: DataFrame, batch_number: int) -> None:
     """Add a batch's counts to those that its files had before it, so that a replay gives the same sums."""
     earlier = tally.read(if_empty=counts.schema, before=batch_number).join(counts, "file_name", "left_semi")

@@ -20,9 +20,9 @@ def monitor_models(spark: SparkSession, input_path: str, output_path: str, pace:
         read_feed(spark, input_path, PREDICTION, pace)
         .where(none_null(["label", "prediction"]))
         .withColumn("day", F.to_date("scored_at"))
-        .select("prediction_id", "received_at", *by, "label", "prediction")
+        .select("prediction_id", *by, "label", "prediction")
     )
-    cells = without_copies(verified, ["prediction_id"], pace).withColumn("n_rows", F.lit(1))
+    cells = without_copies(verified, ["prediction_id"]).withColumn("n_rows", F.lit(1))
     daily = metrics.with_class_rates(metrics.class_tallies(cells, by))
     return upsert_stream(daily, [*by, "label"], output_path, "daily_metrics", pace)
 
@@ -41,8 +41,8 @@ def monitor_drift(
         lambda: numeric_summary(read_table(spark, customers_path), NUMERIC_ATTRIBUTES),
     ).select("column_name", F.col("mean").alias("usual_mean"), F.col("stddev").alias("usual_stddev"))
     updates = read_feed(spark, input_path, CUSTOMER_UPDATE, pace)
-    dated = updates.select("update_id", "received_at", F.to_date("updated_at").alias("day"), *NUMERIC_ATTRIBUTES)
-    records = without_copies(dated, ["update_id"], pace)
+    dated = updates.select("update_id", F.to_date("updated_at").alias("day"), *NUMERIC_ATTRIBUTES)
+    records = without_copies(dated, ["update_id"])
     daily = numeric_summary(records, NUMERIC_ATTRIBUTES, by=["day"]).drop("stddev")
     drift = F.try_divide(F.col("mean") - F.col("usual_mean"), F.col("usual_stddev"))
     # The baseline has one row per attribute.
@@ -65,9 +65,9 @@ def alert_on_outliers(
     quartiles = outliers.quartiles_from_table(saved_once(spark, f"{output_path}/quartiles", learn))
     records = read_feed(spark, input_path, CUSTOMER_UPDATE, pace)
     # Copies are removed last, so that only the rare alerts take up state.
-    outlying = outliers.outlying_values(records, quartiles, keep=["update_id", "received_at", "id"])
+    outlying = outliers.outlying_values(records, quartiles, keep=["update_id", "id"])
     key = ["update_id", "column_name"]
-    alerts = without_copies(outlying, key, pace).select(*key, "id", "value", "severity")
+    alerts = without_copies(outlying, key).select(*key, "id", "value", "severity")
     return append_stream(alerts, output_path, "alerts", pace)
 
 

@@ -1,5 +1,6 @@
 """Segments that follow the update feed: who is in which, and where their centers move."""
 
+import warnings
 from dataclasses import dataclass
 from datetime import date
 
@@ -20,7 +21,8 @@ from patronlens.streaming.feeds import DRAIN, Pace, read_feed, run_stream, upser
 # A persona counts as much as this many records, until it fades like them.
 PERSONA_WEIGHT = 10.0
 
-_MAX_PASSES_PER_BATCH = 5
+# Centers settle in tens of passes. This only guards against rounding that would make them circle for ever.
+MAX_PASSES_PER_BATCH = 10_000
 
 
 def track_membership(
@@ -35,7 +37,7 @@ def track_membership(
     updates = read_feed(spark, input_path, CUSTOMER_UPDATE, pace).where(F.col("id").isNotNull())
     assigned = persona_centers(personas).assign(updates, "persona_id")
     membership = (
-        without_copies(assigned.select("id", *UPDATE_ORDER, "received_at", "persona_id"), ["update_id"], pace)
+        without_copies(assigned.select("id", *UPDATE_ORDER, "persona_id"), ["update_id"])
         .groupBy("id")
         .agg(F.max(F.struct(*UPDATE_ORDER, "persona_id")).alias("latest"), F.count("*").alias("n_updates"))
         .select("id", "latest.update_id", "latest.persona_id", "n_updates")
@@ -58,7 +60,7 @@ def track_centers(
     the newest, so a late record weighs what its age deserves. Every batch commits a new version.
     """
     table = VersionedTable(spark, f"{output_path}/centers")
-    if not table.versions():
+    if not table.next_version():
         personas = persona_centers(read_table(spark, personas_path))
         table.replace(FadingCenters(personas, dict.fromkeys(personas.points, PERSONA_WEIGHT)).table(spark))
 
@@ -69,8 +71,8 @@ def track_centers(
             table.replace(state.absorb(records, half_life_days).table(spark), number + 1)
 
     updates = read_feed(spark, input_path, CUSTOMER_UPDATE, pace).where(none_null(MEASURES))
-    dated = updates.select("update_id", "received_at", F.to_date("updated_at").alias("day"), *MEASURES)
-    feed = without_copies(dated, ["update_id"], pace)
+    dated = updates.select("update_id", F.to_date("updated_at").alias("day"), *MEASURES)
+    feed = without_copies(dated, ["update_id"])
     run_stream(spark, feed.writeStream.foreachBatch(follow), output_path, pace)
     return table.read()
 
@@ -114,7 +116,8 @@ class FadingCenters:
     def absorb(self, records: DataFrame, half_life_days: float) -> "FadingCenters":
         """The state after records with a ``day`` and the measures have joined their nearest centers.
 
-        A large batch can move the centers far, so its records choose again until these settle.
+        A large batch can move the centers far, so its records choose again until these settle. Should
+        that take more than ``MAX_PASSES_PER_BATCH``, a warning says so.
         """
         newest = records.agg(F.max("day")).first()[0]
         if newest is None:
@@ -123,10 +126,11 @@ class FadingCenters:
         weighted = records.withColumn("weight", F.pow(0.5, F.datediff(F.lit(faded.as_of), "day") / half_life_days))
 
         state = faded
-        for _ in range(_MAX_PASSES_PER_BATCH):
+        for _ in range(MAX_PASSES_PER_BATCH):
             previous, state = state, faded._pulled(pull_of_rows(weighted, state.centers, "weight"))
-            if np.allclose(list(state.centers.points.values()), list(previous.centers.points.values())):
-                break
+            if np.allclose(list(state.centers.points.values()), list(previous.centers.points.values()), rtol=1e-10):
+                return state
+        warnings.warn(f"The centers did not settle in {MAX_PASSES_PER_BATCH} passes", RuntimeWarning, stacklevel=2)
         return state
 
     def _faded_to(self, day: date, half_life_days: float) -> "FadingCenters":
@@ -139,4 +143,4 @@ class FadingCenters:
             if mass > 0:
                 points[segment] = (weights[segment] * points[segment] + total) / (weights[segment] + mass)
                 weights[segment] += mass
-        return FadingCenters(Centers(MEASURES, points), weights, self.as_of)
+        return FadingCenters(Centers(self.centers.features, points), weights, self.as_of)

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from patronlens.operators.centers import Centers
 from patronlens.plans.bayes_models_sql import BAYES_SUMS_AND_PARAMETERS
 from patronlens.plans.ingestion_sql import TYPED_EXPORT_RECORDS
 from patronlens.schema import CUSTOMER_UPDATE, MEASURES
@@ -18,6 +19,7 @@ from patronlens.sources.commits import VersionedTable
 from patronlens.sources.tables import read_table
 from patronlens.streaming import income, ingestion, monitoring, results_sql, segments
 from patronlens.streaming.feeds import Pace, thin_copies
+from tests import brute_force
 from tests.helpers import assert_same_table, rows_of, run_sql
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -104,17 +106,38 @@ def test_centers_follow_the_feed_and_older_records_weigh_less(spark, odd_dir, fe
     assert lavish_spend() == pytest.approx(((270 * 5.5 + 400 + 1000 / 4) / 6.75, 6.75))
 
 
-def test_a_bounded_memory_still_ignores_copies(spark, odd_dir, feed, tmp_path):
+def test_centers_settle_however_many_passes_a_batch_needs(table, monkeypatch):
+    points, start = np.arange(200.0)[:, None], np.array([[0.0], [1.0]])
+    records = table("x double, day date", [(x, datetime(2024, 1, 1).date()) for x in points.ravel()])
+    state = segments.FadingCenters(Centers(["x"], dict(enumerate(start))), {0: 0.0, 1: 0.0})
+    settled = brute_force.lloyd(points, start, iterations=50)[0]
+    assert not np.allclose(brute_force.lloyd(points, start, iterations=5)[0], settled)
+    assert np.allclose(list(state.absorb(records, half_life_days=1).centers.points.values()), settled)
+    monkeypatch.setattr(segments, "MAX_PASSES_PER_BATCH", 2)
+    with pytest.warns(RuntimeWarning, match="did not settle"):
+        state.absorb(records, half_life_days=1)
+
+
+def test_a_new_row_counts_however_late_it_comes_and_a_copy_never_does(spark, odd_dir, feed, tmp_path):
     def membership():
-        pace, personas = Pace(memory="5 days"), f"{odd_dir}/personas.parquet"
-        return rows_of(segments.track_membership(spark, str(feed), personas, f"{tmp_path}/out", pace))
+        return rows_of(segments.track_membership(spark, str(feed), f"{odd_dir}/personas.parquet", f"{tmp_path}/out"))
 
-    deliver(feed, (1, 1, 120), (2, 20, 120))
+    deliver(feed, (1, 2, 120), (2, 31, 120))
     assert membership() == [(1, 2, -3, 2)]
-    deliver(feed, (1, 1, 120), (2, 20, 120), (3, 18, 300))
+    deliver(feed, (1, 2, 120), (2, 31, 120), (3, 1, 300))
     assert membership() == [(1, 2, -3, 3)]
 
 
+def test_seen_lines_take_one_row_of_state_for_each_block_of_a_file(spark, feed, tmp_path):
+    for name, numbers in {"odd": range(-3, 70_000, 2), "thirds": range(-3, 70_000, 3)}.items():
+        lines = {"file_name": ["a.csv"] * len(numbers), "line_no": list(numbers), "line": [""] * len(numbers)}
+        pq.write_table(pa.table(lines), feed / f"{name}.parquet")
+    tally = ingestion.load_export_feed(spark, str(feed), f"{tmp_path}/out", FILE_BY_FILE)
+    assert tally.first().n_lines == len({*range(-3, 70_000, 2), *range(-3, 70_000, 3)})
+    assert read_table(spark, f"{tmp_path}/out/seen").count() == 4
+    assert not (tmp_path / "out/checkpoint/state").exists()
+
+
 def test_a_job_with_an_interval_takes_in_new_files_until_it_is_stopped(spark, odd_dir, feed, tmp_path):
     paths = (str(feed), f"{odd_dir}/personas.parquet", f"{tmp_path}/out")
     with ThreadPoolExecutor(1) as pool:
