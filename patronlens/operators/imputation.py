@@ -3,7 +3,7 @@
 Learning and applying are separate steps, so that values learned from one table can fill another.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -13,23 +13,39 @@ from pyspark.sql.types import NumericType, StringType, StructField
 from patronlens.functions.sql_text import identifier, is_floating, present
 from patronlens.operators.rows import fields_of, stack_values
 
+_MAX_COUNTED_CODES = 16
+
 
 def column_means(df: DataFrame, cols: Sequence[str]) -> dict[str, float]:
     """The mean of each column's finite values. A column with none, or one of text, is an error."""
+    return means_and_commonest_codes(df, cols, {})
+
+
+def means_and_commonest_codes(
+    df: DataFrame, cols: Sequence[str], codes: Mapping[str, Iterable[int]]
+) -> dict[str, float | int]:
+    """The ``column_means`` of ``cols``, and the ``column_modes`` of columns that hold only the given ``codes``.
+
+    Columns with few codes are counted in the same pass as the means.
+    """
+    few = {name: own for name in codes if len(own := set(codes[name])) <= _MAX_COUNTED_CODES}
+
+    def mode(name: str) -> str:
+        counts = (f"struct(-count_if({identifier(name)} = {code}) AS rarity, {code} AS code)" for code in few[name])
+        return f"array_min(array({', '.join(['struct(0L AS rarity, int(NULL) AS code)', *counts])})).code"
 
     def mean(field: StructField) -> str:
         value = f"try_cast({present(field)} AS double)"
         # A rounded sum of fractions could otherwise put the mean of a constant column beside its value.
         return f"least(greatest(avg({value}), min({value})), max({value}))" if is_floating(field) else f"avg({value})"
 
-    if not cols:
-        return {}
     fields = fields_of(df, cols)
-    means = _for_all(cols, df.selectExpr(*map(mean, fields)).first())
+    aggregates = [*map(mean, fields), *map(mode, few)]
+    fills = _for_all([*cols, *few], df.selectExpr(*aggregates).first()) if aggregates else {}
     # This is checked last, because a CSV column without any value is read as text too.
     if not_numeric := [field.name for field in fields if not isinstance(field.dataType, NumericType)]:
         raise ValueError(f"Cannot take the mean of columns that are not numeric: {', '.join(not_numeric)}")
-    return means
+    return fills | column_modes(df, [name for name in codes if name not in few])
 
 
 def column_modes(df: DataFrame, cols: Sequence[str]) -> dict[str, Any]:

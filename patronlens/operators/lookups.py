@@ -38,7 +38,8 @@ def join_lookup(
 
     hot_keys = F.broadcast(_hot_keys(rows, keys))
     n_salts = F.coalesce("_n_salts", F.lit(1))
-    row_hash = F.xxhash64(*rows.columns)
+    # Identical rows can only be told apart by where they lie.
+    row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
     salt = F.when(none_null(keys), F.pmod(row_hash, n_salts)).otherwise(row_hash)
     salted_rows = rows.join(hot_keys, list(keys), "left").select(*rows.columns, salt.alias("_salt"))
     salted_lookup = lookup.join(hot_keys, list(keys), "left").select(

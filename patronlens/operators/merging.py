@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.functions.values import none_null
-from patronlens.operators.lookups import fits_broadcast
+from patronlens.operators.lookups import MAX_BROADCAST_BYTES, fits_broadcast
 from patronlens.operators.rows import latest_per_key
 from patronlens.runtime.workspace import materialize
 
 
-def merge_updates(current: DataFrame, updates: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def merge_updates(
+    current: DataFrame,
+    updates: DataFrame,
+    key: str,
+    order: Sequence[str],
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
     """One row per key: the record of ``current`` or ``updates`` that is greatest in the ``order`` columns.
 
     Records without those columns are older than any update. The result keeps them, so that batches
@@ -26,6 +32,6 @@ def merge_updates(current: DataFrame, updates: DataFrame, key: str, order: Seque
     winners = materialize(winners)
 
     updated_keys = winners.select(key)
-    if fits_broadcast(updated_keys):
+    if fits_broadcast(updated_keys, max_broadcast_bytes):
         updated_keys = F.broadcast(updated_keys)
     return current.join(updated_keys, key, "left_anti").unionByName(winners, allowMissingColumns=True)

@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from patronlens.operators.banding import Cuts, apply_cuts, learn_cuts
 from patronlens.operators.encoding import Levels, apply_levels
-from patronlens.operators.imputation import column_means, column_modes, fill_gaps
+from patronlens.operators.imputation import column_means, fill_gaps, means_and_commonest_codes
 from patronlens.operators.outliers import OUTLIER_FACTOR, all_within_fences, learn_quartiles
 from patronlens.operators.pruning import drop_low_entropy
 from patronlens.operators.rows import drop_columns, select_columns
@@ -61,7 +61,8 @@ def prepare(df: DataFrame, spec: PreparationSpec, task: str, levels: Levels) ->
 
     raw = select_columns(df, [spec.key, *spec.banded, *spec.categories, spec.label, *spec.measures, *flags])
     coded = apply_levels(raw, {name: levels[name] for name in spec.categories})
-    fills = column_means(coded, [*to_band, *spec.measures, *flags]) | column_modes(coded, spec.categories)
+    codes = {name: levels[name].values() for name in spec.categories}
+    fills = means_and_commonest_codes(coded, [*to_band, *spec.measures, *flags], codes)
     inliers = filled_inliers(coded, fills, [*to_band, *spec.measures], spec.outlier_factor)
     if task == "classification":
         return apply_cuts(inliers, learn_cuts(inliers, to_band, spec.bands, spec.band_method))
@@ -89,7 +90,7 @@ class Recipe:
 
     @classmethod
     def learn(cls, df: DataFrame, filled: Sequence[str], banded: Sequence[str], bands: int = 3) -> "Recipe":
-        """Learn the means of the ``filled`` columns and equal-frequency cuts of the ``banded`` ones among them."""
+        """Learn the means of the ``filled`` columns and equal-frequency cuts of the ``banded`` ones."""
         return cls(column_means(df, filled), learn_cuts(df, banded, bands, "frequency"))
 
     @classmethod
@@ -97,11 +98,11 @@ class Recipe:
         """The inverse of ``table``."""
         rows = collect_bounded(table, "columns")
         cuts = {row.column_name: tuple(row.cuts) for row in rows if row.cuts is not None}
-        return cls({row.column_name: row.mean for row in rows}, cuts)
+        return cls({row.column_name: row.mean for row in rows if row.mean is not None}, cuts)
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """One row per column, with its ``mean`` and, if it is banded, its ``cuts``."""
-        rows = [(name, mean, self.cuts.get(name)) for name, mean in self.means.items()]
+        """One row per column, with its ``mean`` if it is filled and its ``cuts`` if it is banded."""
+        rows = [(name, self.means.get(name), self.cuts.get(name)) for name in {**self.means, **self.cuts}]
         return local_table(spark, rows, "column_name string, mean double, cuts array<double>")
 
     def transform(self, df: DataFrame) -> DataFrame:

@@ -139,9 +139,9 @@ def histograms(df: DataFrame, cols: Sequence[str], bins: int = 16) -> DataFrame:
     return name_slots(counts.select("slot", "bin", lower_edge, upper_edge, "n_rows"), ranges)
 
 
-def value_distribution(df: DataFrame, col: str, bins: int | None = None) -> DataFrame:
-    """The data behind a plot of one column: its frequency table, or with ``bins`` its histogram."""
-    return histograms(df, [col], bins) if bins else value_frequencies(df, [col])
+def value_distribution(df: DataFrame, *cols: str, bins: int | None = None) -> DataFrame:
+    """The data behind plots of some columns: their frequency tables, or with ``bins`` their histograms."""
+    return histograms(df, cols, bins) if bins else value_frequencies(df, cols)
 
 
 def _by_column(df: DataFrame, fields: Sequence[StructField], aggregates: Callable[[StructField], str]) -> DataFrame:

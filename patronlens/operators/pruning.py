@@ -4,9 +4,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from patronlens.functions.sql_text import present
 from patronlens.operators.profiling import column_entropy
-from patronlens.operators.rows import drop_columns, fields_of
+from patronlens.operators.rows import drop_columns
 
 CONSTANT, LOW_ENTROPY, KEPT = "constant", "low_entropy", "kept"
 
@@ -39,7 +38,5 @@ def drop_low_entropy(df: DataFrame, cols: Sequence[str], min_bits: float) -> Dat
 
 
 def drop_constant(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Drop columns with at most one distinct present value. Comparing extremes spares counting values."""
-    fields = fields_of(df, cols)
-    verdicts = df.selectExpr(*(f"min({present(field)}) <=> max({present(field)})" for field in fields)).first()
-    return drop_columns(df, [field.name for field, is_constant in zip(fields, verdicts, strict=True) if is_constant])
+    """Drop columns with at most one distinct present value."""
+    return drop_low_entropy(df, df.columns if cols is None else cols, min_bits=0)

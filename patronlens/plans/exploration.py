@@ -42,12 +42,12 @@ def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency tables behind bar charts of the categorical attributes."""
-    return profiling.value_frequencies(customers(spark, data_dir), CHARTED_ATTRIBUTES)
+    return profiling.value_distribution(customers(spark, data_dir), *CHARTED_ATTRIBUTES)
 
 
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the numeric attributes, in 16 bins of equal width."""
-    return profiling.histograms(customers(spark, data_dir), NUMERIC_ATTRIBUTES, bins=16)
+    return profiling.value_distribution(customers(spark, data_dir), *NUMERIC_ATTRIBUTES, bins=16)
 
 
 def column_entropy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from patronlens.operators.lookups import fits_broadcast, join_lookup
+from patronlens.operators.merging import merge_updates
 from patronlens.operators.order_statistics import OrderStatistics
 from patronlens.operators.quantiles import QUARTILES, RANK_ERROR, column_quantiles, even_fractions, grouped_quantiles
 from patronlens.operators.ranking import rank_within, running_totals
@@ -104,6 +105,23 @@ def test_a_lookup_too_large_to_broadcast_spreads_hot_and_null_keys(spark, many_p
     assert max(task_sizes) < 1000
 
 
+def test_identical_rows_of_a_hot_key_are_spread_too(spark, many_partitions):
+    rows, lookup = spark.range(0, 3200, numPartitions=32).selectExpr("id * 0 AS key"), spark.range(9).toDF("key")
+    joined = join_lookup(rows, lookup, ["key"], max_broadcast_bytes=0)
+    task_sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(task_sizes) == 3200 and max(task_sizes) <= 1600
+
+
+@pytest.mark.parametrize(("max_broadcast_bytes", "join"), [(0, "SortMergeJoin"), (10**6, "BroadcastHashJoin")])
+def test_updates_merge_alike_with_and_without_a_broadcast(table, many_partitions, capsys, max_broadcast_bytes, join):
+    current = table("id int, note string", [(1, "kept"), (2, "old")])
+    updates = table("id int, note string, time int", [(2, "newer", 1), (2, None, 2), (3, "new", 1)])
+    merged = merge_updates(current, updates, "id", ["time"], max_broadcast_bytes)
+    merged.explain()
+    assert join in capsys.readouterr().out
+    assert rows_of(merged) == [(1, "kept", None), (2, None, 2), (3, "new", 1)]
+
+
 def test_the_size_of_a_broadcast_is_measured_in_bytes(table):
     assert fits_broadcast(table("text string", [("x",)] * 10), max_bytes=1000)
     assert not fits_broadcast(table("text string", [("x" * 1000,)]), max_bytes=1000)
