@@ -14,7 +14,9 @@ from patronlens.plans import (
     classification,
     cleaning,
     exploration,
+    feature_studies,
     ingestion,
+    onboarding,
     preparation,
     segmentation,
     study,
@@ -50,6 +52,10 @@ JOBS = (
     segmentation.compare_segmentations,
     segmentation.report_segment_buying,
     segmentation.build_segment_hierarchy,
+    feature_studies.weigh_dropped_columns,
+    onboarding.learn_customer_models,
+    onboarding.score_raw_customers,
+    onboarding.score_new_customers,
     study.run_study,
     write_report,
     load_export_feed,

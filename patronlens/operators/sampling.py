@@ -5,6 +5,7 @@ class. ``key`` names a column that is unique and never null.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.types import IntegralType
 from patronlens.functions.draws import DRAW_RANGE, FOLDS, SEED, fold_of, is_held_out, keyed_draw
 from patronlens.operators.order_statistics import OrderStatistics
 from patronlens.operators.ranking import rank_within
-from patronlens.operators.rows import fields_of, union_all
+from patronlens.operators.rows import fields_of
 from patronlens.runtime.execution import cached
 from patronlens.runtime.small_tables import collect_bounded, local_table
 
@@ -26,8 +27,8 @@ def filter_class(df: DataFrame, label: str, *values: int) -> DataFrame:
 
 
 def union_classes(*dfs: DataFrame) -> DataFrame:
-    """Put slices of one table together again, keeping duplicates."""
-    return union_all(dfs)
+    """Put slices of one table together again, column by column in their order, keeping duplicates."""
+    return reduce(DataFrame.union, dfs)
 
 
 def class_counts(df: DataFrame, label: str, classes: Sequence[int] | None = None) -> DataFrame:
@@ -85,8 +86,20 @@ def balance_classes(
     if isinstance(fields_of(df, [key])[0].dataType, IntegralType):
         with cached(df.select(label, key)) as keys:
             return df.where(is_in_balance(keys, label, key, classes))
+    return balance_to_size(df, label, key, minority_size(df, label, classes), classes)
+
+
+def balance_to_size(df: DataFrame, label: str, key: str, size: int, classes: Sequence[int] | None = None) -> DataFrame:
+    """The ``size`` rows with the lowest keys of every class. A class with fewer rows is an error.
+
+    A class that has just that many is passed on as it is, and only the others are ranked.
+    """
     sizes = class_sizes(df, label, classes)
-    return limit_per_class(filter_class(df, label, *sizes), label, min(sizes.values(), default=0), [key])
+    if too_small := [f"{value} has {n_rows}" for value, n_rows in sizes.items() if n_rows < size]:
+        raise ValueError(f"Every class of {label} needs {size} rows, but {', '.join(too_small)}")
+    exact = filter_class(df, label, *(value for value in sizes if sizes[value] == size))
+    larger = filter_class(df, label, *(value for value in sizes if sizes[value] > size))
+    return union_classes(exact, limit_per_class(larger, label, size, [key]))
 
 
 def is_in_balance(df: DataFrame, label: str, key: str, classes: Sequence[int] | None = None) -> Column:

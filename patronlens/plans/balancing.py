@@ -9,15 +9,22 @@ from patronlens.schema import INCOME_BANDS
 from patronlens.sources.commits import publish
 from patronlens.sources.tables import read_csv, read_input, write_csv, write_tables
 
+PILOT_CLASS_SIZE = 80
 
-def export_balanced(spark: SparkSession, input_path: str, output_path: str, overwrite: bool = False) -> DataFrame:
+
+def export_balanced(
+    spark: SparkSession, input_path: str, output_path: str, overwrite: bool = False, class_size: int | None = None
+) -> DataFrame:
     """Cut the three income classes to equal size, keeping the first rows, and export the CSV ``balanced``.
 
-    An existing export is an error unless ``overwrite`` is set. It then stays current until the new one
-    is complete.
+    That is the size of the smallest class, or a ``class_size`` that every class must reach. An existing
+    export is an error unless ``overwrite`` is set. It then stays current until the new one is complete.
     """
     rows = read_input(spark, input_path, "row_id")
-    balanced = sampling.balance_classes(rows, "income", "row_id", INCOME_BANDS)
+    if class_size is None:
+        balanced = sampling.balance_classes(rows, "income", "row_id", INCOME_BANDS)
+    else:
+        balanced = sampling.balance_to_size(rows, "income", "row_id", class_size, INCOME_BANDS)
     exported = publish(spark, f"{output_path}/balanced", lambda folder: write_csv(balanced, folder), overwrite)
     return read_csv(spark, exported, balanced.schema)
 
@@ -41,6 +48,11 @@ def export_balanced_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_on_tables(export_balanced, spark, data_dir, "classification_rows")
 
 
+def sized_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A balanced table for a pilot study: the first 80 rows of each income class, which must have as many."""
+    return run_on_tables(export_balanced, spark, data_dir, "classification_rows", class_size=PILOT_CLASS_SIZE)
+
+
 def seeded_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly equal classes by a repeatable random draw, which does not favor early rows."""
     rows = classification_rows(spark, data_dir).select("row_id", "income")

@@ -12,6 +12,8 @@ FROM sizes"""
 
 BALANCED_ROWS = balanced(LABELED, "row_id")
 
+PILOT_ROWS = f"FROM {LABELED} QUALIFY row_number() OVER (PARTITION BY income ORDER BY row_id) <= 80"
+
 DRAWN_ROWS = f"""
 SELECT row_id, income, row_number() OVER (PARTITION BY income ORDER BY lot, row_id) AS draw_rank
 FROM ({balanced(f"(SELECT *, {draw('row_id', 'balance')} AS lot FROM {LABELED})", "lot, row_id")})"""

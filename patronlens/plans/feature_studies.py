@@ -1,22 +1,25 @@
 """Which customer attributes are worth keeping as features."""
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronlens.functions.values import none_null
 from patronlens.operators import feature_selection
 from patronlens.operators.classifiers import random_forest
-from patronlens.operators.clustering import kmeans_report
+from patronlens.operators.clustering import kmeans_report, run_clustering
 from patronlens.operators.encoding import normalize_dates
 from patronlens.operators.features import feature_columns, standard_scaling
 from patronlens.operators.imputation import column_means
 from patronlens.operators.preparation import filled_inliers
 from patronlens.operators.rows import union_all
 from patronlens.plans.bayes_models import with_known_income_band
-from patronlens.plans.inputs import classification_rows, customers, fit_for_bayes, labeled
+from patronlens.plans.inputs import classification_rows, customers, fit_for_bayes, labeled, run_on_tables
 from patronlens.runtime.execution import cached, cached_for_iteration, fits_at_once, map_concurrently
+from patronlens.runtime.small_tables import local_table
 from patronlens.schema import (
     CAMPAIGN_FLAGS,
     CATEGORIES,
@@ -27,6 +30,8 @@ from patronlens.schema import (
     SIGNUP_DATE_FORMATS,
     SPEND,
 )
+from patronlens.sources.files import require_unused
+from patronlens.sources.tables import read_input, write_tables
 
 FEATURE_GROUPS = {
     "none": (),
@@ -38,6 +43,37 @@ FEATURE_GROUPS = {
 }
 
 
+def weigh_dropped_columns(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Test whether segments are better separated without the campaign flags and the sign-up date.
+
+    The raw customers whose measures, flags and date are all known are standardized. They are halved by
+    ``bisecting`` and by ``mixture``: on the measures (``base``), ``with_flags`` and ``with_date``. Writes all
+    six ``assignments``, and their ``silhouettes`` with a row for each algorithm and a column for each variant.
+    """
+    require_unused(spark, output_path)
+    algorithms, features = ("bisecting", "mixture"), (*MEASURES, *CAMPAIGN_FLAGS, "signup_day")
+    variants = {"base": MEASURES, "with_flags": (*MEASURES, *CAMPAIGN_FLAGS), "with_date": (*MEASURES, "signup_day")}
+    dated = normalize_dates(read_input(spark, input_path), "dt_customer", SIGNUP_DATE_FORMATS)
+    known = dated.withColumn("signup_day", F.unix_date("dt_customer")).select("id", *features)
+
+    with cached_for_iteration(known.where(none_null(features)), "id") as rows:
+        scaled, fits = standard_scaling(rows, features).transform(rows), list(product(algorithms, variants))
+
+        def halve(fit: tuple[str, str]) -> tuple[DataFrame, float | None]:
+            algorithm, variant = fit
+            result = run_clustering(scaled.select("id", *variants[variant]), "id", algorithm, k=2)
+            columns = F.lit(algorithm), F.lit(variant), "id", "cluster", F.lit(result.silhouette).cast("double")
+            assigned = result.assigned.select(*columns).toDF("algorithm", "variant", "id", "cluster", "silhouette")
+            return assigned, result.silhouette
+
+        assignments, scores = zip(*map_concurrently(spark, halve, fits, fits_at_once(rows)), strict=True)
+        score_of = dict(zip(fits, scores, strict=True))
+        side_by_side = [(name, *(score_of[name, variant] for variant in variants)) for name in algorithms]
+        schema = ", ".join(["algorithm string", *(f"{variant} double" for variant in variants)])
+        tables = {"assignments": union_all(assignments), "silhouettes": local_table(spark, side_by_side, schema)}
+        return write_tables(output_path, tables)["assignments"]
+
+
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every two features correlate within each income band, where naive Bayes takes them as independent."""
     rows = labeled(classification_rows(spark, data_dir))
@@ -92,6 +128,11 @@ def ablate_campaign_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return _segment_variants(classification_rows(spark, data_dir).drop("income"), "row_id", variants)
 
 
+def ablate_dropped_columns_in_clusterings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's half by bisection and by a mixture, on the measures alone, with the flags and with the date."""
+    return run_on_tables(weigh_dropped_columns, spark, data_dir, "campaign_customers")
+
+
 def _ablate_groups(rows: DataFrame, estimator: Estimator | None = None) -> DataFrame:
     variants = {group: _features_without(group) for group in FEATURE_GROUPS}
     ablation = feature_selection.feature_ablation(rows, "income", "row_id", variants, estimator)

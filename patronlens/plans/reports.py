@@ -14,6 +14,7 @@ from patronlens.plans import (
     exploration,
     feature_studies,
     ingestion,
+    onboarding,
     personas,
     preparation,
     segmentation,
@@ -26,7 +27,7 @@ from patronlens.sources.tables import write_csv, write_table
 _MODULES = (
     *(ingestion, exploration, cleaning, preparation, balancing),
     *(classification, trees, bayes_models, feature_studies, evaluation),
-    *(segmentation, personas, study),
+    *(segmentation, personas, onboarding, study),
 )
 
 

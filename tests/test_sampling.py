@@ -24,6 +24,12 @@ def test_class_slices_are_put_together_with_their_duplicates(rows):
     assert values_of(sampling.union_classes(twos, twos), "id") == [5, 8, 5, 8]
 
 
+def test_classes_are_cut_to_a_stated_size_that_all_must_reach(rows):
+    assert rows_of(sampling.balance_to_size(rows, "label", "id", 2, [0, 2])) == [(0, 0), (1, 0), (5, 2), (8, 2)]
+    with pytest.raises(ValueError, match="needs 3 rows, but 2 has 2"):
+        sampling.balance_to_size(rows, "label", "id", 3, [0, 1, 2])
+
+
 def test_the_first_rows_of_each_class_are_taken_in_the_given_order(rows):
     assert rows_of(sampling.limit_per_class(rows, "label", 1, [F.desc("id")])) == [(7, 7), (8, 2), (9, 1), (10, 0)]
 

@@ -221,6 +221,21 @@ def test_segments_are_fitted_with_and_without_the_signup_date(result, data_dir):
     checked_centers(report.loc["without_date"], scaled.drop(columns="signup_day"))
 
 
+@pytest.mark.parametrize("query", [feature_studies.ablate_dropped_columns_in_clusterings])
+def test_halves_are_fitted_with_and_without_the_dropped_columns(result, data_dir, is_sample):
+    days = frame(f"SELECT id, signup_date - DATE '1970-01-01' AS day FROM ({SIGNUP_DATES})", data_dir, "id")
+    raw = frame("FROM campaign_customers", data_dir, "id")[[*MEASURES, *CAMPAIGN_FLAGS]].join(days)
+    scaled, report = standardized(raw.astype(float).dropna()), by_key(result, "algorithm", "variant", "id")
+    for variant, extra in {"base": [], "with_flags": CAMPAIGN_FLAGS, "with_date": ["day"]}.items():
+        rows = scaled[[*MEASURES, *extra]]
+        bisected, mixed = report.loc["bisecting", variant], report.loc["mixture", variant]
+        assert set(bisected.cluster) == set(mixed.cluster) == {0, 1}
+        assert checked_silhouette(bisected, rows) >= (0.2 if is_sample else 0) and checked_silhouette(mixed, rows) > -1
+        assert brute_force.share_at_nearest_mean(rows.values, bisected.cluster.values) >= 0.95
+        own_gaussians = brute_force.gaussians(rows.values, np.eye(2)[mixed.cluster])
+        assert (brute_force.memberships(rows.values, own_gaussians)[0].argmax(axis=1) == mixed.cluster).mean() >= 0.95
+
+
 @pytest.mark.parametrize("query", [segmentation.segment_centers])
 def test_published_centers_explain_much_of_the_spread(result, rows):
     report = by_key(result, "algorithm", "k", "cluster", "feature").center
