@@ -1,8 +1,10 @@
 """The batch jobs as a data team runs them: from paths to paths, with CSV input, reruns and failures."""
 
+import os
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -10,16 +12,31 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from patronlens import cli
-from patronlens.plans import balancing, classification, cleaning, ingestion, preparation, segmentation, study, trees
+from patronlens.plans import (
+    balancing,
+    classification,
+    cleaning,
+    exploration,
+    feature_studies,
+    ingestion,
+    onboarding,
+    preparation,
+    segmentation,
+    study,
+    trees,
+)
 from patronlens.plans.balancing_sql import BALANCED_ROWS
 from patronlens.plans.bayes_models_sql import INCOME_PREDICTABILITY
 from patronlens.plans.classification_sql import TUNED_BAYES_REPORT
-from patronlens.plans.exploration_sql import MISSING_VALUES
+from patronlens.plans.exploration_sql import CUSTOMER_PROFILE, MISSING_VALUES
 from patronlens.plans.ingestion_sql import LINES_WITH_STATUS, MERGED_CUSTOMERS, TYPED_EXPORT_RECORDS
 from patronlens.plans.preparation_sql import CLASSIFICATION_TABLE, PREPARED_UPDATES
 from patronlens.plans.shared_sql import COUNTABLE, LABELED
+from patronlens.schema import CATEGORIES, CUSTOMER
+from patronlens.sources.commits import VersionedTable
 from patronlens.sources.tables import read_table, write_csv
-from tests.helpers import assert_same_table, frame, rows_of, run_sql
+from tests import brute_force
+from tests.helpers import assert_same_table, by_key, frame, rows_of, run_sql
 
 
 @pytest.fixture
@@ -55,6 +72,13 @@ def halves_of(path, folder):
     return f"{folder}/first.parquet", f"{folder}/second.parquet"
 
 
+def write_export(path, ids):
+    """A made-up export with one good line for each id, and a line that is cut off on purpose."""
+    path.parent.mkdir(exist_ok=True)
+    lines = [",".join(CUSTOMER.names), *(f"{number}{',' * (len(CUSTOMER) - 1)}" for number in ids), "cut,off"]
+    path.write_text("\n".join(lines))
+
+
 def test_csv_files_are_loaded_as_they_arrive_and_never_twice(spark, odd_dir, tmp_path, out, written):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -63,8 +87,50 @@ def test_csv_files_are_loaded_as_they_arrive_and_never_twice(spark, odd_dir, tmp
         loaded = ingestion.load_exports(spark, str(inbox), out)
 
     bad = f"SELECT file_name, line_no, line, status FROM ({LINES_WITH_STATUS}) WHERE status LIKE 'bad%'"
-    assert_same_table(loaded.toArrow(), run_sql(TYPED_EXPORT_RECORDS, odd_dir))
-    assert_same_table(written("quarantine").dropna().drop("reason").toArrow(), run_sql(bad, odd_dir))
+    base_name = {"file_name": F.substring_index("file_name", f"{inbox}/", -1)}
+    assert_same_table(loaded.withColumns(base_name).toArrow(), run_sql(TYPED_EXPORT_RECORDS, odd_dir))
+    quarantined = written("quarantine").withColumns(base_name).dropna().drop("reason")
+    assert_same_table(quarantined.toArrow(), run_sql(bad, odd_dir))
+
+
+def test_files_of_one_name_in_two_folders_are_both_loaded_once(spark, tmp_path, out, written):
+    write_export(tmp_path / "jan/export 100%.csv", [1, 2, 3])
+    write_export(tmp_path / "feb/export 100%.csv", range(101, 106))
+    for month in ("jan", "feb", "jan"):
+        loaded = ingestion.load_exports(spark, f"{tmp_path}/{month}", out)
+    assert rows_of(loaded, "id") == [(number,) for number in (1, 2, 3, 101, 102, 103, 104, 105)]
+    assert written("quarantine").count() == 2
+
+
+def test_a_known_file_is_read_only_if_it_was_touched_and_refused_if_it_changed(spark, tmp_path, out, written):
+    first, inbox = tmp_path / "inbox/first.csv", f"{tmp_path}/inbox"
+    for modified_at in (1000, 2000):
+        write_export(first, [1])
+        os.utime(first, (modified_at, modified_at))
+        assert rows_of(ingestion.load_exports(spark, inbox, out), "id") == [(1,)]
+
+    # Other text under the same size and time goes unnoticed only if the file is not opened.
+    write_export(first, [7])
+    os.utime(first, (2000, 2000))
+    write_export(tmp_path / "inbox/second.csv", [2])
+    assert rows_of(ingestion.load_exports(spark, inbox, out), "id") == [(1,), (2,)]
+
+    write_export(first, [7])
+    with pytest.raises(ValueError, match="first.csv was loaded before with other text"):
+        ingestion.load_exports(spark, inbox, out)
+    assert (written("customers").count(), written("quarantine").count()) == (2, 2)
+
+
+def test_a_load_that_stopped_between_its_tables_is_completed(spark, tmp_path, out, written, monkeypatch):
+    def append_and_stop(*arguments, append=VersionedTable.append):
+        append(*arguments)
+        raise OSError("stopped")
+
+    write_export(tmp_path / "inbox/export.csv", [1, 2])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(VersionedTable, "append", append_and_stop)
+        ingestion.load_exports(spark, f"{tmp_path}/inbox", out)
+    assert (ingestion.load_exports(spark, f"{tmp_path}/inbox", out).count(), written("quarantine").count()) == (2, 1)
 
 
 def test_updates_merge_alike_in_any_order_and_more_than_once(spark, odd_dir, path_of, tmp_path, out, written):
@@ -86,6 +152,14 @@ def test_a_failed_merge_leaves_the_earlier_table(spark, path_of, tmp_path, out,
     assert_same_table(written("customers").toArrow(), before)
 
 
+def test_a_raw_csv_is_profiled_like_the_table_with_empty_texts_as_nulls(spark, odd_dir, csv_of, tmp_path, out):
+    texts = ", ".join(f"nullif({name}, '') AS {name}" for name in (*CATEGORIES, "dt_customer", "remarks"))
+    as_read = run_sql(f"SELECT * REPLACE ({texts}) FROM campaign_customers", odd_dir)
+    pq.write_table(as_read, tmp_path / "campaign_customers.parquet")
+    profile = exploration.write_profile(spark, csv_of("campaign_customers"), out)
+    assert_same_table(profile.toArrow(), run_sql(CUSTOMER_PROFILE, str(tmp_path)))
+
+
 def test_a_raw_csv_is_prepared_like_the_table_and_written_as_csv(spark, odd_dir, path_of, csv_of, out, written):
     preparation.prepare_customers(spark, csv_of("campaign_customers"), path_of("category_levels"), out)
     assert_same_table(written("prepared").toArrow(), run_sql(CLASSIFICATION_TABLE, odd_dir))
@@ -198,6 +272,38 @@ def test_classification_refuses_unfit_input(spark, csv_of, out, column, value, c
         classification.classify_income(spark, path, out, model="bayes")
 
 
+@pytest.mark.parametrize(
+    ("label", "n_classes", "n_others"), [("accepted_cmp1", 2, 0), ("children", 4, 0), ("education", 3, 1)]
+)
+def test_any_label_with_any_classes_is_classified(csv_of, out, written, label, n_classes, n_others):
+    path, classes = csv_of("classification_rows", lambda rows: rows.drop("income")), list(range(n_classes))
+    options = ["--model", "bayes", "--label", label, "--classes", *map(str, classes)]
+    cli.main(["classify-income", "--input", path, "--output", out, *options])
+    assert rows_of(written("class_metrics"), "label") == [(value,) for value in classes]
+    assert rows_of(written("class_balance"), "label", "n_unlabeled") == [(value, n_others) for value in classes]
+
+
+def test_fits_do_not_depend_on_how_the_table_is_stored(spark, path_of, tmp_path):
+    spark.read.parquet(path_of("clustering_rows")).repartition(13).write.parquet(f"{tmp_path}/many")
+
+    def fitted(path, folder):
+        trees.train_forest(spark, path, f"{folder}/forest", num_trees=3)
+        scored = trees.score_customers(spark, path, f"{folder}/forest/model", f"{folder}/forest")
+        assigned = segmentation.segment_customers(spark, path, f"{folder}/segments", k=6)
+        return rows_of(scored), rows_of(assigned, "row_id", "cluster")
+
+    assert fitted(path_of("clustering_rows"), f"{tmp_path}/a") == fitted(f"{tmp_path}/many", f"{tmp_path}/b")
+
+
+def test_saved_models_score_raw_records_without_refitting(spark, path_of, out, tmp_path, written, monkeypatch):
+    customers, updates = path_of("campaign_customers"), path_of("customer_updates")
+    cli.main(["learn-customer-models", "--input", customers, "--output", out])
+    monkeypatch.delattr(onboarding.CustomerModels, "learn")
+    cli.main(["score-new-customers", "--input", updates, "--customers", customers, "--output", out])
+    everyone = onboarding.score_raw_customers(spark, updates, f"{out}/model", f"{tmp_path}/all")
+    assert set() < set(rows_of(written("scored").drop("update_id"))) < set(rows_of(everyone))
+
+
 def test_a_raw_csv_is_reported_on_in_one_run(odd_dir, csv_of, out, written, capsys):
     cli.main(["report-income-predictability", "--input", csv_of("campaign_customers"), "--output", out])
     n_tested = frame(INCOME_PREDICTABILITY, odd_dir).support.sum()
@@ -219,6 +325,58 @@ def test_a_mixture_of_a_csv_writes_its_components(spark, csv_of, out, written):
     assert written("components").count() == 2 * 17 * 17
 
 
+def test_a_seed_for_a_mixture_is_refused_before_the_input_is_read(out):
+    with pytest.raises(ValueError, match="takes no seed"):
+        cli.main(["segment-customers", "--input", "nowhere", "--output", out, "--model", "mixture", "--seed", "1"])
+
+
+def test_compared_classifiers_write_their_curves_and_their_metrics_side_by_side(spark, path_of, out, written):
+    classification.compare_income_classifiers(spark, path_of("classification_rows"), out)
+    predictions, points = written("predictions").toPandas(), written("roc_points").toPandas()
+    accuracies = (predictions.prediction == predictions.label).groupby(predictions.model_name).mean()
+    assert dict(rows_of(written("overall_metrics"), "model_name", "accuracy")) == pytest.approx(accuracies.to_dict())
+    assert len(points.groupby(["model_name", "band"])) == 9
+    for (model, band), curve in points.groupby(["model_name", "band"]):
+        own = predictions[predictions.model_name == model]
+        scores, is_positive = np.stack(own.probability)[:, band], own.label.values == band
+        chosen = scores >= curve.threshold.values[:, None]
+        assert set(curve.threshold) == set(scores)
+        assert curve.tpr.values == pytest.approx(chosen[:, is_positive].mean(axis=1))
+        assert curve.fpr.values == pytest.approx(chosen[:, ~is_positive].mean(axis=1))
+
+
+def test_compared_segmentations_write_the_assignments_that_they_rank(spark, odd_dir, path_of, out, written):
+    rows = frame("FROM clustering_rows", odd_dir, "row_id").astype(float)
+    for summary in segmentation.compare_segmentations(spark, path_of("clustering_rows"), out).collect():
+        clusters = by_key(written(f"{summary.algorithm}/assignments").toArrow(), "row_id").cluster
+        assert clusters.index.equals(rows.index) and summary.smallest_cluster == clusters.value_counts().min()
+        assert summary.silhouette == pytest.approx(brute_force.silhouettes(rows.values, clusters.values).mean())
+
+
+def test_published_centers_are_those_that_the_jobs_write(spark, odd_dir, path_of, out, written):
+    published = segmentation.segment_centers(spark, odd_dir)
+    for algorithm, k, seed in segmentation.CENTER_FITS:
+        segmentation.segment_customers(spark, path_of("clustering_rows"), f"{out}/{algorithm}{k}", algorithm, k, seed)
+        own = published.where(f"algorithm = '{algorithm}' AND k = {k}").drop("algorithm", "k")
+        assert_same_table(own.toArrow(), written(f"{algorithm}{k}/centers").toArrow())
+
+
+def test_the_groups_of_a_hierarchy_have_the_size_and_mean_of_their_rows(spark, odd_dir, path_of, out, written):
+    levels = by_key(segmentation.build_segment_hierarchy(spark, path_of("clustering_rows"), out, 2).toArrow(), "row_id")
+    rows = frame("FROM clustering_rows", odd_dir, "row_id").sort_index(axis=1)
+    groups = by_key(written("groups").toArrow(), "level", "group", "feature")
+    for level in (1, 2):
+        members = rows.groupby(levels[f"level_{level}"])
+        assert groups.center[level].unstack().values == pytest.approx(members.mean().values)
+        assert groups.n_rows[level].groupby("group").max().to_dict() == members.size().to_dict()
+
+
+def test_the_silhouettes_of_all_variants_are_written_side_by_side(spark, path_of, out, written):
+    assigned = feature_studies.weigh_dropped_columns(spark, path_of("campaign_customers"), out)
+    side_by_side = written("silhouettes").unpivot("algorithm", None, "variant", "silhouette")
+    assert rows_of(side_by_side) == rows_of(assigned.drop("id", "cluster").distinct())
+
+
 def test_buying_means_are_those_of_the_written_assignments(spark, path_of, out, written):
     segmentation.report_segment_buying(spark, path_of("clustering_rows"), out)
     assigned = spark.read.parquet(path_of("clustering_rows")).join(written("assignments"), "row_id")
