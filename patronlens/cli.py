@@ -28,6 +28,8 @@ from patronlens.streaming import income, monitoring, segments
 from patronlens.streaming.feeds import Pace
 from patronlens.streaming.ingestion import load_export_feed
 
+Job = Callable[..., DataFrame]
+
 JOBS = (
     ingestion.load_exports,
     ingestion.apply_updates,
@@ -69,9 +71,9 @@ JOBS = (
 )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Job] = JOBS, program: str = "patronlens") -> None:
     """Run the job that the arguments name, and show the first rows of its main table."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs, program).parse_args(arguments))
     job, n_shown = options.pop("job"), options.pop("show")
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     if "pace" in inspect.signature(job).parameters:
@@ -81,11 +83,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         main_table.show(n_shown)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Job], program: str) -> argparse.ArgumentParser:
     """The parser of all subcommands. A job's docstring is its help."""
-    parser = argparse.ArgumentParser(prog="patronlens", description="Profile, classify and segment customers.")
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on Spark.")
     subcommands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job).replace("``", "")
         subcommand = subcommands.add_parser(
             job.__name__.replace("_", "-"),
