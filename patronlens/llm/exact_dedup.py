@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from patronlens.llm.frames import salted_join, stored
+from patronlens.runtime.session import default_settings
 from patronlens.runtime.workspace import new_run_folder
 from patronlens.sources.commits import VersionedTable
 from patronlens.sources.tables import write_table
@@ -20,6 +21,8 @@ _DOCUMENT = StructType().add("doc_id", LongType()).add("text", StringType())
 _LEDGER = "doc_id bigint, locator struct<file: string, row: bigint>, digest binary, variant binary, anchor_id bigint"
 # The bitmap that screens rows before a fetch has at most this many 64-bit words, which bounds its broadcast.
 _SCREEN_WORDS = 2**20
+# An executor then holds on its disk only the state partitions that it is working on, and not all that it ever had.
+_CLOSE_IDLE_STATE = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 
 def sha256(content: Column) -> Column:
@@ -50,7 +53,8 @@ class CopyIndex:
         sighting = F.struct(F.current_timestamp().alias("batch_time"), "doc_id", "locator")
         anchors = arrivals.withColumn("anchor", sighting).groupBy("digest").agg(F.min("anchor").alias("anchor"))
         writer = arrivals.unionByName(anchors, allowMissingColumns=True).writeStream.outputMode("update")
-        run_stream(self._spark, writer.foreachBatch(self._record), self._state_path, pace)
+        with default_settings(self._spark, {} if pace.interval else _CLOSE_IDLE_STATE):
+            run_stream(self._spark, writer.foreachBatch(self._record), self._state_path, pace)
         return self
 
     def verdicts(self) -> DataFrame:
