@@ -9,8 +9,6 @@ import numpy as np
 # Fewer than one random string in 500 deviates further than this.
 MAX_DEVIATION = 24.0
 
-_MIN_EXPECTED_PER_CELL = 3
-
 
 @dataclass(frozen=True)
 class Encoding:
@@ -24,8 +22,13 @@ class Encoding:
         """The places in the alphabet of those characters that it has. An alphabet of one case folds the other."""
         raw = text.encode().lower() if self.alphabet.islower() else text.encode()
         known = self.alphabet.encode()
-        places = raw.translate(bytes.maketrans(known, bytes(range(len(known)))), bytes(range(256)).translate(None, known))
-        return np.frombuffer(places, np.uint8)
+        others = bytes(range(256)).translate(None, known)
+        return np.frombuffer(raw.translate(bytes.maketrans(known, bytes(range(len(known)))), others), np.uint8)
+
+    def classes(self) -> np.ndarray:
+        """For each symbol, the number of its class: vowels and consonants of either case, and all others."""
+        kinds = [sign.isalpha() + 2 * sign.isupper() + 4 * (sign.lower() in "aeiou") for sign in self.alphabet]
+        return np.unique(kinds, return_inverse=True)[1]
 
     def spell(self, prose: str) -> np.ndarray:
         """Prose as harmless strings in this alphabet hold it: as its bytes in hex, else run together like a name."""
@@ -54,20 +57,19 @@ def infer_encoding(token: str) -> Encoding | None:
     return None
 
 
-def deviations(symbols: np.ndarray, alphabet_size: int) -> np.ndarray:
-    """For each row of symbols, the sum of the squared standard scores of the three tests; about 3 if it is random."""
-    symbols = symbols.astype(np.int64)
-    return sum(test(symbols, alphabet_size) ** 2 for test in (uniformity_score, runs_score, serial_score))
+def deviations(symbols: np.ndarray, encoding: Encoding) -> np.ndarray:
+    """For each row of symbols, the sum of the squared standard scores of all tests; about 4 if it is random.
 
+    Uniformity is tested by symbol and by class of symbols, since a short string fills few of the symbols' cells.
+    """
+    symbols, size = symbols.astype(np.int64), len(encoding.alphabet)
+    uniformity = (uniformity_score(symbols, cell_of) for cell_of in (np.arange(size), encoding.classes()))
+    return sum(score**2 for score in (*uniformity, runs_score(symbols, size), serial_score(symbols, size)))
 
-def uniformity_score(symbols: np.ndarray, alphabet_size: int) -> np.ndarray:
-    """Pearson's chi-squared of the symbol counts, as a standard score by the Wilson-Hilferty transformation.
 
-    For a short string, neighboring symbols are pooled until every cell expects a few.
-    """
-    n_rows, length = symbols.shape
-    n_cells = min(max(length // _MIN_EXPECTED_PER_CELL, 2), alphabet_size)
-    cell_of = np.arange(alphabet_size) * n_cells // alphabet_size
+def uniformity_score(symbols: np.ndarray, cell_of: np.ndarray) -> np.ndarray:
+    """Pearson's chi-squared of the counts by cell, as a standard score by the Wilson-Hilferty transformation."""
+    (n_rows, length), n_cells, alphabet_size = symbols.shape, cell_of.max() + 1, len(cell_of)
     expected = np.bincount(cell_of) * length / alphabet_size
     cells = cell_of[symbols] + n_cells * np.arange(n_rows)[:, None]
     counts = np.bincount(cells.ravel(), minlength=n_rows * n_cells).reshape(n_rows, n_cells)

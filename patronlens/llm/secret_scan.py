@@ -133,5 +133,5 @@ def _decoys(match: re.Match, encoding: Encoding) -> np.ndarray:
 
 
 def _grades(symbols: np.ndarray, encoding: Encoding) -> list[int]:
-    scaled = deviations(symbols, len(encoding.alphabet)) * _N_GRADES / MAX_DEVIATION
+    scaled = deviations(symbols, encoding) * _N_GRADES / MAX_DEVIATION
     return np.minimum(scaled, _N_GRADES).astype(int).tolist()
