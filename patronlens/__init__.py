@@ -7,7 +7,8 @@ The packages build on each other in this order:
 * ``operators``: DataFrame transformations and models that know nothing of particular tables;
 * ``sources``: reading and writing tables;
 * ``plans`` and ``streaming``: the batch and streaming jobs over the customer tables;
-* ``cli``: the command line.
+* ``cli``: the command line;
+* ``llm``: optional operators that prepare a text corpus for training language models.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
