@@ -14,6 +14,7 @@ from pyspark.sql.types import NumericType
 from patronlens.llm.arrays import Words, bytes_of, lists_of, offsets_of, run_numbers, run_sums, structs_of
 from patronlens.llm.factorization import FactorizationMachine, SparseRows, fit_machine
 from patronlens.llm.frames import doc_id, doc_text, in_slabs
+from patronlens.llm.samples import bounded_sample
 
 MAX_TRAINING_ROWS = 10_000
 HASHED_SLOTS = 2**16
@@ -55,8 +56,9 @@ def train_quality_model(
     Other labels and null ids are passed over. A document with several labels learns their mean, and one with
     several rows counts once. Without any labeled document, every score is 0.5.
     """
-    usable = labels.where(F.col("quality").isin(0, 1)).groupBy(doc_id()).agg(F.avg("quality").alias("label"))
-    drawn = usable.dropna().orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_rows)
+    usable = labels.where(F.col("quality").isin(0, 1)).select(doc_id(), "quality").dropna()
+    drawn = bounded_sample(usable, max_rows, F.xxhash64(F.lit(seed), "doc_id"))
+    drawn = drawn.groupBy("doc_id").agg(F.avg("quality").alias("label"))
     inputs = docs.select(doc_id(), "text", _metadata_slots(docs, metadata)).join(F.broadcast(drawn), "doc_id")
     features = in_slabs(_features_for_spark, _FEATURES, doc_text(), F.col("metadata")).alias("features")
     by_document = inputs.select("doc_id", "label", features).groupBy("doc_id", "label")
