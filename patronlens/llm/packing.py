@@ -1,11 +1,12 @@
 """Packing documents into training sequences that are full and cost about equally much to train on."""
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,19 +52,14 @@ def pack_documents(
     A null or empty text is a piece that holds the end id alone. Every row is a document of its own, also one
     that repeats another or has a null id. Of pieces that cost the same, the lower ``doc_id`` is placed first.
     """
-    texts = docs.select(doc_id(), doc_text())
-    n_pools = share_count(docs, pool_bytes)
+    encoder, n_pools = TextEncoder.from_file(tokenizer), share_count(docs, pool_bytes)
 
     def pack_pool(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_id = key[0].as_py()
+        unused_ids = range(key[0].as_py(), 2**63, n_pools)
         for pool in _gather(batches, 2 * pool_bytes):
-            sequence_ids = range(next_id, 2**63, n_pools)
-            for pieces in _pack(pool, encoder, shape, sequence_ids):
-                next_id = max(next_id, int(pieces["sequence_id"].to_numpy().max()) + n_pools)
-                yield pieces
+            unused_ids = yield from _pack(pool, encoder, shape, unused_ids)
 
-    encoder = TextEncoder.from_file(tokenizer)
-    pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_pools)))
+    pooled = docs.select(doc_id(), doc_text()).withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_pools)))
     return pooled.groupBy("pool").applyInArrow(pack_pool, _PIECES)
 
 
@@ -116,39 +112,40 @@ def balance_pieces(doc_tokens: np.ndarray, shape: SequenceShape) -> np.ndarray:
         heapq.heappush(too_full, (used + length, cost + shape.cost(length), sequence))
         if length < wanted:
             heapq.heappush(pending, (length - wanted, document, start + length))
-    return np.array(sorted(placed), np.int64).reshape(-1, 5)
+    return np.array(placed, np.int64).reshape(-1, 5)
 
 
-def _gather(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The rows in order of their ids. Only a pool that one repeated row has overfilled comes in several parts."""
+def _gather(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Table]:
+    """The rows of a pool. Only one that a repeated row has overfilled comes in several parts."""
     held = []
-
-    def release() -> pa.RecordBatch:
-        rows = pa.concat_batches(held)
-        held.clear()
-        return rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-
     for batch in batches:
         if sum(rows.nbytes for rows in held) >= max_bytes:
-            yield release()
+            yield pa.Table.from_batches(held)
+            held = []
         held.append(batch)
-    del batch
-    yield release()
-
-
-def _pack(pool: pa.RecordBatch, encoder: TextEncoder, shape: SequenceShape, ids: range) -> Iterator[pa.RecordBatch]:
-    """The pieces of a pool, a few documents at a time, with its sequences numbered from ``ids``."""
-    encoded = encoder.encode(pool["text"]).chunks
-    doc_tokens = np.concatenate([np.diff(chunk.offsets) for chunk in encoded], dtype=np.int64) + 1
-    pieces = balance_pieces(doc_tokens, shape)
-    chunk_ends = np.searchsorted(pieces[:, 0], np.cumsum(list(map(len, encoded))))
-    for chunk, own in zip(encoded, np.split(pieces, chunk_ends)):
-        document, start, length, sequence, offset = own.T
-        tokens = np.insert(chunk.values.to_numpy(), chunk.offsets.to_numpy()[1:], shape.end_id).astype(ID_TYPE)
+    yield pa.Table.from_batches(held)
+
+
+def _pack(
+    pool: pa.Table, encoder: TextEncoder, shape: SequenceShape, ids: range
+) -> Generator[pa.RecordBatch, None, range]:
+    """The pieces of a pool, a few documents at a time. Sequences are numbered from ``ids``; the rest is returned."""
+    encoded = encoder.encode(pool["text"].chunks)
+    slab_tokens = [slab.lengths() + 1 for slab in encoded]
+    doc_tokens = np.concatenate(slab_tokens)
+    by_id = pc.sort_indices(pool, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
+    pieces = balance_pieces(doc_tokens[by_id], shape)
+    pieces[:, 0] = by_id[pieces[:, 0]]
+    pieces = pieces[np.lexsort([pieces[:, 1], pieces[:, 0]])]
+
+    slab_ends = np.searchsorted(pieces[:, 0], np.cumsum(list(map(len, slab_tokens))))
+    for slab, own in zip(encoded, np.split(pieces, slab_ends)):
+        (document, start, length, sequence, offset), texts = own.T, slab.ids()
+        tokens = np.insert(texts.values.to_numpy(), texts.offsets.to_numpy()[1:], shape.end_id).astype(ID_TYPE)
         packed = strings_of(tokens, offsets_of(length) * ID_TYPE.itemsize).cast(pa.binary())
         yield pa.record_batch(
             {
-                "doc_id": pool["doc_id"].take(document),
+                "doc_id": pool["doc_id"].take(document).combine_chunks(),
                 "start": start,
                 "length": length,
                 "doc_tokens": doc_tokens[document],
@@ -158,3 +155,4 @@ def _pack(pool: pa.RecordBatch, encoder: TextEncoder, shape: SequenceShape, ids:
                 "ids": packed,
             }
         )
+    return ids[int(pieces[:, 3].max()) + 1 :]

@@ -2,8 +2,8 @@
 
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,7 +93,7 @@ def count_tokens(docs: DataFrame, tokenizer: str = BYTE_BPE) -> DataFrame:
 
 
 def _count(encoder: TextEncoder, texts: pa.Array) -> pa.Array:
-    return pc.list_value_length(encoder.encode(texts)).combine_chunks().cast(pa.int64())
+    return pa.array(np.concatenate([slab.lengths() for slab in encoder.encode([texts])]))
 
 
 def _net(entries: DataFrame, keys: list[str]) -> DataFrame:

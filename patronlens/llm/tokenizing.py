@@ -3,16 +3,18 @@
 import hashlib
 import json
 import os
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from patronlens.llm.arrays import SPACE, bytes_of, concatenated, lists_of, offsets_of, slabs, strings_of
+from patronlens.llm.arrays import SPACE, bytes_of, concatenated, lists_of, offsets_of, run_sums, slabs, strings_of
 
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
@@ -28,6 +30,23 @@ def tokenizer_file(name: str) -> Path:
     return Path(os.environ.get("TOKENIZER_DIR", ""), name)
 
 
+class EncodedSlab(NamedTuple):
+    """Some texts as runs of ``places`` in ``word_ids``. That is far smaller than their ids until these are needed."""
+
+    word_ids: pa.ListArray
+    places: np.ndarray
+    offsets: np.ndarray
+
+    def lengths(self) -> np.ndarray:
+        """The number of ids of each text."""
+        bounds = self.word_ids.offsets.to_numpy()
+        return run_sums(bounds[1:][self.places] - bounds[self.places], self.offsets)
+
+    def ids(self) -> pa.ListArray:
+        """The ids of each text."""
+        return concatenated(*self)
+
+
 @dataclass
 class TextEncoder:
     """A tokenizer that travels to tasks as its JSON ``definition``. It adds, pads and truncates nothing.
@@ -48,33 +67,34 @@ class TextEncoder:
         version = f"{path.stem}@{hashlib.sha256(definition.encode()).hexdigest()[:12]}"
         return cls(definition, version, _is_plain_byte_level(json.loads(definition)))
 
-    def encode(self, texts: pa.Array) -> pa.ChunkedArray:
-        """The ids of each text. The more texts are given at once, the more of their words are shared."""
+    def encode(self, batches: Iterable[pa.Array]) -> list[EncodedSlab]:
+        """All texts in order, a few to a slab. The more are given at once, the more of their words are shared."""
+        part_bytes = _SLAB_BYTES if self.by_word else _CALL_BYTES
+        parts = [texts[rows] for texts in batches for rows in slabs(texts, part_bytes)]
         if not self.by_word:
-            return self._encode_whole(texts)
-        split = [_split_words(texts[rows]) for rows in slabs(texts, _SLAB_BYTES)]
-        words = pa.chunked_array([words for words, _ in split], pa.large_string()).dictionary_encode().combine_chunks()
-        word_ids = self._encode_words(words.dictionary)
-        places = np.split(words.indices.to_numpy(), np.cumsum([offsets[-1] for _, offsets in split], dtype=np.int64))
-        ids = [concatenated(word_ids, own, offsets) for own, (_, offsets) in zip(places, split)]
-        return pa.chunked_array(ids, word_ids.type)
+            return [EncodedSlab(self._call(part), np.arange(len(part)), np.arange(len(part) + 1)) for part in parts]
+        split = list(map(_split_words, parts))
+        words = pa.chunked_array([words for words, _ in split], pa.string()).dictionary_encode()
+        text_offsets = [offsets for _, offsets in split]
+        del split
+        words = words.combine_chunks()
+        word_ids = [self._encode_words(words.dictionary[rows]) for rows in slabs(words.dictionary, _CALL_BYTES)]
+        word_ids = pa.chunked_array(word_ids, pa.list_(pa.int32())).combine_chunks()
+        places = np.split(words.indices.to_numpy(), offsets_of([offsets[-1] for offsets in text_offsets])[1:])
+        return [EncodedSlab(word_ids, own, offsets) for own, offsets in zip(places, text_offsets)]
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode runs of words as one text, which halves the time, and part the ids by their lengths in bytes."""
         data, offsets = bytes_of(words)
         starts_text = ~_safe_cuts(data)[offsets[:-1]]
         starts_text[::_WORDS_PER_RUN] = True
-        runs = strings_of(data, np.append(offsets[:-1][starts_text], len(data)))
-        ids = self._encode_whole(runs).combine_chunks().values.to_numpy()
+        ids = self._call(strings_of(data, np.append(offsets[:-1][starts_text], len(data)))).values.to_numpy()
         return lists_of(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
-    def _encode_whole(self, texts: pa.Array) -> pa.ChunkedArray:
-        parts = []
-        for rows in slabs(texts, _CALL_BYTES):
-            encodings = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
-            ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
-            parts.append(lists_of(ids, offsets_of(list(map(len, encodings)))))
-        return pa.chunked_array(parts, pa.list_(pa.int32()))
+    def _call(self, texts: pa.Array) -> pa.ListArray:
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        return lists_of(ids, offsets_of(list(map(len, encodings))))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -112,7 +132,7 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cuts = np.append(_safe_cuts(data), True)
     cuts[text_offsets] = True
     offsets = np.flatnonzero(cuts)
-    return strings_of(data, offsets), np.searchsorted(offsets, text_offsets)
+    return strings_of(data, offsets).cast(pa.string()), np.searchsorted(offsets, text_offsets)
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
