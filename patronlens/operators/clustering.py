@@ -29,10 +29,11 @@ class Bisection:
     fitted: BisectingKMeansModel
     cluster_of_leaf: Sequence[int]
     centers: Centers
+    shift: float = 0.0
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``cluster``, the leaf that the row ends in."""
-        leaves = self.fitted.transform(df.select("*", feature_vector(self.centers.features)))
+        leaves = self.fitted.transform(df.select("*", feature_vector(self.centers.features, self.shift)))
         cluster = F.lit(self.cluster_of_leaf)[F.col("prediction")]
         return leaves.withColumn("cluster", cluster).drop(FEATURE_VECTOR, "prediction")
 
@@ -62,10 +63,17 @@ def kmeans(df: DataFrame, features: Sequence[str], k: int = 3, seed: int = 123)
 
 
 def bisecting_kmeans(df: DataFrame, features: Sequence[str], k: int = 2, seed: int = 1) -> Bisection:
-    """Split the rows in two, then the larger sides again, until there are ``k`` or none can be split."""
-    fitted = BisectingKMeans(k=k, seed=seed).fit(df.select(feature_vector(features)))
-    centers, cluster_of_leaf = _numbered(features, fitted.clusterCenters())
-    return Bisection(fitted, cluster_of_leaf, centers)
+    """Split the rows in two, then the larger sides again, until there are ``k`` or none can be split.
+
+    MLlib starts a split by nudging the mean in proportion to its length, which does nothing at the origin,
+    where standardized rows have theirs. So rows that it cannot split are moved off it and tried again.
+    """
+    for shift in (0.0, 1.0):
+        fitted = BisectingKMeans(k=k, seed=seed).fit(df.select(feature_vector(features, shift)))
+        if len(fitted.clusterCenters()) > 1:
+            break
+    centers, cluster_of_leaf = _numbered(features, [point - shift for point in fitted.clusterCenters()])
+    return Bisection(fitted, cluster_of_leaf, centers, shift)
 
 
 ALGORITHMS = {"kmeans": kmeans, "bisecting": bisecting_kmeans, "mixture": gaussian_mixture}

@@ -35,9 +35,10 @@ def require_numeric(df: DataFrame, features: Sequence[str]) -> None:
         raise ValueError(f"Features hold null or non-finite values: {', '.join(incomplete)}")
 
 
-def feature_vector(features: Sequence[str]) -> Column:
+def feature_vector(features: Sequence[str], shift: float = 0.0) -> Column:
     """The vector that MLlib's models read, unscaled. It is built in a third of ``VectorAssembler``'s time."""
-    values = F.expr(array_of(f"double({identifier(name)})" for name in features))
+    added = f" + {number(shift)}" if shift else ""
+    values = F.expr(array_of(f"double({identifier(name)}){added}" for name in features))
     return array_to_vector(values).alias(FEATURE_VECTOR, metadata={"ml_attr": {"num_attrs": len(features)}})
 
 

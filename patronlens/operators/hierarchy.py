@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.functions.vectors import dot_product
-from patronlens.operators.clustering import bisecting_kmeans, kmeans
+from patronlens.operators.clustering import bisecting_kmeans
 from patronlens.operators.moments import group_shapes
 from patronlens.runtime.execution import fits_at_once, map_concurrently
 from patronlens.runtime.small_tables import local_table
@@ -41,10 +41,7 @@ def _split_groups(df: DataFrame, features: Sequence[str], level: int, groups: Se
     parent, n_parents = f"level_{level - 1}", 2 ** (level - 1)
 
     def halves(group: int) -> list[np.ndarray]:
-        members = df.where(F.col(parent) == group)
-        centers = bisecting_kmeans(members, features, 2, seed).centers
-        # Bisection starts by nudging the mean in proportion to its length, which fails at the origin.
-        return list((centers if len(centers.points) == 2 else kmeans(members, features, 2, seed)).points.values())
+        return list(bisecting_kmeans(df.where(F.col(parent) == group), features, 2, seed).centers.points.values())
 
     children = [F.lit(2 * group) for group in range(n_parents)]
     fits = map_concurrently(df.sparkSession, halves, groups, fits_at_once(df))

@@ -116,3 +116,9 @@ def test_every_stage_of_a_mixture_gets_all_its_updates_and_running_out_is_report
     with pytest.warns(RuntimeWarning, match="did not converge in 6"):
         gaussian_mixture(two_blobs, ["x", "y"], k=4, max_iterations=6)
     assert sizes == [2] * 6 + [3] * 6 + [4] * 6
+
+
+def test_rows_around_the_origin_are_bisected(two_blobs):
+    result = run_clustering(two_blobs.selectExpr("key", "x - 5 AS x", "y - 5 AS y"), "key", "bisecting")
+    assert rows_of(result.assigned, "key", "cluster") == [(key, key // 4) for key in range(8)]
+    assert [list(point) for point in result.model.centers.points.values()] == [[-5, -5], [5, 5]]
