@@ -7,7 +7,7 @@ broadcast here has one row per column.
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StringType, StructField
 
@@ -47,17 +47,35 @@ def profile_table(df: DataFrame, cols: Sequence[str] | None = None, identifiers:
     """Per column: ``n_rows``, ``n_present`` and the exact ``n_distinct``.
 
     Numeric columns other than ``identifiers`` also get ``min_value``, ``max_value``, ``mean`` and
-    ``stddev``.
+    ``stddev``. These follow from the counts of the values, so they cost no further scan.
     """
     fields = fields_of(df, cols)
-    counts = _value_counts(df, fields).groupBy("column_name").agg(
+    measured = [f.name for f in fields if isinstance(f.dataType, NumericType) and f.name not in identifiers]
+    number = F.when(F.col("column_name").isin(measured), F.col("value").cast("double"))
+    # Values that are equally common weigh the same, so Spark's stable variance serves for each such group.
+    equally_common = _value_counts(df, fields).groupBy("column_name", "n_present").agg(
         F.sum("n_rows").alias("n_rows"),
-        F.sum("n_present").alias("n_present"),
+        F.sum("n_present").alias("weight"),
         F.count("n_present").alias("n_distinct"),
+        F.min(number).alias("low"),
+        F.max(number).alias("high"),
+        F.avg(number).alias("own_mean"),
+        F.var_pop(number).alias("own_variance"),
     )
-    measured = [f.name for f in fields if isinstance(f.dataType, NumericType) and f.name not in identifiers]
-    summary = numeric_summary(df, measured).drop("n_rows", "n_missing")
-    return _for_every_column(counts, fields).fillna(0).join(F.broadcast(summary), "column_name", "left")
+    weight, column = F.col("weight"), Window.partitionBy("column_name")
+    shares = equally_common.withColumn("share", weight / F.sum(weight).over(column))
+    groups = shares.withColumn("mean", F.sum(F.col("share") * F.col("own_mean")).over(column))
+    squares = weight * (F.col("own_variance") + (F.col("own_mean") - F.col("mean")) ** 2)
+    profile = groups.groupBy("column_name").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum(weight).alias("n_present"),
+        F.sum("n_distinct").alias("n_distinct"),
+        F.min("low").alias("min_value"),
+        F.max("high").alias("max_value"),
+        F.max("mean").alias("mean"),
+        F.sqrt(F.try_divide(F.sum(squares), F.sum(weight) - 1)).alias("stddev"),
+    )
+    return _for_every_column(profile, fields).fillna(0, ["n_rows", "n_present", "n_distinct"])
 
 
 def approximate_profile(df: DataFrame, quantile_cols: Sequence[str]) -> DataFrame:
