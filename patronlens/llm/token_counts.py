@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from patronlens.llm.frames import doc_id, doc_text, in_slabs
 from patronlens.llm.tokenizing import BYTE_BPE, TextEncoder
+from patronlens.operators.lookups import join_lookup
 from patronlens.runtime.small_tables import local_table
 from patronlens.sources.commits import VersionedTable
 
@@ -16,7 +17,6 @@ DIMENSIONS = ["source", "lang", "tokenizer_version"]
 MEASURES = ["n_docs", "n_tokens"]
 
 _TOTALS = "source string, lang string, tokenizer_version string, n_docs bigint, n_tokens bigint"
-_JOURNAL = f"doc_id bigint, {_TOTALS}, batch bigint"
 _DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 _SLAB_BYTES = 32 * 2**20
 
@@ -54,7 +54,11 @@ class TokenLedger:
             raise ValueError(f"Batch {batch} cannot follow batch {begun[-1]}, which is later or unfinished")
         if batch not in begun:
             nothing = local_table(self._spark, [], _DOCUMENTS)
-            entries = self._entries(upserts or nothing, deletes or nothing, tokenizer)
+            upserts, deletes = (nothing if rows is None else rows for rows in (upserts, deletes))
+            entries = _additions(upserts, tokenizer)
+            if begun:
+                changed = upserts.select(doc_id()).union(deletes.select(doc_id()))
+                entries = _net(entries.unionByName(self._retractions(changed)), ["doc_id", *DIMENSIONS])
             self._journal.append(entries.withColumn("batch", F.lit(batch).cast("bigint")), batch)
         changes = self._journal.read().where(F.col("batch") == batch).select(*DIMENSIONS, *MEASURES)
         self._totals.replace(_net(self.totals().unionByName(changes), DIMENSIONS), batch)
@@ -67,22 +71,10 @@ class TokenLedger:
         """
         return self._totals.read(if_empty=_TOTALS, before=None if after is None else after + 1)
 
-    def _entries(self, upserts: DataFrame, deletes: DataFrame, tokenizer: str) -> DataFrame:
-        counted = count_tokens(upserts, tokenizer).select(
-            doc_id(), "n_tokens", *(F.col(name).cast("string") for name in DIMENSIONS)
-        )
-        entry, unnamed = F.struct("n_tokens", *DIMENSIONS), F.col("doc_id").isNull()
-        n_docs = F.when(unnamed, F.col("n_rows")).otherwise(1)
-        added = (
-            counted.groupBy("doc_id", F.when(unnamed, entry))
-            .agg(F.max(entry).alias("entry"), F.count("*").alias("n_rows"))
-            .select("doc_id", "entry.*", n_docs.alias("n_docs"))
-            .withColumn("n_tokens", F.col("n_tokens") * F.col("n_docs"))
-        )
-        changed = upserts.select(doc_id()).union(deletes.select(doc_id())).distinct()
-        standing = self._journal.read(if_empty=_JOURNAL).join(changed, "doc_id", "left_semi").drop("batch")
-        taken_back = standing.withColumns({name: -F.col(name) for name in MEASURES})
-        return _net(added.unionByName(taken_back), ["doc_id", *DIMENSIONS])
+    def _retractions(self, changed: DataFrame) -> DataFrame:
+        """The opposite of all entries so far for these ids. For a small batch the journal is not shuffled."""
+        standing = join_lookup(self._journal.read().drop("batch"), changed.distinct(), ["doc_id"])
+        return standing.withColumns({name: -F.col(name) for name in MEASURES})
 
 
 def count_tokens(docs: DataFrame, tokenizer: str = BYTE_BPE) -> DataFrame:
@@ -92,6 +84,19 @@ def count_tokens(docs: DataFrame, tokenizer: str = BYTE_BPE) -> DataFrame:
     return docs.withColumns({"n_tokens": n_tokens, "tokenizer_version": F.lit(encoder.version)})
 
 
+def _additions(upserts: DataFrame, tokenizer: str) -> DataFrame:
+    """One entry for each id, and one for each distinct count without an id."""
+    dimensions = (F.col(name).cast("string") for name in DIMENSIONS)
+    counted = count_tokens(upserts, tokenizer).select(doc_id(), "n_tokens", *dimensions)
+    entry, unnamed = F.struct("n_tokens", *DIMENSIONS), F.col("doc_id").isNull()
+    return (
+        counted.groupBy("doc_id", F.when(unnamed, entry))
+        .agg(F.max(entry).alias("entry"), F.count("*").alias("n_rows"))
+        .select("doc_id", "entry.*", F.when(unnamed, F.col("n_rows")).otherwise(1).alias("n_docs"))
+        .withColumn("n_tokens", F.col("n_tokens") * F.col("n_docs"))
+    )
+
+
 def _count(encoder: TextEncoder, texts: pa.Array) -> pa.Array:
     return pa.array(np.concatenate([slab.lengths() for slab in encoder.encode([texts])]))
 
