@@ -42,7 +42,8 @@ def test_copies_are_found_across_batches_restarts_and_colliding_digests(spark, t
     assert verdicts() == [(5, 7, 2, 5), (6, 6, 1, 5), (7, 7, 2, 5), (8, 8, 1, 8)]
     forget_last_batch(tmp_path / "out")
     deliver("second", {1: "ab", 2: "a", 9: "ac"})
-    assert verdicts() == [(1, 7, 3, 5), (2, 2, 1, 5), (5, 7, 3, 5), (6, 9, 2, 5), (7, 7, 3, 5), (8, 8, 1, 8), (9, 9, 2, 5)]
+    later = [(1, 7, 3, 5), (2, 2, 1, 5), (5, 7, 3, 5), (6, 9, 2, 5), (7, 7, 3, 5), (8, 8, 1, 8), (9, 9, 2, 5)]
+    assert verdicts() == later
     assert "RocksDB" in (tmp_path / "out/checkpoint/offsets/0").read_text()
     assert spark.read.format("statestore").load(f"{tmp_path}/out/checkpoint").count() == 2
 

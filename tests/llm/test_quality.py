@@ -50,7 +50,8 @@ def test_the_sum_of_squares_identity_equals_summing_all_pairs():
 
 
 def test_the_machine_learns_an_interaction_that_no_weights_can_express():
-    rows, labels = SparseRows(np.array([0, 2, 0, 3, 1, 2, 1, 3]), np.ones(8), np.arange(0, 9, 2)), np.array([1, 0, 0, 1])
+    rows = SparseRows(np.array([0, 2, 0, 3, 1, 2, 1, 3]), np.ones(8), np.arange(0, 9, 2))
+    labels = np.array([1, 0, 0, 1])
     machine = fit_machine(rows, labels, n_slots=4, rank=2, steps=300, seed=0)
     assert machine.probabilities(rows) == pytest.approx(labels, abs=0.15)
 

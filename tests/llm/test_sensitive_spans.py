@@ -18,7 +18,7 @@ from tests.helpers import rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import prose
 
-FRAGMENTS = [*"@.-+ (_=:\"a0é", "25", "256", "1.2.3", "4111", "4111111111111111", "Token", "AKIA", "ABCDEF", "abcdef12" * 2]
+FRAGMENTS = [*"@.-+ (_=:\"a0é", "25", "256", "1.2.3", "4111", "4" + "1" * 15, "Token", "AKIA", "ABCDEF", "a1" * 8]
 
 
 @settings(deadline=None, max_examples=500)
