@@ -8,6 +8,7 @@ from patronlens.llm.spans import Rule
 KINDS = ("email", "ip", "card", "phone")
 
 _ANY_EMAIL = re.compile(r"\S+ ?(@|\[at]|\(at\)| at(?=.* dot )) ?\S+( ?(\.|\[dot]|\(dot\)| dot ) ?\w+)+", re.IGNORECASE)
+_GROUPED_DIGITS = re.compile(r"\+?[0-9 ()./-]+")
 _LONGEST_VALUE = 320
 
 
@@ -29,6 +30,8 @@ def is_plausible(kind: str, value: str) -> bool:
         return bool(_ANY_EMAIL.search(value))
     if kind == "ip":
         return _is_address(value.replace("[.]", "."))
+    if not _GROUPED_DIGITS.fullmatch(value):
+        return False
     if kind == "card":
         return _is_card(value, min_digits=13)
     return 9 <= len(digits_of(value)) <= 15 and not value.isdigit()

@@ -53,8 +53,8 @@ def train_quality_model(
     features, and only those are gathered. Each ``metadata`` column is one more feature: a number by its order of
     magnitude, anything else by its value, and null as a value of its own.
 
-    Other labels and null ids are passed over. A document with several labels learns their mean, and one with
-    several rows counts once. Without any labeled document, every score is 0.5.
+    Other labels and null ids are passed over. A document with both labels learns 0.5, and one with several
+    rows counts once. Without any labeled document, every score is 0.5.
     """
     usable = labels.where(F.col("quality").isin(0, 1)).select(doc_id(), "quality").dropna()
     drawn = bounded_sample(usable, max_rows, F.xxhash64(F.lit(seed), "doc_id"))
