@@ -9,7 +9,7 @@ import json
 import math
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache, partial
 from itertools import chain
 
@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from patronlens.llm.arrays import Words, bytes_of, concatenated, lists_of, offsets_of, run_sums, slabs
-from patronlens.llm.frames import doc_text, in_slabs
+from patronlens.llm.arrays import Words, bytes_of, concatenated, lists_of, offsets_of, run_sums, slabs, structs_of
+from patronlens.llm.frames import SLAB_SIZE, doc_text, in_slabs, with_fields
 from patronlens.llm.tokenizing import WORD_BPE, tokenizer_file
 
 # Vocabulary files spell a visible byte as its Latin-1 character, and the others as characters from 256 on.
@@ -42,7 +42,7 @@ _NORMALIZERS = [
 _SPLITTERS = [("Split", "Removed", True), ("ByteLevel", None, None)]
 _NO_VOCABULARY = {"vocab": {}, "merges": []}
 
-_SLAB_BYTES = 16 * 2**20
+_SLAB_BYTES = 8 * 2**20
 _RUN_BYTES = 2**16
 _CACHED_STEPS = 2**17
 
@@ -64,19 +64,23 @@ def decode_ids(encoded: DataFrame, tokenizer: str = WORD_BPE, readable: bool = F
     If ``readable``, tokens are put together to the lower-case words that they came from instead. Null and
     unknown ids are passed over, and a null list is an empty one.
     """
-    settings = json.loads(tokenizer_file(tokenizer).read_text(encoding="utf-8"))
-    suffix = _checked(settings)["model"]["end_of_word_suffix"]
-    spellings = {
-        number: token.replace(suffix, " ").translate(_TO_BYTE).encode("latin-1") if readable else token.encode()
-        for token, number in settings["model"]["vocab"].items()
-    }
-    spellings |= {token["id"]: (token["content"] + " " * readable).encode() for token in settings["added_tokens"]}
-    by_id = pa.array([spellings.get(number) for number in range(max(spellings) + 1)], pa.binary())
-    decode = partial(_decode, by_id, b"" if readable else b" ")
+    decode = _decoder(tokenizer_file(tokenizer).read_text(encoding="utf-8"), readable)
     text = in_slabs(decode, "binary", F.coalesce(F.col("ids").cast("array<int>"), F.array())).cast("string")
     return encoded.withColumn("decoded", F.rtrim(F.make_valid_utf8(text)) if readable else text)
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: str = WORD_BPE) -> DataFrame:
+    """``encode_texts`` and then ``decode_ids`` in one Python worker, so that the ids need not travel to a second."""
+    definition = tokenizer_file(tokenizer).read_text(encoding="utf-8")
+    encoder, decode = TrieEncoder(definition), _decoder(definition, readable=False)
+
+    def both(texts: pa.Array) -> Iterator[pa.StructArray]:
+        return (structs_of(ids=ids, decoded=decode(ids).cast(pa.string())) for ids in encoder.encode(texts))
+
+    result_type = "struct<ids: array<int>, decoded: string>"
+    return with_fields(docs, in_slabs(both, result_type, doc_text(), slab_size=_SLAB_BYTES))
+
+
 class WordTrie:
     """A trie as the ``symbols`` and ``depths`` of its nodes in depth-first order. Each word ends in a leaf.
 
@@ -180,17 +184,24 @@ class TrieEncoder:
         self._unusual = re.compile(f"[^\0-{_LAST_LATIN}]|{special}")
         self._word_or_space = regex.compile(" |" + settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. White space parts it into chunks, and a distinct chunk is split into words once."""
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of all texts, a few at a time. White space parts them into chunks, of which each is encoded once."""
         chunks = Words.of(texts)
-        (distinct_chunks, chunk_places), text_offsets = chunks.distinct(), chunks.text_offsets
+        (distinct_chunks, places), text_offsets = chunks.distinct(), chunks.text_offsets
+        # Arrow would hold on to this memory while the walk asks Python for more.
         del chunks
-        runs = (bytes_of(distinct_chunks[rows])[0].tobytes().decode() for rows in slabs(distinct_chunks, _RUN_BYTES))
+        pa.default_memory_pool().release_unused()
+        chunk_ids = self._encode_chunks(distinct_chunks)
+        for rows in slabs(texts, SLAB_SIZE):
+            offsets = text_offsets[rows.start : rows.stop + 1]
+            yield concatenated(chunk_ids, places[offsets[0] : offsets[-1]], offsets - offsets[0])
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        runs = (bytes_of(chunks[rows])[0].tobytes().decode() for rows in slabs(chunks, _RUN_BYTES))
         split = pa.chunked_array([pa.array(self._split(run), pa.string()) for run in runs], pa.string())
         chunk_offsets = np.append(0, np.flatnonzero(pc.equal(split, " ").to_numpy()) + 1)
         words = split.dictionary_encode().combine_chunks()
-        chunk_ids = concatenated(self._encode_words(words.dictionary), words.indices, chunk_offsets)
-        return concatenated(chunk_ids, chunk_places, text_offsets)
+        return concatenated(self._encode_words(words.dictionary), words.indices, chunk_offsets)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         fixed = {" ": []} | {f" {token}": [number] for token, number in self._special_ids.items()}
@@ -240,6 +251,18 @@ def _checked(settings: dict) -> dict:
     return settings
 
 
+def _decoder(definition: str, readable: bool) -> Callable[[pa.ListArray], pa.BinaryArray]:
+    settings = _checked(json.loads(definition))
+    suffix = settings["model"]["end_of_word_suffix"]
+    spellings = {
+        number: token.replace(suffix, " ").translate(_TO_BYTE).encode("latin-1") if readable else token.encode()
+        for token, number in settings["model"]["vocab"].items()
+    }
+    spellings |= {token["id"]: (token["content"] + " " * readable).encode() for token in settings["added_tokens"]}
+    by_id = pa.array([spellings.get(number) for number in range(max(spellings) + 1)], pa.binary())
+    return partial(_decode, by_id, b"" if readable else b" ")
+
+
 def _decode(spellings: pa.BinaryArray, separator: bytes, ids: pa.ListArray) -> pa.BinaryArray:
     numbers = ids.flatten().fill_null(-1).to_numpy()
     known = (numbers >= 0) & np.append(spellings.is_valid(), False).take(numbers, mode="clip")

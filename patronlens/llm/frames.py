@@ -11,6 +11,8 @@ from patronlens.runtime.session import default_settings
 from patronlens.runtime.workspace import new_run_folder
 from patronlens.sources.tables import write_table
 
+SlabFunction = Callable[..., pa.Array | Iterator[pa.Array]]
+
 SLAB_SIZE = 2**20
 
 # What a row weighs in a task beyond its text.
@@ -34,13 +36,12 @@ def share_count(docs: DataFrame, share_bytes: int) -> int:
     return (docs.agg(F.sum(size)).first()[0] or 0) // share_bytes + 1
 
 
-def in_slabs(
-    compute: Callable[..., pa.Array], result_type: str, *columns: Column, slab_size: int = SLAB_SIZE
-) -> Column:
+def in_slabs(compute: SlabFunction, result_type: str, *columns: Column, slab_size: int = SLAB_SIZE) -> Column:
     """A column that ``compute`` derives from Arrow arrays of ``columns``, row by row.
 
-    It is handed as many whole rows at a time as hold about ``slab_size`` bytes or items in the first column.
-    That bounds a task's memory however many long documents share an Arrow batch.
+    It is handed as many whole rows at a time as hold about ``slab_size`` bytes or items in the first column,
+    and may hand their results back in parts. That bounds a task's memory however many long documents share
+    an Arrow batch.
     """
 
     @F.arrow_udf(result_type)
@@ -48,7 +49,8 @@ def in_slabs(
         for batch in batches:
             arrays = batch.flatten()
             for rows in slabs(arrays[0], slab_size):
-                yield compute(*(array[rows] for array in arrays))
+                results = compute(*(array[rows] for array in arrays))
+                yield from [results] if isinstance(results, pa.Array) else results
 
     return over_slabs(F.struct(*columns))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.llm import pii_rules, secret_scan
-from patronlens.llm.bpe import decode_ids, encode_texts
+from patronlens.llm.bpe import encode_and_decode
 from patronlens.llm.exact_dedup import CopyIndex
 from patronlens.llm.packing import pack_documents
 from patronlens.llm.pii import find_personal_data, train_tagger
@@ -70,7 +70,7 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of each document's tokens, and digests of their ids and of the text that these decode to."""
-    return decode_ids(encode_texts(documents(spark, data_dir))).select(
+    return encode_and_decode(documents(spark, data_dir)).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

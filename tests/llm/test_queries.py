@@ -109,9 +109,9 @@ def test_every_document_gets_a_quality_score(spark, corpus_dir, texts):
     assert all(len(scores) == 1 for scores in scores_of_text.values())
 
 
-@pytest.mark.parametrize(("query", "n_passes"), [(queries.repetition_verdicts, 1), (queries.bpe_round_trip, 2)])
-def test_a_query_of_single_documents_reads_two_columns_and_shuffles_nothing(spark, sample_dir, capsys, query, n_passes):
+@pytest.mark.parametrize("query", [queries.repetition_verdicts, queries.bpe_round_trip])
+def test_a_query_of_single_documents_reads_two_columns_and_shuffles_nothing(spark, sample_dir, capsys, query):
     query(spark, sample_dir).explain()
     plan = capsys.readouterr().out
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
-    assert "Exchange" not in plan and plan.count("over_slabs(") == n_passes
+    assert "Exchange" not in plan and plan.count("over_slabs(") == 1
