@@ -1,6 +1,6 @@
 """Removing passages that occurred earlier in the corpus, found by Rabin-Karp hashes of all word windows."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -32,7 +32,7 @@ _SLAB_BYTES = 4 * 2**20
 _WINDOWS_PER_FOLD = 2**21
 
 _BLOCKS = "bucket bigint, hashes binary, id_steps binary, starts binary"
-_REPEATS = "doc_id bigint, starts array<int>"
+_REMOVALS = "doc_id bigint, removals array<struct<start: int, end: int>>"
 _CUT = "struct<n_words: bigint, n_removed: bigint, kept_text: string>"
 
 
@@ -59,6 +59,7 @@ def removal_intervals(docs: DataFrame, window_words: int = WINDOW_WORDS, bucket_
     ``bucket_bytes`` of text, and equal values of the other are counted there. So the chance that a window
     is taken for another stays near 1e-13 however large the corpus. No text is shuffled. Each slab of
     documents sends only its first copy of a window, so a passage that all of them share overloads no bucket.
+    A second shuffle deals the repeated windows into as many buckets by their documents, to be merged.
 
     Rows with one id are one document: none is earlier than another, and they share their removals. A row
     with a null id has no place in the order, so it neither loses words nor causes any to be lost.
@@ -70,11 +71,15 @@ def removal_intervals(docs: DataFrame, window_words: int = WINDOW_WORDS, bucket_
             for rows in slabs(batch["text"], _SLAB_BYTES):
                 yield from _deal_windows(batch[rows].sort_by("doc_id"), window_words, n_buckets)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _count_bucket(batches, n_buckets)
+
+    def merge(blocks: pa.Table) -> pa.Table:
+        return _merge_windows(_Windows.concatenate(map(_from_blocks, blocks.to_batches())), window_words)
+
     blocks = docs.select(doc_id(), doc_text()).dropna(subset="doc_id").mapInArrow(hash_windows, _BLOCKS)
-    repeats = blocks.groupBy("bucket").applyInArrow(_count_bucket, _REPEATS)
-    # A document has few windows in any one bucket, so gathering them before the shuffle would save nothing.
-    starts = F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts")
-    return _merge_windows(repeats.repartition("doc_id").groupBy("doc_id").agg(starts), window_words)
+    repeats = blocks.groupBy("bucket").applyInArrow(count, _BLOCKS)
+    return repeats.groupBy("bucket").applyInArrow(merge, _REMOVALS)
 
 
 def rolling_hashes(values: np.ndarray, width: int, base: int) -> np.ndarray:
@@ -92,20 +97,23 @@ class _Windows(NamedTuple):
     doc_ids: np.ndarray
     starts: np.ndarray
 
+    @classmethod
+    def concatenate(cls, parts: Iterable["_Windows"]) -> "_Windows":
+        return cls._make(map(np.concatenate, zip(*parts)))
+
     def take(self, chosen: np.ndarray) -> "_Windows":
         return self._make(column[chosen] for column in self)
 
-    def are_repeats(self) -> np.ndarray:
-        """Which have a hash that is counted more than once, and are not its earliest occurrence."""
+    def earliest_and_repeated(self) -> tuple[np.ndarray, np.ndarray]:
+        """Which are the earliest occurrence of their hash, and which a later one. One listed again is neither."""
         by_hash = np.argsort(self.hashes)
         counts = np.diff(np.flatnonzero(starts_run(self.hashes[by_hash])), append=len(by_hash))
         shared = by_hash[np.repeat(counts > 1, counts)]
         shared = shared[np.lexsort(self.take(shared)[::-1])]
-        ordered = self.take(shared)
-        occurrence = np.cumsum(starts_run(*ordered))
-        repeats = np.zeros(len(by_hash), bool)
-        repeats[shared] = occurrence > np.maximum.accumulate(occurrence * starts_run(ordered.hashes))
-        return repeats
+        earliest, repeated = np.ones(len(by_hash), bool), np.zeros(len(by_hash), bool)
+        earliest[shared] = starts_run(self.hashes[shared])
+        repeated[shared] = starts_run(*self.take(shared)) & ~earliest[shared]
+        return earliest, repeated
 
 
 def _deal_windows(docs: pa.RecordBatch, width: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
@@ -116,9 +124,14 @@ def _deal_windows(docs: pa.RecordBatch, width: int, n_buckets: int) -> Iterator[
     owner = owner[first_word]
     hashes, placing = (rolling_hashes(row, width, base)[first_word] for row, base in zip(words.hashes(), _BASES))
     windows = _Windows(hashes, docs["doc_id"].to_numpy()[owner], first_word - words.text_offsets[owner])
-    repeats = windows.are_repeats()
-    yield _to_blocks(windows.take(~repeats), placing[~repeats] % n_buckets, with_hashes=True)
-    yield _to_blocks(windows.take(repeats), (owner[repeats] + int(placing.sum()) % n_buckets) % n_buckets, False)
+    earliest, repeated = windows.earliest_and_repeated()
+    yield _to_blocks(windows.take(earliest), placing[earliest] % n_buckets, with_hashes=True)
+    yield _by_document(windows.take(repeated), n_buckets)
+
+
+def _by_document(repeats: _Windows, n_buckets: int) -> pa.RecordBatch:
+    scattered_ids = repeats.doc_ids.view(np.uint64) * _BASES[0] >> 32
+    return _to_blocks(repeats, scattered_ids % n_buckets, with_hashes=False)
 
 
 def _to_blocks(windows: _Windows, buckets: np.ndarray, with_hashes: bool) -> pa.RecordBatch:
@@ -146,21 +159,21 @@ def _from_blocks(blocks: pa.RecordBatch) -> _Windows:
     return _Windows(bytes_of(blocks["hashes"])[0].view(np.uint64), doc_ids, starts)
 
 
-def _count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_bucket(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
     """The repeated windows of a bucket. Whenever many have come in, only the earliest of each hash is held on."""
     held, fold_at = [], _WINDOWS_PER_FOLD
 
     def fold() -> pa.RecordBatch:
-        windows = _Windows(*map(np.concatenate, zip(*held)))
+        windows = _Windows.concatenate(held)
         held.clear()
-        repeats = windows.are_repeats()
-        held.append(windows.take(~repeats))
-        return _by_document(windows.take(repeats))
+        earliest, repeated = windows.earliest_and_repeated()
+        held.append(windows.take(earliest))
+        return _by_document(windows.take(repeated), n_buckets)
 
     for batch in batches:
         for rows in slabs(batch["starts"], _WINDOWS_PER_FOLD // 4):
             blocks = batch[rows]
-            yield _by_document(_from_blocks(blocks.filter(blocks["hashes"].is_null())))
+            yield blocks.filter(blocks["hashes"].is_null())
             held.append(_from_blocks(blocks.drop_null()))
             if sum(len(windows.starts) for windows in held) > fold_at:
                 yield fold()
@@ -168,19 +181,15 @@ def _count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield fold()
 
 
-def _by_document(windows: _Windows) -> pa.RecordBatch:
-    leads = np.flatnonzero(starts_run(windows.doc_ids))
-    starts = lists_of(windows.starts, np.append(leads, len(windows.starts)))
-    return pa.record_batch({"doc_id": windows.doc_ids[leads], "starts": starts})
-
-
-def _merge_windows(repeats: DataFrame, width: int) -> DataFrame:
-    """Merge each document's windows, given by their sorted ``starts``, wherever they overlap or touch."""
-    starts = F.col("starts")
-    opening = F.filter(starts, lambda start, i: (i == 0) | (start > F.get(starts, i - 1) + width))
-    closing = F.filter(starts, lambda start, i: (i == F.size(starts) - 1) | (F.get(starts, i + 1) > start + width))
-    merged = F.zip_with(opening, closing, lambda first, last: F.struct(first, last + width))
-    return repeats.select("doc_id", merged.cast("array<struct<start: int, end: int>>").alias("removals"))
+def _merge_windows(repeats: _Windows, width: int) -> pa.Table:
+    """Merge each document's windows wherever they overlap or touch."""
+    order = np.lexsort([repeats.starts, repeats.doc_ids])
+    doc_ids, starts = repeats.doc_ids[order], repeats.starts[order]
+    opens = starts_run(doc_ids) | (np.diff(starts, prepend=0) > width)
+    intervals = structs_of(start=starts[opens], end=starts[np.roll(opens, -1)] + width)
+    leads = np.flatnonzero(starts_run(doc_ids[opens]))
+    removals = lists_of(intervals, np.append(leads, len(intervals)))
+    return pa.table({"doc_id": doc_ids[opens][leads], "removals": removals})
 
 
 def _cut(texts: pa.Array, removals: pa.ListArray) -> pa.StructArray:
