@@ -1,7 +1,6 @@
 """Removing passages that occurred earlier in the corpus, found by Rabin-Karp hashes of all word windows."""
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
