@@ -15,7 +15,9 @@ from patronlens.runtime.session import default_settings
 from patronlens.runtime.workspace import new_run_folder
 from patronlens.sources.commits import VersionedTable
 from patronlens.sources.tables import write_table
-from patronlens.streaming.feeds import DRAIN, Pace, read_feed, run_stream
+from patronlens.streaming.feeds import Pace, read_feed, run_stream
+
+ALL_AT_ONCE = Pace(files_per_batch=2**31 - 1)
 
 _DOCUMENT = StructType().add("doc_id", LongType()).add("text", StringType())
 _LEDGER = "doc_id bigint, locator struct<file: string, row: bigint>, digest binary, variant binary, anchor_id bigint"
@@ -43,10 +45,11 @@ class CopyIndex:
         self._spark, self._input_path, self._state_path, self._digest = spark, input_path, state_path, digest
         self._ledger = VersionedTable(spark, f"{state_path}/ledger")
 
-    def update(self, pace: Pace = DRAIN) -> "CopyIndex":
+    def update(self, pace: Pace = ALL_AT_ONCE) -> "CopyIndex":
         """Take in the files that have arrived since the last call. A stop at any point loses and doubles nothing.
 
         Copies are merged within each task before the shuffle, so a common text overloads no state partition.
+        Every batch reads again the files that hold the anchors of its hits, so a backlog is best taken as one.
         """
         feed = read_feed(self._spark, self._input_path, _DOCUMENT, pace)
         arrivals = feed.select(self._digest(_content()).alias("digest"), "doc_id", _locator(feed))
@@ -93,16 +96,16 @@ class CopyIndex:
 
     def _collisions(self, hits: DataFrame) -> DataFrame:
         """The hits whose bytes differ from their anchor's. Their ``variant`` holds those bytes, to be grouped by."""
-        hits = hits.select("locator", "anchor_locator")
-        contents = self._fetch(hits.select(F.explode(F.array(*hits.columns)).alias("locator")))
-        anchors = contents.toDF("anchor_locator", "anchor_content")
-        compared = salted_join(hits, anchors, ["anchor_locator"], "left").join(contents, "locator", "left")
-        lost = F.raise_error(F.format_string("A document is gone from %s or %s", "anchor_locator.file", "locator.file"))
-        differs = F.coalesce(F.col("content") != F.col("anchor_content"), lost)
-        return compared.where(differs).select("locator", F.concat(F.lit(b"="), "content").alias("variant"))
+        anchor_locators = hits.select(F.col("anchor_locator").alias("locator"), "anchor_locator").distinct()
+        contents = self._fetch(hits.select("locator", "anchor_locator").union(anchor_locators))
+        is_anchor = F.col("locator") == F.col("anchor_locator")
+        anchors = contents.where(is_anchor).select("anchor_locator", F.col("content").alias("anchor_content"))
+        compared = salted_join(contents.where(~is_anchor), anchors, ["anchor_locator"])
+        differing = compared.where(F.col("content") != F.col("anchor_content"))
+        return differing.select("locator", F.concat(F.lit(b"="), "content").alias("variant"))
 
     def _fetch(self, wanted: DataFrame) -> DataFrame:
-        """The ``content`` at the wanted locators and at a few others. Only their files are read, without a shuffle."""
+        """Add the ``content`` at each locator. Only their files are read, and a bitmap holds back most other rows."""
         files = [row.file for row in wanted.select("locator.file").distinct().collect()]
         scan = self._spark.read.schema(_DOCUMENT).parquet(self._input_path)
         rows = scan.where(F.col("_metadata.file_path").isin(files)).select(_locator(scan), _content())
@@ -111,7 +114,9 @@ class CopyIndex:
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(place, F.lit(64)).cast("int"))
         screen = F.broadcast(wanted.groupBy(word).agg(F.bit_or(bit).alias("bits")))
         passed = rows.select("*", word).join(screen, "word").where(F.col("bits").bitwiseAND(bit) != 0)
-        return stored(passed.select("locator", "content"), "contents")
+        lost = F.raise_error(F.format_string("A document is gone from %s", "locator.file"))
+        fetched = wanted.join(passed.select("locator", "content"), "locator", "left")
+        return stored(fetched.withColumn("content", F.coalesce("content", lost)), "contents")
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
