@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from patronlens.llm.arrays import bytes_of, offsets_of, run_numbers, run_sums, starts_character, starts_run
 from patronlens.llm.frames import doc_text, in_slabs
 from patronlens.llm.pii_rules import KINDS, RULES, is_plausible
+from patronlens.llm.samples import bounded_sample
 from patronlens.llm.spans import ARROW_SPANS, SPANS, Span, apart_from, blank_out, rule_spans
 from patronlens.llm.tagger import Tagger, character_codes, fit_tagger
 
@@ -34,7 +35,7 @@ def train_tagger(
     At most ``max_rows`` rows, drawn by hash, are gathered for it. Null ``spans`` say that there are none. Without
     any span the tagger learns to find nothing.
     """
-    sample = labeled.select(doc_text(), "spans").orderBy(F.xxhash64(F.lit(seed), "text", "spans")).limit(max_rows)
+    sample = bounded_sample(labeled.select(doc_text(), "spans"), max_rows, F.xxhash64(F.lit(seed), "text", "spans"))
     codes, tags = [np.array([_PADDING], np.uint8)], [np.zeros(1, np.uint8)]
     for row in sample.toArrow().to_pylist():
         codes.append(character_codes(np.frombuffer(f"{row['text']}\n".encode("utf-32-le"), "<u4")))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from patronlens.llm.frames import doc_text
 from patronlens.llm.pii_rules import KINDS, RULES
+from patronlens.llm.samples import bounded_sample
 from patronlens.llm.spans import SPANS, Span, apart_from
 from patronlens.runtime.small_tables import local_table
 
@@ -37,11 +38,13 @@ FORMS = {
 LOOKALIKES = (
     "####-##-##", "##/##/####", "##.##.####", "####-##-## ##:##:##", "##:##", "####", "####-####", "(####)", "#", "##",
     "###", "#####", "########", "#.#.#", "v#.##.#", "#.#####", "##.######, -##.######", "$#,###.##", "###,###,###",
-    "# ### ###", "## ## ## ##", "###-#-##-######-#", "###-###", "+##", "[#]", "&&&&&&&", "&" * 40, '~ = "' + "&" * 32 + '"',
+    "# ### ###", "## ## ## ##", "###-#-##-######-#", "###-###", "+##", "[#]", "&&&&&&&", "&" * 40, f'~ = "{"&" * 32}"',
     "&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&", "@~", "~.com", "www.~.org/~", "~.~", "~::~", "at", "at ~.", "dot", "(~)",
 )
-# What may stand before and after a value.
-SURROUNDINGS = (*[(" ", " ")] * 6, (" ", ". "), (" ", ", "), (": ", "\n"), ("\n", " "), (" (", ") "), (' "', '" '), (" ", "!! "))
+# What may stand before and after a value; mostly it is spaces.
+SURROUNDINGS = (
+    *[(" ", " ")] * 6, (" ", ". "), (" ", ", "), (": ", "\n"), ("\n", " "), (" (", ") "), (' "', '" '), (" ", "!! "),
+)
 
 MAX_EXCERPTS = 2000
 N_EXAMPLES = 6000
@@ -61,7 +64,7 @@ def planted_examples(
     start = F.pmod("draw", F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))) + 1
     drawn = docs.select(doc_text()).withColumn("draw", draw)
     excerpts = drawn.select("draw", F.substring("text", start.cast("int"), _EXCERPT_CHARS).alias("text"))
-    prose = [row.text for row in excerpts.orderBy("draw", "text").limit(max_excerpts).collect()]
+    prose = [row.text for row in bounded_sample(excerpts, max_excerpts, F.col("draw")).collect()]
     prose = [text.split(" ") for text in dict.fromkeys(prose) if text] or [["text"]]
     names = sorted({name for words in prose for word in words for name in re.findall("[a-z]{2,10}", word.lower())})
     generator = random.Random(seed)
