@@ -61,7 +61,7 @@ def test_the_spans_of_the_rules_are_counted_and_stay(spark, corpus_dir, texts, q
         assert counts == [sum(span[0] == kind for span in spans) for kind in kinds]
         assert digest == sha256(",".join(written))
         assert [span for span in listed.split(",") if span in written] == written
-        assert listed == "" or any(character in texts[doc_id] for character in "0123456789@")
+        assert listed == ",".join(written) or any(character in texts[doc_id] for character in "0123456789@")
 
 
 def test_repetition_is_measured(spark, corpus_dir, texts):
