@@ -53,13 +53,21 @@ def near_duplicate_groups(docs: DataFrame, nearness: Nearness = Nearness()) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
-    """Exactly one row of each of the ``near_duplicate_groups``, with its own columns: one with the smallest id."""
-    row_key = F.struct(doc_id().isNull().alias("unnamed"), doc_id(), F.xxhash64("text").alias("text_hash"))
-    rows = docs.select(row_key.alias("key"), fingerprint(nearness.shingle_words))
+    """Exactly one row of each of the ``near_duplicate_groups``, with its own columns: one with the smallest id.
+
+    Repeated rows are merged within each task first. The texts are then shuffled once, by a key of plain
+    columns: a struct would be cast for the join, and the cast would cost a second shuffle.
+    """
+    row_key = (
+        doc_id().isNull().alias("unnamed"),
+        F.coalesce(doc_id(), F.lit(0)).alias("number"),
+        F.xxhash64("text").alias("text_hash"),
+    )
+    rows = docs.select(F.struct(*row_key).alias("key"), fingerprint(nearness.shingle_words))
     distinct = stored(rows.groupBy("fingerprint").agg(F.min("key").alias("key")), "distinct-fingerprints")
-    keepers = _with_roots(distinct, nearness).groupBy("root").agg(F.min("key").alias("key"))
-    keyed = docs.select(row_key.alias("key"), F.struct("*").alias("row"))
-    return keyed.join(keepers, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    keepers = _with_roots(distinct, nearness).groupBy("root").agg(F.min("key").alias("key")).select("key.*")
+    unrepeated = docs.select(*row_key, F.struct("*").alias("row")).dropDuplicates(keepers.columns)
+    return unrepeated.join(keepers, keepers.columns, "left_semi").select("row.*")
 
 
 def fingerprint(shingle_words: int) -> Column:

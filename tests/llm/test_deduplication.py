@@ -18,7 +18,7 @@ from patronlens.llm.arrays import offsets_of
 from patronlens.llm.components import connected_components
 from patronlens.llm.exact_dedup import CopyIndex
 from patronlens.llm.frames import salted_join
-from patronlens.llm.simhash import Nearness, covering_masks, link_fingerprints
+from patronlens.llm.simhash import Nearness, covering_masks, drop_near_duplicates, link_fingerprints
 from patronlens.runtime.session import default_settings
 from tests.helpers import rows_of
 from tests.llm import brute_force
@@ -124,3 +124,14 @@ def test_a_rolling_hash_is_the_polynomial_of_its_window(values, width):
 def test_packed_integers_come_back(runs):
     values, offsets = np.array(sum(runs, []), np.int64), offsets_of(list(map(len, runs)))
     assert [list(part) for part in varints.unpack(varints.pack(values, offsets))] == [list(values), list(offsets)]
+
+
+def test_dropping_near_copies_merges_repeated_rows_and_then_shuffles_the_texts_once(spark, table, capsys):
+    docs = table("doc_id bigint, text string", [(1, "a b c")] * 50 + [(0, "d e f"), (None, "d e f"), (2, "A  b c")])
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(docs)
+        kept.explain()
+        assert rows_of(kept) == [(0, "d e f"), (1, "a b c")]
+    above_the_texts = capsys.readouterr().out.split("Scan")[0]
+    assert above_the_texts.count("Exchange") == 1
+    assert "partial_first(row" in above_the_texts.split("Exchange")[1]
