@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.llm.arrays import slabs
+from patronlens.llm.memory import release_freed_memory
 from patronlens.runtime.session import default_settings
 from patronlens.runtime.workspace import new_run_folder
 from patronlens.sources.tables import write_table
@@ -51,6 +52,7 @@ def in_slabs(compute: SlabFunction, result_type: str, *columns: Column, slab_siz
             for rows in slabs(arrays[0], slab_size):
                 results = compute(*(array[rows] for array in arrays))
                 yield from [results] if isinstance(results, pa.Array) else results
+        release_freed_memory()
 
     return over_slabs(F.struct(*columns))
 

@@ -2,7 +2,7 @@
 
 import heapq
 from collections.abc import Generator, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from patronlens.llm.arrays import offsets_of, strings_of
 from patronlens.llm.frames import doc_id, doc_text, share_count
+from patronlens.llm.memory import release_freed_memory
 from patronlens.llm.tokenizing import BYTE_BPE, TextEncoder
 
 POOL_BYTES = 32 * 2**20
@@ -55,9 +56,10 @@ def pack_documents(
     encoder, n_pools = TextEncoder.from_file(tokenizer), share_count(docs, pool_bytes)
 
     def pack_pool(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unused_ids = range(key[0].as_py(), 2**63, n_pools)
-        for pool in _gather(batches, 2 * pool_bytes):
-            unused_ids = yield from _pack(pool, encoder, shape, unused_ids)
+        sequence_ids = range(key[0].as_py(), 2**63, n_pools)
+        # The tokenizer is loaded by a copy of the encoder, so that it is freed with the pool.
+        yield from _pack_parts(_gather(batches, 2 * pool_bytes), replace(encoder), shape, sequence_ids)
+        release_freed_memory()
 
     pooled = docs.select(doc_id(), doc_text()).withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_pools)))
     return pooled.groupBy("pool").applyInArrow(pack_pool, _PIECES)
@@ -126,6 +128,14 @@ def _gather(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Ta
     yield pa.Table.from_batches(held)
 
 
+def _pack_parts(
+    parts: Iterator[pa.Table], encoder: TextEncoder, shape: SequenceShape, ids: range
+) -> Iterator[pa.RecordBatch]:
+    """The pieces of all parts of a pool. Each part numbers its sequences on from the one before it."""
+    for part in parts:
+        ids = yield from _pack(part, encoder, shape, ids)
+
+
 def _pack(
     pool: pa.Table, encoder: TextEncoder, shape: SequenceShape, ids: range
 ) -> Generator[pa.RecordBatch, None, range]:
