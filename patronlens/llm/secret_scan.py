@@ -37,7 +37,9 @@ KINDS = (*(rule.kind for rule in RULES), RANDOM)
 FALSE_DISCOVERY_RATE = 0.05
 MIN_LENGTH = 20
 
+# For every candidate, so that the smallest possible p-value falls as fast as the bound that a lone key must meet.
 _N_DECOYS = 128
+_CANDIDATES_AT_ONCE = 16
 # Decoys are no longer than this. Shorter prose looks more random, so that only errs on the safe side.
 _MAX_DECOY_LENGTH = 256
 _CONTEXT_CHARS = 1000
@@ -112,10 +114,13 @@ def _test_candidates(text: str, token: re.Pattern, known: list[Span]) -> tuple[l
     graded, n_candidates, n_decoys = {}, Counter(), Counter()
     for (encoding, length), matches in alike.items():
         stratum = f"{encoding.name}/{int(2 * np.log2(min(length, _MAX_DECOY_LENGTH)))}"
-        grades = _grades(np.stack([encoding.symbols(match[0]) for match in matches]), encoding)
-        graded |= {Span(RANDOM, *match.span()): (stratum, grade) for match, grade in zip(matches, grades)}
-        n_candidates.update((stratum, grade) for grade in grades)
-        n_decoys.update((stratum, grade) for grade in _grades(_decoys(matches[0], encoding), encoding))
+        for first in range(0, len(matches), _CANDIDATES_AT_ONCE):
+            block = matches[first : first + _CANDIDATES_AT_ONCE]
+            grades = _grades(np.stack([encoding.symbols(match[0]) for match in block]), encoding)
+            graded |= {Span(RANDOM, *match.span()): (stratum, grade) for match, grade in zip(block, grades)}
+            n_candidates.update((stratum, grade) for grade in grades)
+            decoys = np.concatenate([_decoys(match, encoding) for match in block])
+            n_decoys.update((stratum, grade) for grade in _grades(decoys, encoding))
     candidates = [(span.start, span.end, *graded[span]) for span in not_covered(graded, known)]
     return candidates, [(*key, n_candidates[key], n_decoys[key]) for key in n_candidates | n_decoys]
 

@@ -19,6 +19,7 @@ from tests.llm import brute_force
 from tests.llm.corpus import prose
 
 FRAGMENTS = [*"@.-+ (_=:\"a0é", "25", "256", "1.2.3", "4111", "4" + "1" * 15, "Token", "AKIA", "ABCDEF", "a1" * 8]
+ALPHABETS = {encoding.name: encoding.alphabet for encoding in randomness.ENCODINGS}
 
 
 @settings(deadline=None, max_examples=500)
@@ -125,3 +126,14 @@ def test_random_keys_are_discovered_among_names_at_the_stated_rate(docs_of):
     n_true = sum(doc_id < len(keys) for doc_id in found)
     assert all(spans == [("random", 2, 42, False)] for spans in found.values())
     assert n_true >= 0.9 * len(keys) and n_true >= 0.95 * len(found)
+
+
+@pytest.mark.parametrize("n_keys", [1, 10])
+def test_lone_keys_are_discovered_beside_a_listing_of_names_of_their_length(docs_of, n_keys):
+    # The keys and names are made up for the test.
+    generator, parts = random.Random(4), "Get Set User Account Name Value Index Buffer Request Factory By".split()
+    keys = ["".join(generator.choices(ALPHABETS["base62"], k=64)) for _ in range(n_keys)]
+    names = "\n".join("".join(generator.choices(parts, k=32))[:64] for _ in range(3000))
+    texts = [*(f"é {key} {prose(seed, 80)}" for seed, key in enumerate(keys)), names]
+    found = dict(secret_scan.find_secrets(docs_of(texts)).collect())
+    assert found == {**dict.fromkeys(range(n_keys), [("random", 2, 66, False)]), n_keys: []}
