@@ -8,6 +8,7 @@ encoding and class of length on its own, so a short candidate must be more convi
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -37,6 +38,9 @@ KINDS = (*(rule.kind for rule in RULES), RANDOM)
 FALSE_DISCOVERY_RATE = 0.05
 MIN_LENGTH = 20
 
+_RUN = "[A-Za-z0-9+/_-]"
+# The parts of a run that fits no encoding. A sign may belong to a key or only join it to a name, so both are tried.
+_PARTS = ("[A-Za-z0-9_-]", "[A-Za-z0-9+/]", "[A-Za-z0-9]")
 # For every candidate, so that the smallest possible p-value falls as fast as the bound that a lone key must meet.
 _N_DECOYS = 128
 _CANDIDATES_AT_ONCE = 16
@@ -54,7 +58,8 @@ _SPARE_PROSE = (
 
 _SCAN = f"""struct<
     spans: {SPANS},
-    candidates: array<struct<start: bigint, end: bigint, stratum: string, grade: int>>,
+    candidates: array<struct<
+        start: bigint, end: bigint, stratum: string, grade: int, wider: array<struct<stratum: string, grade: int>>>>,
     tallies: array<struct<stratum: string, grade: int, n_candidates: bigint, n_decoys: bigint>>>"""
 
 
@@ -67,6 +72,10 @@ def find_secrets(
     ``randomness.ENCODINGS``; it is added as ``random`` if it passes the battery, is a discovery at the
     ``false_discovery_rate``, and the rules do not cover it. Texts are read once; only counts are shuffled.
 
+    Where a run fits no encoding, such as a key joined to a prefix or path, its parts are the candidates: those
+    between ``/`` and ``+``, between ``-`` and ``_``, and between any of the four. A discovery that lies within
+    another is not listed again.
+
     A null or empty text has no spans, and a candidate of any length is tested whole. Candidates of one grade
     share their fate. Repeated rows and null ids are returned like any other, and each row counts.
     """
@@ -76,13 +85,16 @@ def find_secrets(
     cutoffs = collect_bounded(discovery_cutoffs(scanned.select(F.inline("tallies")), false_discovery_rate), "strata")
     worst_grade = F.create_map(*(F.lit(value) for row in cutoffs for value in row)).cast("map<string, int>")
 
+    def is_discovery(candidate: Column) -> Column:
+        return F.coalesce(candidate.grade <= F.try_element_at(worst_grade, candidate.stratum), F.lit(False))
+
     def as_span(candidate: Column) -> Column:
         return F.struct(F.lit(RANDOM), candidate.start, candidate.end, F.lit(False))
 
     def with_order(span: Column) -> Column:
         return F.struct(span.start, F.array_position(F.lit(list(KINDS)), span.kind), span.alias("span"))
 
-    found = F.filter("candidates", lambda own: own.grade <= F.try_element_at(worst_grade, own.stratum))
+    found = F.filter("candidates", lambda own: is_discovery(own) & ~F.exists(own.wider, is_discovery))
     spans = F.concat("spans", F.transform(found, as_span).cast(SPANS))
     return scanned.select("doc_id", F.array_sort(F.transform(spans, with_order))["span"].alias("spans"))
 
@@ -99,18 +111,29 @@ def discovery_cutoffs(tallies: DataFrame, false_discovery_rate: float) -> DataFr
 
 
 def _scan(texts: pa.Array, min_length: int, result_type: pa.DataType) -> pa.Array:
-    token = re.compile(f"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{min_length},}}")
+    run, *parts = (re.compile(f"(?<!{signs}){signs}{{{min_length},}}") for signs in (_RUN, *_PARTS))
     spans = rule_spans(texts, RULES)
-    rows = [(spans[row], *_test_candidates(text, token, spans[row])) for row, text in enumerate(texts.to_pylist())]
+    rows = [(spans[row], *_test_candidates(text, run, parts, spans[row])) for row, text in enumerate(texts.to_pylist())]
     return pa.array(rows, result_type)
 
 
-def _test_candidates(text: str, token: re.Pattern, known: list[Span]) -> tuple[list[tuple], list[tuple]]:
+def _candidates(text: str, run: re.Pattern, parts: list[re.Pattern]) -> Iterator[tuple[re.Match, Encoding]]:
+    """The runs that fit an encoding, and of all other runs the distinct parts that do."""
+    for whole in run.finditer(text):
+        if encoding := infer_encoding(whole[0]):
+            yield whole, encoding
+        else:
+            pieces = {match.span(): match for part in parts for match in part.finditer(text, *whole.span())}
+            yield from ((match, own) for match in pieces.values() if (own := infer_encoding(match[0])))
+
+
+def _test_candidates(
+    text: str, run: re.Pattern, parts: list[re.Pattern], known: list[Span]
+) -> tuple[list[tuple], list[tuple]]:
     """The graded candidates that are not ``known`` yet, and how many candidates and decoys have each grade."""
     alike = defaultdict(list)
-    for match in token.finditer(text):
-        if encoding := infer_encoding(match[0]):
-            alike[encoding, len(match[0])].append(match)
+    for match, encoding in _candidates(text, run, parts):
+        alike[encoding, len(match[0])].append(match)
     graded, n_candidates, n_decoys = {}, Counter(), Counter()
     for (encoding, length), matches in alike.items():
         stratum = f"{encoding.name}/{int(2 * np.log2(min(length, _MAX_DECOY_LENGTH)))}"
@@ -119,16 +142,28 @@ def _test_candidates(text: str, token: re.Pattern, known: list[Span]) -> tuple[l
             grades = _grades(np.stack([encoding.symbols(match[0]) for match in block]), encoding)
             graded |= {Span(RANDOM, *match.span()): (stratum, grade) for match, grade in zip(block, grades)}
             n_candidates.update((stratum, grade) for grade in grades)
-            decoys = np.concatenate([_decoys(match, encoding) for match in block])
+            decoys = np.concatenate([_decoys(match, encoding, run) for match in block])
             n_decoys.update((stratum, grade) for grade in _grades(decoys, encoding))
-    candidates = [(span.start, span.end, *graded[span]) for span in not_covered(graded, known)]
+    candidates = [
+        (span.start, span.end, *graded[span], [graded[other] for other in wider])
+        for span, wider in _with_wider(not_covered(graded, known))
+    ]
     return candidates, [(*key, n_candidates[key], n_decoys[key]) for key in n_candidates | n_decoys]
 
 
-def _decoys(match: re.Match, encoding: Encoding) -> np.ndarray:
+def _with_wider(spans: list[Span]) -> Iterator[tuple[Span, list[Span]]]:
+    """Each span with the others that it lies within."""
+    reaching = []
+    for span in sorted(spans, key=lambda span: (span.start, -span.end)):
+        reaching = [other for other in reaching if other.end > span.start]
+        yield span, [other for other in reaching if other.end >= span.end]
+        reaching.append(span)
+
+
+def _decoys(match: re.Match, encoding: Encoding, run: re.Pattern) -> np.ndarray:
     """Stretches of the prose around a candidate, evenly spread over it."""
     before = match.string[max(match.start() - _CONTEXT_CHARS, 0) : match.start()]
-    context = match.re.sub(" ", f"{before} {match.string[match.end() : match.end() + _CONTEXT_CHARS]}")
+    context = run.sub(" ", f"{before} {match.string[match.end() : match.end() + _CONTEXT_CHARS]}")
     words = " ".join(re.findall(r"\b[^\W\d_]+\b", context))
     prose = encoding.spell(words)
     if len(prose) < len(_SPARE_PROSE):

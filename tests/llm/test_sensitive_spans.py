@@ -137,3 +137,24 @@ def test_lone_keys_are_discovered_beside_a_listing_of_names_of_their_length(docs
     texts = [*(f"é {key} {prose(seed, 80)}" for seed, key in enumerate(keys)), names]
     found = dict(secret_scan.find_secrets(docs_of(texts)).collect())
     assert found == {**dict.fromkeys(range(n_keys), [("random", 2, 66, False)]), n_keys: []}
+
+
+@pytest.mark.parametrize(
+    ("prefix", "alphabet", "form", "suffix"),
+    [
+        ("key-", ALPHABETS["base36"], "#" * 32, ""),
+        ("OTP_SEED_", ALPHABETS["base32"].upper(), "#" * 52, "_OLD"),
+        ("https://example.com/hooks/", ALPHABETS["base36"], "#" * 32, "/send+wait"),
+        ("https://example.com/reset/", ALPHABETS["base62"], "########-############_##########-##########", "/confirm"),
+        ("signing-key_", ALPHABETS["base62"], "######/############+############/##########", ""),
+        ("/settings" * 6 + "/", ALPHABETS["base62"], "#" * 40 + "_" + "#" * 40, "/settings" * 6),
+        ("/settings" + "_settings" * 6 + "_", ALPHABETS["base62"], "#" * 32, "/settings" * 6),
+    ],
+    ids=["prefix", "upper case", "path", "base64url in a path", "base64 after a prefix", "long halves", "long names"],
+)
+def test_a_key_joined_to_a_prefix_or_path_is_found_whole_and_once(docs_of, prefix, alphabet, form, suffix):
+    # The keys and addresses are made up for the test.
+    generator = random.Random(5)
+    key = "".join(generator.choice(alphabet) if mark == "#" else mark for mark in form)
+    found = secret_scan.find_secrets(docs_of([f"{prefix}{key}{suffix} {prose(1, 80)}"])).first()
+    assert found.spans == [("random", len(prefix), len(prefix) + len(key), False)]
