@@ -13,7 +13,7 @@ from patronlens.llm.arrays import bytes_of, offsets_of, run_numbers, run_sums, s
 from patronlens.llm.frames import doc_text, in_slabs
 from patronlens.llm.pii_rules import KINDS, RULES, is_plausible
 from patronlens.llm.samples import bounded_sample
-from patronlens.llm.spans import ARROW_SPANS, SPANS, Span, apart_from, blank_out, rule_spans
+from patronlens.llm.spans import ARROW_SPANS, SPANS, Span, blank_out, not_covered, rule_spans
 from patronlens.llm.tagger import Tagger, character_codes, fit_tagger
 
 MAX_TRAINING_ROWS = 10_000
@@ -50,7 +50,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Add ``spans`` of emails, IP addresses, cards and phones, in that order and then by start. Nothing is shuffled.
 
     All spans of the rules stay, also where kinds overlap. The tagger reads every character, and adds its
-    plausible spans that overlap none of those. A null or empty text has no spans. Each row is scanned by its
+    plausible spans unless those cover them fully. A null or empty text has no spans. Each row is scanned by its
     text alone, so repeated rows get equal spans. A long text only makes more windows.
     """
     return docs.withColumn("spans", in_slabs(partial(_spans, tagger), SPANS, doc_text()))
@@ -95,7 +95,7 @@ def _find(tagger: Tagger, texts: pa.Array) -> list[list[Span]]:
         tagged[row].append(span)
     for row, found in tagged.items():
         text = texts[row].as_py()
-        spans[row] += [span for span in apart_from(found, spans[row]) if _stands_up(span, text)]
+        spans[row] += [span for span in not_covered(found, spans[row]) if _stands_up(span, text)]
         spans[row].sort(key=lambda span: (KINDS.index(span.kind), span.start))
     return [spans.get(row, []) for row in range(len(texts))]
 

@@ -86,6 +86,17 @@ def test_the_tagger_adds_other_forms_but_no_lookalikes(docs_of, tagger):
     assert [text for _, text in rows_of(redacted)] == [f"así que {mark} es todo" for mark in marks.values()]
 
 
+def test_a_value_that_a_rule_matches_in_part_is_found_and_blanked_out_whole(docs_of, tagger):
+    # The addresses are made up for the test. Each has the start of the rule's match in it.
+    starts = {"o'brien@example.com": 2, "renée@example.org": 4, "maría.lopez@example.com": 4, "jo@example.com": 0}
+    docs = docs_of([f"please write to {value} for more" for value in starts])
+    found = dict(pii.find_personal_data(docs, tagger).select("doc_id", "spans").collect())
+    for doc_id, (value, start) in enumerate(starts.items()):
+        wider = [("email", 16, 16 + len(value), False)] if start else []
+        assert found[doc_id] == [*wider, ("email", 16 + start, 16 + len(value), True)]
+    assert {text for _, text in rows_of(pii.redact_personal_data(docs, tagger))} == {"please write to [EMAIL] for more"}
+
+
 def test_documents_without_digits_or_addresses_are_left_alone(spark, sample_dir, tagger):
     clean = documents(spark, sample_dir).where("text NOT RLIKE '[0-9]{2}|@'")
     assert pii.find_personal_data(clean, tagger).where("size(spans) > 0").isEmpty()
