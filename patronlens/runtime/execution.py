@@ -18,6 +18,8 @@ MAX_CONCURRENT_ACTIONS = 10
 
 FIT_PARTITIONS_SETTING = "spark.patronlens.fitPartitions"
 DEFAULT_FIT_PARTITIONS = 8
+# MLlib holds a partition as one block of objects, at some hundred bytes a row.
+ROWS_PER_FIT_PARTITION = 250_000
 
 # How many ``cached`` blocks are using each plan. Spark shares one cache among equal plans.
 _cache_users: Counter[int] = Counter()
@@ -52,16 +54,20 @@ def cached_for_iteration(df: DataFrame, key: str) -> AbstractContextManager[Data
     """Like ``cached``, with the rows dealt into ``fit_partitions`` by their unique ``key`` and sorted by it.
 
     MLlib draws bags, split candidates and starting centers by partition. This layout is even however many
-    rows are alike, and does not depend on their number, their files or the cores. So seeded fits repeat,
-    also when a lost partition is recomputed.
+    rows are alike, and depends on neither their files nor the cores. So seeded fits repeat, also when a
+    lost partition is recomputed. The rows are counted first.
     """
-    return cached(df.repartition(fit_partitions(df.sparkSession), key).sortWithinPartitions(key))
+    return cached(df.repartition(fit_partitions(df.sparkSession, df.count()), key).sortWithinPartitions(key))
 
 
-def fit_partitions(spark: SparkSession) -> int:
-    """``spark.patronlens.fitPartitions``; else ``spark.sql.shuffle.partitions``, if that was set; else 8."""
+def fit_partitions(spark: SparkSession, n_rows: int = 0) -> int:
+    """The least multiple of the session's choice that gives a partition ``ROWS_PER_FIT_PARTITION`` at most, on average.
+
+    The choice is ``spark.patronlens.fitPartitions``; else ``spark.sql.shuffle.partitions``, if that was set; else 8.
+    """
     chosen = spark.conf.get(FIT_PARTITIONS_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(chosen or DEFAULT_FIT_PARTITIONS)
+    least = int(chosen or DEFAULT_FIT_PARTITIONS)
+    return least * max(math.ceil(n_rows / (least * ROWS_PER_FIT_PARTITION)), 1)
 
 
 def fits_at_once(df: DataFrame) -> int:
