@@ -42,9 +42,12 @@ def remove_repeated_passages(
 
     Returns ``doc_id``, ``removals``, ``n_words``, ``n_removed`` and ``kept_text``, the other words joined by
     one space, for every row. A null or empty text has no words, and one shorter than a window stays whole.
+
+    The texts are shuffled once and stream past their partition's intervals. They are not sorted, which would
+    spill them to disk a second time, and the intervals, which grow with the corpus, are never broadcast.
     """
     intervals = stored(removal_intervals(docs, window_words, bucket_bytes), "removals")
-    marked = docs.select(doc_id(), "text").join(intervals, "doc_id", "left")
+    marked = docs.select(doc_id(), "text").join(intervals.hint("shuffle_hash"), "doc_id", "left")
     marked = marked.withColumn("removals", F.coalesce("removals", F.array()))
     return with_fields(marked, in_slabs(_cut, _CUT, doc_text(), F.col("removals"))).drop("text")
 

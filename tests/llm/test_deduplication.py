@@ -113,6 +113,17 @@ def test_intervals_are_maximal_across_slabs_buckets_and_folds(table, monkeypatch
         assert found.get(doc_id, []) == list(zip(starts, ends, strict=True))
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_passages_are_cut_without_sorting_texts_or_broadcasting_intervals(spark, table, capsys, broadcast_limit):
+    docs = table("doc_id bigint, text string", [(1, "a b c"), (2, "x a b y"), (3, None), (None, "a b")])
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        cut = substring_dedup.remove_repeated_passages(docs, window_words=2)
+        cut.explain()
+        assert rows_of(cut, "doc_id", "kept_text") == [(None, "a b"), (1, "a b c"), (2, "x y"), (3, "")]
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan and "Broadcast" not in plan
+
+
 @given(st.lists(st.integers(0, 2**64 - 1), max_size=12), st.integers(1, 5))
 def test_a_rolling_hash_is_the_polynomial_of_its_window(values, width):
     windows = brute_force.windows(values, width)
