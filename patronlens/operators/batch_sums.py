@@ -5,35 +5,83 @@ As SQL aggregates they outgrow what the JVM compiles; as NumPy products on Arrow
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from patronlens.operators.rows import select_columns
+from patronlens.runtime.execution import cached
 
 # From a batch of rows to the predicted class of each.
 Predictor = Callable[[np.ndarray], np.ndarray]
 
 
+@dataclass(frozen=True)
+class PackedRows:
+    """Numeric columns of a table, with each batch of rows as one compressed matrix in ``blocks``."""
+
+    cols: Sequence[str]
+    blocks: DataFrame
+
+
+Rows = DataFrame | PackedRows
+
+
+@contextmanager
+def packed(df: DataFrame, cols: Sequence[str]) -> Iterator[PackedRows]:
+    """Cache ``cols`` for many sums. Turning rows into a matrix costs more than a sum, and is then done only once."""
+    source, matrices_of = _matrices(df, cols)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for matrix in matrices_of(batches):
+            values = pa.compress(matrix.T.tobytes(), "lz4", asbytes=True)
+            yield pa.record_batch({"n_bytes": [matrix.nbytes], "values": [values]})
+
+    with cached(source.mapInArrow(pack, "n_bytes bigint, values binary")) as blocks:
+        yield PackedRows(tuple(cols), blocks)
+
+
 def sum_over_batches(
-    df: DataFrame, cols: Sequence[str], summarize: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]
+    df: Rows, cols: Sequence[str], summarize: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
     """Add up ``summarize(matrix)`` over all batches of rows, where ``matrix`` holds ``cols`` as doubles.
 
     Every task emits one array of the given shape, and Spark adds the arrays up cell by cell.
     ``summarize`` should be a closure over NumPy values, so that executors need not import this package.
     """
+    source, matrices_of = _matrices(df, cols)
 
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
-        for batch in batches:
-            columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-            total += summarize(np.array(columns, dtype=np.float64).T)
+        for matrix in matrices_of(batches):
+            total += summarize(matrix)
         yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
-    task_sums = select_columns(df, cols).mapInArrow(task_sum, "cell bigint, value double")
+    task_sums = source.mapInArrow(task_sum, "cell bigint, value double")
     result = np.zeros(shape)
     for cell, value in task_sums.groupBy("cell").sum("value").collect():
         result.flat[cell] = value
     return result
+
+
+def _matrices(df: Rows, cols: Sequence[str]) -> tuple[DataFrame, Callable[..., Iterator[np.ndarray]]]:
+    """The table that tasks read, and a function from its Arrow batches to matrices of ``cols``."""
+    n_cols = len(cols)
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            yield np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns], dtype=np.float64).T
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            for n_bytes, values in zip(*batch.columns, strict=True):
+                yield np.frombuffer(pa.decompress(values.as_buffer(), n_bytes.as_py(), "lz4")).reshape(n_cols, -1).T
+
+    if not isinstance(df, PackedRows):
+        return select_columns(df, cols), convert
+    if tuple(cols) != df.cols:
+        raise ValueError(f"The packed columns are {', '.join(df.cols)}")
+    return df.blocks, unpack

@@ -10,15 +10,18 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel, KMeans
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronlens.functions.vectors import squared_distances
+from patronlens.operators.batch_sums import packed
 from patronlens.operators.centers import Centers
-from patronlens.operators.features import FEATURE_VECTOR, feature_columns, feature_vector, require_numeric
+from patronlens.operators.features import feature_columns, feature_vector, require_numeric
 from patronlens.operators.mixture import Mixture, gaussian_mixture
 from patronlens.operators.moments import GroupShape, group_shapes
 from patronlens.operators.silhouette import silhouette
+from patronlens.operators.splits import ROOT, grow_splits
 from patronlens.runtime.workspace import materialize
 
 
@@ -26,16 +29,23 @@ from patronlens.runtime.workspace import materialize
 class Bisection:
     """A fitted bisecting k-means. Rows descend its tree of splits and need not end at the nearest center."""
 
-    fitted: BisectingKMeansModel
-    cluster_of_leaf: Sequence[int]
+    node_centers: Mapping[int, np.ndarray]
+    cluster_of_leaf: Mapping[int, int]
     centers: Centers
-    shift: float = 0.0
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add ``cluster``, the leaf that the row ends in."""
-        leaves = self.fitted.transform(df.select("*", feature_vector(self.centers.features, self.shift)))
-        cluster = F.lit(self.cluster_of_leaf)[F.col("prediction")]
-        return leaves.withColumn("cluster", cluster).drop(FEATURE_VECTOR, "prediction")
+        """Add ``cluster``, the leaf that the row ends in; null for a row with a null feature."""
+        distance = {node: F.col("_distances")[position] for position, node in enumerate(self.node_centers)}
+
+        def descend(node: int) -> Column:
+            if node in self.cluster_of_leaf:
+                return F.lit(self.cluster_of_leaf[node])
+            first, second = 2 * node, 2 * node + 1
+            return F.when(distance[second] < distance[first], descend(second)).otherwise(descend(first))
+
+        distances = squared_distances(self.centers.features, list(self.node_centers.values()))
+        cluster = F.when(~F.isnan(distance[ROOT]), descend(ROOT))
+        return df.withColumn("_distances", distances).withColumn("cluster", cluster).drop("_distances")
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """The centers of the leaves."""
@@ -63,17 +73,12 @@ def kmeans(df: DataFrame, features: Sequence[str], k: int = 3, seed: int = 123)
 
 
 def bisecting_kmeans(df: DataFrame, features: Sequence[str], k: int = 2, seed: int = 1) -> Bisection:
-    """Split the rows in two, then the larger sides again, until there are ``k`` or none can be split.
-
-    MLlib starts a split by nudging the mean in proportion to its length, which does nothing at the origin,
-    where standardized rows have theirs. So rows that it cannot split are moved off it and tried again.
-    """
-    for shift in (0.0, 1.0):
-        fitted = BisectingKMeans(k=k, seed=seed).fit(df.select(feature_vector(features, shift)))
-        if len(fitted.clusterCenters()) > 1:
-            break
-    centers, cluster_of_leaf = _numbered(features, [point - shift for point in fitted.clusterCenters()])
-    return Bisection(fitted, cluster_of_leaf, centers, shift)
+    """Split the rows in two, then the larger sides again, until there are ``k`` or none can be split."""
+    with packed(df, features) as rows:
+        node_centers = grow_splits(rows, k, seed)
+    leaves = sorted((node for node in node_centers if 2 * node not in node_centers), key=bin)
+    centers, clusters = _numbered(features, [node_centers[leaf] for leaf in leaves])
+    return Bisection(node_centers, dict(zip(leaves, clusters, strict=True)), centers)
 
 
 ALGORITHMS = {"kmeans": kmeans, "bisecting": bisecting_kmeans, "mixture": gaussian_mixture}

@@ -1,6 +1,6 @@
 """Gaussian mixtures with full covariances, fitted by expectation-maximization (EM).
 
-Each update is one distributed sum over the table, which should be cached. MLlib's estimator is not used,
+Each update is one distributed sum over the rows, which are packed once. MLlib's estimator is not used,
 for three reasons. It adds machine epsilon to every density, and on a dozen unscaled features nearly all
 densities are smaller than that, so the components never part. It cannot start from given groups. And
 without a native LAPACK, tasks that first use the Java one at the same moment corrupt its constants.
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.functions.sql_text import identifier
+from patronlens.operators.batch_sums import PackedRows, Rows, packed
 from patronlens.operators.moments import Moments, Weigher, group_moments, weighted_moments
 from patronlens.operators.rows import select_columns
 from patronlens.runtime.small_tables import local_table
@@ -62,7 +63,7 @@ class Mixture:
 
         return weigh
 
-    def update(self, df: DataFrame) -> tuple["Mixture", float]:
+    def update(self, df: Rows) -> tuple["Mixture", float]:
         """One pass of EM: the next mixture, and this one's log-likelihood per row."""
         moments, log_likelihood = weighted_moments(df, self.features, self.means, self.weigher())
         return Mixture.from_moments(self.features, self.ids, moments), log_likelihood / moments.sizes.sum()
@@ -115,21 +116,8 @@ def gaussian_mixture(df: DataFrame, features: Sequence[str], k: int = 2, max_ite
     """
     if (any_row := select_columns(df, features).first()) is None:
         raise ValueError("A mixture needs rows")
-    moments, _ = weighted_moments(df, features, np.array([any_row], float), lambda rows: (np.ones((1, len(rows))), 0))
-    mixture = Mixture.from_moments(features, range(1), moments)
-    units = np.sqrt(np.diag(mixture.covariances[0]))
-
-    while len(mixture.ids) < k:
-        mixture, previous = mixture.split_widest(units), -np.inf
-        for _ in range(max_iterations):
-            mixture, log_likelihood = mixture.update(df)
-            if log_likelihood - previous < _TOLERANCE:
-                break
-            previous = log_likelihood
-        else:
-            if len(mixture.ids) == k:
-                warnings.warn(f"The mixture did not converge in {max_iterations} updates", RuntimeWarning, stacklevel=2)
-
+    with packed(df, features) as rows:
+        mixture = _grow(rows, np.array([any_row], float), k, max_iterations)
     order = np.argsort(mixture.means.sum(axis=1), kind="stable")
     return Mixture(features, mixture.ids, mixture.weights[order], mixture.means[order], mixture.covariances[order])
 
@@ -147,3 +135,21 @@ def mixture_from_groups(
     for _ in range(iterations):
         mixture, _ = mixture.update(df)
     return mixture, mixture.update(df)[1]
+
+
+def _grow(rows: PackedRows, pivot: np.ndarray, k: int, max_iterations: int) -> Mixture:
+    moments, _ = weighted_moments(rows, rows.cols, pivot, lambda batch: (np.ones((1, len(batch))), 0))
+    mixture = Mixture.from_moments(rows.cols, range(1), moments)
+    units = np.sqrt(np.diag(mixture.covariances[0]))
+
+    while len(mixture.ids) < k:
+        mixture, previous = mixture.split_widest(units), -np.inf
+        for _ in range(max_iterations):
+            mixture, log_likelihood = mixture.update(rows)
+            if log_likelihood - previous < _TOLERANCE:
+                break
+            previous = log_likelihood
+        else:
+            if len(mixture.ids) == k:
+                warnings.warn(f"The mixture did not converge in {max_iterations} updates", RuntimeWarning, stacklevel=3)
+    return mixture

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.operators.batch_sums import sum_over_batches
+from patronlens.operators.batch_sums import Rows, sum_over_batches
 from patronlens.operators.rows import stack_values
 from patronlens.runtime.small_tables import MAX_MODEL_ROWS, collect_bounded
 
@@ -50,9 +50,7 @@ def group_shapes(df: DataFrame, features: Sequence[str], group: str) -> dict[int
     return shapes
 
 
-def weighted_moments(
-    df: DataFrame, cols: Sequence[str], pivots: np.ndarray, weigh: Weigher
-) -> tuple[Moments, float]:
+def weighted_moments(df: Rows, cols: Sequence[str], pivots: np.ndarray, weigh: Weigher) -> tuple[Moments, float]:
     """The moments of rows that belong to groups by weight, and the sum of the numbers that ``weigh`` gives.
 
     The features are the leading ``cols``; any further ones are for ``weigh`` alone. Products are taken

@@ -4,10 +4,11 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import BisectingKMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 
 from patronlens.operators.centers import Centers, refine_centers
-from patronlens.operators.clustering import ALGORITHMS, run_clustering
+from patronlens.operators.clustering import ALGORITHMS, bisecting_kmeans, run_clustering
 from patronlens.operators.features import assemble_features
 from patronlens.operators.hierarchy import nested_segments
 from patronlens.operators.mixture import Mixture, gaussian_mixture
@@ -122,3 +123,32 @@ def test_rows_around_the_origin_are_bisected(two_blobs):
     result = run_clustering(two_blobs.selectExpr("key", "x - 5 AS x", "y - 5 AS y"), "key", "bisecting")
     assert rows_of(result.assigned, "key", "cluster") == [(key, key // 4) for key in range(8)]
     assert [list(point) for point in result.model.centers.points.values()] == [[-5, -5], [5, 5]]
+
+
+@pytest.mark.parametrize(("k", "seed"), [(2, 1), (3, 123), (4, -7)])
+def test_bisecting_from_sums_equals_that_of_mllib(table, k, seed):
+    points = np.random.default_rng(11).normal(5, 1, (500, 3))
+    rows = assemble_features(table("x double, y double, z double", points.tolist()).coalesce(2))
+    ours, theirs = bisecting_kmeans(rows, ["x", "y", "z"], k, seed), BisectingKMeans(k=k, seed=seed).fit(rows)
+    expected = np.array(sorted(theirs.clusterCenters(), key=sum))
+    assert np.array(list(ours.centers.points.values())) == pytest.approx(expected)
+    assert len(set(rows_of(theirs.transform(ours.transform(rows)), "cluster", "prediction"))) == k
+
+
+def test_the_smaller_side_is_bisected_if_the_larger_holds_only_equal_rows(table):
+    rows = table("x double", [(0.1,)] * 7 + [(50.0,), (52.0,)])
+    assert rows_of(bisecting_kmeans(rows, ["x"], k=3).transform(rows).distinct()) == [(0.1, 0), (50, 1), (52, 2)]
+
+
+@pytest.mark.parametrize("algorithm", ["bisecting", "mixture"])
+def test_the_rounds_of_a_fit_do_not_read_the_table_again(spark, two_blobs, algorithm):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    centered = two_blobs.selectExpr("x - 5 AS x", "y - 5 AS y").coalesce(1)
+    ALGORITHMS[algorithm](centered.union(centered.mapInArrow(count, "x int, y int")), ["x", "y"], k=2)
+    assert n_read.value == 8
