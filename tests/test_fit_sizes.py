@@ -4,13 +4,15 @@ import pytest
 from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
-from patronlens.plans import onboarding
+from patronlens.operators import clustering, mixture
+from patronlens.plans import feature_studies, onboarding, segmentation, trees
 from patronlens.runtime import execution
 from patronlens.runtime.execution import cached_for_iteration
 from tests.helpers import rows_of, values_of
 
 FITTING_QUERIES = [
     onboarding.score_new_customers_job,
+    feature_studies.ablate_signup_date_in_segments,
 ]
 
 
@@ -45,6 +47,8 @@ def test_queries_fit_on_partitions_of_bounded_size(spark, sample_dir, monkeypatc
 
     monkeypatch.setattr(execution, "ROWS_PER_FIT_PARTITION", 100, raising=False)
     monkeypatch.setattr(Estimator, "fit", lambda _, df: stop(df))
+    for module in (clustering, mixture):
+        monkeypatch.setattr(module, "packed", stop, raising=False)
     with pytest.raises(FitReached) as reached:
         query(spark, sample_dir)
     assert max(reached.value.args) < 160
