@@ -13,6 +13,7 @@ from tests.helpers import rows_of, values_of
 FITTING_QUERIES = [
     onboarding.score_new_customers_job,
     feature_studies.ablate_signup_date_in_segments,
+    segmentation.raw_to_segments,
 ]
 
 
