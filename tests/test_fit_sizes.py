@@ -14,6 +14,7 @@ FITTING_QUERIES = [
     onboarding.score_new_customers_job,
     feature_studies.ablate_signup_date_in_segments,
     segmentation.raw_to_segments,
+    trees.forest_batch_scoring,
 ]
 
 
