@@ -15,6 +15,7 @@ FITTING_QUERIES = [
     feature_studies.ablate_signup_date_in_segments,
     segmentation.raw_to_segments,
     trees.forest_batch_scoring,
+    trees.forest_feature_importance,
 ]
 
 
