@@ -16,6 +16,7 @@ FITTING_QUERIES = [
     segmentation.raw_to_segments,
     trees.forest_batch_scoring,
     trees.forest_feature_importance,
+    feature_studies.ablate_campaign_flags,
 ]
 
 
