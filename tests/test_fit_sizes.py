@@ -17,6 +17,7 @@ FITTING_QUERIES = [
     trees.forest_batch_scoring,
     trees.forest_feature_importance,
     feature_studies.ablate_campaign_flags,
+    trees.in_sample_optimism,
 ]
 
 
