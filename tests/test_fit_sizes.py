@@ -18,6 +18,7 @@ FITTING_QUERIES = [
     trees.forest_feature_importance,
     feature_studies.ablate_campaign_flags,
     trees.in_sample_optimism,
+    feature_studies.ablate_feature_groups_in_forest,
 ]
 
 
