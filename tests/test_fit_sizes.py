@@ -19,6 +19,7 @@ FITTING_QUERIES = [
     feature_studies.ablate_campaign_flags,
     trees.in_sample_optimism,
     feature_studies.ablate_feature_groups_in_forest,
+    segmentation.bisecting_three_segments_job,
 ]
 
 
