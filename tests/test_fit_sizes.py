@@ -20,6 +20,7 @@ FITTING_QUERIES = [
     trees.in_sample_optimism,
     feature_studies.ablate_feature_groups_in_forest,
     segmentation.bisecting_three_segments_job,
+    segmentation.choose_segment_count,
 ]
 
 
