@@ -21,6 +21,7 @@ FITTING_QUERIES = [
     feature_studies.ablate_feature_groups_in_forest,
     segmentation.bisecting_three_segments_job,
     segmentation.choose_segment_count,
+    segmentation.compare_clusterings,
 ]
 
 
