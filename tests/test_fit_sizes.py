@@ -22,6 +22,7 @@ FITTING_QUERIES = [
     segmentation.bisecting_three_segments_job,
     segmentation.choose_segment_count,
     segmentation.compare_clusterings,
+    segmentation.kmeans_segments_job,
 ]
 
 
