@@ -23,6 +23,7 @@ FITTING_QUERIES = [
     segmentation.choose_segment_count,
     segmentation.compare_clusterings,
     segmentation.kmeans_segments_job,
+    segmentation.segment_buying_report,
 ]
 
 
