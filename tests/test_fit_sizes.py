@@ -24,6 +24,7 @@ FITTING_QUERIES = [
     segmentation.compare_clusterings,
     segmentation.kmeans_segments_job,
     segmentation.segment_buying_report,
+    segmentation.segment_centers,
 ]
 
 
