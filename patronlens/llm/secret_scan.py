@@ -29,8 +29,8 @@ RULES = (
         r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
         lambda match: len(match[2]) >= 8,
     ),
-    Rule("access", "AKIA[A-Z0-9]{12,}"),
-    Rule("hex", "[0-9a-f]{32,}"),
+    Rule("access", "AKIA[A-Z0-9]{12,}", interleaved=True),
+    Rule("hex", "[0-9a-f]{32,}", interleaved=True),
 )
 RANDOM = "random"
 KINDS = (*(rule.kind for rule in RULES), RANDOM)

@@ -30,12 +30,15 @@ class Rule:
 
     A pattern that begins with a repeated class names it as ``lead``. Where it fails at the start of such a run
     it fails all through it, so the run is passed over whole, and time stays linear in the text.
+
+    The spans of an ``interleaved`` rule are merged by start with those of the rules before it, not listed after them.
     """
 
     kind: str
     pattern: str
     passes: Callable[[re.Match], bool] = bool
     lead: str = "(?!)"
+    interleaved: bool = False
 
     def find(self, text: str) -> Iterator[Span]:
         """The spans in one text, from left to right."""
@@ -50,6 +53,8 @@ def rule_spans(texts: pa.Array, rules: Sequence[Rule]) -> defaultdict[int, list[
     for rule in rules:
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, rule.pattern)).to_pylist():
             spans[row].extend(rule.find(texts[row].as_py()))
+            if rule.interleaved:
+                spans[row].sort(key=lambda span: span.start)
     return spans
 
 

@@ -169,3 +169,9 @@ def test_a_key_joined_to_a_prefix_or_path_is_found_whole_and_once(docs_of, prefi
     key = "".join(generator.choice(alphabet) if mark == "#" else mark for mark in form)
     found = secret_scan.find_secrets(docs_of([f"{prefix}{key}{suffix} {prose(1, 80)}"])).first()
     assert found.spans == [("random", len(prefix), len(prefix) + len(key), False)]
+
+
+def test_secrets_of_several_kinds_are_listed_by_start():
+    # Both keys are made up for the test.
+    spans = rule_spans(pa.array(["a1" * 16 + "AKIA" + "1" * 16]), secret_scan.RULES)[0]
+    assert [span[:3] for span in spans] == [("hex", 0, 32), ("access", 32, 52)]
