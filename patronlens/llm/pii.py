@@ -95,11 +95,19 @@ def _find(tagger: Tagger, texts: pa.Array) -> list[list[Span]]:
         tagged[row].append(span)
     for row, found in tagged.items():
         text = texts[row].as_py()
-        spans[row] += [span for span in not_covered(found, spans[row]) if _stands_up(span, text)]
+        trimmed = [_trimmed(span, text) for span in found]
+        spans[row] += [span for span in not_covered(trimmed, spans[row]) if _stands_up(span, text)]
         spans[row].sort(key=lambda span: (KINDS.index(span.kind), span.start))
     return [spans.get(row, []) for row in range(len(texts))]
 
 
+def _trimmed(span: Span, text: str) -> Span:
+    """An email ends in a letter or a digit, so marks that were tagged after it are no part of it."""
+    while span.kind == "email" and span.end > span.start and not text[span.end - 1].isalnum():
+        span = span._replace(end=span.end - 1)
+    return span
+
+
 def _stands_up(span: Span, text: str) -> bool:
     """Whether a tagged span is plausible, and more than a part of a longer word or number."""
     neighbors = text[max(span.start - 1, 0) : span.start], text[span.end : span.end + 1]

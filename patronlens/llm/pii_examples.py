@@ -20,6 +20,7 @@ FORMS = {
     "email": (
         "~@~.com", "~.~@~.org", "~.##@~#.~.com", "~_~#@~.co.uk", "~ @ ~.com", "~ [at] ~ [dot] com",
         "~.~[at]~[dot]net", "~ (at) ~ (dot) org", "~(at)~.de", "~ [at] ~.com", "~ at ~ dot com",
+        "~é~@~.net", "~é.~@~.com", "~'~@~.org",
     ),
     "ip": (
         "%.%.%.%", "###.###.###.###", "%[.]%[.]%[.]%", "2&&&:&&&&:&&&:&&&&:&&&&:&&:&&&&:&&&&",

@@ -2,6 +2,7 @@
 
 import random
 from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -97,6 +98,19 @@ def test_a_value_that_a_rule_matches_in_part_is_found_and_blanked_out_whole(docs
     assert {text for _, text in rows_of(pii.redact_personal_data(docs, tagger))} == {"please write to [EMAIL] for more"}
 
 
+def test_the_examples_hold_addresses_with_accents_and_apostrophes(docs_of):
+    examples = planted_examples(docs_of([prose(1, 50)]), n_examples=200).collect()
+    emails = [text[span.start : span.end] for text, spans in examples for span in spans if span.kind == "email"]
+    assert any(not email.isascii() for email in emails) and any("'" in email for email in emails)
+
+
+def test_marks_that_are_tagged_after_an_address_stay_in_the_text(docs_of):
+    # The addresses are made up for the test, as is a tagger that takes all but spaces for emails.
+    eager = SimpleNamespace(decode=lambda codes: 2 * (codes > ord(" ")))
+    docs = docs_of(["ask renée@example.org## or jo@example.com, ### soon"])
+    assert pii.redact_personal_data(docs, eager).first().text == "ask [EMAIL]## or [EMAIL], ### soon"
+
+
 def test_documents_without_digits_or_addresses_are_left_alone(spark, sample_dir, tagger):
     clean = documents(spark, sample_dir).where("text NOT RLIKE '[0-9]{2}|@'")
     assert pii.find_personal_data(clean, tagger).where("size(spans) > 0").isEmpty()
